@@ -1,57 +1,68 @@
-"""The three inputs of the reports and checks, from a warehouse or straight from the files.
+"""The three inputs of the reports and checks, from a warehouse or straight from the files."""
 
-``delivered`` is every row as it came, ``trips`` the accepted ones, and ``gold`` their hourly
-rollup. The first two have the common detail columns; Spark reads only those that a report uses.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from farehouse.operators.conform import accepted_trips, delivered_rows
 from farehouse.operators.rollup import hourly_rollup
 from farehouse.plans import bronze, gold, landing
+from farehouse.schemas import BATCH
 from farehouse.sources.batches import Batch
+from farehouse.sources.folder import SourceFolder
 from farehouse.storage.warehouse import Warehouse
 
 
-class FileLayers:
-    """Layers computed from the delivered files of some batches. Nothing is written."""
+class Layers(Protocol):
+    """Rows come with the common detail columns, of which Spark reads only those that are used.
 
-    def __init__(self, files: Mapping[Batch, DataFrame]) -> None:
-        self._files = files
+    The lineage tag may be left out unless it is asked for.
+    """
 
-    def delivered(self) -> DataFrame:
-        """Every delivered row, with ``has_negative`` and ``has_null`` for its guarded values."""
-        return delivered_rows(self._files)
+    def delivered(self, *, lineage: bool = False) -> DataFrame:
+        """Every row as it came, with ``has_negative`` and ``has_null`` for its guarded values."""
 
-    def trips(self) -> DataFrame:
-        """The accepted trips, as a load would put them in bronze."""
-        return accepted_trips(self._files)
+    def trips(self, *, lineage: bool = False) -> DataFrame:
+        """The accepted trips."""
 
     def gold(self) -> DataFrame:
         """The hourly rollup of the accepted trips."""
+
+
+class FileLayers(Layers):
+    """Layers computed from the first deliveries of some batches. Nothing is written."""
+
+    def __init__(self, source: SourceFolder, batches: Sequence[Batch]) -> None:
+        self._source = source
+        self._batches = batches
+
+    def delivered(self, *, lineage: bool = False) -> DataFrame:
+        if lineage:
+            return delivered_rows(self._source.read_all(self._batches))
+        return delivered_rows(self._source.read_pooled(self._batches)).drop(BATCH)
+
+    def trips(self, *, lineage: bool = False) -> DataFrame:
+        if lineage:
+            return accepted_trips(self._source.read_all(self._batches))
+        return accepted_trips(self._source.read_pooled(self._batches)).drop(BATCH)
+
+    def gold(self) -> DataFrame:
         return hourly_rollup(self.trips())
 
 
-class StoredLayers:
-    """Layers read from a warehouse. ``batches`` chooses among its landing tables."""
+class StoredLayers(Layers):
+    """The landing tables of some batches, and all of a warehouse's bronze and gold."""
 
     def __init__(self, warehouse: Warehouse, batches: Sequence[Batch]) -> None:
         self._warehouse = warehouse
         self._batches = batches
 
-    def delivered(self) -> DataFrame:
-        """Every landed row, with ``has_negative`` and ``has_null`` for its guarded values."""
+    def delivered(self, *, lineage: bool = False) -> DataFrame:
         return delivered_rows(landing.read_landed(self._warehouse, self._batches))
 
-    def trips(self) -> DataFrame:
-        """The stored bronze trips."""
+    def trips(self, *, lineage: bool = False) -> DataFrame:
         return bronze.read_trips(self._warehouse)
 
     def gold(self) -> DataFrame:
-        """The stored gold table."""
         return gold.read(self._warehouse)
-
-
-Layers = FileLayers | StoredLayers

@@ -112,7 +112,7 @@ def silver_unify_fleets(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def silver_full_detail(spark: SparkSession, source_folder: str) -> DataFrame:
     """Store both fleets in one table with all their columns."""
-    trips = presets.from_files(spark, source_folder).trips()
+    trips = presets.from_files(spark, source_folder).trips(lineage=True)
     return silver.replace_details(Warehouse.temporary(spark), trips).read()
 
 
@@ -144,7 +144,7 @@ def silver_append_feed(spark: SparkSession, source_folder: str) -> DataFrame:
 def silver_upsert_latest_trip(spark: SparkSession, source_folder: str) -> DataFrame:
     """Upsert each fleet's batches, month by month, into a table with one row per trip."""
     warehouse = Warehouse.temporary(spark)
-    trips = presets.from_files(spark, source_folder).trips()
+    trips = presets.from_files(spark, source_folder).trips(lineage=True)
 
     def upsert_months(feed: Feed) -> None:
         for batch in monthly_batches([feed], JANUARY, MAY):
@@ -164,7 +164,7 @@ def gold_hourly_rollup(spark: SparkSession, source_folder: str) -> DataFrame:
 def gold_merge_new_month(spark: SparkSession, source_folder: str) -> DataFrame:
     """Merge May into the gold of January to April, and show what happened to every stored hour."""
     warehouse = Warehouse.temporary(spark)
-    trips = presets.from_files(spark, source_folder).trips()
+    trips = presets.from_files(spark, source_folder).trips(lineage=True)
     gold.merge_trips(warehouse, monthly_batches(FLEETS, JANUARY, APRIL), trips)
     merged = gold.merge_trips(warehouse, monthly_batches(FLEETS, MAY, MAY), trips)
     actions = merged.select(*GOLD_KEY, "merge_action")
@@ -175,7 +175,8 @@ def gold_merge_correction(spark: SparkSession, source_folder: str) -> DataFrame:
     """Carry the corrected March batch into yellow's gold, and list the hours that changed."""
     warehouse = Warehouse.temporary(spark, [YELLOW])
     batches = monthly_batches([YELLOW], JANUARY, MAY)
-    gold.merge_trips(warehouse, batches, presets.from_files(spark, source_folder, batches).trips())
+    trips = presets.from_files(spark, source_folder, batches).trips(lineage=True)
+    gold.merge_trips(warehouse, batches, trips)
     corrected = accepted_trips({YELLOW_MARCH: presets.resent_march(spark, source_folder)})
     merged = gold.merge_trips(warehouse, [YELLOW_MARCH], corrected)
     return merged.where(F.col("merge_action") != "keep").drop("color")

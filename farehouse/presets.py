@@ -35,7 +35,7 @@ def from_files(
     spark: SparkSession, source_folder: str, batches: Sequence[Batch] = BATCHES
 ) -> FileLayers:
     """The layers of the monthly files, computed on the fly."""
-    return FileLayers(SourceFolder(spark, source_folder).read_all(batches))
+    return FileLayers(SourceFolder(spark, source_folder), batches)
 
 
 def resent_march(spark: SparkSession, source_folder: str) -> DataFrame:

@@ -41,12 +41,12 @@ def batch_correction_diff(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def batch_load_audit(spark: SparkSession, source_folder: str) -> DataFrame:
     """Account for every row of every batch."""
-    return deliveries.load_audit(from_files(spark, source_folder).delivered(), BATCHES)
+    return deliveries.load_audit(from_files(spark, source_folder).delivered(lineage=True), BATCHES)
 
 
 def column_profile(spark: SparkSession, source_folder: str) -> DataFrame:
     """Profile the nine guarded columns of every batch."""
-    delivered = from_files(spark, source_folder).delivered()
+    delivered = from_files(spark, source_folder).delivered(lineage=True)
     return deliveries.column_profile(delivered, BATCHES, YELLOW.guarded)
 
 
@@ -58,7 +58,7 @@ def filter_policy_comparison(spark: SparkSession, source_folder: str) -> DataFra
 
 def fare_total_mismatch(spark: SparkSession, source_folder: str) -> DataFrame:
     """Whether the itemised charges add up to the total, per batch and vendor."""
-    return deliveries.fare_total_mismatch(from_files(spark, source_folder).delivered())
+    return deliveries.fare_total_mismatch(from_files(spark, source_folder).delivered(lineage=True))
 
 
 def reversal_matching(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -68,12 +68,12 @@ def reversal_matching(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def out_of_month_trips(spark: SparkSession, source_folder: str) -> DataFrame:
     """How many of each batch's trips are late, early or undated, and the money that they move."""
-    return trips.out_of_month_trips(from_files(spark, source_folder).trips())
+    return trips.out_of_month_trips(from_files(spark, source_folder).trips(lineage=True))
 
 
 def repeated_trips(spark: SparkSession, source_folder: str) -> DataFrame:
     """The trips that were accepted more than once, within a batch or across batches."""
-    return trips.repeated_trips(from_files(spark, source_folder).trips(), BATCHES)
+    return trips.repeated_trips(from_files(spark, source_folder).trips(lineage=True), BATCHES)
 
 
 def route_fare_outliers(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -83,7 +83,7 @@ def route_fare_outliers(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def amount_drift_between_batches(spark: SparkSession, source_folder: str) -> DataFrame:
     """How far each batch's distribution of amounts has moved from that of the month before."""
-    return trips.amount_drift(from_files(spark, source_folder).trips(), BATCHES)
+    return trips.amount_drift(from_files(spark, source_folder).trips(lineage=True), BATCHES)
 
 
 def missing_hours(spark: SparkSession, source_folder: str) -> DataFrame:

@@ -4,10 +4,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from farehouse import filesystem
 from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch
+from farehouse.sources.feeds import Feed
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,21 @@ class SourceFolder:
         deliveries = [self._choose(batch, corrections) for batch in batches]
         return dict(zip(batches, in_parallel(self.spark, self.read, deliveries)))
 
+    def read_pooled(self, batches: Sequence[Batch]) -> dict[Batch, DataFrame]:
+        """Like ``read_all``, but a feed's files with equal schemas share the first one's scan.
+
+        Rows can then no longer be told apart by batch. In return the plan, and the code that Spark
+        generates for it, grow with the number of schemas instead of the number of months.
+        """
+        pools: dict[tuple[Feed, StructType], list[Batch]] = {}
+        for batch, rows in self.read_all(batches).items():
+            pools.setdefault((batch.feed, rows.schema), []).append(batch)
+        scans = {}
+        for (_, schema), pool in pools.items():
+            paths = [self.original(batch).path for batch in pool]
+            scans[pool[0]] = self.spark.read.schema(schema).parquet(*paths)
+        return scans
+
     def _choose(self, batch: Batch, corrections: bool) -> Delivery:
         if corrections and self.holds(correction := self.correction(batch)):
             return correction

@@ -111,21 +111,21 @@ class Table:
         Every part of a delivery has a few late rows for many dates. Without this, each task would
         write a tiny file for each of them.
         """
-        return rows.hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by[-1:])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         with self._working_folder:
-            self._insert(f"INTO {self.name}", rows.select(*self.columns))
+            self._insert(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. The old ones go first, so a failed write must be run again."""
         with self._working_folder:
-            self._insert(self._overwriting("static"), rows.select(*self.columns))
+            self._insert(rows, overwrite="static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows belong in, once all new files are written."""
-        self._insert(self._overwriting("dynamic"), rows.select(*self.columns))
+        self._insert(rows, overwrite="dynamic")
 
     def replace(self, keys: Collection[Key], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of some keys. If the job fails, the old rows stay.
@@ -135,7 +135,9 @@ class Table:
         """
         before = {partition for partition in self.partitions() if partition[0] in keys}
         after = self.partitions_for(rows) if before else set()
-        self.overwrite_partitions(rows)
+        # A lone key is named in the statement, which spares shuffling it and sorting by it.
+        lone_key = tuple(keys) if len(keys) == 1 < len(self.partition_by) else ()
+        self._insert(rows, overwrite="dynamic", within=lone_key)
         filled_keys = {partition[0] for partition in after}
         for prefix in {left if left[0] in filled_keys else left[:1] for left in before - after}:
             self._empty(prefix)
@@ -147,32 +149,34 @@ class Table:
 
     def clear(self) -> None:
         """Remove all rows."""
-        self.overwrite(self._no_rows())
+        self._empty(())
 
     def _empty(self, prefix: Partition) -> None:
         """Overwrite the partitions that start with some values with no rows."""
-        fixed = dict(zip(self.partition_by, prefix))
-        spec = ", ".join(
-            quoted(column) + (f" = {sql_text(fixed[column])}" if column in fixed else "")
-            for column in self.partition_by
-        )
-        with self._working_folder:
-            target = f"{self._overwriting('static')} PARTITION ({spec})"
-            self._insert(target, self._no_rows().drop(*fixed))
-        if len(fixed) == len(self.partition_by):
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
-
-    def _no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.columns.items()]
-        return self.spark.range(0).selectExpr(*nulls)
+        with self._working_folder:
+            self._insert(self.spark.range(0).selectExpr(*nulls), overwrite="static", within=prefix)
+        if prefix and len(prefix) == len(self.partition_by):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._partition_spec(prefix)}")
 
-    def _overwriting(self, mode: str) -> str:
+    def _insert(self, rows: DataFrame, overwrite: str = "", within: Partition = ()) -> None:
+        """Run one INSERT, confined to the partitions that start with the values ``within``."""
         # The mode is set per statement, because the session's own setting belongs to the caller.
-        return f"OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}')"
-
-    def _insert(self, target: str, rows: DataFrame) -> None:
-        # A micro-batch lives in a copy of the session, which has a table cache of its own.
+        overwriting = f"OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{overwrite}')"
+        target = overwriting if overwrite else f"INTO {self.name}"
+        if within:
+            target += f" {self._partition_spec(within)}"
+        named = self.partition_by[: len(within)]
+        columns = ", ".join(quoted(column) for column in self.columns if column not in named)
         try:
-            rows.sparkSession.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+            # A micro-batch lives in a copy of the session, which has a table cache of its own.
+            statement = f"INSERT {target} BY NAME SELECT {columns} FROM {{rows}}"
+            rows.sparkSession.sql(statement, rows=rows)
         finally:
             self.spark.catalog.refreshTable(self.name)
+
+    def _partition_spec(self, prefix: Partition) -> str:
+        parts = [quoted(column) for column in self.partition_by]
+        for place, value in enumerate(prefix):
+            parts[place] += f" = {sql_text(value)}"
+        return f"PARTITION ({', '.join(parts)})"
