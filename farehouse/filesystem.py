@@ -17,6 +17,15 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def mean_file_bytes(spark: SparkSession, location: str) -> float:
+    """The mean size of the files anywhere below a folder; 0 if there are none."""
+    filesystem, path = _resolve(spark, location)
+    if not filesystem.exists(path):
+        return 0
+    summary = filesystem.getContentSummary(path)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, and its folders, unless the file exists."""
     filesystem, path = _resolve(spark, location)
@@ -34,5 +43,5 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
 
 def _resolve(spark: SparkSession, location: str):
     context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path

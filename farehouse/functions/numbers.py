@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 # Amounts that differ by no more than this are the same amount of money.
 HALF_CENT = 0.005
 
+# The share of a sum of billions of doubles that may depend on the order of the additions.
+_SUMMING_NOISE = 1e-11
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(value) < math.inf
 
 
-def same_amount(left: Column, right: Column) -> Column:
-    """True if two sums agree to half a cent. NaN equals only NaN, and null only null."""
-    return left.eqNullSafe(right) | F.coalesce(F.abs(left - right) <= HALF_CENT, F.lit(False))
+def same_amount(left: Column, right: Column, tolerance: Column | float = HALF_CENT) -> Column:
+    """True if two numbers agree to half a cent. NaN equals only NaN, and null only null."""
+    return left.eqNullSafe(right) | F.coalesce(F.abs(left - right) <= tolerance, F.lit(False))
+
+
+def same_sum(left: Column, right: Column) -> Column:
+    """Like ``same_amount``, but for large sums of the same values, added up in different orders."""
+    noise = F.least(F.abs(left), F.abs(right)) * _SUMMING_NOISE
+    return same_amount(left, right, HALF_CENT + noise)
 
 
 def rounded_mean(total: Column, count: Column) -> Column:

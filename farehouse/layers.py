@@ -1,68 +1,98 @@
-"""The three inputs of the reports and checks, from a warehouse or straight from the files."""
+"""The inputs of the reports, checks and models, from a warehouse or straight from the files."""
 
-from collections.abc import Sequence
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from farehouse.operators.conform import accepted_trips, delivered_rows
 from farehouse.operators.rollup import hourly_rollup
+from farehouse.periods import Period
 from farehouse.plans import bronze, gold, landing
 from farehouse.schemas import BATCH
 from farehouse.sources.batches import Batch
 from farehouse.sources.folder import SourceFolder
+from farehouse.storage.table import has_key
 from farehouse.storage.warehouse import Warehouse
 
 
-class Layers(Protocol):
-    """Rows come with the common detail columns, of which Spark reads only those that are used.
+class Layers(ABC):
+    """Rows come with the common detail columns, of which Spark reads only those that are used."""
 
-    The lineage tag may be left out unless it is asked for.
-    """
+    def __init__(self, batches: Sequence[Batch]) -> None:
+        if not batches:
+            raise ValueError("There is no batch to report on.")
+        months = [batch.month for batch in batches]
+        self.batches = tuple(batches)
+        self.period = Period.of_months(min(months), max(months))
+        self.colors = sorted({batch.feed.color for batch in batches})
 
-    def delivered(self, *, lineage: bool = False) -> DataFrame:
+    @abstractmethod
+    def delivered(self) -> DataFrame:
         """Every row as it came, with ``has_negative`` and ``has_null`` for its guarded values."""
 
-    def trips(self, *, lineage: bool = False) -> DataFrame:
+    @abstractmethod
+    def trips(self) -> DataFrame:
         """The accepted trips."""
 
+    @abstractmethod
     def gold(self) -> DataFrame:
         """The hourly rollup of the accepted trips."""
 
+    @abstractmethod
+    def contributions(self) -> DataFrame:
+        """The hourly rollup of each batch on its own."""
+
 
 class FileLayers(Layers):
-    """Layers computed from the first deliveries of some batches. Nothing is written."""
+    """Layers computed from the first deliveries of some batches. Nothing is written.
+
+    Without ``lineage`` the rows don't name their batch, which lets files of one schema share a scan.
+    """
 
-    def __init__(self, source: SourceFolder, batches: Sequence[Batch]) -> None:
+    def __init__(
+        self, source: SourceFolder, batches: Sequence[Batch], *, lineage: bool = True
+    ) -> None:
+        super().__init__(batches)
         self._source = source
-        self._batches = batches
+        self._lineage = lineage
 
-    def delivered(self, *, lineage: bool = False) -> DataFrame:
-        if lineage:
-            return delivered_rows(self._source.read_all(self._batches))
-        return delivered_rows(self._source.read_pooled(self._batches)).drop(BATCH)
+    def delivered(self) -> DataFrame:
+        return self._scan(delivered_rows)
 
-    def trips(self, *, lineage: bool = False) -> DataFrame:
-        if lineage:
-            return accepted_trips(self._source.read_all(self._batches))
-        return accepted_trips(self._source.read_pooled(self._batches)).drop(BATCH)
+    def trips(self) -> DataFrame:
+        return self._scan(accepted_trips)
 
     def gold(self) -> DataFrame:
         return hourly_rollup(self.trips())
 
+    def contributions(self) -> DataFrame:
+        return hourly_rollup(self.trips(), BATCH)
+
+    def _scan(self, combine: Callable[[Mapping[Batch, DataFrame]], DataFrame]) -> DataFrame:
+        if self._lineage:
+            return combine(self._source.read_all(self.batches))
+        return combine(self._source.read_pooled(self.batches)).drop(BATCH)
+
 
 class StoredLayers(Layers):
-    """The landing tables of some batches, and all of a warehouse's bronze and gold."""
+    """The landing tables of some batches, and all that bronze and gold hold for their colors."""
 
     def __init__(self, warehouse: Warehouse, batches: Sequence[Batch]) -> None:
+        super().__init__(batches)
         self._warehouse = warehouse
-        self._batches = batches
 
-    def delivered(self, *, lineage: bool = False) -> DataFrame:
-        return delivered_rows(landing.read_landed(self._warehouse, self._batches))
+    def delivered(self) -> DataFrame:
+        return delivered_rows(landing.read_landed(self._warehouse, self.batches))
 
-    def trips(self, *, lineage: bool = False) -> DataFrame:
-        return bronze.read_trips(self._warehouse)
+    def trips(self) -> DataFrame:
+        return self._own_colors(bronze.read_trips(self._warehouse))
 
     def gold(self) -> DataFrame:
-        return gold.read(self._warehouse)
+        return self._own_colors(gold.read(self._warehouse))
+
+    def contributions(self) -> DataFrame:
+        return self._own_colors(self._warehouse.contributions().read())
+
+    def _own_colors(self, rows: DataFrame) -> DataFrame:
+        return rows.where(has_key("color", self.colors))

@@ -35,4 +35,4 @@ def passenger_count_imputation(spark: SparkSession, source_folder: str) -> DataF
 
 def trip_anomaly_scores(spark: SparkSession, source_folder: str) -> DataFrame:
     """Score every accepted trip by how far it lies from trips like it."""
-    return score_anomalies(from_files(spark, source_folder).trips())
+    return score_anomalies(from_files(spark, source_folder, lineage=True).trips())

@@ -6,10 +6,11 @@ Everything here is a projection or a filter, so it serves batch and streaming fr
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.functions.guards import accepted, any_negative, any_null, names_where
 from farehouse.operators.frames import union_all
-from farehouse.schemas import BATCH, DETAIL_COLUMNS
+from farehouse.schemas import BATCH, DETAIL_COLUMNS, LOADED_AT
 from farehouse.sources.batches import Batch
 from farehouse.sources.feeds import Feed
 from farehouse.sqltext import quoted
@@ -51,14 +52,14 @@ def conform(rows: DataFrame, batch: Batch, types: Mapping[str, str] | None = Non
     return rows.selectExpr(*[f"{value} AS {quoted(name)}" for name, value in values.items()])
 
 
-def accepted_rows(rows: DataFrame, feed: Feed, *, keep_nulls: bool = False) -> DataFrame:
+def accepted_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     """The conformed rows that pass the feed's quality rule."""
-    return rows.where(accepted(feed.guarded, keep_nulls=keep_nulls))
+    return rows.where(accepted(feed.guarded, keep_nulls=feed.keep_nulls))
 
 
-def rejected_rows(rows: DataFrame, feed: Feed, *, keep_nulls: bool = False) -> DataFrame:
+def rejected_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     """All other conformed rows, with the names of their negative and their null measures."""
-    return rows.where(~accepted(feed.guarded, keep_nulls=keep_nulls)).withColumns(
+    return rows.where(~accepted(feed.guarded, keep_nulls=feed.keep_nulls)).withColumns(
         {
             "negative_columns": names_where(feed.guarded, lambda value: value < 0),
             "null_columns": names_where(feed.guarded, Column.isNull),
@@ -66,6 +67,11 @@ def rejected_rows(rows: DataFrame, feed: Feed, *, keep_nulls: bool = False) -> D
     )
 
 
+def with_load_time(rows: DataFrame) -> DataFrame:
+    """Stamp rows with the time of the write or, in a stream, of the micro-batch."""
+    return rows.withColumn(LOADED_AT, F.current_timestamp())
+
+
 def with_quality_flags(rows: DataFrame, feed: Feed) -> DataFrame:
     """Add ``has_negative`` and ``has_null``, which say whether any guarded value is so."""
     return rows.withColumns(

@@ -36,11 +36,32 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows that aren't among the known ones. Null equals null, and NaN equals NaN.
+
+    It is one grouping instead of the join and the grouping of ``subtract``, so each side is
+    shuffled once, after every task has merged its own copies.
+    """
+    return (
+        rows.withColumn("_known", F.lit(False))
+        .unionByName(known.withColumn("_known", F.lit(True)))
+        .groupBy(*rows.columns)
+        .agg(F.bool_or("_known").alias("_known"))
+        .where(~F.col("_known"))
+        .drop("_known")
+    )
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Count the rows of a narrow, stored frame, and say whether they are few enough to broadcast."""
+    return stored.count() <= MAX_BROADCAST_ROWS
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute a narrow aggregate once, count it, and mark it for broadcast only if it is small.
+    """Compute a narrow aggregate once, and mark it for broadcast only if it turns out small.
 
     Joining trips to a small one needs no shuffle of the trips, so a hot key costs nothing. A large
     one takes a shuffle join, in which adaptive execution splits the hot keys.
     """
     stored = checkpointed(rows)
-    return stored.hint("broadcast" if stored.count() <= MAX_BROADCAST_ROWS else "merge")
+    return stored.hint("broadcast" if is_small(stored) else "merge")

@@ -1,7 +1,7 @@
 """Iterative algorithms on a graph given as rows of ``source``, ``target`` and ``weight``.
 
 Each step joins the node values to the edges and aggregates by target. Several steps run as one
-Spark query, after which a checkpoint cuts the lineage and the change is measured.
+Spark query, after which a checkpoint cuts the lineage and the last step's change is measured.
 """
 
 from collections.abc import Callable
@@ -9,10 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.frames import lookup_table
+from farehouse.operators.frames import is_small
 from farehouse.session import checkpointed
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 8
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -31,8 +31,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     nodes = nodes.withColumnRenamed("source", "node")
 
     # Every step shrinks the remaining error by the damping factor or more; scaling may double it.
-    shrink = damping**_STEPS_PER_CHECKPOINT
-    error = F.sum(F.abs(F.col("value") - F.col("previous"))) * (2 * shrink / (1 - shrink))
+    error = F.sum(F.abs(F.col("value") - F.col("previous"))) * (2 * damping / (1 - damping))
     visits = _iterate(
         nodes.select("node", F.lit(1 / (1 - damping)).alias("value")),
         moves,
@@ -48,7 +47,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The ``distance`` to each ``node`` that a ``node`` of ``origins`` reaches, over any path.
 
-    Weights must not be negative. The search ends when more steps shorten nothing.
+    Weights must not be negative. The search ends when a step shortens nothing.
     """
     stays = origins.selectExpr("node AS source", "node AS target", "0 AS weight")
     distances = _iterate(
@@ -74,14 +73,22 @@ def _iterate(
     combine: Callable[[Column, Column], Column],
     unsettled: Column,
 ) -> DataFrame:
-    """Pass values along the edges while ``unsettled``, an aggregate over all nodes, is true."""
-    edges = lookup_table(edges.withColumnRenamed("source", "node"))
+    """Pass values along the edges while ``unsettled``, an aggregate over all nodes, is true.
+
+    A graph whose edges are few enough to broadcast has even fewer nodes. Their values then stay in
+    one partition, and its steps need no shuffle. A larger graph is shuffled by node in every step.
+    """
+    edges = checkpointed(edges.withColumnRenamed("source", "node"))
+    small = is_small(edges)
+    edges = edges.hint("broadcast" if small else "merge")
     target = F.col("target").alias("node")
     combined = combine(F.col("value"), F.col("weight")).alias("value")
+    previous = F.max(F.when(F.col("node") == F.col("target"), F.col("value"))).alias("previous")
     while True:
-        previous = values.withColumnRenamed("value", "previous")
+        if small:
+            values = values.coalesce(1)
         for _ in range(_STEPS_PER_CHECKPOINT):
-            values = values.join(edges, "node").groupBy(target).agg(combined)
+            values = values.join(edges, "node").groupBy(target).agg(combined, previous)
         values = checkpointed(values)
-        if not values.join(previous, "node", "left").agg(unsettled).first()[0]:
-            return values
+        if not values.agg(unsettled).first()[0]:
+            return values.drop("previous")

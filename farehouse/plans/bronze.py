@@ -5,73 +5,48 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.conform import accepted_rows, conform, rejected_rows, to_common
+from farehouse import filesystem
+from farehouse.operators.conform import accepted_rows, conform, to_common, with_load_time
 from farehouse.operators.frames import union_all
 from farehouse.periods import Month
-from farehouse.plans import landing
-from farehouse.schemas import BATCH, DETAIL_COLUMNS, LOADED_AT
+from farehouse.plans import landing, quarantine
+from farehouse.schemas import BATCH, DETAIL_COLUMNS
 from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch, monthly_batches
-from farehouse.sources.feeds import Feed
-from farehouse.storage.table import Table
 from farehouse.storage.warehouse import Warehouse
 
-REASON_COLUMNS = {"negative_columns": "string", "null_columns": "string"}
+# Below this size, writing and later opening a file costs more than shuffling its rows.
+SMALL_FILE_BYTES = 2 * 1024 * 1024
 
 
-def load_months(
-    warehouse: Warehouse,
-    first: Month,
-    last: Month,
-    *,
-    keep_nulls: bool = False,
-    quarantine: bool = False,
-) -> None:
+def load_months(warehouse: Warehouse, first: Month, last: Month) -> None:
     """Load or backfill an inclusive month range from the landing tables; see ``load``."""
-    landed = landing.read_landed(warehouse, monthly_batches(warehouse.feeds, first, last))
-    load(warehouse, landed, keep_nulls=keep_nulls, quarantine=quarantine)
+    load(warehouse, landing.read_landed(warehouse, monthly_batches(warehouse.feeds, first, last)))
 
 
-def load(
-    warehouse: Warehouse,
-    files: Mapping[Batch, DataFrame],
-    *,
-    keep_nulls: bool = False,
-    quarantine: bool = False,
-) -> None:
+def load(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
     """Replace each batch's bronze rows, on whatever date, with the accepted rows of its file.
 
     Other batches are not touched. A missing declared column in any file is an error, raised before
-    anything is written. ``keep_nulls`` accepts rows with unknown guarded values, and ``quarantine``
-    stores the rejected rows too.
+    anything is written. The feed's options ``keep_nulls`` and ``quarantine`` say whether rows with
+    unknown values are accepted, and whether the rejected rows are stored too.
     """
-    conformed = {batch: with_load_time(conform(rows, batch)) for batch, rows in files.items()}
+    conformed = {batch: conform(rows, batch) for batch, rows in files.items()}
 
     def write(batch: Batch) -> None:
-        feed, rows = batch.feed, conformed[batch]
-        outputs = [(warehouse.bronze(feed), accepted_rows)]
-        if quarantine:
-            outputs.append((quarantine_table(warehouse, feed), rejected_rows))
-        for table, choose in outputs:
-            table.replace([batch.name], table.gathered(choose(rows, feed, keep_nulls=keep_nulls)))
+        rows = with_load_time(accepted_rows(conformed[batch], batch.feed))
+        warehouse.bronze(batch.feed).replace([batch.name], rows, gather=True)
+        if batch.feed.quarantine:
+            quarantine.load(warehouse, {batch: files[batch]})
 
-    in_parallel(warehouse.spark, write, conformed)
+    in_parallel(warehouse.spark, write, files)
 
 
 def delete_batch(warehouse: Warehouse, batch: Batch) -> None:
-    """Remove every bronze row that came from a batch. Its landing table stays."""
+    """Remove every bronze and quarantined row that came from a batch. Its landing table stays."""
     warehouse.bronze(batch.feed).delete([batch.name])
-
-
-def with_load_time(rows: DataFrame) -> DataFrame:
-    """Stamp rows with the time of the write or, in a stream, of the micro-batch."""
-    return rows.withColumn(LOADED_AT, F.current_timestamp())
-
-
-def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
-    """A feed's rejected rows, with the guarded columns that are negative and that are null."""
-    columns = {**feed.bronze_columns, **REASON_COLUMNS}
-    return warehouse.table("quarantine", feed.name, columns, [BATCH])
+    if batch.feed.quarantine:
+        quarantine.table(warehouse, batch.feed).delete([batch.name])
 
 
 def read_trips(warehouse: Warehouse, columns: Mapping[str, str] = DETAIL_COLUMNS) -> DataFrame:
@@ -86,6 +61,14 @@ def read_batch(warehouse: Warehouse, batch: Batch) -> DataFrame:
     return to_common(warehouse.bronze(batch.feed).read([batch.name]), batch.feed)
 
 
+def has_small_files(warehouse: Warehouse) -> bool:
+    """Whether a table that is written from bronze by date should gather its rows first.
+
+    Every bronze file holds one date, so large ones are carried over as they are, with no shuffle.
+    """
+    return filesystem.mean_file_bytes(warehouse.spark, warehouse.path("bronze")) < SMALL_FILE_BYTES
+
+
 def totals_by_batch_and_date(warehouse: Warehouse) -> DataFrame:
     """What bronze holds: trips and amount per batch and pickup date."""
     return (

@@ -11,34 +11,19 @@ from farehouse.sources.batches import Batch
 from farehouse.storage.warehouse import Warehouse
 
 
-def reload_bronze(
-    warehouse: Warehouse,
-    batch: Batch,
-    rows: DataFrame,
-    *,
-    keep_nulls: bool = False,
-    quarantine: bool = False,
-) -> None:
+def reload_bronze(warehouse: Warehouse, batch: Batch, rows: DataFrame) -> None:
     """Make a delivered file the batch's landing table, and load bronze from that.
 
     A file that lacks a declared column is refused before it can replace the landed one.
     """
     require_columns(rows, batch)
     landing.land(warehouse, {batch: rows})
-    landed = landing.read_landed(warehouse, [batch])
-    bronze.load(warehouse, landed, keep_nulls=keep_nulls, quarantine=quarantine)
-
-
-def apply_delivery(
-    warehouse: Warehouse,
-    batch: Batch,
-    rows: DataFrame,
-    *,
-    keep_nulls: bool = False,
-    quarantine: bool = False,
-) -> DataFrame:
+    bronze.load(warehouse, landing.read_landed(warehouse, [batch]))
+
+
+def apply_delivery(warehouse: Warehouse, batch: Batch, rows: DataFrame) -> DataFrame:
     """Apply a new or corrected file to all four layers, and return what happened to gold."""
-    reload_bronze(warehouse, batch, rows, keep_nulls=keep_nulls, quarantine=quarantine)
+    reload_bronze(warehouse, batch, rows)
     silver.sync_batch(warehouse, batch)
     return gold.merge_batch(warehouse, batch)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.wallclock import pickup_month
 from farehouse.operators.rollup import hourly_rollup, rollup_changes, sum_rollup
 from farehouse.plans import bronze
-from farehouse.schemas import BATCH, GOLD_COLUMNS, GOLD_KEY
+from farehouse.schemas import BATCH, GOLD_COLUMNS, GOLD_KEY, PART
 from farehouse.session import checkpointed
 from farehouse.sources.batches import Batch
 from farehouse.storage.table import has_key
@@ -27,31 +27,31 @@ def read(warehouse: Warehouse) -> DataFrame:
 
 def rebuild(warehouse: Warehouse) -> None:
     """Replace gold, and the batches' contributions to it, in one pass over stored silver."""
-    contributions = warehouse.batch_rollups()
-    contributions.overwrite(hourly_rollup(warehouse.silver().read(), BATCH))
-    warehouse.gold().overwrite(_with_month(sum_rollup(contributions.read(), *GOLD_KEY)))
+    contributions = _contributions_of(warehouse.silver().read())
+    warehouse.contributions().overwrite(contributions)
+    warehouse.gold().overwrite(_with_month(sum_rollup(contributions, *GOLD_KEY)))
 
 
 def merge_batch(warehouse: Warehouse, batch: Batch) -> DataFrame:
-    """Carry a batch that bronze has gained, reloaded or lost into gold; see ``merge_rollup``."""
+    """Carry a batch that bronze has gained, reloaded or lost into gold; see ``settle``."""
     return merge_trips(warehouse, [batch], bronze.read_batch(warehouse, batch))
 
 
 def merge_trips(warehouse: Warehouse, batches: Collection[Batch], trips: DataFrame) -> DataFrame:
-    """Merge the trips of some batches; see ``merge_rollup``. Other batches' files aren't read."""
-    own_trips = trips.where(has_key(BATCH, [batch.name for batch in batches]))
-    return merge_rollup(warehouse, batches, checkpointed(hourly_rollup(own_trips, BATCH)))
+    """Make some batches contribute just their rows of ``trips``; see ``settle``."""
+    names = [batch.name for batch in batches]
+    warehouse.contributions().replace(names, _contributions_of(trips.where(has_key(BATCH, names))))
+    return settle(warehouse)
 
 
-def merge_rollup(warehouse: Warehouse, batches: Collection[Batch], rollup: DataFrame) -> DataFrame:
-    """Insert, update and delete gold rows so that some batches contribute the given rollup.
+def settle(warehouse: Warehouse) -> DataFrame:
+    """Insert, update and delete gold rows so that gold is the sum of the stored contributions.
 
     Only months with a changed hour are written. Returns every hour of the old or the new gold with
     what happened to it, as described at ``rollup_changes``.
     """
-    gold, contributions = warehouse.gold(), warehouse.batch_rollups()
-    contributions.replace([batch.name for batch in batches], rollup)
-    current = sum_rollup(contributions.read(), *GOLD_KEY)
+    gold = warehouse.gold()
+    current = sum_rollup(warehouse.contributions().read(), *GOLD_KEY)
     changes = checkpointed(_with_month(rollup_changes(gold.read(), current)))
     if months := {month for (month,) in gold.partitions_for(changes.where("differs"))}:
         remaining = changes.where(F.col("merge_action") != "delete")
@@ -59,5 +59,9 @@ def merge_rollup(warehouse: Warehouse, batches: Collection[Batch], rollup: DataF
     return changes.drop("differs", "pickup_month")
 
 
+def _contributions_of(trips: DataFrame) -> DataFrame:
+    return checkpointed(hourly_rollup(trips, BATCH)).withColumn(PART, F.lit(0))
+
+
 def _with_month(rollup: DataFrame) -> DataFrame:
     return rollup.select("*", pickup_month())

@@ -1,5 +1,6 @@
 """Ready-made runs of the batch jobs. Each returns what it reads back from the stored tables."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,15 @@ from farehouse import presets
 from farehouse.operators.conform import accepted_trips, to_common, with_quality_flags
 from farehouse.operators.frames import join_null_safe, union_all
 from farehouse.periods import Period
-from farehouse.plans import bronze, changes, gold, landing, latest_trips, silver
-from farehouse.plans.refresh import reconcile, refresh
+from farehouse.plans import bronze, changes, gold, landing, latest_trips, quarantine, silver
+from farehouse.plans.refresh import refresh
 from farehouse.presets import APRIL, FEBRUARY, JANUARY, MARCH, MAY, YELLOW_MARCH
-from farehouse.schemas import BATCH, GOLD_KEY, LOADED_AT, TRIP_COLUMNS, detail_columns
+from farehouse.quality.reconciliation import reconcile
+from farehouse.schemas import BATCH, GOLD_KEY, LOADED_AT, detail_columns
 from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch, monthly_batches
 from farehouse.sources.feeds import APP_RIDES, FLEETS, GREEN, YELLOW, Feed
+from farehouse.sources.folder import SourceFolder
 from farehouse.storage.warehouse import Warehouse
 
 _TRIP_ORIGIN = ("color", BATCH, "vendor_id", "pickup_datetime", "dropoff_datetime")
@@ -45,22 +48,22 @@ def bronze_load_configured_feed(spark: SparkSession, source_folder: str) -> Data
 
 def bronze_load_keep_nulls(spark: SparkSession, source_folder: str) -> DataFrame:
     """Load bronze rejecting only negative values, and mark the trips with unknown ones."""
-    warehouse = presets.with_bronze(spark, source_folder, keep_nulls=True)
+    feeds = [replace(feed, keep_nulls=True) for feed in FLEETS]
+    warehouse = presets.with_bronze(spark, source_folder, feeds)
     columns = detail_columns(*_TRIP_ORIGIN, "passenger_count", "total_amount")
     columns["has_null"] = "boolean"
     return union_all(
         to_common(with_quality_flags(warehouse.bronze(feed).read(), feed), feed, columns)
-        for feed in FLEETS
+        for feed in feeds
     )
 
 
 def quarantine_rejected_trips(spark: SparkSession, source_folder: str) -> DataFrame:
-    """Load bronze and keep the rows that it rejects, with their batch and the reasons."""
-    warehouse = presets.with_bronze(spark, source_folder, quarantine=True)
-    columns = {**detail_columns(*_TRIP_ORIGIN, "total_amount"), **bronze.REASON_COLUMNS}
-    return union_all(
-        to_common(bronze.quarantine_table(warehouse, feed).read(), feed, columns) for feed in FLEETS
-    )
+    """Keep the rows that bronze rejects, with their batch and the reasons."""
+    warehouse = Warehouse.temporary(spark)
+    quarantine.load(warehouse, SourceFolder(spark, source_folder).read_all(presets.BATCHES))
+    rejected = quarantine.read(warehouse)
+    return rejected.select(*_TRIP_ORIGIN, "total_amount", *quarantine.REASON_COLUMNS)
 
 
 def bronze_backfill_months(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -107,36 +110,39 @@ def bronze_add_column(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def silver_unify_fleets(spark: SparkSession, source_folder: str) -> DataFrame:
     """Rebuild silver: both fleets' bronze trips under common names, labelled by color."""
-    return _with_silver(spark, source_folder).silver().read().select(*TRIP_COLUMNS)
+    warehouse = presets.with_bronze(spark, source_folder)
+    silver.rebuild(warehouse)
+    return silver.read(warehouse)
 
 
 def silver_full_detail(spark: SparkSession, source_folder: str) -> DataFrame:
     """Store both fleets in one table with all their columns."""
-    trips = presets.from_files(spark, source_folder).trips(lineage=True)
-    return silver.replace_details(Warehouse.temporary(spark), trips).read()
+    trips = presets.from_files(spark, source_folder, lineage=True).trips()
+    warehouse = Warehouse.temporary(spark)
+    silver.overwrite_details(warehouse, trips)
+    return silver.details(warehouse).read()
 
 
 def silver_date_range_query(spark: SparkSession, source_folder: str) -> DataFrame:
     """Ask stored silver, by name in SQL, for the trips of 27 February to 12 March."""
     period = Period(date(2023, 2, 27), date(2023, 3, 12))
-    return silver.trips_between(_with_silver(spark, source_folder), period)
+    return silver.trips_between(presets.with_silver(spark, source_folder), period)
 
 
 def silver_refresh_changed_dates(spark: SparkSession, source_folder: str) -> DataFrame:
     """Reload the corrected March batch, and rewrite only the silver dates that it touches."""
-    warehouse = _with_silver(spark, source_folder)
+    warehouse = presets.with_bronze(spark, source_folder)
+    silver.rebuild(warehouse)
     bronze.load(warehouse, {YELLOW_MARCH: presets.resent_march(spark, source_folder)})
     silver.sync_batch(warehouse, YELLOW_MARCH)
-    return warehouse.silver().read().select(*TRIP_COLUMNS)
+    return silver.read(warehouse)
 
 
 def silver_append_feed(spark: SparkSession, source_folder: str) -> DataFrame:
     """Append the app-booked rides to the fleets' silver table, and rebuild gold over all three."""
-    warehouse = Warehouse.temporary(spark, [*FLEETS, APP_RIDES])
-    presets.load_files(warehouse, source_folder, presets.BATCHES)
-    silver.rebuild(warehouse)
-    presets.load_files(warehouse, source_folder, [presets.APP_RIDES_MAY])
-    silver.sync_batch(warehouse, presets.APP_RIDES_MAY)
+    warehouse = presets.with_silver(spark, source_folder)
+    rides = presets.from_files(spark, source_folder, [presets.APP_RIDES_MAY], lineage=True)
+    silver.append(warehouse, rides.trips())
     gold.rebuild(warehouse)
     return gold.read(warehouse)
 
@@ -144,7 +150,7 @@ def silver_append_feed(spark: SparkSession, source_folder: str) -> DataFrame:
 def silver_upsert_latest_trip(spark: SparkSession, source_folder: str) -> DataFrame:
     """Upsert each fleet's batches, month by month, into a table with one row per trip."""
     warehouse = Warehouse.temporary(spark)
-    trips = presets.from_files(spark, source_folder).trips(lineage=True)
+    trips = presets.from_files(spark, source_folder, lineage=True).trips()
 
     def upsert_months(feed: Feed) -> None:
         for batch in monthly_batches([feed], JANUARY, MAY):
@@ -156,7 +162,7 @@ def silver_upsert_latest_trip(spark: SparkSession, source_folder: str) -> DataFr
 
 def gold_hourly_rollup(spark: SparkSession, source_folder: str) -> DataFrame:
     """Rebuild gold from stored silver: trips, amount and passengers per date, hour and color."""
-    warehouse = _with_silver(spark, source_folder)
+    warehouse = presets.with_silver(spark, source_folder)
     gold.rebuild(warehouse)
     return gold.read(warehouse)
 
@@ -164,7 +170,7 @@ def gold_hourly_rollup(spark: SparkSession, source_folder: str) -> DataFrame:
 def gold_merge_new_month(spark: SparkSession, source_folder: str) -> DataFrame:
     """Merge May into the gold of January to April, and show what happened to every stored hour."""
     warehouse = Warehouse.temporary(spark)
-    trips = presets.from_files(spark, source_folder).trips(lineage=True)
+    trips = presets.from_files(spark, source_folder, lineage=True).trips()
     gold.merge_trips(warehouse, monthly_batches(FLEETS, JANUARY, APRIL), trips)
     merged = gold.merge_trips(warehouse, monthly_batches(FLEETS, MAY, MAY), trips)
     actions = merged.select(*GOLD_KEY, "merge_action")
@@ -174,8 +180,8 @@ def gold_merge_new_month(spark: SparkSession, source_folder: str) -> DataFrame:
 def gold_merge_correction(spark: SparkSession, source_folder: str) -> DataFrame:
     """Carry the corrected March batch into yellow's gold, and list the hours that changed."""
     warehouse = Warehouse.temporary(spark, [YELLOW])
-    batches = monthly_batches([YELLOW], JANUARY, MAY)
-    trips = presets.from_files(spark, source_folder, batches).trips(lineage=True)
+    batches = presets.YELLOW_BATCHES
+    trips = presets.from_files(spark, source_folder, batches, lineage=True).trips()
     gold.merge_trips(warehouse, batches, trips)
     corrected = accepted_trips({YELLOW_MARCH: presets.resent_march(spark, source_folder)})
     merged = gold.merge_trips(warehouse, [YELLOW_MARCH], corrected)
@@ -188,14 +194,24 @@ def full_refresh(spark: SparkSession, source_folder: str) -> DataFrame:
     return reconcile(warehouse, refresh(warehouse, source_folder, JANUARY, MAY))
 
 
+def correct_batch_in_all_layers(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Carry the corrected March file through yellow's four layers, and reconcile them."""
+    warehouse = Warehouse.temporary(spark, [YELLOW])
+    batches = refresh(warehouse, source_folder, JANUARY, MAY)
+    changes.apply_delivery(warehouse, YELLOW_MARCH, presets.resent_march(spark, source_folder))
+    return reconcile(warehouse, batches)
+
+
+def withdraw_batch_from_all_layers(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Take the February file out of green's bronze, silver and gold, and reconcile the layers."""
+    warehouse = Warehouse.temporary(spark, [GREEN])
+    batches = refresh(warehouse, source_folder, JANUARY, MAY)
+    changes.withdraw_batch(warehouse, Batch(GREEN, FEBRUARY))
+    return reconcile(warehouse, batches)
+
+
 def _land_and_load(spark: SparkSession, source_folder: str, feed: Feed, first: date) -> DataFrame:
     warehouse = Warehouse.temporary(spark, [feed])
     landing.land_months(warehouse, source_folder, first, MAY)
     bronze.load_months(warehouse, first, MAY)
     return warehouse.bronze(feed).read().drop(LOADED_AT)
-
-
-def _with_silver(spark: SparkSession, source_folder: str) -> Warehouse:
-    warehouse = presets.with_bronze(spark, source_folder)
-    silver.rebuild(warehouse)
-    return warehouse

@@ -1,14 +1,10 @@
-"""The full refresh, from monthly files to gold, and the check that the layers agree."""
+"""The full refresh, from monthly files to gold."""
 
 import logging
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
 from farehouse import filesystem
-from farehouse.operators.conform import conform, require_columns, to_common
-from farehouse.operators.frames import label_grid, union_all
+from farehouse.operators.conform import require_columns
 from farehouse.periods import Month, month_start
 from farehouse.plans import bronze, gold, landing, silver
 from farehouse.session import in_parallel
@@ -27,8 +23,6 @@ def refresh(
     *,
     run_id: str | None = None,
     corrections: bool = False,
-    keep_nulls: bool = False,
-    quarantine: bool = False,
 ) -> list[Batch]:
     """Land and load an inclusive month range, rebuild silver and gold, and return the batches.
 
@@ -49,56 +43,14 @@ def refresh(
     def ingest(batch: Batch) -> None:
         journal.once(f"land_{batch.name}", lambda: landing.land(warehouse, {batch: files[batch]}))
         landed = landing.read_landed(warehouse, [batch])
-        journal.once(
-            f"bronze_{batch.name}",
-            lambda: bronze.load(warehouse, landed, keep_nulls=keep_nulls, quarantine=quarantine),
-        )
+        journal.once(f"bronze_{batch.name}", lambda: bronze.load(warehouse, landed))
 
-    register_tables(warehouse)
     in_parallel(warehouse.spark, ingest, batches)
     journal.once("silver", lambda: silver.rebuild(warehouse))
     journal.once("gold", lambda: gold.rebuild(warehouse))
     return batches
 
 
-def register_tables(warehouse: Warehouse) -> None:
-    """Make bronze, silver and gold queryable by name in a session whose catalog is new."""
-    for feed in warehouse.feeds:
-        warehouse.bronze(feed)
-    warehouse.silver()
-    warehouse.gold()
-
-
-def reconcile(warehouse: Warehouse, batches: Sequence[Batch]) -> DataFrame:
-    """Rows, trips, amount and passengers in each stored layer, per color.
-
-    Bronze, silver and gold must agree in all but their row counts. The landing tables of the given
-    batches also hold the rejected rows.
-    """
-    landed = landing.read_landed(warehouse, batches).items()
-    trip_layers = {
-        landing.LAYER: union_all(
-            to_common(conform(rows, batch), batch.feed) for batch, rows in landed
-        ),
-        "bronze": bronze.read_trips(warehouse),
-        "silver": warehouse.silver().read(),
-    }
-    layers = {name: rows.withColumn("quantity", F.lit(1)) for name, rows in trip_layers.items()}
-    layers["gold"] = gold.read(warehouse)
-    totals = union_all(
-        rows.groupBy(F.lit(name).alias("layer"), "color").agg(
-            F.count("*").alias("row_count"),
-            F.sum("quantity").alias("trips"),
-            F.sum("total_amount").alias("total_amount"),
-            F.sum("passenger_count").alias("passenger_count"),
-        )
-        for name, rows in layers.items()
-    )
-    colors = [feed.color for feed in warehouse.feeds]
-    expected = label_grid(warehouse.spark, layer=list(layers), color=colors)
-    return expected.join(totals, ["layer", "color"], "left").fillna(0, ["row_count", "trips"])
-
-
 class _Journal:
     """Remembers the finished steps of a named run, as empty files in the warehouse."""
 

@@ -36,6 +36,7 @@ class Releases:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
+        # The log is opened first, so every release that it lists is whole in the other two tables.
         log_columns = {"published_at": "timestamp", "release": "int"}
         self._log = warehouse.table(LAYER, "releases", log_columns, ["release"])
         silver_columns = {**TRIP_COLUMNS, REFRESHED_AT: "timestamp"}
@@ -50,27 +51,26 @@ class Releases:
         silver, gold = (table.read(key).drop("release") for table in (self._silver, self._gold))
         return Release(numbers[-1], silver, gold)
 
-    def publish(self, trips: DataFrame, keep: int = 2) -> int:
-        """Write trips and their rollup as the next release, and return its number.
-
-        Only the latest ``keep`` releases stay, so a report must end before that many have followed
-        the one that it reads.
-        """
-        if keep < 1:
-            raise ValueError("At least the current release must be kept.")
+    def publish(self, trips: DataFrame, *, gather: bool = True) -> int:
+        """Write trips and their rollup as the next release, and return its number."""
         number = max(self._published(), default=0) + 1
         key = [str(number)]
 
         # Replacing rather than appending clears what a failed attempt left under this number.
-        self._silver.replace(key, with_refresh_time(trips).withColumn("release", F.lit(number)))
+        silver = with_refresh_time(trips).withColumn("release", F.lit(number))
+        self._silver.replace(key, silver, gather=gather)
         self._gold.replace(key, hourly_rollup(self._silver.read(key), "release"))
         entry = f"SELECT current_timestamp() AS published_at, {number} AS release"
         self._log.overwrite_partitions(self._warehouse.spark.sql(entry))
+        return number
 
-        expired = [str(old) for old in self._published()[:-keep]]
+    def expire(self, keep: int) -> None:
+        """Delete the rows of all but the latest releases, once no report still reads them."""
+        if keep < 1:
+            raise ValueError("At least the current release must be kept.")
+        expired = [str(number) for number in self._published()[:-keep]]
         for table in (self._silver, self._gold, self._log):
             table.delete(expired)
-        return number
 
     def _published(self) -> list[int]:
         return sorted(int(key) for key in self._log.keys())

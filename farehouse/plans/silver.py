@@ -1,7 +1,4 @@
-"""The silver layer: the trips of all feeds in one table, under common names.
-
-Bronze files already hold one date each, so writing silver from them needs no shuffle.
-"""
+"""The silver layer: the trips of all feeds in one table, under common names."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +11,33 @@ from farehouse.storage.table import Key, Table, has_key
 from farehouse.storage.warehouse import Warehouse
 
 
+def read(warehouse: Warehouse) -> DataFrame:
+    """The guaranteed fields of all stored trips."""
+    return warehouse.silver().read().select(*TRIP_COLUMNS)
+
+
+def trips_between(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The guaranteed fields of the trips picked up in a period. Only its dates are read."""
+    return warehouse.spark.sql(
+        f"SELECT {', '.join(TRIP_COLUMNS)} FROM {warehouse.silver().name}"
+        " WHERE pickup_date BETWEEN :first AND :last",
+        args={"first": period.first, "last": period.last},
+    )
+
+
 def rebuild(warehouse: Warehouse) -> None:
     """Replace silver with all bronze trips. One write takes every feed, so none can be left out."""
-    warehouse.silver().overwrite(with_refresh_time(bronze.read_trips(warehouse)))
+    overwrite(warehouse, bronze.read_trips(warehouse), gather=bronze.has_small_files(warehouse))
 
 
-def replace_details(warehouse: Warehouse, trips: DataFrame) -> Table:
-    """Replace the wide twin of silver, which keeps zones, distances and itemised charges."""
-    table = warehouse.table("silver", "trip_details", DETAIL_COLUMNS, ["pickup_date"])
-    table.overwrite(table.gathered(trips))
-    return table
+def overwrite(warehouse: Warehouse, trips: DataFrame, *, gather: bool = True) -> None:
+    """Replace silver with the given trips."""
+    warehouse.silver().overwrite(with_refresh_time(trips), gather=gather)
+
+
+def append(warehouse: Warehouse, trips: DataFrame, *, gather: bool = True) -> None:
+    """Add trips, matching their columns by name, and keep the rows that silver already has."""
+    warehouse.silver().append(with_refresh_time(trips), gather=gather)
 
 
 def sync_batch(warehouse: Warehouse, batch: Batch) -> None:
@@ -47,22 +61,24 @@ def sync_batch(warehouse: Warehouse, batch: Batch) -> None:
     if old_dates or lost_dates:
         rewrite_dates(warehouse, old_dates | new_dates | lost_dates)
     else:
-        silver.append(with_refresh_time(bronze.read_batch(warehouse, batch)))
+        trips = bronze.read_batch(warehouse, batch)
+        append(warehouse, trips, gather=bronze.has_small_files(warehouse))
 
 
 def rewrite_dates(warehouse: Warehouse, dates: set[Key]) -> None:
     """Rewrite some pickup dates from bronze, and remove those left without trips."""
-    trips = bronze.read_trips(warehouse).where(has_key("pickup_date", dates))
-    warehouse.silver().replace(dates, with_refresh_time(trips))
+    trips = with_refresh_time(bronze.read_trips(warehouse).where(has_key("pickup_date", dates)))
+    warehouse.silver().replace(dates, trips, gather=bronze.has_small_files(warehouse))
 
 
-def trips_between(warehouse: Warehouse, period: Period) -> DataFrame:
-    """The guaranteed fields of the trips picked up in a period. Only its dates are read."""
-    return warehouse.spark.sql(
-        f"SELECT {', '.join(TRIP_COLUMNS)} FROM {warehouse.silver().name}"
-        " WHERE pickup_date BETWEEN :first AND :last",
-        args={"first": period.first, "last": period.last},
-    )
+def details(warehouse: Warehouse) -> Table:
+    """The wide twin of silver, which keeps zones, distances and itemised charges."""
+    return warehouse.table("silver", "trip_details", DETAIL_COLUMNS, ["pickup_date"])
+
+
+def overwrite_details(warehouse: Warehouse, trips: DataFrame, *, gather: bool = True) -> None:
+    """Replace the wide table with the given trips."""
+    details(warehouse).overwrite(trips, gather=gather)
 
 
 def with_refresh_time(trips: DataFrame) -> DataFrame:

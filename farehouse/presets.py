@@ -1,7 +1,8 @@
 """The scope of the ready-made queries: the green and yellow fleets from January to May 2023.
 
 Each package's ``queries`` module runs its jobs on this scope, given only a session and the folder
-with the monthly files. Queries that store tables do so in a temporary warehouse.
+with the monthly files. Queries that store tables do so in a temporary warehouse, and store only
+the layers that their job reads or writes.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.layers import FileLayers
 from farehouse.periods import Period
-from farehouse.plans import bronze
+from farehouse.plans import bronze, silver
 from farehouse.sources.batches import Batch, monthly_batches
 from farehouse.sources.feeds import APP_RIDES, FLEETS, YELLOW, Feed
 from farehouse.sources.folder import SourceFolder
@@ -25,6 +26,7 @@ ALL_OF_MAY = Period.of_months(MAY, MAY)
 
 COLORS = tuple(feed.color for feed in FLEETS)
 BATCHES = tuple(monthly_batches(FLEETS, JANUARY, MAY))
+YELLOW_BATCHES = tuple(monthly_batches([YELLOW], JANUARY, MAY))
 
 # The batch that was sent again, and the only month of the third feed.
 YELLOW_MARCH = Batch(YELLOW, MARCH)
@@ -32,10 +34,14 @@ APP_RIDES_MAY = Batch(APP_RIDES, MAY)
 
 
 def from_files(
-    spark: SparkSession, source_folder: str, batches: Sequence[Batch] = BATCHES
+    spark: SparkSession,
+    source_folder: str,
+    batches: Sequence[Batch] = BATCHES,
+    *,
+    lineage: bool = False,
 ) -> FileLayers:
     """The layers of the monthly files, computed on the fly."""
-    return FileLayers(SourceFolder(spark, source_folder), batches)
+    return FileLayers(SourceFolder(spark, source_folder), batches, lineage=lineage)
 
 
 def resent_march(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -44,18 +50,18 @@ def resent_march(spark: SparkSession, source_folder: str) -> DataFrame:
     return source.read(source.correction(YELLOW_MARCH))
 
 
-def load_files(
-    warehouse: Warehouse, source_folder: str, batches: Sequence[Batch], **options: bool
-) -> None:
-    """Load batches into bronze straight from their files, without a landing copy."""
-    files = SourceFolder(warehouse.spark, source_folder).read_all(batches)
-    bronze.load(warehouse, files, **options)
-
-
 def with_bronze(
-    spark: SparkSession, source_folder: str, feeds: Sequence[Feed] = FLEETS, **options: bool
+    spark: SparkSession, source_folder: str, feeds: Sequence[Feed] = FLEETS
 ) -> Warehouse:
     """A temporary warehouse whose bronze tables hold the feeds' five months."""
     warehouse = Warehouse.temporary(spark, feeds)
-    load_files(warehouse, source_folder, monthly_batches(feeds, JANUARY, MAY), **options)
+    files = SourceFolder(spark, source_folder).read_all(monthly_batches(feeds, JANUARY, MAY))
+    bronze.load(warehouse, files)
+    return warehouse
+
+
+def with_silver(spark: SparkSession, source_folder: str) -> Warehouse:
+    """A temporary warehouse whose silver table holds both fleets' five months."""
+    warehouse = Warehouse.temporary(spark)
+    silver.overwrite(warehouse, from_files(spark, source_folder, lineage=True).trips())
     return warehouse

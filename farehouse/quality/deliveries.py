@@ -132,8 +132,8 @@ def fare_total_mismatch(delivered: DataFrame) -> DataFrame:
     )
 
 
-def reversal_matching(delivered: DataFrame) -> DataFrame:
-    """Match reversals, which the quality rule drops, to the accepted trips that they cancel.
+def offset_reversals(delivered: DataFrame) -> DataFrame:
+    """For each trip and amount: its reversals, its accepted originals, and how many they cancel.
 
     A reversal repeats a trip's identity with the total negated, and cancels at most one trip. The
     two kinds are counted in one grouping instead of being joined, so copies never multiply.
@@ -143,11 +143,15 @@ def reversal_matching(delivered: DataFrame) -> DataFrame:
         delivered.where(reversal | F.expr(_ACCEPTED))
         .groupBy(*TRIP_IDENTITY, F.abs("total_amount").alias("amount"))
         .agg(F.count_if(reversal).alias("reversals"), F.count_if(~reversal).alias("originals"))
-        .where(F.col("reversals") > 0)
         .withColumn("cancelled", F.least("reversals", "originals"))
     )
 
 
+def reversal_matching(delivered: DataFrame) -> DataFrame:
+    """Match the reversals, which the quality rule drops, to the accepted trips that they cancel."""
+    return offset_reversals(delivered).where(F.col("reversals") > 0)
+
+
 def correction_diff(batch: Batch, old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that two deliveries of a batch hold a different number of times.
 

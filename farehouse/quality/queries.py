@@ -5,9 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import presets
-from farehouse.plans import bronze
+from farehouse.plans import bronze, gold, silver
 from farehouse.presets import BATCHES, COLORS, JANUARY_TO_MAY, MAY, YELLOW_MARCH, from_files
-from farehouse.quality import deliveries, schema, time_order, trips, volume
+from farehouse.quality import deliveries, reconciliation, schema, time_order, trips, volume
 from farehouse.sources.batches import Batch
 from farehouse.sources.feeds import YELLOW
 from farehouse.sources.folder import SourceFolder
@@ -41,12 +41,13 @@ def batch_correction_diff(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def batch_load_audit(spark: SparkSession, source_folder: str) -> DataFrame:
     """Account for every row of every batch."""
-    return deliveries.load_audit(from_files(spark, source_folder).delivered(lineage=True), BATCHES)
+    delivered = from_files(spark, source_folder, lineage=True).delivered()
+    return deliveries.load_audit(delivered, BATCHES)
 
 
 def column_profile(spark: SparkSession, source_folder: str) -> DataFrame:
     """Profile the nine guarded columns of every batch."""
-    delivered = from_files(spark, source_folder).delivered(lineage=True)
+    delivered = from_files(spark, source_folder, lineage=True).delivered()
     return deliveries.column_profile(delivered, BATCHES, YELLOW.guarded)
 
 
@@ -58,7 +59,8 @@ def filter_policy_comparison(spark: SparkSession, source_folder: str) -> DataFra
 
 def fare_total_mismatch(spark: SparkSession, source_folder: str) -> DataFrame:
     """Whether the itemised charges add up to the total, per batch and vendor."""
-    return deliveries.fare_total_mismatch(from_files(spark, source_folder).delivered(lineage=True))
+    delivered = from_files(spark, source_folder, lineage=True).delivered()
+    return deliveries.fare_total_mismatch(delivered)
 
 
 def reversal_matching(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -68,12 +70,12 @@ def reversal_matching(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def out_of_month_trips(spark: SparkSession, source_folder: str) -> DataFrame:
     """How many of each batch's trips are late, early or undated, and the money that they move."""
-    return trips.out_of_month_trips(from_files(spark, source_folder).trips(lineage=True))
+    return trips.out_of_month_trips(from_files(spark, source_folder, lineage=True).trips())
 
 
 def repeated_trips(spark: SparkSession, source_folder: str) -> DataFrame:
     """The trips that were accepted more than once, within a batch or across batches."""
-    return trips.repeated_trips(from_files(spark, source_folder).trips(lineage=True), BATCHES)
+    return trips.repeated_trips(from_files(spark, source_folder, lineage=True).trips(), BATCHES)
 
 
 def route_fare_outliers(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -83,7 +85,7 @@ def route_fare_outliers(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def amount_drift_between_batches(spark: SparkSession, source_folder: str) -> DataFrame:
     """How far each batch's distribution of amounts has moved from that of the month before."""
-    return trips.amount_drift(from_files(spark, source_folder).trips(lineage=True), BATCHES)
+    return trips.amount_drift(from_files(spark, source_folder, lineage=True).trips(), BATCHES)
 
 
 def missing_hours(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -93,5 +95,14 @@ def missing_hours(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def daily_volume_alerts(spark: SparkSession, source_folder: str) -> DataFrame:
     """Flag the days on which a fleet's trip count is far from that of the week before."""
-    gold = from_files(spark, source_folder).gold()
-    return volume.daily_volume_alerts(gold, JANUARY_TO_MAY, COLORS)
+    hours = from_files(spark, source_folder).gold()
+    return volume.daily_volume_alerts(hours, JANUARY_TO_MAY, COLORS)
+
+
+def stale_layer_dates(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Reload yellow March in bronze only, and find the dates on which the later layers now lag."""
+    warehouse = presets.with_bronze(spark, source_folder, [YELLOW])
+    silver.rebuild(warehouse)
+    gold.rebuild(warehouse)
+    bronze.load(warehouse, {YELLOW_MARCH: presets.resent_march(spark, source_folder)})
+    return reconciliation.stale_dates(warehouse)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.presets import ALL_OF_MAY, COLORS, JANUARY_TO_MAY, from_files
-from farehouse.reports import demand, fares, passengers, routes, zones
+from farehouse.reports import demand, fares, passengers, revisions, routes, zones
 from farehouse.sources.feeds import YELLOW
 from farehouse.storage.warehouse import Warehouse
 
@@ -67,6 +67,18 @@ def approx_amount_percentiles(spark: SparkSession, source_folder: str) -> DataFr
     return fares.approx_amount_percentiles(trips, JANUARY_TO_MAY).drop("year")
 
 
+def monthly_restatements(spark: SparkSession, source_folder: str) -> DataFrame:
+    """How each month's trips and average amount changed as the monthly files came in."""
+    contributions = from_files(spark, source_folder, lineage=True).contributions()
+    return revisions.monthly_restatements(contributions, JANUARY_TO_MAY)
+
+
+def monthly_net_revenue(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Each fleet's monthly revenue before and after the trips that were later reversed."""
+    delivered = from_files(spark, source_folder).delivered()
+    return revisions.monthly_net_revenue(delivered, JANUARY_TO_MAY)
+
+
 def weekday_hour_profile(spark: SparkSession, source_folder: str) -> DataFrame:
     """Each fleet's demand, passengers and amount by weekday and hour."""
     return demand.weekday_hour_profile(from_files(spark, source_folder).gold(), JANUARY_TO_MAY)

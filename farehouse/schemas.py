@@ -1,10 +1,11 @@
 """Column names and types that all feeds share, from silver onward."""
 
-import re
-
 # The lineage tag: the name of the monthly batch that a row came from.
 BATCH = "transient_table_name"
 
+# The number of the piece in which a row of a batch arrived. A batch loaded at once has only part 0.
+PART = "part"
+
 # When a row entered bronze, and when silver last wrote it.
 LOADED_AT = "ingestion_datetime"
 REFRESHED_AT = "__timestamp"
@@ -68,9 +69,3 @@ TRIP_IDENTITY = ("color", "vendor_id", "pickup_datetime", "dropoff_datetime", *R
 def detail_columns(*names: str) -> dict[str, str]:
     """The named detail columns with their types, in the given order."""
     return {name: DETAIL_COLUMNS[name] for name in names}
-
-
-def require_plain_name(name: str) -> None:
-    """Refuse a name that couldn't stand unquoted in both SQL and a path."""
-    if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
-        raise ValueError(f"{name!r} must consist of lower-case letters, digits and underscores.")

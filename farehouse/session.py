@@ -22,6 +22,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master ``spark-submit`` chose."""
@@ -30,18 +32,33 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with shuffles and file listings sized to its cores."""
+    """A session on this machine, with shuffles sized to its cores."""
     return build_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            # Even a small write makes a file per date, which is work enough for all cores.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
         }
     )
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def list_local_folders_directly(spark: SparkSession) -> None:
+    """Spare one machine the task per folder with which a cluster lists a partitioned table.
+
+    A value that the session already has for this setting is left alone.
+    """
+    if on_one_machine(spark) and spark.conf.get(_LISTING_THRESHOLD, None) is None:
+        spark.conf.set(_LISTING_THRESHOLD, "10000")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
@@ -51,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="farehouse-")
     if context.getCheckpointDir() is None:

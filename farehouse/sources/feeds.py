@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from importlib import resources
 
-from farehouse.schemas import BATCH, LOADED_AT, require_plain_name
+from farehouse.schemas import BATCH, LOADED_AT
+from farehouse.sqltext import require_plain_name
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,8 @@ class Feed:
     guarded: Sequence[str] = field(default=(), hash=False)
     optional: Sequence[str] = field(default=(), hash=False)
     common: Mapping[str, str] = field(default_factory=dict, hash=False)
+    keep_nulls: bool = False
+    quarantine: bool = False
 
     def __post_init__(self) -> None:
         require_plain_name(self.name)

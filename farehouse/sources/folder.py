@@ -77,14 +77,14 @@ class SourceFolder:
         Rows can then no longer be told apart by batch. In return the plan, and the code that Spark
         generates for it, grow with the number of schemas instead of the number of months.
         """
-        pools: dict[tuple[Feed, StructType], list[Batch]] = {}
-        for batch, rows in self.read_all(batches).items():
-            pools.setdefault((batch.feed, rows.schema), []).append(batch)
-        scans = {}
-        for (_, schema), pool in pools.items():
-            paths = [self.original(batch).path for batch in pool]
-            scans[pool[0]] = self.spark.read.schema(schema).parquet(*paths)
-        return scans
+        pools: dict[tuple[Feed, StructType], list[Delivery]] = {}
+        deliveries = [self.original(batch) for batch in batches]
+        for delivery, rows in zip(deliveries, in_parallel(self.spark, self.read, deliveries)):
+            pools.setdefault((delivery.batch.feed, rows.schema), []).append(delivery)
+        return {
+            pool[0].batch: self.spark.read.schema(schema).parquet(*[each.path for each in pool])
+            for (_, schema), pool in pools.items()
+        }
 
     def _choose(self, batch: Batch, corrections: bool) -> Delivery:
         if corrections and self.holds(correction := self.correction(batch)):

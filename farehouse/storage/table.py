@@ -1,5 +1,6 @@
-"""A Parquet table that is written only through Spark's own table statements."""
+"""A partitioned Parquet table that is written only through Spark's own table statements."""
 
+import random
 from collections.abc import Collection, Mapping, Sequence
 from threading import Lock
 from urllib.parse import unquote
@@ -25,10 +26,14 @@ def has_key(column: str, keys: Collection[Key]) -> Column:
 
 
 class Table:
-    """A typed, optionally partitioned table whose files outlive the session.
+    """A typed, partitioned table whose files outlive the session.
 
     The first partition column is the table's *key*: the unit in which rows are replaced and
     deleted. Threads may write different keys at once. Only one application may write at a time.
+
+    Writes match columns by name. With ``gather`` they first shuffle the rows so as to make few
+    files per partition, yet split a busy one over many tasks. Trips need that: every piece of a
+    delivery has a few late rows for many dates, and each task would write a tiny file for each.
     """
 
     def __init__(
@@ -37,7 +42,7 @@ class Table:
         name: str,
         location: str,
         columns: Mapping[str, str],
-        partition_by: Sequence[str] = (),
+        partition_by: Sequence[str],
     ) -> None:
         """Create the table if the catalog lacks it. Rows already at the location are kept."""
         self.spark = spark
@@ -48,14 +53,13 @@ class Table:
         # Appends and static overwrites share one working folder, so they must take turns.
         self._working_folder = Lock()
 
-        partitions = ", ".join(map(quoted, partition_by))
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({column_definitions(columns)}) USING parquet"
-            + (f" PARTITIONED BY ({partitions})" if partitions else "")
-            + f" LOCATION {sql_text(location)}"
+            f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
+            f" LOCATION {sql_text(location)}"
         )
-        if partitions and filesystem.exists(spark, location):
-            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        if filesystem.exists(spark, location):
+            self.discover_partitions()
         self.declare(columns)
 
     def declare(self, columns: Mapping[str, str]) -> None:
@@ -67,14 +71,18 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({column_definitions(new)})")
         self.columns = dict(columns)
 
+    def discover_partitions(self) -> None:
+        """Bring the catalog in line with the folders that other sessions have left."""
+        self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+
     def read(self, keys: Collection[Key] | None = None) -> DataFrame:
         """The stored rows in declared column order: all, or only the partitions of some keys."""
-        rows = self.spark.table(self.name).select(*self.columns)
+        rows = self.spark.table(self.name).selectExpr(*map(quoted, self.columns))
         return rows if keys is None else rows.where(has_key(self.partition_by[0], keys))
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose partition values all occur in ``rows``. Others aren't read."""
-        wanted = self.partitions_for(rows)
+        wanted = self.partitions_for(rows) if self.partitions() else set()
         stored = self.read()
         for place, column in enumerate(self.partition_by):
             stored = stored.where(has_key(column, {partition[place] for partition in wanted}))
@@ -93,7 +101,7 @@ class Table:
         return {partition[0] for partition in self.partitions()}
 
     def partitions_for(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that these rows belong in."""
+        """The partitions that these rows belong in: one entry per folder, however many rows."""
         distinct = rows.select(*self.partition_by).distinct()
         spelled = distinct.select(*[F.col(column).cast("string") for column in self.partition_by])
         return {tuple(row) for row in spelled.collect()}
@@ -105,42 +113,28 @@ class Table:
         listing = self.spark.read.format("binaryFile").schema(schema).load(self.location)
         return listing.select(*self.partition_by, "path", "length")
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that a write makes few files per partition, yet splits a busy one.
-
-        Every part of a delivery has a few late rows for many dates. Without this, each task would
-        write a tiny file for each of them.
-        """
-        return rows.hint("rebalance", *self.partition_by[-1:])
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name."""
+    def append(self, rows: DataFrame, *, gather: bool = False) -> None:
+        """Add rows."""
+        # A commit takes every finished task that it finds under its attempt number. With the
+        # default of 0 that would include the tasks of an application that was killed midway.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{random.randrange(1, 2**31)}'"
         with self._working_folder:
-            self._insert(rows)
+            self._insert(f"INTO {self.name} WITH ({attempt})", rows, gather=gather)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. The old ones go first, so a failed write must be run again."""
-        with self._working_folder:
-            self._insert(rows, overwrite="static")
+    def overwrite(self, rows: DataFrame, *, gather: bool = False) -> None:
+        """Replace all rows. If the job fails, the old rows stay."""
+        self._supersede(self.partitions(), rows, gather=gather)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows belong in, once all new files are written."""
-        self._insert(rows, overwrite="dynamic")
-
-    def replace(self, keys: Collection[Key], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of some keys. If the job fails, the old rows stay.
-
-        Overwriting partitions alone would leave behind those that the new rows no longer have,
-        such as a date that a corrected file lacks.
-        """
-        before = {partition for partition in self.partitions() if partition[0] in keys}
-        after = self.partitions_for(rows) if before else set()
+    def replace(self, keys: Collection[Key], rows: DataFrame, *, gather: bool = False) -> None:
+        """Make ``rows`` the whole content of some keys. If the job fails, the old rows stay."""
+        old = {partition for partition in self.partitions() if partition[0] in keys}
         # A lone key is named in the statement, which spares shuffling it and sorting by it.
-        lone_key = tuple(keys) if len(keys) == 1 < len(self.partition_by) else ()
-        self._insert(rows, overwrite="dynamic", within=lone_key)
-        filled_keys = {partition[0] for partition in after}
-        for prefix in {left if left[0] in filled_keys else left[:1] for left in before - after}:
-            self._empty(prefix)
+        lone_key = tuple(keys) if len(keys) == 1 and len(self.partition_by) > 1 else ()
+        self._supersede(old, rows, gather=gather, within=lone_key)
+
+    def overwrite_partitions(self, rows: DataFrame, *, gather: bool = False) -> None:
+        """Replace the partitions that the rows belong in, once all new files are written."""
+        self._insert(self._overwriting("dynamic"), rows, gather=gather)
 
     def delete(self, keys: Collection[Key]) -> None:
         """Remove all rows of some keys. A key that isn't stored is ignored."""
@@ -151,27 +145,44 @@ class Table:
         """Remove all rows."""
         self._empty(())
 
+    def _supersede(
+        self, old: set[Partition], rows: DataFrame, *, gather: bool, within: Partition = ()
+    ) -> None:
+        """Overwrite the rows' partitions, then empty the old ones that the rows don't have.
+
+        Without the second step, a date that a corrected file lacks would keep its former trips.
+        """
+        new = self.partitions_for(rows) if old else set()
+        self._insert(self._overwriting("dynamic"), rows, gather=gather, within=within)
+        filled_keys = {partition[0] for partition in new}
+        for prefix in {left if left[0] in filled_keys else left[:1] for left in old - new}:
+            self._empty(prefix)
+
     def _empty(self, prefix: Partition) -> None:
         """Overwrite the partitions that start with some values with no rows."""
         nulls = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.columns.items()]
+        no_rows = self.spark.range(0).selectExpr(*nulls)
         with self._working_folder:
-            self._insert(self.spark.range(0).selectExpr(*nulls), overwrite="static", within=prefix)
-        if prefix and len(prefix) == len(self.partition_by):
+            self._insert(self._overwriting("static"), no_rows, within=prefix)
+        if len(prefix) == len(self.partition_by):
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._partition_spec(prefix)}")
 
-    def _insert(self, rows: DataFrame, overwrite: str = "", within: Partition = ()) -> None:
-        """Run one INSERT, confined to the partitions that start with the values ``within``."""
+    def _overwriting(self, mode: str) -> str:
         # The mode is set per statement, because the session's own setting belongs to the caller.
-        overwriting = f"OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{overwrite}')"
-        target = overwriting if overwrite else f"INTO {self.name}"
-        if within:
-            target += f" {self._partition_spec(within)}"
+        return f"OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}')"
+
+    def _insert(
+        self, target: str, rows: DataFrame, *, gather: bool = False, within: Partition = ()
+    ) -> None:
+        """Run one INSERT, confined to the partitions that start with the values ``within``."""
         named = self.partition_by[: len(within)]
-        columns = ", ".join(quoted(column) for column in self.columns if column not in named)
+        rows = rows.selectExpr(*[quoted(name) for name in self.columns if name not in named])
+        if gather:
+            rows = rows.hint("rebalance", *self.partition_by[len(within) :])
+        spec = self._partition_spec(within) if within else ""
         try:
             # A micro-batch lives in a copy of the session, which has a table cache of its own.
-            statement = f"INSERT {target} BY NAME SELECT {columns} FROM {{rows}}"
-            rows.sparkSession.sql(statement, rows=rows)
+            rows.sparkSession.sql(f"INSERT {target} {spec} BY NAME TABLE {{rows}}", rows=rows)
         finally:
             self.spark.catalog.refreshTable(self.name)
 

@@ -7,10 +7,10 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 from farehouse import filesystem
-from farehouse.schemas import BATCH, GOLD_COLUMNS, REFRESHED_AT, TRIP_COLUMNS, require_plain_name
-from farehouse.session import shared_folder
+from farehouse.schemas import BATCH, GOLD_COLUMNS, PART, REFRESHED_AT, TRIP_COLUMNS
+from farehouse.session import list_local_folders_directly, shared_folder
 from farehouse.sources.feeds import FLEETS, Feed
-from farehouse.sqltext import sql_text
+from farehouse.sqltext import require_plain_name, sql_text
 from farehouse.storage import compaction
 from farehouse.storage.table import Table
 
@@ -44,6 +44,8 @@ class Warehouse:
         self._layers: set[str] = set()
         self._tables: dict[tuple[str, str], Table] = {}
         self._opening = RLock()
+        if self.location.startswith("file:"):
+            list_local_folders_directly(spark)
 
     @classmethod
     def temporary(cls, spark: SparkSession, feeds: Sequence[Feed] = FLEETS) -> "Warehouse":
@@ -74,12 +76,13 @@ class Warehouse:
         columns = {**GOLD_COLUMNS, "pickup_month": "date"}
         return self.table("gold", "trips_by_hour", columns, ["pickup_month"])
 
-    def batch_rollups(self) -> Table:
-        """What each batch contributes to each hour of gold."""
-        return self.table("gold", "trips_by_batch_hour", {**GOLD_COLUMNS, BATCH: "string"}, [BATCH])
+    def contributions(self) -> Table:
+        """What each batch, and each part of a streamed one, adds to each hour of gold."""
+        columns = {**GOLD_COLUMNS, BATCH: "string", PART: "int"}
+        return self.table("gold", "trips_by_batch_hour", columns, [BATCH, PART])
 
     def table(
-        self, layer: str, name: str, columns: Mapping[str, str], partition_by: Sequence[str] = ()
+        self, layer: str, name: str, columns: Mapping[str, str], partition_by: Sequence[str]
     ) -> Table:
         """Any table of a layer, created only if absent."""
         with self._opening:

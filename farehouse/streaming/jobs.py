@@ -2,41 +2,50 @@
 
 ``SourceFolder.arrived`` finds the deliveries. When it yields a correction, its first micro-batch
 replaces what the original put in the job's tables, except in the append-only distinct trips.
+
+Trips may come months late or carry a date years ahead, so no watermark could ever close an hour,
+and streaming state would grow for ever. The jobs keep their memory in their tables instead: each
+micro-batch is summed on its own and stored as one part of its batch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.wallclock import pickup_month
-from farehouse.operators.conform import to_common
-from farehouse.operators.frames import join_null_safe
+from farehouse.operators.conform import to_common, with_load_time
+from farehouse.operators.frames import distinct_except, union_all
 from farehouse.operators.rollup import hourly_rollup
 from farehouse.plans import bronze, gold
 from farehouse.quality import time_order
-from farehouse.schemas import BATCH, LOADED_AT, TRIP_IDENTITY, detail_columns
+from farehouse.schemas import BATCH, LOADED_AT, PART, TRIP_IDENTITY, detail_columns
 from farehouse.session import checkpointed
 from farehouse.sources.feeds import Feed
 from farehouse.sources.folder import Delivery
 from farehouse.storage.warehouse import Warehouse
-from farehouse.streaming.sinks import SharedWriter, store_once
+from farehouse.streaming.sinks import SharedWriter, store_once, store_parts
 from farehouse.streaming.streams import MicroBatch, consume
 
+_ROLLUP_INPUTS = detail_columns(
+    "color", BATCH, "pickup_date", "pickup_datetime", "passenger_count", "total_amount"
+)
 _ALERT_COLUMNS = {
     **detail_columns("color", BATCH, "vendor_id", "pickup_datetime", "dropoff_datetime"),
     "reversed_seconds": "double",
     LOADED_AT: "timestamp",
 }
 _DISTINCT_TRIP_COLUMNS = detail_columns(*TRIP_IDENTITY, "passenger_count", "total_amount")
-_ZONE_DEMAND_COLUMNS = {
+_ZONE_DEMAND_INPUTS = detail_columns(BATCH, "pickup_zone", "pickup_datetime", "total_amount")
+_HALF_HOUR_COLUMNS = {
     "pickup_zone": "bigint",
-    "window_start": "timestamp_ntz",
-    "window_end": "timestamp_ntz",
+    "half_hour": "timestamp_ntz",
     "trips": "bigint",
     "total_amount": "double",
     BATCH: "string",
+    PART: "int",
 }
 
 
@@ -46,38 +55,26 @@ def ingest_bronze(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataF
     def sink(micro_batch: MicroBatch) -> None:
         store_once(warehouse.bronze(micro_batch.batch.feed), micro_batch)
 
-    consume(warehouse, "bronze", deliveries, lambda rows, _: bronze.with_load_time(rows), sink)
+    consume(warehouse, "bronze", deliveries, lambda rows, _: with_load_time(rows), sink)
     return bronze.read_trips(warehouse)
 
 
-def maintain_bronze_and_gold(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
-    """Load bronze and merge each changed batch from there into gold. Returns stored gold."""
-    merger = SharedWriter(partial(gold.merge_trips, warehouse))
-
-    def sink(micro_batch: MicroBatch) -> None:
-        batch = micro_batch.batch
-        store_once(warehouse.bronze(batch.feed), micro_batch)
-        merger.write(batch, bronze.read_batch(warehouse, batch))
-
-    consume(warehouse, "bronze_gold", deliveries, lambda rows, _: bronze.with_load_time(rows), sink)
+def maintain_gold(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
+    """Keep gold current without storing any trips. Returns stored gold."""
+    consume(warehouse, "gold", deliveries, _keeping(_ROLLUP_INPUTS), _gold_sink(warehouse))
     return gold.read(warehouse)
 
 
-def maintain_gold(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
-    """Keep gold current without storing any trips. Returns stored gold.
+def maintain_bronze_and_gold(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
+    """Load bronze and keep gold current with it. Returns stored gold."""
+    merge_into_gold = _gold_sink(warehouse)
 
-    A stream's state is its batch's hourly rollup. Merging the whole of it each time makes a replay
-    harmless.
-    """
-    merger = SharedWriter(partial(gold.merge_rollup, warehouse))
-    consume(
-        warehouse,
-        "gold",
-        deliveries,
-        lambda rows, feed: hourly_rollup(to_common(rows, feed), BATCH),
-        lambda micro_batch: merger.write(micro_batch.batch, checkpointed(micro_batch.rows)),
-        output_mode="complete",
-    )
+    def sink(micro_batch: MicroBatch) -> None:
+        feed = micro_batch.batch.feed
+        store_once(warehouse.bronze(feed), micro_batch)
+        merge_into_gold(replace(micro_batch, rows=to_common(micro_batch.rows, feed)))
+
+    consume(warehouse, "bronze_gold", deliveries, lambda rows, _: with_load_time(rows), sink)
     return gold.read(warehouse)
 
 
@@ -86,8 +83,7 @@ def raise_time_order_alerts(warehouse: Warehouse, deliveries: Sequence[Delivery]
     table = warehouse.table("alerts", "reversed_trips", _ALERT_COLUMNS, [BATCH])
 
     def alerts(rows: DataFrame, feed: Feed) -> DataFrame:
-        violations = time_order.violations(to_common(rows, feed))
-        return bronze.with_load_time(violations).select(*_ALERT_COLUMNS)
+        return with_load_time(time_order.violations(to_common(rows, feed))).select(*_ALERT_COLUMNS)
 
     consume(warehouse, "time_order", deliveries, alerts, partial(store_once, table))
     return table.read()
@@ -96,53 +92,68 @@ def raise_time_order_alerts(warehouse: Warehouse, deliveries: Sequence[Delivery]
 def append_distinct_trips(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
     """Append each trip only the first time that it arrives. Returns all distinct trips.
 
-    A repeat may come any time later, so streaming state would have to hold every trip for ever.
-    The stored table serves as that memory instead, and only the months that arrive are read.
+    Arriving trips are compared with the stored ones of just their own colors and months.
     """
     columns = {**_DISTINCT_TRIP_COLUMNS, "pickup_month": "date"}
     table = warehouse.table("silver", "distinct_trips", columns, ["color", "pickup_month"])
 
-    def append_new(_batches: object, trips: DataFrame) -> None:
-        known = table.read_beside(trips)
-        table.append(join_null_safe(trips.distinct(), known, list(columns), "anti"))
+    def append_new(micro_batches: Sequence[MicroBatch]) -> None:
+        trips = union_all(each.rows for each in micro_batches).select("*", pickup_month())
+        table.append(distinct_except(trips, table.read_beside(trips)))
 
     writers = {delivery.batch.feed: SharedWriter(append_new) for delivery in deliveries}
 
     def sink(micro_batch: MicroBatch) -> None:
-        writers[micro_batch.batch.feed].write(micro_batch.batch, micro_batch.rows)
-
-    def narrow(rows: DataFrame, feed: Feed) -> DataFrame:
-        return to_common(rows, feed).select(*_DISTINCT_TRIP_COLUMNS, pickup_month())
+        writers[micro_batch.batch.feed].write(micro_batch)
 
-    consume(warehouse, "distinct_trips", deliveries, narrow, sink)
+    consume(warehouse, "distinct_trips", deliveries, _keeping(_DISTINCT_TRIP_COLUMNS), sink)
     return table.read().select(*_DISTINCT_TRIP_COLUMNS)
 
 
 def track_zone_demand(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
     """Keep each zone's pickups and takings per one-hour window, starting every half hour.
 
-    Every stream stores its own batch's windows. Returns the view that adds the batches up.
+    Trips are summed by half hour, so each is counted and stored once. Returns the view that adds
+    the half hours up to the overlapping windows.
     """
-    table = warehouse.table("gold", "zone_demand_by_batch", _ZONE_DEMAND_COLUMNS, [BATCH])
+    table = warehouse.table("gold", "zone_half_hours", _HALF_HOUR_COLUMNS, [BATCH, PART])
     view = warehouse.view(
         "gold",
         "zone_demand",
-        "SELECT pickup_zone, window_start, window_end,"
-        f" sum(trips) AS trips, sum(total_amount) AS total_amount FROM {table.name} GROUP BY ALL",
+        f"""SELECT pickup_zone, window.start AS window_start, window.end AS window_end,
+                sum(trips) AS trips, sum(total_amount) AS total_amount
+            FROM {table.name}
+            GROUP BY pickup_zone, window(half_hour, '60 minutes', '30 minutes')""",
     )
 
-    def windows(rows: DataFrame, feed: Feed) -> DataFrame:
-        return (
-            to_common(rows, feed)
-            .where(F.col("pickup_zone").isNotNull())
-            .groupBy(BATCH, "pickup_zone", F.window("pickup_datetime", "60 minutes", "30 minutes"))
+    def sink(micro_batch: MicroBatch) -> None:
+        half_hours = (
+            micro_batch.rows.where(F.col("pickup_zone").isNotNull())
+            .groupBy(BATCH, "pickup_zone", F.window("pickup_datetime", "30 minutes"))
             .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("total_amount"))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .drop("window")
+            .withColumn("half_hour", F.col("window.start"))
         )
+        store_parts(table, [replace(micro_batch, rows=half_hours)])
+
+    consume(warehouse, "zone_demand", deliveries, _keeping(_ZONE_DEMAND_INPUTS), sink)
+    return warehouse.spark.table(view)
+
+
+def _keeping(columns: Mapping[str, str]) -> Callable[[DataFrame, Feed], DataFrame]:
+    return partial(to_common, columns=columns)
+
+
+def _gold_sink(warehouse: Warehouse) -> Callable[[MicroBatch], None]:
+    """A sink for trips. The streams sum theirs side by side, and take turns only to merge."""
+
+    def merge(rollups: Sequence[MicroBatch]) -> None:
+        store_parts(warehouse.contributions(), rollups)
+        gold.settle(warehouse)
+
+    writer = SharedWriter(merge)
 
     def sink(micro_batch: MicroBatch) -> None:
-        table.replace([micro_batch.batch.name], checkpointed(micro_batch.rows))
+        rollup = checkpointed(hourly_rollup(micro_batch.rows, BATCH))
+        writer.write(replace(micro_batch, rows=rollup))
 
-    consume(warehouse, "zone_demand", deliveries, windows, sink, output_mode="complete")
-    return warehouse.spark.table(view)
+    return sink

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.presets import BATCHES, JANUARY, MAY, YELLOW_MARCH
+from farehouse.presets import BATCHES, YELLOW_BATCHES, YELLOW_MARCH
 from farehouse.schemas import BATCH, LOADED_AT, TRIP_COLUMNS
-from farehouse.sources.batches import monthly_batches
 from farehouse.sources.feeds import YELLOW
 from farehouse.sources.folder import Delivery, SourceFolder
 from farehouse.storage.warehouse import Warehouse
@@ -31,8 +30,7 @@ def stream_time_order_alert(spark: SparkSession, source_folder: str) -> DataFram
 def stream_corrected_batches(spark: SparkSession, source_folder: str) -> DataFrame:
     """Stream the yellow months into bronze and gold, and then the file that replaces March."""
     warehouse, source = Warehouse.temporary(spark, [YELLOW]), SourceFolder(spark, source_folder)
-    originals = source.arrived(monthly_batches([YELLOW], JANUARY, MAY))
-    jobs.maintain_bronze_and_gold(warehouse, originals)
+    jobs.maintain_bronze_and_gold(warehouse, source.arrived(YELLOW_BATCHES))
     return jobs.maintain_bronze_and_gold(warehouse, [source.correction(YELLOW_MARCH)])
 
 

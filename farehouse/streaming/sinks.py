@@ -3,12 +3,10 @@
 from collections.abc import Callable, Sequence
 from threading import Lock
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import union_all
-from farehouse.schemas import LOADED_AT
-from farehouse.sources.batches import Batch
+from farehouse.schemas import LOADED_AT, PART
 from farehouse.storage.table import Table
 from farehouse.streaming.streams import MicroBatch
 
@@ -21,14 +19,20 @@ def store_once(table: Table, micro_batch: MicroBatch) -> None:
     """
     key, rows = [micro_batch.batch.name], micro_batch.rows
     if micro_batch.starts_delivery:
-        table.replace(key, table.gathered(rows))
+        table.replace(key, rows, gather=True)
         return
     if micro_batch.may_be_replayed:
-        load_time = rows.select(LOADED_AT).limit(1).scalar()
-        stored = table.read(key).where(F.col(LOADED_AT) == load_time)
+        stored = table.read(key).where(F.col(LOADED_AT) == rows.agg(F.max(LOADED_AT)).scalar())
         if not stored.isEmpty():
             rows = rows.select(*stored.columns).exceptAll(stored)
-    table.append(table.gathered(rows))
+    table.append(rows, gather=True)
+
+
+def store_parts(table: Table, micro_batches: Sequence[MicroBatch]) -> None:
+    """Store micro-batches in a table by batch and part, where a replay overwrites its own part."""
+    table.delete([each.batch.name for each in micro_batches if each.starts_delivery])
+    parts = union_all(each.rows.withColumn(PART, F.lit(each.number)) for each in micro_batches)
+    table.overwrite_partitions(parts)
 
 
 class SharedWriter:
@@ -38,20 +42,20 @@ class SharedWriter:
     held until its own rows are stored, so it never records progress ahead of the table.
     """
 
-    def __init__(self, write: Callable[[Sequence[Batch], DataFrame], object]) -> None:
+    def __init__(self, write: Callable[[Sequence[MicroBatch]], None]) -> None:
         self._write = write
-        self._waiting: dict[Batch, DataFrame] = {}
+        self._waiting: list[MicroBatch] = []
         self._turn = Lock()
 
-    def write(self, batch: Batch, rows: DataFrame) -> None:
+    def write(self, micro_batch: MicroBatch) -> None:
         """Return once the rows are written, by this call or along with another stream's."""
-        self._waiting[batch] = rows
+        self._waiting.append(micro_batch)
         with self._turn:
-            taken = self._waiting.copy()
-            if batch not in taken:
+            if micro_batch not in self._waiting:
                 return
             # If the write fails only this stream stops. The others' rows wait for their own turn.
-            del self._waiting[batch]
-            self._write(list(taken), union_all(taken.values()))
-            for other in taken.keys() - {batch}:
-                del self._waiting[other]
+            self._waiting.remove(micro_batch)
+            others = list(self._waiting)
+            self._write([micro_batch, *others])
+            for other in others:
+                self._waiting.remove(other)

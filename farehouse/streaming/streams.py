@@ -2,8 +2,7 @@
 
 A Parquet stream needs its schema up front, the months disagree on theirs, and a checkpoint can't
 take on more sources later. So each delivery is a streaming query of its own, with its own schema
-and checkpoint. A new month is simply a new query, and the state of an aggregation covers one batch
-instead of all history. No watermark is set: late and misdated trips must all count.
+and checkpoint, and a new month is simply a new query.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,17 +21,22 @@ from farehouse.storage.warehouse import Warehouse
 MICRO_BATCH_BYTES = 256 * 1024**3
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class MicroBatch:
     """What a sink gets from a delivery's stream."""
 
     batch: Batch
     rows: DataFrame
-    # It is the first of its delivery, so it replaces whatever the batch held before.
-    starts_delivery: bool
+    # Its place in the delivery, from 0. A replay has the same number and the same rows.
+    number: int
     # It is the first since a restart, so a stopped run may have written some or all of it.
     may_be_replayed: bool
 
+    @property
+    def starts_delivery(self) -> bool:
+        """Whether it replaces whatever the batch held before."""
+        return self.number == 0
+
 
 def consume(
     warehouse: Warehouse,
@@ -40,13 +44,12 @@ def consume(
     deliveries: Sequence[Delivery],
     transform: Callable[[DataFrame, Feed], DataFrame],
     sink: Callable[[MicroBatch], None],
-    output_mode: str = "append",
 ) -> None:
     """Stream whatever the deliveries hold that the job hasn't seen yet, then return.
 
-    ``transform`` gets a stream of a feed's accepted rows in its declared schema. Sinks of
-    different deliveries are called concurrently. Call this again to resume after a stop, or to take
-    up what has arrived since.
+    ``transform`` gets a stream of a feed's accepted rows in its declared schema, and only the
+    columns that it keeps are read. Sinks of different deliveries are called concurrently. Call this
+    again to resume after a stop, or to take up what has arrived since.
     """
     if len({delivery.batch.name for delivery in deliveries}) < len(deliveries):
         raise ValueError("Only the latest delivery of a batch can be streamed.")
@@ -56,7 +59,7 @@ def consume(
 
         def write(rows: DataFrame, number: int) -> None:
             nonlocal written
-            sink(MicroBatch(batch, rows, starts_delivery=number == 0, may_be_replayed=not written))
+            sink(MicroBatch(batch, rows, number, may_be_replayed=not written))
             written = True
 
         rows = accepted_rows(conform(_read_stream(warehouse, delivery), batch), batch.feed)
@@ -64,7 +67,6 @@ def consume(
             transform(rows, batch.feed)
             .writeStream.queryName(f"{warehouse.name}_{job}_{delivery.name}")
             .option("checkpointLocation", warehouse.path("_streams", job, delivery.name))
-            .outputMode(output_mode)
             .trigger(availableNow=True)
             .foreachBatch(write)
             .start()
