@@ -40,9 +40,9 @@ def is_weekend(day: Column) -> Column:
     return F.weekday(day) >= 5
 
 
-def pickup_month() -> Column:
-    """The first date of the month of ``pickup_date``."""
-    return F.trunc("pickup_date", "month").alias("pickup_month")
+def pickup_month(pickup: str = "pickup_date") -> Column:
+    """The first date of the month in which a pickup date or time lies."""
+    return F.trunc(F.col(pickup).cast("date"), "month").alias("pickup_month")
 
 
 def year_and_month(date_column: str) -> list[Column]:

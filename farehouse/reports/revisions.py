@@ -39,8 +39,7 @@ def monthly_net_revenue(delivered: DataFrame, period: Period) -> DataFrame:
     return (
         offset_reversals(delivered.where(period.contains("pickup_date")))
         .where(F.col("originals") > 0)
-        .withColumn("pickup_date", F.col("pickup_datetime").cast("date"))
-        .groupBy("color", pickup_month())
+        .groupBy("color", pickup_month("pickup_datetime"))
         .agg(
             F.sum("originals").alias("trips"),
             F.sum(F.col("originals") * F.col("amount")).alias("revenue"),

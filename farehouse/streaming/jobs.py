@@ -98,7 +98,8 @@ def append_distinct_trips(warehouse: Warehouse, deliveries: Sequence[Delivery])
     table = warehouse.table("silver", "distinct_trips", columns, ["color", "pickup_month"])
 
     def append_new(micro_batches: Sequence[MicroBatch]) -> None:
-        trips = union_all(each.rows for each in micro_batches).select("*", pickup_month())
+        trips = union_all(each.rows for each in micro_batches)
+        trips = trips.select("*", pickup_month("pickup_datetime"))
         table.append(distinct_except(trips, table.read_beside(trips)))
 
     writers = {delivery.batch.feed: SharedWriter(append_new) for delivery in deliveries}
