@@ -17,13 +17,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
-def mean_file_bytes(spark: SparkSession, location: str) -> float:
-    """The mean size of the files anywhere below a folder; 0 if there are none."""
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders directly inside a folder; none if it doesn't exist."""
     filesystem, path = _resolve(spark, location)
-    if not filesystem.exists(path):
-        return 0
-    summary = filesystem.getContentSummary(path)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+    entries = filesystem.listStatus(path) if filesystem.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
 def touch(spark: SparkSession, location: str) -> None:

@@ -30,9 +30,9 @@ def hours_after(day: Column | date, hours: Column) -> Column:
     return midnight(day) + F.make_dt_interval(F.lit(0), hours)
 
 
-def hour_number(time: Column) -> Column:
-    """The hours since 1970 began, counting 24 to every date."""
-    return F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)
+def slot_start(time: str, width: str) -> Column:
+    """The start of a time's slot, for a width such as "30 minutes". Rows with no time drop out."""
+    return F.window(time, width)["start"]
 
 
 def is_weekend(day: Column) -> Column:

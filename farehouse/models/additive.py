@@ -1,7 +1,7 @@
 """A regression that adds one learned effect per factor to an overall mean.
 
-Fitting takes a single pass over the trips, and predicting is a few lookups in generated code. No
-factor's levels pass through one machine, and a level that was never seen simply has no effect.
+Fitting works on grouped sums of the trips, and predicting is a few lookups in generated code. A
+level that was never seen simply has no effect.
 """
 
 from collections.abc import Mapping, Sequence
@@ -33,14 +33,28 @@ class AdditiveModel:
 
 
 def fit_additive(
-    rows: DataFrame, target: Column, factors: Factors, prior_rows: float = 10
+    rows: DataFrame, target: Column, *passes: Factors, prior_rows: float = 10
 ) -> AdditiveModel:
     """Fit the factors in order, each to what those before it leave unexplained.
 
+    Each pass reads the rows once and sums them up by the combinations of its factors' levels.
+    Factors that have too many combinations for that to pay off belong in different passes.
+
     An effect is its level's mean residual, pulled toward 0 as if the level had ``prior_rows`` more
     rows without any residual, so that rare levels don't learn noise. The target must be finite.
     Without any rows, the model predicts 0.
     """
+    model = AdditiveModel({}, 0.0, {})
+    for factors in passes:
+        residual = target - F.col("_fitted")
+        more = _fit_pass(model.predict(rows, "_fitted"), residual, factors, prior_rows)
+        model = AdditiveModel(
+            {**model.factors, **factors}, model.mean + more.mean, {**model.effects, **more.effects}
+        )
+    return model
+
+
+def _fit_pass(rows: DataFrame, target: Column, factors: Factors, prior: float) -> AdditiveModel:
     levels = _levels(factors)
     cells = checkpointed(
         rows.groupBy(*[level.alias(key) for key, level in levels.items()]).agg(
@@ -50,7 +64,7 @@ def fit_additive(
     mean = cells.agg(F.sum("total") / F.sum("rows")).first()[0] or 0.0
 
     residual = F.col("total") - F.col("rows") * F.col("explained")
-    effect = (F.sum(residual) / (F.sum("rows") + prior_rows)).alias("_effect")
+    effect = (F.sum(residual) / (F.sum("rows") + prior)).alias("_effect")
     effects: dict[str, DataFrame] = {}
     for key in levels:
         explained = _with_prediction(cells, mean, effects, "explained")

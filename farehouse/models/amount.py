@@ -24,16 +24,15 @@ def fit_amount_model(trips: DataFrame, training: Period) -> AdditiveModel:
     """
     miles, day = F.col("trip_distance"), F.col("pickup_date")
     distance = magnitude_band(F.when(miles <= _MAX_MILES, miles).otherwise(0), bands_per_doubling=6)
-    factors = {
+    meter = {
         "distance": [distance],
         "tariff": ["rate_code"],
         "fleet_price": ["color", "rate_code", distance],
         "start_time": [is_weekend(day), F.hour("pickup_datetime")],
-        "origin": ["pickup_zone"],
-        "destination": ["dropoff_zone"],
         "month": [F.trunc(F.least(day, F.lit(training.last)), "month")],
     }
-    return fit_additive(priced_trips(trips, training), F.log1p("total_amount"), factors)
+    route = {"origin": ["pickup_zone"], "destination": ["dropoff_zone"]}
+    return fit_additive(priced_trips(trips, training), F.log1p("total_amount"), meter, route)
 
 
 def predict_amounts(model: AdditiveModel, trips: DataFrame) -> DataFrame:

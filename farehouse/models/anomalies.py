@@ -44,7 +44,7 @@ def score_anomalies(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     measured = (
         trips.withColumn("duration_seconds", trip_seconds())
         .withColumn("minutes", F.col("duration_seconds") / 60)
-        .withColumns({name: _log_ratio(*measures) for name, measures in _SIGNALS.items()})
+        .transform(_with_signals)
         .withColumn("peers", F.xxhash64("color", "rate_code", fare_band))
         .withColumn("fleet", F.xxhash64("color"))
     )
@@ -70,20 +70,25 @@ def score_anomalies(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     )
 
 
-def _log_ratio(above: str, below: str) -> Column:
-    """Adding 1 to both measures keeps zeros usable. A reversed trip counts as taking no time."""
-
-    def logarithm(name: str) -> Column:
-        return F.log1p(F.when(F.col(name) < 0, 0.0).otherwise(F.col(name)))
-
-    return logarithm(above) - logarithm(below)
+def _with_signals(trips: DataFrame) -> DataFrame:
+    """Adding 1 to every measure keeps zeros usable. A reversed trip counts as taking no time."""
+    logarithms = {
+        f"log_{name}": F.log1p(F.when(F.col(name) < 0, 0.0).otherwise(F.col(name)))
+        for measures in _SIGNALS.values()
+        for name in measures
+    }
+    signals = {
+        name: F.col(f"log_{above}") - F.col(f"log_{below}")
+        for name, (above, below) in _SIGNALS.items()
+    }
+    return trips.withColumns(logarithms).withColumns(signals)
 
 
 def _learn_norms(measured: DataFrame) -> DataFrame:
     """One row per peer group and per fleet, with each signal's trips, median and spread."""
     step = F.rint(clamp(F.col("value"), -_SIGNAL_LIMIT, _SIGNAL_LIMIT) * _STEPS_PER_UNIT)
     histogram = (
-        measured.unpivot(["fleet", "peers"], list(_SIGNALS), "signal", "value")
+        measured.select("fleet", "peers", F.posexplode(F.array(*_SIGNALS)).alias("signal", "value"))
         .where(is_finite(F.col("value")))
         .groupBy("fleet", "peers", "signal", step.alias("step"))
         .agg(F.count("*").alias("trips"))
@@ -94,7 +99,8 @@ def _learn_norms(measured: DataFrame) -> DataFrame:
         F.sum("trips").alias("trips"), quartiles[1].alias("median"), spread.alias("spread")
     )
     by_signal = [
-        F.max(F.when(F.col("signal") == name, F.col("norm"))).alias(name) for name in _SIGNALS
+        F.max(F.when(F.col("signal") == place, F.col("norm"))).alias(name)
+        for place, name in enumerate(_SIGNALS)
     ]
     return (
         histogram.withColumn("group", F.explode(F.array("fleet", "peers")))

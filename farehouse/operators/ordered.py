@@ -1,4 +1,4 @@
-"""Exact results that depend on row order, for groups too large for one task.
+"""Exact results that depend on the order of values, for groups too large for one task.
 
 A window over a fleet or a busy zone would sort all its trips in a single task. These operators
 first merge equal values, then cut each group's order into blocks. A window then sees either the
@@ -11,22 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import magnitude_band
-from farehouse.functions.wallclock import hour_number, seconds_between
 
-
-def value_block(value: str) -> Column:
-    """Blocks for ordering by a finite number: each spans about 2% of its values' size."""
-    return magnitude_band(F.col(value), bands_per_doubling=32)
+# A block then spans about 2% of the size of its values.
+_BLOCKS_PER_DOUBLING = 32
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, weights: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]
 ) -> DataFrame:
     """Add ``<weight>_so_far`` and ``<weight>_overall`` within each group of non-null keys.
 
-    ``rows`` has one row per group and ``order`` value, and ``block`` is a whole number that never
-    falls as ``order`` rises. A row's total is that of the earlier blocks plus that within its own.
+    ``rows`` has one row per group and finite ``order`` value. A row's total is that of the earlier
+    blocks plus that within its own.
     """
+    block = magnitude_band(F.col(order), _BLOCKS_PER_DOUBLING)
     # A block that can't be null keeps Spark from adding a filter to just one side of the join
     # below, after which the two sides would no longer share one scan of the trips.
     blocked = rows.withColumn("_block", F.coalesce(block, F.lit(0)))
@@ -65,7 +63,7 @@ def exact_percentiles(
     all of a group's distinct values in one task's memory.
     """
     histogram = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("trips"))
-    ranked = running_totals(histogram, keys, "value", value_block("value"), ["trips"])
+    ranked = running_totals(histogram, keys, "value", ["trips"])
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("trips_so_far") > position, F.col("value")))
@@ -80,46 +78,3 @@ def exact_percentiles(
         .agg(*[percentile(fraction).alias(name) for name, fraction in fractions.items()])
         .withColumnRenamed("trips_overall", "trips")
     )
-
-
-def time_gaps(rows: DataFrame, key: str, time: str, long_gap_seconds: float) -> DataFrame:
-    """Sum up the gaps between each group's consecutive non-null times.
-
-    Gives ``trips``, ``long_gaps``, ``longest_gap_seconds`` and ``longest_gap_start``, the earliest
-    on a tie. Gaps are measured within each hour first, then from one hour's last time to the next
-    hour's first.
-    """
-    gap = F.col("gap")
-    long_gaps = F.count_if(gap > long_gap_seconds)
-
-    def longest_first(start: str) -> Column:
-        return F.when(gap.isNotNull(), F.struct((-gap).alias("rank"), F.col(start).alias("start")))
-
-    in_hour = Window.partitionBy(key, "hour").orderBy(time)
-    hours = (
-        rows.groupBy(key, time)
-        .agg(F.count("*").alias("trips"))
-        .withColumn("hour", hour_number(F.col(time)))
-        .withColumn("gap", seconds_between(F.col(time), F.lead(time).over(in_hour)))
-        .groupBy(key, "hour")
-        .agg(
-            F.sum("trips").alias("trips"),
-            F.min(time).alias("first"),
-            F.max(time).alias("last"),
-            long_gaps.alias("long_gaps"),
-            F.min(longest_first(time)).alias("longest"),
-        )
-    )
-    across_hours = Window.partitionBy(key).orderBy("hour")
-    longest = F.min(F.least("longest", longest_first("last")))
-    return (
-        hours.withColumn("gap", seconds_between(F.col("last"), F.lead("first").over(across_hours)))
-        .groupBy(key)
-        .agg(
-            F.sum("trips").alias("trips"),
-            (F.sum("long_gaps") + long_gaps).alias("long_gaps"),
-            # Where all times are equal, every gap is 0 and starts at that time.
-            F.coalesce(-longest["rank"], F.lit(0.0)).alias("longest_gap_seconds"),
-            F.coalesce(longest["start"], F.min("first")).alias("longest_gap_start"),
-        )
-    )

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse import filesystem
 from farehouse.operators.conform import accepted_rows, conform, to_common, with_load_time
 from farehouse.operators.frames import union_all
 from farehouse.periods import Month
@@ -15,9 +14,6 @@ from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch, monthly_batches
 from farehouse.storage.warehouse import Warehouse
 
-# Below this size, writing and later opening a file costs more than shuffling its rows.
-SMALL_FILE_BYTES = 2 * 1024 * 1024
-
 
 def load_months(warehouse: Warehouse, first: Month, last: Month) -> None:
     """Load or backfill an inclusive month range from the landing tables; see ``load``."""
@@ -35,7 +31,7 @@ def load(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
 
     def write(batch: Batch) -> None:
         rows = with_load_time(accepted_rows(conformed[batch], batch.feed))
-        warehouse.bronze(batch.feed).replace([batch.name], rows, gather=True)
+        warehouse.bronze(batch.feed).replace([batch.name], rows)
         if batch.feed.quarantine:
             quarantine.load(warehouse, {batch: files[batch]})
 
@@ -61,14 +57,6 @@ def read_batch(warehouse: Warehouse, batch: Batch) -> DataFrame:
     return to_common(warehouse.bronze(batch.feed).read([batch.name]), batch.feed)
 
 
-def has_small_files(warehouse: Warehouse) -> bool:
-    """Whether a table that is written from bronze by date should gather its rows first.
-
-    Every bronze file holds one date, so large ones are carried over as they are, with no shuffle.
-    """
-    return filesystem.mean_file_bytes(warehouse.spark, warehouse.path("bronze")) < SMALL_FILE_BYTES
-
-
 def totals_by_batch_and_date(warehouse: Warehouse) -> DataFrame:
     """What bronze holds: trips and amount per batch and pickup date."""
     return (

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse import filesystem
 from farehouse.operators.frames import union_all
@@ -41,29 +42,51 @@ def land(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
 
 
 def read_landed(warehouse: Warehouse, batches: Sequence[Batch]) -> dict[Batch, DataFrame]:
-    """Each batch's landing table, registered again if the catalog has forgotten it."""
-    spark = warehouse.spark
+    """Each batch's landing table."""
+    tables = in_parallel(warehouse.spark, lambda batch: open_table(warehouse, batch.name), batches)
+    return dict(zip(batches, tables))
 
-    def read(batch: Batch) -> DataFrame:
-        name, path = warehouse.sql_name(LAYER, batch.name), warehouse.path(LAYER, batch.name)
-        if not filesystem.exists(spark, path):
-            raise FileNotFoundError(f"{batch.name} has not been landed.")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {sql_text(path)}")
-        return spark.table(name)
 
-    return dict(zip(batches, in_parallel(spark, read, batches)))
+def open_table(warehouse: Warehouse, batch_name: str) -> DataFrame:
+    """A landing table, registered again if the catalog has forgotten it."""
+    spark = warehouse.spark
+    name, path = warehouse.sql_name(LAYER, batch_name), warehouse.path(LAYER, batch_name)
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"{batch_name} has not been landed.")
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {sql_text(path)}")
+    return spark.table(name)
 
 
 def describe_landed(warehouse: Warehouse, batches: Sequence[Batch]) -> DataFrame:
     """One row per column of each landing table: its place, its type, and its rows and nulls."""
-
-    def describe(batch: Batch, rows: DataFrame) -> DataFrame:
-        columns = ", ".join(
-            f"struct({sql_text(batch.name)} AS table_name, {sql_text(name)} AS column_name,"
-            f" {ordinal} AS ordinal, {sql_text(data_type)} AS data_type,"
-            f" count(*) AS row_count, count(*) - count({quoted(name)}) AS null_count)"
-            for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
-        )
-        return rows.selectExpr(f"inline(array({columns}))")
-
-    return union_all(describe(*landed) for landed in read_landed(warehouse, batches).items())
+    tables = {batch.name: rows for batch, rows in read_landed(warehouse, batches).items()}
+    listed = ", ".join(
+        f"({sql_text(table)}, {sql_text(name)}, {ordinal}, {sql_text(data_type)}, {place})"
+        for place, (table, rows) in enumerate(tables.items())
+        for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
+    )
+    columns = warehouse.spark.sql(
+        f"VALUES {listed} AS listed (table_name, column_name, ordinal, data_type, place)"
+    )
+
+    # Nulls are counted by position, so that tables of any schemas share one aggregation.
+    width = max(len(rows.columns) for rows in tables.values())
+    flags = [f"null_{index}" for index in range(width)]
+
+    def null_flags(place: int, rows: DataFrame) -> DataFrame:
+        tests = [f"{quoted(name)} IS NULL" for name in rows.columns]
+        padding = ["false"] * (width - len(tests))
+        return rows.selectExpr(str(place), *tests, *padding).toDF("place", *flags)
+
+    counts = (
+        union_all(null_flags(place, rows) for place, rows in enumerate(tables.values()))
+        .groupBy("place")
+        .agg(F.count("*").alias("row_count"), F.array(*map(F.count_if, flags)).alias("nulls"))
+    )
+    return (
+        columns.join(counts, "place", "left")
+        .withColumn("null_count", F.element_at("nulls", F.col("ordinal")))
+        .drop("place", "nulls")
+        .fillna(0, ["row_count", "null_count"])
+    )

@@ -4,29 +4,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.wallclock import pickup_month
+from farehouse.operators.frames import union_all
+from farehouse.operators.sieve import flag_possible_matches
 from farehouse.schemas import BATCH, TRIP_IDENTITY, detail_columns
+from farehouse.session import checkpointed
+from farehouse.sources.batches import Batch
 from farehouse.storage.table import Table
 from farehouse.storage.warehouse import Warehouse
 
 _COLUMNS = detail_columns(*TRIP_IDENTITY, "passenger_count", "total_amount", BATCH)
 
 
-def upsert(warehouse: Warehouse, trips: DataFrame) -> None:
-    """Insert the new trips and update the known ones.
+def upsert(warehouse: Warehouse, batch: Batch, trips: DataFrame) -> None:
+    """Insert a batch's new trips and update the known ones.
 
     The row from the latest batch wins, then the one with the highest amount, then with the most
-    passengers. That is a maximum, so batches may come in any order and any number of times, and
-    copies of one trip are merged before the shuffle. Only the colors and months that the arriving
-    trips have are read and rewritten, so different fleets can be upserted at once.
+    passengers. That is a maximum, so batches may come in any order and any number of times.
+
+    Only the months that the batch has trips for are rewritten, and only for its own color, so
+    different fleets can be upserted at once. Outside its own month a batch has few trips, and the
+    stored rows that can't be among them are copied without a shuffle.
     """
     table = _table(warehouse)
+    own_month = F.col("pickup_month").eqNullSafe(batch.month)
     arriving = trips.select(*_COLUMNS, pickup_month())
-    candidates = table.read_beside(arriving).unionByName(arriving)
+    stored = table.read([batch.feed.color])
 
-    # Within a feed, batch names sort by month.
-    winner = F.max(F.struct(BATCH, "total_amount", "passenger_count")).alias("winner")
-    winners = candidates.groupBy("pickup_month", *TRIP_IDENTITY).agg(winner)
-    table.overwrite_partitions(winners.select("*", "winner.*"))
+    late = checkpointed(arriving.where(~own_month))
+    beside_late = flag_possible_matches(table.read_beside(late), late, TRIP_IDENTITY, "contested")
+    table.overwrite_partitions(
+        union_all(
+            [
+                _winners(stored.unionByName(arriving).where(own_month)),
+                _winners(beside_late.where("contested").drop("contested").unionByName(late)),
+                beside_late.where("NOT contested").drop("contested"),
+            ]
+        )
+    )
 
 
 def read(warehouse: Warehouse) -> DataFrame:
@@ -34,6 +48,14 @@ def read(warehouse: Warehouse) -> DataFrame:
     return _table(warehouse).read().select(*_COLUMNS)
 
 
+def _winners(candidates: DataFrame) -> DataFrame:
+    # Spark sorts by these keys, which is several times faster if the first one tells rows apart.
+    keys = sorted([*TRIP_IDENTITY, "pickup_month"], key=lambda name: name != "pickup_datetime")
+    # Within a feed, batch names sort by month.
+    winner = F.max(F.struct(BATCH, "total_amount", "passenger_count")).alias("winner")
+    return candidates.groupBy(*keys).agg(winner).select(*keys, "winner.*")
+
+
 def _table(warehouse: Warehouse) -> Table:
     # Color and month follow from a trip's identity, so an update never moves a row.
     columns = {**_COLUMNS, "pickup_month": "date"}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from farehouse.operators.conform import conform, rejected_rows, to_common, with_load_time
 from farehouse.operators.frames import union_all
+from farehouse.operators.layout import arrange_compactly
 from farehouse.schemas import BATCH, DETAIL_COLUMNS
 from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch
@@ -20,7 +21,7 @@ REASON_COLUMNS = {"negative_columns": "string", "null_columns": "string"}
 def table(warehouse: Warehouse, feed: Feed) -> Table:
     """A feed's rejected rows, by batch."""
     columns = {**feed.bronze_columns, **REASON_COLUMNS}
-    return warehouse.table("quarantine", feed.name, columns, [BATCH])
+    return warehouse.table("quarantine", feed.name, columns, [BATCH], arrange_compactly)
 
 
 def load(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
@@ -28,7 +29,7 @@ def load(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
 
     def write(batch: Batch) -> None:
         rows = with_load_time(rejected_rows(conform(files[batch], batch), batch.feed))
-        table(warehouse, batch.feed).replace([batch.name], rows, gather=True)
+        table(warehouse, batch.feed).replace([batch.name], rows)
 
     in_parallel(warehouse.spark, write, files)
 

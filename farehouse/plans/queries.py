@@ -150,11 +150,11 @@ def silver_append_feed(spark: SparkSession, source_folder: str) -> DataFrame:
 def silver_upsert_latest_trip(spark: SparkSession, source_folder: str) -> DataFrame:
     """Upsert each fleet's batches, month by month, into a table with one row per trip."""
     warehouse = Warehouse.temporary(spark)
-    trips = presets.from_files(spark, source_folder, lineage=True).trips()
+    files = SourceFolder(spark, source_folder).read_all(presets.BATCHES)
 
     def upsert_months(feed: Feed) -> None:
         for batch in monthly_batches([feed], JANUARY, MAY):
-            latest_trips.upsert(warehouse, trips.where(F.col(BATCH) == batch.name))
+            latest_trips.upsert(warehouse, batch, accepted_trips({batch: files[batch]}))
 
     in_parallel(spark, upsert_months, FLEETS)
     return latest_trips.read(warehouse)

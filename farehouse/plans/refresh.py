@@ -6,7 +6,7 @@ from collections.abc import Callable
 from farehouse import filesystem
 from farehouse.operators.conform import require_columns
 from farehouse.periods import Month, month_start
-from farehouse.plans import bronze, gold, landing, silver
+from farehouse.plans import bronze, gold, landing, releases, silver
 from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch, monthly_batches
 from farehouse.sources.folder import SourceFolder
@@ -51,6 +51,18 @@ def refresh(
     return batches
 
 
+def register_layers(warehouse: Warehouse) -> None:
+    """Make the layers that earlier sessions stored queryable by name in this one."""
+    landed = filesystem.subfolders(warehouse.spark, warehouse.path(landing.LAYER))
+    in_parallel(warehouse.spark, lambda name: landing.open_table(warehouse, name), landed)
+    for feed in warehouse.feeds:
+        warehouse.bronze(feed)
+    warehouse.silver()
+    warehouse.gold()
+    if filesystem.exists(warehouse.spark, warehouse.path(releases.LAYER)):
+        releases.Releases(warehouse)
+
+
 class _Journal:
     """Remembers the finished steps of a named run, as empty files in the warehouse."""
 

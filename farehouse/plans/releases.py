@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.layout import arrange_by_date
 from farehouse.operators.rollup import hourly_rollup
 from farehouse.plans.silver import with_refresh_time
-from farehouse.schemas import GOLD_COLUMNS, REFRESHED_AT, TRIP_COLUMNS
-from farehouse.storage.table import Table
+from farehouse.schemas import GOLD_COLUMNS, SILVER_COLUMNS
+from farehouse.storage.table import Arrangement, Table
 from farehouse.storage.warehouse import Warehouse
 
 LAYER = "published"
@@ -39,8 +40,8 @@ class Releases:
         # The log is opened first, so every release that it lists is whole in the other two tables.
         log_columns = {"published_at": "timestamp", "release": "int"}
         self._log = warehouse.table(LAYER, "releases", log_columns, ["release"])
-        silver_columns = {**TRIP_COLUMNS, REFRESHED_AT: "timestamp"}
-        self._silver = self._open("trips", silver_columns, ["release", "pickup_date"])
+        by_date = ["release", "pickup_date"]
+        self._silver = self._open("trips", SILVER_COLUMNS, by_date, arrange_by_date)
         self._gold = self._open("trips_by_hour", GOLD_COLUMNS, ["release"])
 
     def current(self) -> Release:
@@ -51,14 +52,14 @@ class Releases:
         silver, gold = (table.read(key).drop("release") for table in (self._silver, self._gold))
         return Release(numbers[-1], silver, gold)
 
-    def publish(self, trips: DataFrame, *, gather: bool = True) -> int:
+    def publish(self, trips: DataFrame) -> int:
         """Write trips and their rollup as the next release, and return its number."""
         number = max(self._published(), default=0) + 1
         key = [str(number)]
 
         # Replacing rather than appending clears what a failed attempt left under this number.
         silver = with_refresh_time(trips).withColumn("release", F.lit(number))
-        self._silver.replace(key, silver, gather=gather)
+        self._silver.replace(key, silver)
         self._gold.replace(key, hourly_rollup(self._silver.read(key), "release"))
         entry = f"SELECT current_timestamp() AS published_at, {number} AS release"
         self._log.overwrite_partitions(self._warehouse.spark.sql(entry))
@@ -75,9 +76,15 @@ class Releases:
     def _published(self) -> list[int]:
         return sorted(int(key) for key in self._log.keys())
 
-    def _open(self, view: str, columns: dict[str, str], partition_by: list[str]) -> Table:
+    def _open(
+        self,
+        view: str,
+        columns: dict[str, str],
+        partition_by: list[str],
+        arrange: Arrangement | None = None,
+    ) -> Table:
         stored = {**columns, "release": "int"}
-        table = self._warehouse.table(LAYER, f"{view}_by_release", stored, partition_by)
+        table = self._warehouse.table(LAYER, f"{view}_by_release", stored, partition_by, arrange)
         current = f"SELECT max(release) FROM {self._log.name}"
         query = f"SELECT {', '.join(columns)} FROM {table.name} WHERE release = ({current})"
         self._warehouse.view(LAYER, view, query)

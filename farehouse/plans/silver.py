@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.layout import arrange_by_date
 from farehouse.periods import Period
 from farehouse.plans import bronze
 from farehouse.schemas import BATCH, DETAIL_COLUMNS, REFRESHED_AT, TRIP_COLUMNS
@@ -27,17 +28,17 @@ def trips_between(warehouse: Warehouse, period: Period) -> DataFrame:
 
 def rebuild(warehouse: Warehouse) -> None:
     """Replace silver with all bronze trips. One write takes every feed, so none can be left out."""
-    overwrite(warehouse, bronze.read_trips(warehouse), gather=bronze.has_small_files(warehouse))
+    overwrite(warehouse, bronze.read_trips(warehouse))
 
 
-def overwrite(warehouse: Warehouse, trips: DataFrame, *, gather: bool = True) -> None:
+def overwrite(warehouse: Warehouse, trips: DataFrame) -> None:
     """Replace silver with the given trips."""
-    warehouse.silver().overwrite(with_refresh_time(trips), gather=gather)
+    warehouse.silver().overwrite(with_refresh_time(trips))
 
 
-def append(warehouse: Warehouse, trips: DataFrame, *, gather: bool = True) -> None:
+def append(warehouse: Warehouse, trips: DataFrame) -> None:
     """Add trips, matching their columns by name, and keep the rows that silver already has."""
-    warehouse.silver().append(with_refresh_time(trips), gather=gather)
+    warehouse.silver().append(with_refresh_time(trips))
 
 
 def sync_batch(warehouse: Warehouse, batch: Batch) -> None:
@@ -61,24 +62,25 @@ def sync_batch(warehouse: Warehouse, batch: Batch) -> None:
     if old_dates or lost_dates:
         rewrite_dates(warehouse, old_dates | new_dates | lost_dates)
     else:
-        trips = bronze.read_batch(warehouse, batch)
-        append(warehouse, trips, gather=bronze.has_small_files(warehouse))
+        append(warehouse, bronze.read_batch(warehouse, batch))
 
 
 def rewrite_dates(warehouse: Warehouse, dates: set[Key]) -> None:
     """Rewrite some pickup dates from bronze, and remove those left without trips."""
     trips = with_refresh_time(bronze.read_trips(warehouse).where(has_key("pickup_date", dates)))
-    warehouse.silver().replace(dates, trips, gather=bronze.has_small_files(warehouse))
+    warehouse.silver().replace(dates, trips)
 
 
 def details(warehouse: Warehouse) -> Table:
     """The wide twin of silver, which keeps zones, distances and itemised charges."""
-    return warehouse.table("silver", "trip_details", DETAIL_COLUMNS, ["pickup_date"])
+    return warehouse.table(
+        "silver", "trip_details", DETAIL_COLUMNS, ["pickup_date"], arrange_by_date
+    )
 
 
-def overwrite_details(warehouse: Warehouse, trips: DataFrame, *, gather: bool = True) -> None:
+def overwrite_details(warehouse: Warehouse, trips: DataFrame) -> None:
     """Replace the wide table with the given trips."""
-    details(warehouse).overwrite(trips, gather=gather)
+    details(warehouse).overwrite(trips)
 
 
 def with_refresh_time(trips: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
-WITH remaining AS (SELECT * FROM accepted WHERE file <> 'green_tripdata_2023_02')
-SELECT layer, color, count(*) AS row_count, sum(quantity)::BIGINT AS trips,
-    sum(total_amount) AS total_amount, sum(passenger_count) AS passenger_count
-FROM (
+WITH remaining AS (SELECT * FROM accepted WHERE file <> 'green_tripdata_2023_02'),
+stored AS (
     SELECT 'transient' AS layer, color, 1 AS quantity, total_amount, passenger_count FROM delivered
     UNION ALL
     SELECT unnest(['bronze', 'silver']), color, 1, total_amount, passenger_count FROM remaining
@@ -9,5 +7,8 @@ FROM (
     SELECT 'gold', color, count(*), sum(total_amount), sum(passenger_count)
     FROM remaining GROUP BY color, pickup_date, pickup_hour
 )
-WHERE color = 'green'
+SELECT layer, color, count(quantity) AS row_count, coalesce(sum(quantity), 0)::BIGINT AS trips,
+    sum(total_amount) AS total_amount, sum(passenger_count) AS passenger_count
+FROM (SELECT unnest(['transient', 'bronze', 'silver', 'gold']) AS layer, 'green' AS color)
+LEFT JOIN stored USING (layer, color)
 GROUP BY ALL

@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.guards import any_negative
 from farehouse.functions.numbers import HALF_CENT, is_finite
-from farehouse.functions.wallclock import year_and_month
+from farehouse.functions.wallclock import pickup_month, year_and_month
 from farehouse.operators.conform import conform
 from farehouse.operators.frames import label_grid
+from farehouse.operators.sieve import flag_possible_matches
 from farehouse.periods import Period
 from farehouse.schemas import BATCH, TRIP_IDENTITY
-from farehouse.sources.batches import Batch
+from farehouse.session import checkpointed
+from farehouse.sources.batches import Batch, batch_place
 
 # The charges that should add up to a trip's total. The quality rule doesn't look at the fees.
 _FEES = ("congestion_surcharge", "airport_fee", "ehail_fee")
@@ -55,31 +57,55 @@ def load_audit(delivered: DataFrame, batches: Sequence[Batch]) -> DataFrame:
 def column_profile(
     delivered: DataFrame, batches: Sequence[Batch], columns: Sequence[str]
 ) -> DataFrame:
-    """Nulls, negatives and zeros of numeric columns per batch, and statistics of finite values."""
-    value = F.col("value")
-    finite = F.col("finite")
+    """Nulls, negatives and zeros of numeric columns per batch, and statistics of finite values.
+
+    The only pass over the rows counts each column's values. All figures follow from those counts.
+    """
+    names = [batch.name for batch in batches]
+    keys = [BATCH, "column_name"]
+    value, finite, rows = F.col("value"), F.col("finite"), F.col("rows")
+    histogram = checkpointed(
+        delivered.where(F.col(BATCH).isin(names))
+        .select(batch_place(names).alias("batch"), *columns)
+        .select("batch", F.posexplode(F.array(*columns)).alias("column", "value"))
+        .groupBy("batch", "column", "value")
+        .agg(F.count("*").alias("rows"))
+        .select(
+            F.lit(names)[F.col("batch")].alias(BATCH),
+            F.lit(list(columns))[F.col("column")].alias("column_name"),
+            value,
+            F.when(is_finite(value), value).alias("finite"),
+            rows,
+        )
+    )
+
+    def rows_where(test: Column) -> Column:
+        return F.sum(F.when(test, rows))
+
+    finite_rows = rows_where(finite.isNotNull())
+    means = histogram.groupBy(*keys).agg((F.sum(finite * rows) / finite_rows).alias("mean"))
+    squares = F.sum((finite - F.col("mean")) ** 2 * rows)
     counts = {
-        "row_count": F.count("*"),
-        "null_count": F.count_if(value.isNull()),
-        "negative_count": F.count_if(value < 0),
-        "zero_count": F.count_if(value == 0),
-        "distinct_count": F.count_distinct(finite),
+        "row_count": F.sum(rows),
+        "null_count": rows_where(value.isNull()),
+        "negative_count": rows_where(value < 0),
+        "zero_count": rows_where(value == 0),
+        "distinct_count": F.count(finite),
     }
     profile = (
-        delivered.unpivot(BATCH, list(columns), "column_name", "value")
-        .withColumn("finite", F.when(is_finite(value), value))
-        .groupBy(BATCH, "column_name")
+        # There is one mean per listed batch and column, however many rows they have.
+        histogram.join(F.broadcast(means), keys)
+        .groupBy(*keys)
         .agg(
             *[count.alias(name) for name, count in counts.items()],
             F.min(finite).alias("min_value"),
             F.max(finite).alias("max_value"),
-            F.avg(finite).alias("mean_value"),
-            F.stddev_samp(finite).alias("stddev_value"),
+            F.max("mean").alias("mean_value"),
+            F.sqrt(F.try_divide(squares, finite_rows - 1)).alias("stddev_value"),
         )
     )
-    names = [batch.name for batch in batches]
     expected = label_grid(delivered.sparkSession, **{BATCH: names, "column_name": columns})
-    return expected.join(profile, [BATCH, "column_name"], "left").fillna(0, list(counts))
+    return expected.join(profile, keys, "left").fillna(0, list(counts))
 
 
 def filter_policy_comparison(delivered: DataFrame, period: Period) -> DataFrame:
@@ -137,11 +163,24 @@ def offset_reversals(delivered: DataFrame) -> DataFrame:
 
     A reversal repeats a trip's identity with the total negated, and cancels at most one trip. The
     two kinds are counted in one grouping instead of being joined, so copies never multiply.
+
+    Reversals are rare. The trips that are sure to have none aren't ``contested``, and are counted
+    by color, pickup month and amount alone, which keeps them out of the shuffle.
     """
     reversal = F.col("total_amount") < 0
+    rows = delivered.withColumn("amount", F.abs("total_amount"))
+    flagged = flag_possible_matches(
+        rows.where(reversal | F.expr(_ACCEPTED)),
+        rows.where(reversal),
+        [*TRIP_IDENTITY, "amount"],
+        "contested",
+    )
+    identity = [
+        name if name == "color" else F.when(F.col("contested"), F.col(name)).alias(name)
+        for name in TRIP_IDENTITY
+    ]
     return (
-        delivered.where(reversal | F.expr(_ACCEPTED))
-        .groupBy(*TRIP_IDENTITY, F.abs("total_amount").alias("amount"))
+        flagged.groupBy("contested", pickup_month(), *identity, "amount")
         .agg(F.count_if(reversal).alias("reversals"), F.count_if(~reversal).alias("originals"))
         .withColumn("cancelled", F.least("reversals", "originals"))
     )
@@ -149,7 +188,8 @@ def offset_reversals(delivered: DataFrame) -> DataFrame:
 
 def reversal_matching(delivered: DataFrame) -> DataFrame:
     """Match the reversals, which the quality rule drops, to the accepted trips that they cancel."""
-    return offset_reversals(delivered).where(F.col("reversals") > 0)
+    reversed_trips = offset_reversals(delivered).where("contested AND reversals > 0")
+    return reversed_trips.drop("contested", "pickup_month")
 
 
 def correction_diff(batch: Batch, old: DataFrame, new: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from farehouse.functions.numbers import HALF_CENT, is_finite
 from farehouse.functions.wallclock import pickup_month
 from farehouse.operators.frames import label_grid, lookup_table
-from farehouse.operators.ordered import exact_percentiles, running_totals, value_block
+from farehouse.operators.ordered import exact_percentiles, running_totals
 from farehouse.reports.routes import on_known_routes
 from farehouse.schemas import BATCH, DETAIL_COLUMNS, ROUTE
-from farehouse.sources.batches import Batch, batch_month
+from farehouse.sources.batches import Batch, batch_month, batch_place
 
 _WORD_BITS = 64
 
@@ -57,7 +57,7 @@ def repeated_trips(trips: DataFrame, batches: Sequence[Batch]) -> DataFrame:
     }
     return (
         trips.where(F.col(BATCH).isin(names))
-        .withColumn("place", F.array_position(F.lit(names), F.col(BATCH)).cast("int") - 1)
+        .withColumn("place", batch_place(names))
         .groupBy(*[name for name in DETAIL_COLUMNS if name not in (BATCH, "pickup_date")])
         .agg(*[value.alias(name) for name, value in found.items()])
         .where(F.col("copies") > 1)
@@ -108,11 +108,10 @@ def amount_drift(trips: DataFrame, batches: Sequence[Batch]) -> DataFrame:
         .groupBy(BATCH, "total_amount")
         .agg(F.sum("later").alias("later"), F.sum("earlier").alias("earlier"))
     )
-    block = value_block("total_amount")
     later = F.try_divide("later_so_far", "later_overall")
     earlier = F.try_divide("earlier_so_far", "earlier_overall")
     drift = (
-        running_totals(sides, [BATCH], "total_amount", block, ["later", "earlier"])
+        running_totals(sides, [BATCH], "total_amount", ["later", "earlier"])
         .groupBy(BATCH)
         .agg(
             F.max("later_overall").alias("trips"),

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.wallclock import hour_number, midnight, trip_seconds, year_and_month
+from farehouse.functions.wallclock import midnight, trip_seconds, year_and_month
 from farehouse.operators.frames import label_grid
-from farehouse.operators.ordered import exact_percentiles, running_totals
+from farehouse.operators.ordered import exact_percentiles
 from farehouse.operators.rollup import mean_per_trip, sum_rollup
+from farehouse.operators.timeline import daily_peaks
 from farehouse.periods import Period
 
 
@@ -76,13 +77,6 @@ def trips_in_progress(trips: DataFrame, period: Period, colors: Sequence[str]) -
         .select("color", ends.alias("time", "change"))
         .where(F.col("time") < closes)
         .unionByName(midnights)
-        .groupBy("color", "time")
-        .agg(F.sum("change").alias("change"))
-    )
-    levels = running_totals(changes, ["color"], "time", hour_number(F.col("time")), ["change"])
-    peak = F.min(F.struct((-F.col("change_so_far")).alias("rank"), "time"))
-    return (
-        levels.groupBy("color", F.col("time").cast("date").alias("service_date"))
-        .agg((-peak["rank"]).alias("peak_trips"), peak["time"].alias("peak_at"))
-        .where(F.col("peak_trips") > 0)
     )
+    peaks = daily_peaks(changes, "color").where(F.col("peak") > 0)
+    return peaks.withColumnsRenamed({"day": "service_date", "peak": "peak_trips"})

@@ -39,7 +39,7 @@ def monthly_net_revenue(delivered: DataFrame, period: Period) -> DataFrame:
     return (
         offset_reversals(delivered.where(period.contains("pickup_date")))
         .where(F.col("originals") > 0)
-        .groupBy("color", pickup_month("pickup_datetime"))
+        .groupBy("color", "pickup_month")
         .agg(
             F.sum("originals").alias("trips"),
             F.sum(F.col("originals") * F.col("amount")).alias("revenue"),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.wallclock import hours_after, trip_seconds
 from farehouse.operators.graphs import page_rank, shortest_paths
-from farehouse.operators.ordered import exact_percentiles, time_gaps
+from farehouse.operators.ordered import exact_percentiles
+from farehouse.operators.timeline import time_gaps
 from farehouse.periods import Period
 from farehouse.reports.routes import route_counts
 from farehouse.schemas import ROUTE
@@ -41,7 +42,7 @@ def hourly_flow(trips: DataFrame) -> DataFrame:
     )
 
 
-def pickup_gaps(trips: DataFrame, period: Period, long_gap_seconds: float = 1800) -> DataFrame:
+def pickup_gaps(trips: DataFrame, period: Period, long_gap_seconds: int = 1800) -> DataFrame:
     """How long each zone with two or more pickups waits between them, to find badly served ones."""
     pickups = trips.where(period.contains("pickup_date") & F.col("pickup_zone").isNotNull())
     gaps = time_gaps(pickups, "pickup_zone", "pickup_datetime", long_gap_seconds)

@@ -21,6 +21,9 @@ TRIP_COLUMNS = {
     "color": "string",
 }
 
+# Stored silver keeps the lineage tag too, so that a corrected batch's old dates can be found.
+SILVER_COLUMNS = {**TRIP_COLUMNS, REFRESHED_AT: "timestamp", BATCH: "string"}
+
 # Everything that either fleet records about a trip. A feed leaves what it lacks null.
 DETAIL_COLUMNS = {
     "color": "string",

@@ -1,6 +1,6 @@
 """A batch is one month of one feed: the unit that is loaded, corrected and withdrawn."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farehouse.periods import Month, add_months, month_range
+from farehouse.schemas import BATCH
 from farehouse.sources.feeds import Feed
 
 
@@ -37,3 +38,8 @@ def monthly_batches(feeds: Iterable[Feed], first: Month, last: Month) -> list[Ba
 def batch_month(name: Column) -> Column:
     """The first date of the month with which a batch name ends."""
     return F.make_date(F.substring(name, -7, 4), F.substring(name, -2, 2), F.lit(1))
+
+
+def batch_place(names: Sequence[str]) -> Column:
+    """The place of a row's batch among some names, from 0: a cheaper grouping key than the name."""
+    return F.array_position(F.lit(list(names)), F.col(BATCH)).cast("int") - 1

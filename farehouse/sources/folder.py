@@ -1,7 +1,7 @@
 """The folder in which monthly Parquet files arrive."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ class Delivery:
     batch: Batch
     folder: str
     name: str
+    is_correction: bool = False
 
     @property
     def path(self) -> str:
@@ -39,11 +40,16 @@ class SourceFolder:
 
     def original(self, batch: Batch) -> Delivery:
         """The first delivery of a batch, whether or not it has arrived."""
-        return self._delivery(batch, batch.feed.name)
+        return self._delivery(batch, is_correction=False)
 
     def correction(self, batch: Batch) -> Delivery:
         """The corrected delivery of a batch, whether or not it has arrived."""
-        return self._delivery(batch, f"{batch.feed.color}_resent")
+        return self._delivery(batch, is_correction=True)
+
+    def latest(self, batch: Batch) -> Delivery:
+        """The corrected delivery if it has arrived, or else the first one."""
+        correction = self.correction(batch)
+        return correction if self.holds(correction) else self.original(batch)
 
     def holds(self, delivery: Delivery) -> bool:
         """Whether the delivery has arrived."""
@@ -51,7 +57,7 @@ class SourceFolder:
 
     def arrived(self, batches: Iterable[Batch], *, corrections: bool = False) -> list[Delivery]:
         """The deliveries that are here. With ``corrections``, one stands in for its original."""
-        deliveries = [self._choose(batch, corrections) for batch in batches]
+        deliveries = map(self.latest if corrections else self.original, batches)
         return [delivery for delivery in deliveries if self.holds(delivery)]
 
     def read(self, delivery: Delivery) -> DataFrame:
@@ -68,7 +74,7 @@ class SourceFolder:
         Months disagree on numeric types and on the spelling of names, which a single Parquet scan
         can't reconcile, so each file gets its own scan.
         """
-        deliveries = [self._choose(batch, corrections) for batch in batches]
+        deliveries = map(self.latest if corrections else self.original, batches)
         return dict(zip(batches, in_parallel(self.spark, self.read, deliveries)))
 
     def read_pooled(self, batches: Sequence[Batch]) -> dict[Batch, DataFrame]:
@@ -86,13 +92,9 @@ class SourceFolder:
             for (_, schema), pool in pools.items()
         }
 
-    def _choose(self, batch: Batch, corrections: bool) -> Delivery:
-        if corrections and self.holds(correction := self.correction(batch)):
-            return correction
-        return self.original(batch)
-
-    def _delivery(self, batch: Batch, prefix: str) -> Delivery:
-        hyphenated = Delivery(batch, self.path, f"{prefix}_{batch.month:%Y-%m}")
+    def _delivery(self, batch: Batch, is_correction: bool) -> Delivery:
+        prefix = f"{batch.feed.color}_resent" if is_correction else batch.feed.name
+        hyphenated = Delivery(batch, self.path, f"{prefix}_{batch.month:%Y-%m}", is_correction)
         if self.holds(hyphenated):
             return hyphenated
-        return Delivery(batch, self.path, f"{prefix}_{batch.month:%Y_%m}")
+        return replace(hyphenated, name=f"{prefix}_{batch.month:%Y_%m}")

@@ -1,7 +1,7 @@
 """A partitioned Parquet table that is written only through Spark's own table statements."""
 
 import random
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from threading import Lock
 from urllib.parse import unquote
 
@@ -14,6 +14,7 @@ from farehouse.sqltext import column_definitions, quoted, sql_text
 # A partition value as the catalog spells it, such as "2023-03-12", or None for null.
 Key = str | None
 Partition = tuple[Key, ...]
+Arrangement = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -31,9 +32,8 @@ class Table:
     The first partition column is the table's *key*: the unit in which rows are replaced and
     deleted. Threads may write different keys at once. Only one application may write at a time.
 
-    Writes match columns by name. With ``gather`` they first shuffle the rows so as to make few
-    files per partition, yet split a busy one over many tasks. Trips need that: every piece of a
-    delivery has a few late rows for many dates, and each task would write a tiny file for each.
+    Writes match columns by name. ``arrange`` spreads the rows over tasks so as to give good files;
+    see ``farehouse.operators.layout``.
     """
 
     def __init__(
@@ -43,6 +43,7 @@ class Table:
         location: str,
         columns: Mapping[str, str],
         partition_by: Sequence[str],
+        arrange: Arrangement | None = None,
     ) -> None:
         """Create the table if the catalog lacks it. Rows already at the location are kept."""
         self.spark = spark
@@ -50,6 +51,7 @@ class Table:
         self.location = location
         self.partition_by = tuple(partition_by)
         self.columns: dict[str, str] = {}
+        self._arrange = arrange
         # Appends and static overwrites share one working folder, so they must take turns.
         self._working_folder = Lock()
 
@@ -113,28 +115,28 @@ class Table:
         listing = self.spark.read.format("binaryFile").schema(schema).load(self.location)
         return listing.select(*self.partition_by, "path", "length")
 
-    def append(self, rows: DataFrame, *, gather: bool = False) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add rows."""
         # A commit takes every finished task that it finds under its attempt number. With the
         # default of 0 that would include the tasks of an application that was killed midway.
         attempt = f"'mapreduce.job.application.attempt.id' = '{random.randrange(1, 2**31)}'"
         with self._working_folder:
-            self._insert(f"INTO {self.name} WITH ({attempt})", rows, gather=gather)
+            self._insert(f"INTO {self.name} WITH ({attempt})", self._arranged(rows))
 
-    def overwrite(self, rows: DataFrame, *, gather: bool = False) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. If the job fails, the old rows stay."""
-        self._supersede(self.partitions(), rows, gather=gather)
+        self._supersede(self.partitions(), rows)
 
-    def replace(self, keys: Collection[Key], rows: DataFrame, *, gather: bool = False) -> None:
+    def replace(self, keys: Collection[Key], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of some keys. If the job fails, the old rows stay."""
         old = {partition for partition in self.partitions() if partition[0] in keys}
         # A lone key is named in the statement, which spares shuffling it and sorting by it.
         lone_key = tuple(keys) if len(keys) == 1 and len(self.partition_by) > 1 else ()
-        self._supersede(old, rows, gather=gather, within=lone_key)
+        self._supersede(old, rows, within=lone_key)
 
-    def overwrite_partitions(self, rows: DataFrame, *, gather: bool = False) -> None:
-        """Replace the partitions that the rows belong in, once all new files are written."""
-        self._insert(self._overwriting("dynamic"), rows, gather=gather)
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace just the partitions that the rows belong in. The rows aren't arranged first."""
+        self._insert(self._overwriting("dynamic"), rows)
 
     def delete(self, keys: Collection[Key]) -> None:
         """Remove all rows of some keys. A key that isn't stored is ignored."""
@@ -145,15 +147,13 @@ class Table:
         """Remove all rows."""
         self._empty(())
 
-    def _supersede(
-        self, old: set[Partition], rows: DataFrame, *, gather: bool, within: Partition = ()
-    ) -> None:
+    def _supersede(self, old: set[Partition], rows: DataFrame, within: Partition = ()) -> None:
         """Overwrite the rows' partitions, then empty the old ones that the rows don't have.
 
         Without the second step, a date that a corrected file lacks would keep its former trips.
         """
         new = self.partitions_for(rows) if old else set()
-        self._insert(self._overwriting("dynamic"), rows, gather=gather, within=within)
+        self._insert(self._overwriting("dynamic"), self._arranged(rows), within=within)
         filled_keys = {partition[0] for partition in new}
         for prefix in {left if left[0] in filled_keys else left[:1] for left in old - new}:
             self._empty(prefix)
@@ -171,14 +171,15 @@ class Table:
         # The mode is set per statement, because the session's own setting belongs to the caller.
         return f"OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}')"
 
-    def _insert(
-        self, target: str, rows: DataFrame, *, gather: bool = False, within: Partition = ()
-    ) -> None:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self._arrange is None:
+            return rows
+        return self._arrange(rows.selectExpr(*map(quoted, self.columns)))
+
+    def _insert(self, target: str, rows: DataFrame, within: Partition = ()) -> None:
         """Run one INSERT, confined to the partitions that start with the values ``within``."""
         named = self.partition_by[: len(within)]
         rows = rows.selectExpr(*[quoted(name) for name in self.columns if name not in named])
-        if gather:
-            rows = rows.hint("rebalance", *self.partition_by[len(within) :])
         spec = self._partition_spec(within) if within else ""
         try:
             # A micro-batch lives in a copy of the session, which has a table cache of its own.

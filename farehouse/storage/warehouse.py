@@ -1,18 +1,20 @@
 """The warehouse: one folder, one database per layer, and the tables that several jobs share."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from threading import RLock
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from farehouse import filesystem
-from farehouse.schemas import BATCH, GOLD_COLUMNS, PART, REFRESHED_AT, TRIP_COLUMNS
+from farehouse.operators.layout import arrange_by_date
+from farehouse.schemas import BATCH, GOLD_COLUMNS, PART, SILVER_COLUMNS
 from farehouse.session import list_local_folders_directly, shared_folder
 from farehouse.sources.feeds import FLEETS, Feed
 from farehouse.sqltext import require_plain_name, sql_text
 from farehouse.storage import compaction
-from farehouse.storage.table import Table
+from farehouse.storage.table import Arrangement, Table
 
 
 class Warehouse:
@@ -53,23 +55,31 @@ class Warehouse:
         location = filesystem.temporary_folder(spark, shared_folder(spark))
         return cls(spark, location, feeds, name=location.rpartition("/")[2])
 
+    def feed(self, color: str) -> Feed:
+        """The warehouse's feed of that color."""
+        for feed in self.feeds:
+            if feed.color == color:
+                return feed
+        raise LookupError(f"The warehouse has no feed with the color {color}.")
+
     def bronze(self, feed: Feed) -> Table:
         """A feed's accepted trips, extended by any columns that the feed has newly declared.
 
         The batch comes before the pickup date in the layout. Batches share dates, so this is what
         lets one be replaced or withdrawn without rewriting the others.
         """
+        partition_by = [BATCH, feed.pickup_date]
+        arrange = partial(arrange_by_date, date_column=feed.pickup_date)
         with self._opening:
             newly_opened = ("bronze", feed.name) not in self._tables
-            table = self.table("bronze", feed.name, feed.bronze_columns, [BATCH, feed.pickup_date])
+            table = self.table("bronze", feed.name, feed.bronze_columns, partition_by, arrange)
             if newly_opened and not self._read_only:
                 compaction.recover(table)
         return table
 
     def silver(self) -> Table:
         """All feeds' trips under common names, by pickup date."""
-        columns = {**TRIP_COLUMNS, REFRESHED_AT: "timestamp", BATCH: "string"}
-        return self.table("silver", "trips", columns, ["pickup_date"])
+        return self.table("silver", "trips", SILVER_COLUMNS, ["pickup_date"], arrange_by_date)
 
     def gold(self) -> Table:
         """The hourly rollup, by pickup month so that a merge leaves other months alone."""
@@ -82,7 +92,12 @@ class Warehouse:
         return self.table("gold", "trips_by_batch_hour", columns, [BATCH, PART])
 
     def table(
-        self, layer: str, name: str, columns: Mapping[str, str], partition_by: Sequence[str]
+        self,
+        layer: str,
+        name: str,
+        columns: Mapping[str, str],
+        partition_by: Sequence[str],
+        arrange: Arrangement | None = None,
     ) -> Table:
         """Any table of a layer, created only if absent."""
         with self._opening:
@@ -93,6 +108,7 @@ class Warehouse:
                     self.path(layer, name),
                     columns,
                     partition_by,
+                    arrange,
                 )
             table = self._tables[layer, name]
             table.declare(columns)

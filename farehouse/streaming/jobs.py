@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from farehouse.functions.wallclock import pickup_month
 from farehouse.operators.conform import to_common, with_load_time
 from farehouse.operators.frames import distinct_except, union_all
+from farehouse.operators.layout import arrange_compactly
 from farehouse.operators.rollup import hourly_rollup
+from farehouse.operators.sieve import flag_possible_matches
 from farehouse.plans import bronze, gold
 from farehouse.quality import time_order
 from farehouse.schemas import BATCH, LOADED_AT, PART, TRIP_IDENTITY, detail_columns
@@ -80,7 +82,7 @@ def maintain_bronze_and_gold(warehouse: Warehouse, deliveries: Sequence[Delivery
 
 def raise_time_order_alerts(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
     """Append an alert for each accepted trip that ends before it starts. Returns all alerts."""
-    table = warehouse.table("alerts", "reversed_trips", _ALERT_COLUMNS, [BATCH])
+    table = warehouse.table("alerts", "reversed_trips", _ALERT_COLUMNS, [BATCH], arrange_compactly)
 
     def alerts(rows: DataFrame, feed: Feed) -> DataFrame:
         return with_load_time(time_order.violations(to_common(rows, feed))).select(*_ALERT_COLUMNS)
@@ -92,7 +94,8 @@ def raise_time_order_alerts(warehouse: Warehouse, deliveries: Sequence[Delivery]
 def append_distinct_trips(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
     """Append each trip only the first time that it arrives. Returns all distinct trips.
 
-    Arriving trips are compared with the stored ones of just their own colors and months.
+    Arriving trips are compared with the stored ones of just their own colors and months. Of a month
+    that only late trips arrive for, only the stored rows that may be among those are shuffled.
     """
     columns = {**_DISTINCT_TRIP_COLUMNS, "pickup_month": "date"}
     table = warehouse.table("silver", "distinct_trips", columns, ["color", "pickup_month"])
@@ -100,7 +103,13 @@ def append_distinct_trips(warehouse: Warehouse, deliveries: Sequence[Delivery])
     def append_new(micro_batches: Sequence[MicroBatch]) -> None:
         trips = union_all(each.rows for each in micro_batches)
         trips = trips.select("*", pickup_month("pickup_datetime"))
-        table.append(distinct_except(trips, table.read_beside(trips)))
+        month = F.col("pickup_month")
+        on_time = month.isNotNull() & month.isin([each.batch.month for each in micro_batches])
+        stored = flag_possible_matches(
+            table.read_beside(trips), trips.where(~on_time), trips.columns, "contested"
+        )
+        known = stored.where(on_time | F.col("contested")).drop("contested")
+        table.append(distinct_except(trips, known))
 
     writers = {delivery.batch.feed: SharedWriter(append_new) for delivery in deliveries}
 

@@ -19,13 +19,13 @@ def store_once(table: Table, micro_batch: MicroBatch) -> None:
     """
     key, rows = [micro_batch.batch.name], micro_batch.rows
     if micro_batch.starts_delivery:
-        table.replace(key, rows, gather=True)
+        table.replace(key, rows)
         return
     if micro_batch.may_be_replayed:
         stored = table.read(key).where(F.col(LOADED_AT) == rows.agg(F.max(LOADED_AT)).scalar())
         if not stored.isEmpty():
             rows = rows.select(*stored.columns).exceptAll(stored)
-    table.append(rows, gather=True)
+    table.append(rows)
 
 
 def store_parts(table: Table, micro_batches: Sequence[MicroBatch]) -> None:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from farehouse import filesystem
 from farehouse.operators.conform import accepted_rows, conform
 from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch
@@ -49,13 +50,19 @@ def consume(
 
     ``transform`` gets a stream of a feed's accepted rows in its declared schema, and only the
     columns that it keeps are read. Sinks of different deliveries are called concurrently. Call this
-    again to resume after a stop, or to take up what has arrived since.
+    again to resume after a stop, or to take up what has arrived since. Once the job has begun on a
+    batch's correction, it passes over whatever else comes of the original.
     """
     if len({delivery.batch.name for delivery in deliveries}) < len(deliveries):
         raise ValueError("Only the latest delivery of a batch can be streamed.")
 
     def run(delivery: Delivery) -> None:
         batch, written = delivery.batch, False
+        checkpoint = warehouse.path("_streams", job, batch.name, "correction")
+        if not delivery.is_correction:
+            if filesystem.exists(warehouse.spark, checkpoint):
+                return
+            checkpoint = warehouse.path("_streams", job, batch.name, "original")
 
         def write(rows: DataFrame, number: int) -> None:
             nonlocal written
@@ -66,7 +73,7 @@ def consume(
         query = (
             transform(rows, batch.feed)
             .writeStream.queryName(f"{warehouse.name}_{job}_{delivery.name}")
-            .option("checkpointLocation", warehouse.path("_streams", job, delivery.name))
+            .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .foreachBatch(write)
             .start()
