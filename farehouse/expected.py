@@ -16,8 +16,13 @@ def has_expected_sql(query: Callable) -> bool:
 
 def expected_sql(query: Callable) -> str:
     """The complete statement for a query function."""
+    return over_layers(_sql_file(query).read_text("utf-8"))
+
+
+def over_layers(select: str) -> str:
+    """The complete statement for a SELECT that uses the shared definitions."""
     shared = resources.files("farehouse.sources").joinpath("trips.sql").read_text("utf-8")
-    return f"{shared}SELECT * FROM (\n{_sql_file(query).read_text('utf-8')})"
+    return f"{shared}SELECT * FROM (\n{select})"
 
 
 def _sql_file(query: Callable) -> Traversable:

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from farehouse.expected import expected_sql
+from farehouse.expected import expected_sql, over_layers
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -21,6 +23,11 @@ def load_duckdb(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def ask(database: duckdb.DuckDBPyConnection, select: str) -> list[tuple]:
+    """DuckDB's answer to a query over ``accepted``, ``delivered`` or ``gold``."""
+    return database.sql(over_layers(select)).fetchall()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or some of their columns, as tuples in a fixed order."""
     selected = frame.select(*columns) if columns else frame
@@ -46,6 +53,13 @@ def assert_matches_sql(
     assert_same_rows(actual, expected.fetchall())
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark prints for a frame, with every operator's details."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
