@@ -13,7 +13,7 @@ from farehouse.models.forecast import forecast_hourly_trips
 from farehouse.models.passengers import impute_passengers
 from farehouse.operators.frames import union_all
 from farehouse.periods import Period, add_months
-from farehouse.quality import deliveries, time_order, trips, volume
+from farehouse.quality import codes, deliveries, time_order, trips, volume
 from farehouse.reports import demand, fares, passengers, revisions, routes, zones
 from farehouse.sources.feeds import YELLOW
 
@@ -83,6 +83,7 @@ ANALYSES: dict[str, Callable[[Layers], DataFrame]] = {
     "time_order_violations_by_day": lambda data: time_order.violations_by_day(data.trips()),
     "out_of_month_trips": lambda data: trips.out_of_month_trips(data.trips()),
     "repeated_trips": lambda data: trips.repeated_trips(data.trips(), data.batches),
+    "unknown_codes": lambda data: codes.unknown_codes(data.trips()),
     "route_fare_outliers": lambda data: trips.route_fare_outliers(data.trips()),
     "amount_drift_between_batches": lambda data: trips.amount_drift(data.trips(), data.batches),
     "missing_hours": lambda data: volume.missing_hours(data.gold(), data.period, data.colors),

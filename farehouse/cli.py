@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.analyses import ANALYSES
 from farehouse.layers import FileLayers, StoredLayers
 from farehouse.periods import month_start
-from farehouse.plans import bronze, changes, gold, landing, silver
+from farehouse.plans import arrivals, bronze, changes, gold, landing, silver
 from farehouse.plans.refresh import refresh, register_layers
 from farehouse.plans.releases import Releases
 from farehouse.quality import reconciliation, schema, time_order
@@ -63,6 +63,12 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     refresh(warehouse, args.source, args.first, args.last, **options)
 
 
+def _update(warehouse: Warehouse, args: Namespace) -> None:
+    """Carry the files that are new or have changed since the last update through all layers."""
+    loaded = arrivals.load_arrivals(warehouse, args.source, args.first, args.last)
+    print(f"Loaded {', '.join(delivery.name for delivery in loaded) or 'nothing'}")
+
+
 def _land(warehouse: Warehouse, args: Namespace) -> None:
     """Copy each monthly file, unchanged, into its landing table."""
     landing.land_months(warehouse, args.source, args.first, args.last)
@@ -87,7 +93,7 @@ def _apply(warehouse: Warehouse, args: Namespace) -> None:
     """Carry one batch's latest file through all layers, without a rebuild."""
     batch = Batch(warehouse.feed(args.color), args.month)
     files = SourceFolder(warehouse.spark, args.source).read_all([batch], corrections=True)
-    changes.apply_delivery(warehouse, batch, files[batch]).groupBy("merge_action").count().show()
+    changes.apply_deliveries(warehouse, files).groupBy("merge_action").count().show()
 
 
 def _withdraw(warehouse: Warehouse, args: Namespace) -> None:
@@ -161,6 +167,7 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
 
 _WRITERS: dict[str, tuple[Command, list[str]]] = {
     "refresh": (_refresh, ["source", "first", "last", "--run-id", "--corrections"]),
+    "update": (_update, ["source", "first", "last"]),
     "land": (_land, ["source", "first", "last"]),
     "bronze": (_bronze, ["first", "last"]),
     "silver": (_silver, []),

@@ -1,4 +1,4 @@
-"""Iterative algorithms on a graph given as rows of ``source``, ``target`` and ``weight``.
+"""Iterative algorithms on a graph given as rows of ``source``, ``target`` and ``weight``, none null.
 
 Each step joins the node values to the edges and aggregates by target. Several steps run as one
 Spark query, after which a checkpoint cuts the lineage and the last step's change is measured.
@@ -21,27 +21,31 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     With probability ``damping`` the walk follows an edge, chosen by weight. Otherwise, and always
     at a node without edges, it jumps to any node. ``tolerance`` bounds the scores' summed error.
 
-    All jumps are uniform, so the scores are proportional to the solution of
-    ``visits = 1 + damping * inflow(visits)``, and no step needs a sum over the whole graph.
+    Jumps pass through one more node, null, which has an edge to every other. That leaves the real
+    nodes' proportions as they are, and spares each step a sum over the whole graph.
     """
     edges = checkpointed(_with_self_loops(edges))
     nodes = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    share = F.coalesce(F.try_divide("weight", "out_weight"), F.lit(0.0))
-    moves = edges.join(nodes, "source").select("source", "target", share.alias("weight"))
-    nodes = nodes.withColumnRenamed("source", "node")
+    landings = nodes.selectExpr("NULL AS source", "source AS target", "1 AS weight")
+    options = edges.join(nodes, "source").unionByName(
+        landings.withColumn("out_weight", F.lit(nodes.count()))
+    )
+    follow = F.coalesce(damping * F.try_divide("weight", "out_weight"), F.lit(0.0))
+    jump = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)
+    jumps = options.select("source", F.lit(None).alias("target"), jump.alias("weight")).distinct()
 
     # Every step shrinks the remaining error by the damping factor or more; scaling may double it.
     error = F.sum(F.abs(F.col("value") - F.col("previous"))) * (2 * damping / (1 - damping))
+    real_visits = F.sum(F.when(F.col("node").isNotNull(), F.col("value")))
     visits = _iterate(
-        nodes.select("node", F.lit(1 / (1 - damping)).alias("value")),
-        moves,
-        combine=lambda value, weight: 1 + damping * F.sum(value * weight),
-        unsettled=error > tolerance * F.sum("value"),
-    )
-    all_visits = visits.agg(F.sum("value")).scalar()
-    return nodes.join(visits, "node").select(
-        "node", "out_weight", (F.col("value") / all_visits).alias("score")
+        jumps.select(F.col("source").alias("node"), F.lit(1.0).alias("value")),
+        options.select("source", "target", follow.alias("weight")).unionByName(jumps),
+        combine=lambda value, weight: F.sum(value * weight),
+        unsettled=error > tolerance * real_visits,
     )
+    score = (F.col("value") / visits.agg(real_visits).scalar()).alias("score")
+    ranked = nodes.withColumnRenamed("source", "node").join(visits, "node")
+    return ranked.select("node", "out_weight", score)
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -78,17 +82,18 @@ def _iterate(
     A graph whose edges are few enough to broadcast has even fewer nodes. Their values then stay in
     one partition, and its steps need no shuffle. A larger graph is shuffled by node in every step.
     """
-    edges = checkpointed(edges.withColumnRenamed("source", "node"))
+    edges = checkpointed(edges)
     small = is_small(edges)
     edges = edges.hint("broadcast" if small else "merge")
     target = F.col("target").alias("node")
     combined = combine(F.col("value"), F.col("weight")).alias("value")
-    previous = F.max(F.when(F.col("node") == F.col("target"), F.col("value"))).alias("previous")
+    previous = F.expr("max(value) FILTER (WHERE source <=> target)").alias("previous")
     while True:
         if small:
             values = values.coalesce(1)
         for _ in range(_STEPS_PER_CHECKPOINT):
-            values = values.join(edges, "node").groupBy(target).agg(combined, previous)
+            moving = values.join(edges, F.expr("node <=> source"))
+            values = moving.groupBy(target).agg(combined, previous)
         values = checkpointed(values)
         if not values.agg(unsettled).first()[0]:
             return values.drop("previous")

@@ -6,6 +6,8 @@ distinct values of one block or one summary row per block.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,40 +19,40 @@ _BLOCKS_PER_DOUBLING = 32
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    weights: Sequence[str],
+    wanted_blocks: Column | None = None,
 ) -> DataFrame:
     """Add ``<weight>_so_far`` and ``<weight>_overall`` within each group of non-null keys.
 
     ``rows`` has one row per group and finite ``order`` value. A row's total is that of the earlier
-    blocks plus that within its own.
+    blocks plus that within its own. ``wanted_blocks`` tests a block's sum of ``<weight>``, its
+    ``<weight>_earlier`` and ``<weight>_overall``; other blocks are neither sorted nor returned.
     """
-    block = magnitude_band(F.col(order), _BLOCKS_PER_DOUBLING)
     # A block that can't be null keeps Spark from adding a filter to just one side of the join
     # below, after which the two sides would no longer share one scan of the trips.
-    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(0)))
+    block = F.coalesce(magnitude_band(F.col(order), _BLOCKS_PER_DOUBLING), F.lit(0))
+    blocked = rows.withColumn("_block", block)
     group = Window.partitionBy(*keys)
-    earlier = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*[F.sum(name).alias(name) for name in weights])
-        .select(
-            *keys,
-            "_block",
-            *[F.sum(name).over(earlier).alias(f"_{name}_earlier") for name in weights],
-            *[F.sum(name).over(group).alias(f"{name}_overall") for name in weights],
+    offsets = blocked.groupBy(*keys, "_block").agg(*[F.sum(name).alias(name) for name in weights])
+    for name in weights:
+        offsets = offsets.withColumns(
+            {
+                f"{name}_earlier": F.sum(name).over(group.orderBy("_block")) - F.col(name),
+                f"{name}_overall": F.sum(name).over(group),
+            }
         )
-    )
+    if wanted_blocks is not None:
+        offsets = offsets.where(wanted_blocks)
+
     within = Window.partitionBy(*keys, "_block").orderBy(order)
-    within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {
-        f"{name}_so_far": F.coalesce(f"_{name}_earlier", F.lit(0)) + F.sum(name).over(within)
-        for name in weights
-    }
-    return (
-        blocked.join(offsets, [*keys, "_block"])
-        .withColumns(totals)
-        .drop("_block", *[f"_{name}_earlier" for name in weights])
-    )
+    totals = blocked.join(offsets.drop(*weights), [*keys, "_block"])
+    for name in weights:
+        so_far = F.col(f"{name}_earlier") + F.sum(name).over(within)
+        totals = totals.withColumn(f"{name}_so_far", so_far).drop(f"{name}_earlier")
+    return totals.drop("_block")
 
 
 def exact_percentiles(
@@ -62,19 +64,21 @@ def exact_percentiles(
     interpolated between its neighbours. Spark's ``percentile`` gives the same numbers but holds
     all of a group's distinct values in one task's memory.
     """
-    histogram = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("trips"))
-    ranked = running_totals(histogram, keys, "value", ["trips"])
+    positions = {name: (F.col("trips_overall") - 1) * share for name, share in fractions.items()}
+    start, end = F.col("trips_earlier"), F.col("trips_earlier") + F.col("trips")
+    holds_neighbour = [(start <= F.ceil(at)) & (F.floor(at) < end) for at in positions.values()]
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("trips_so_far") > position, F.col("value")))
 
-    def percentile(fraction: float) -> Column:
-        position = (F.col("trips_overall") - 1) * fraction
+    def interpolated(position: Column) -> Column:
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (position - F.floor(position)) * (above - below)
 
+    histogram = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("trips"))
     return (
-        ranked.groupBy(*keys, "trips_overall")
-        .agg(*[percentile(fraction).alias(name) for name, fraction in fractions.items()])
+        running_totals(histogram, keys, "value", ["trips"], reduce(or_, holds_neighbour))
+        .groupBy(*keys, "trips_overall")
+        .agg(*[interpolated(position).alias(name) for name, position in positions.items()])
         .withColumnRenamed("trips_overall", "trips")
     )

@@ -1,6 +1,6 @@
 """The bronze layer: one typed, filtered table per feed, in which every row names its batch."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +52,11 @@ def read_trips(warehouse: Warehouse, columns: Mapping[str, str] = DETAIL_COLUMNS
     )
 
 
-def read_batch(warehouse: Warehouse, batch: Batch) -> DataFrame:
-    """One batch's stored bronze rows under common names. No other batch is read."""
-    return to_common(warehouse.bronze(batch.feed).read([batch.name]), batch.feed)
+def read_batches(warehouse: Warehouse, batches: Collection[Batch]) -> DataFrame:
+    """Some batches' stored bronze rows under common names. No other batch is read."""
+    names = [batch.name for batch in batches]
+    feeds = dict.fromkeys(batch.feed for batch in batches)
+    return union_all(to_common(warehouse.bronze(feed).read(names), feed) for feed in feeds)
 
 
 def totals_by_batch_and_date(warehouse: Warehouse) -> DataFrame:

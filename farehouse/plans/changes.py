@@ -1,8 +1,10 @@
-"""Carrying one batch's arrival, correction or withdrawal through all layers, without a rebuild.
+"""Carrying the arrival, correction or withdrawal of batches through all layers, without a rebuild.
 
 Every step can be repeated, so after a stop the same call is simply made again.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from farehouse.operators.conform import require_columns
@@ -11,25 +13,26 @@ from farehouse.sources.batches import Batch
 from farehouse.storage.warehouse import Warehouse
 
 
-def reload_bronze(warehouse: Warehouse, batch: Batch, rows: DataFrame) -> None:
-    """Make a delivered file the batch's landing table, and load bronze from that.
+def reload_bronze(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
+    """Make each delivered file its batch's landing table, and load bronze from that.
 
-    A file that lacks a declared column is refused before it can replace the landed one.
+    A file that lacks a declared column is refused before any landed one is replaced.
     """
-    require_columns(rows, batch)
-    landing.land(warehouse, {batch: rows})
-    bronze.load(warehouse, landing.read_landed(warehouse, [batch]))
+    for batch, rows in files.items():
+        require_columns(rows, batch)
+    landing.land(warehouse, files)
+    bronze.load(warehouse, landing.read_landed(warehouse, list(files)))
 
 
-def apply_delivery(warehouse: Warehouse, batch: Batch, rows: DataFrame) -> DataFrame:
-    """Apply a new or corrected file to all four layers, and return what happened to gold."""
-    reload_bronze(warehouse, batch, rows)
-    silver.sync_batch(warehouse, batch)
-    return gold.merge_batch(warehouse, batch)
+def apply_deliveries(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> DataFrame:
+    """Apply new or corrected files to all four layers, and return what happened to gold."""
+    reload_bronze(warehouse, files)
+    silver.sync_batches(warehouse, files)
+    return gold.merge_batches(warehouse, files)
 
 
 def withdraw_batch(warehouse: Warehouse, batch: Batch) -> DataFrame:
     """Take a batch out of bronze, silver and gold, and return what happened to gold."""
     bronze.delete_batch(warehouse, batch)
-    silver.sync_batch(warehouse, batch)
-    return gold.merge_batch(warehouse, batch)
+    silver.sync_batches(warehouse, [batch])
+    return gold.merge_batches(warehouse, [batch])

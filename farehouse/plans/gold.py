@@ -32,9 +32,9 @@ def rebuild(warehouse: Warehouse) -> None:
     warehouse.gold().overwrite(_with_month(sum_rollup(contributions, *GOLD_KEY)))
 
 
-def merge_batch(warehouse: Warehouse, batch: Batch) -> DataFrame:
-    """Carry a batch that bronze has gained, reloaded or lost into gold; see ``settle``."""
-    return merge_trips(warehouse, [batch], bronze.read_batch(warehouse, batch))
+def merge_batches(warehouse: Warehouse, batches: Collection[Batch]) -> DataFrame:
+    """Carry batches that bronze has gained, reloaded or lost into gold; see ``settle``."""
+    return merge_trips(warehouse, batches, bronze.read_batches(warehouse, batches))
 
 
 def merge_trips(warehouse: Warehouse, batches: Collection[Batch], trips: DataFrame) -> DataFrame:

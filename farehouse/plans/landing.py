@@ -16,6 +16,9 @@ from farehouse.storage.warehouse import Warehouse
 
 LAYER = "transient"
 
+# The marker file that this option leaves tells a whole copy from one that a stop cut short.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def land_months(warehouse: Warehouse, source_folder: str, first: Month, last: Month) -> list[Batch]:
     """Land every feed's files for an inclusive month range, and return their batches.
@@ -31,7 +34,7 @@ def land(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
     """Create or replace each batch's landing table, with the file's own schema and all its rows."""
 
     def copy(batch: Batch) -> None:
-        files[batch].write.saveAsTable(
+        files[batch].write.option(_MARK_SUCCESS, True).saveAsTable(
             warehouse.sql_name(LAYER, batch.name),
             format="parquet",
             mode="overwrite",
@@ -47,11 +50,17 @@ def read_landed(warehouse: Warehouse, batches: Sequence[Batch]) -> dict[Batch, D
     return dict(zip(batches, tables))
 
 
+def landed_names(warehouse: Warehouse) -> list[str]:
+    """The names of all batches that have been landed in full."""
+    folders = filesystem.subfolders(warehouse.spark, warehouse.path(LAYER))
+    return [name for name in folders if _is_whole(warehouse, name)]
+
+
 def open_table(warehouse: Warehouse, batch_name: str) -> DataFrame:
     """A landing table, registered again if the catalog has forgotten it."""
     spark = warehouse.spark
     name, path = warehouse.sql_name(LAYER, batch_name), warehouse.path(LAYER, batch_name)
-    if not filesystem.exists(spark, path):
+    if not _is_whole(warehouse, batch_name):
         raise FileNotFoundError(f"{batch_name} has not been landed.")
     if not spark.catalog.tableExists(name):
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {sql_text(path)}")
@@ -90,3 +99,7 @@ def describe_landed(warehouse: Warehouse, batches: Sequence[Batch]) -> DataFrame
         .drop("place", "nulls")
         .fillna(0, ["row_count", "null_count"])
     )
+
+
+def _is_whole(warehouse: Warehouse, batch_name: str) -> bool:
+    return filesystem.exists(warehouse.spark, warehouse.path(LAYER, batch_name, "_SUCCESS"))

@@ -11,6 +11,7 @@ from farehouse.operators.conform import accepted_trips, to_common, with_quality_
 from farehouse.operators.frames import join_null_safe, union_all
 from farehouse.periods import Period
 from farehouse.plans import bronze, changes, gold, landing, latest_trips, quarantine, silver
+from farehouse.plans.arrivals import ledger, load_arrivals
 from farehouse.plans.refresh import refresh
 from farehouse.presets import APRIL, FEBRUARY, JANUARY, MARCH, MAY, YELLOW_MARCH
 from farehouse.quality.reconciliation import reconcile
@@ -80,7 +81,7 @@ def bronze_reload_corrected_batch(spark: SparkSession, source_folder: str) -> Da
     warehouse = Warehouse.temporary(spark, [YELLOW])
     landing.land_months(warehouse, source_folder, JANUARY, MAY)
     bronze.load_months(warehouse, JANUARY, MAY)
-    changes.reload_bronze(warehouse, YELLOW_MARCH, presets.resent_march(spark, source_folder))
+    changes.reload_bronze(warehouse, presets.resent_march(spark, source_folder))
     return warehouse.bronze(YELLOW).read().drop(LOADED_AT)
 
 
@@ -96,7 +97,8 @@ def bronze_add_column(spark: SparkSession, source_folder: str) -> DataFrame:
     warehouse = presets.with_bronze(spark, source_folder, [YELLOW])
     with_notes = YELLOW.with_column("revision_note", "string")
     extended = warehouse.bronze(with_notes)
-    bronze.load(warehouse, {Batch(with_notes, MARCH): presets.resent_march(spark, source_folder)})
+    resent = presets.resent_march(spark, source_folder)[YELLOW_MARCH]
+    bronze.load(warehouse, {Batch(with_notes, MARCH): resent})
     return (
         extended.read()
         .groupBy(BATCH)
@@ -133,8 +135,8 @@ def silver_refresh_changed_dates(spark: SparkSession, source_folder: str) -> Dat
     """Reload the corrected March batch, and rewrite only the silver dates that it touches."""
     warehouse = presets.with_bronze(spark, source_folder)
     silver.rebuild(warehouse)
-    bronze.load(warehouse, {YELLOW_MARCH: presets.resent_march(spark, source_folder)})
-    silver.sync_batch(warehouse, YELLOW_MARCH)
+    bronze.load(warehouse, presets.resent_march(spark, source_folder))
+    silver.sync_batches(warehouse, [YELLOW_MARCH])
     return silver.read(warehouse)
 
 
@@ -183,7 +185,7 @@ def gold_merge_correction(spark: SparkSession, source_folder: str) -> DataFrame:
     batches = presets.YELLOW_BATCHES
     trips = presets.from_files(spark, source_folder, batches, lineage=True).trips()
     gold.merge_trips(warehouse, batches, trips)
-    corrected = accepted_trips({YELLOW_MARCH: presets.resent_march(spark, source_folder)})
+    corrected = accepted_trips(presets.resent_march(spark, source_folder))
     merged = gold.merge_trips(warehouse, [YELLOW_MARCH], corrected)
     return merged.where(F.col("merge_action") != "keep").drop("color")
 
@@ -194,11 +196,25 @@ def full_refresh(spark: SparkSession, source_folder: str) -> DataFrame:
     return reconcile(warehouse, refresh(warehouse, source_folder, JANUARY, MAY))
 
 
+def incremental_refresh(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Load the latest files up to April, then up to May, and show which run loaded each batch."""
+    warehouse = Warehouse.temporary(spark)
+    load_arrivals(warehouse, source_folder, JANUARY, APRIL)
+    load_arrivals(warehouse, source_folder, JANUARY, MAY)
+    in_gold = (
+        warehouse.contributions()
+        .read()
+        .groupBy(BATCH)
+        .agg(F.sum("quantity").alias("trips"), F.sum("total_amount").alias("total_amount"))
+    )
+    return ledger(warehouse).read().select(BATCH, "file_name", "run").join(in_gold, BATCH)
+
+
 def correct_batch_in_all_layers(spark: SparkSession, source_folder: str) -> DataFrame:
     """Carry the corrected March file through yellow's four layers, and reconcile them."""
     warehouse = Warehouse.temporary(spark, [YELLOW])
     batches = refresh(warehouse, source_folder, JANUARY, MAY)
-    changes.apply_delivery(warehouse, YELLOW_MARCH, presets.resent_march(spark, source_folder))
+    changes.apply_deliveries(warehouse, presets.resent_march(spark, source_folder))
     return reconcile(warehouse, batches)
 
 

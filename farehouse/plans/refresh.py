@@ -34,9 +34,12 @@ def refresh(
     same ``run_id`` it also skips the steps that had finished.
     """
     batches = monthly_batches(warehouse.feeds, first, last)
-    files = SourceFolder(warehouse.spark, source_folder).read_all(batches, corrections=corrections)
+    source = SourceFolder(warehouse.spark, source_folder)
+    files = source.read_all(batches, corrections=corrections)
     for batch, rows in files.items():
         require_columns(rows, batch)
+        if not corrections and source.latest(batch).is_correction:
+            logger.warning("Loading the first file of %s, although it has a correction", batch.name)
     run = run_id and f"{run_id}/{month_start(first):%Y-%m}_{month_start(last):%Y-%m}"
     journal = _Journal(warehouse, run)
 
@@ -53,7 +56,7 @@ def refresh(
 
 def register_layers(warehouse: Warehouse) -> None:
     """Make the layers that earlier sessions stored queryable by name in this one."""
-    landed = filesystem.subfolders(warehouse.spark, warehouse.path(landing.LAYER))
+    landed = landing.landed_names(warehouse)
     in_parallel(warehouse.spark, lambda name: landing.open_table(warehouse, name), landed)
     for feed in warehouse.feeds:
         warehouse.bronze(feed)

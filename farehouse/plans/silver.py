@@ -1,5 +1,7 @@
 """The silver layer: the trips of all feeds in one table, under common names."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,28 +43,29 @@ def append(warehouse: Warehouse, trips: DataFrame) -> None:
     warehouse.silver().append(with_refresh_time(trips))
 
 
-def sync_batch(warehouse: Warehouse, batch: Batch) -> None:
-    """Bring silver in line with a batch that bronze has gained, reloaded or lost.
+def sync_batches(warehouse: Warehouse, batches: Collection[Batch]) -> None:
+    """Bring silver in line with batches that bronze has gained, reloaded or lost.
 
-    A batch that silver doesn't have yet is appended. Otherwise the dates that the old or the new
-    batch touches are rewritten. The old dates are read from silver's own lineage column, so it is
+    If silver has none of them yet, they are appended. Otherwise the dates that their old or new
+    trips lie on are rewritten. The old dates are read from silver's own lineage column, so it is
     safe to run this again, also after a stop.
     """
     silver = warehouse.silver()
-    stored = silver.read().where(F.col(BATCH) == batch.name)
+    names = {batch.name for batch in batches}
+    stored = silver.read().where(has_key(BATCH, names))
     old_dates = {date for (date,) in silver.partitions_for(stored)}
     new_dates: set[Key] = set()
     other_dates: set[Key] = set()
     for feed in warehouse.feeds:
         for name, date in warehouse.bronze(feed).partitions():
-            (new_dates if name == batch.name else other_dates).add(date)
+            (new_dates if name in names else other_dates).add(date)
 
     # A date is missing altogether if an earlier run stopped just as Spark was swapping its files.
     lost_dates = other_dates - silver.keys()
     if old_dates or lost_dates:
         rewrite_dates(warehouse, old_dates | new_dates | lost_dates)
     else:
-        append(warehouse, bronze.read_batch(warehouse, batch))
+        append(warehouse, bronze.read_batches(warehouse, batches))
 
 
 def rewrite_dates(warehouse: Warehouse, dates: set[Key]) -> None:

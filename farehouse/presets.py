@@ -44,10 +44,10 @@ def from_files(
     return FileLayers(SourceFolder(spark, source_folder), batches, lineage=lineage)
 
 
-def resent_march(spark: SparkSession, source_folder: str) -> DataFrame:
-    """The rows of the corrected yellow March file."""
+def resent_march(spark: SparkSession, source_folder: str) -> dict[Batch, DataFrame]:
+    """The corrected yellow March file, under the batch that it replaces."""
     source = SourceFolder(spark, source_folder)
-    return source.read(source.correction(YELLOW_MARCH))
+    return {YELLOW_MARCH: source.read(source.correction(YELLOW_MARCH))}
 
 
 def with_bronze(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse import presets
 from farehouse.plans import bronze, gold, silver
 from farehouse.presets import BATCHES, COLORS, JANUARY_TO_MAY, MAY, YELLOW_MARCH, from_files
-from farehouse.quality import deliveries, reconciliation, schema, time_order, trips, volume
+from farehouse.quality import codes, deliveries, reconciliation, schema, time_order, trips, volume
 from farehouse.sources.batches import Batch
 from farehouse.sources.feeds import YELLOW
 from farehouse.sources.folder import SourceFolder
@@ -78,6 +78,11 @@ def repeated_trips(spark: SparkSession, source_folder: str) -> DataFrame:
     return trips.repeated_trips(from_files(spark, source_folder, lineage=True).trips(), BATCHES)
 
 
+def unknown_codes(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The vendors, tariffs, payment types, flags and zones that no documentation explains."""
+    return codes.unknown_codes(from_files(spark, source_folder, lineage=True).trips())
+
+
 def route_fare_outliers(spark: SparkSession, source_folder: str) -> DataFrame:
     """The trips charged more than four times the median of their route."""
     return trips.route_fare_outliers(from_files(spark, source_folder).trips())
@@ -104,5 +109,5 @@ def stale_layer_dates(spark: SparkSession, source_folder: str) -> DataFrame:
     warehouse = presets.with_bronze(spark, source_folder, [YELLOW])
     silver.rebuild(warehouse)
     gold.rebuild(warehouse)
-    bronze.load(warehouse, {YELLOW_MARCH: presets.resent_march(spark, source_folder)})
+    bronze.load(warehouse, presets.resent_march(spark, source_folder))
     return reconciliation.stale_dates(warehouse)

@@ -112,7 +112,10 @@ class Table:
         """One row per data file: its partition, ``path`` and ``length``. No file is opened."""
         partition_columns = {column: self.columns[column] for column in self.partition_by}
         schema = f"{_FILE_COLUMNS}, {column_definitions(partition_columns)}"
-        listing = self.spark.read.format("binaryFile").schema(schema).load(self.location)
+        if self.partitions():
+            listing = self.spark.read.format("binaryFile").schema(schema).load(self.location)
+        else:
+            listing = self.spark.createDataFrame([], schema)
         return listing.select(*self.partition_by, "path", "length")
 
     def append(self, rows: DataFrame) -> None:

@@ -172,11 +172,11 @@ def _awkward_trip(chance: random.Random, month: date, is_drifted: bool) -> Trip:
     values = trip(
         start,
         minutes=chance.choice([-5, 0, 0.01, 10, 20, 30, 45, 3000]),
-        vendor_id=chance.choice([1, 2, 2, 6]),
+        vendor_id=chance.choice([1, 2, 7, 6]),
         pickup_zone=chance.choice([1, 1, 2, 3, 265]),
-        dropoff_zone=chance.choice([1, 2, 3, 4]),
+        dropoff_zone=chance.choice([1, 2, 3, 266]),
         passenger_count=chance.choice([0, 1, 1, 2, 5]),
-        payment_type=chance.choice([0, 1, 2]),
+        payment_type=chance.choice([0, 1, 9]),
         store_and_fwd_flag=chance.choice(["N", "N", "Y", "n ", "", "Ｙ"]),
         tip_amount=chance.choice([0.0, -0.0, 2.5]),
         total_amount=chance.choice([0.0, 2.01, 10.0, 10.0, 12.5, 15.0, 17.35, 900.0]),

@@ -76,7 +76,7 @@ def test_the_alert_fails_above_the_allowed_count(run, inbox, capsys):
 
 
 def test_batches_are_corrected_withdrawn_and_published(run, result, inbox):
-    run("refresh", inbox.path, *JANUARY)
+    run("update", inbox.path, "2023-01", "2023-12")
     inbox.write(YELLOW_JANUARY, [trip(total_amount=12.0)], correction=True)
     run("apply", inbox.path, "yellow", "2023-01")
     run("withdraw", "green", "2023-01")

@@ -64,6 +64,14 @@ def test_a_missing_file_stops_the_landing_before_any_write(warehouse, inbox):
         landing.open_table(warehouse, GREEN_JANUARY.name)
 
 
+def test_a_landing_table_that_a_stop_cut_short_is_not_loaded(warehouse, inbox, tmp_path):
+    landing.land(warehouse, inbox.deliver(YELLOW_JANUARY, [trip()]))
+    (tmp_path / "warehouse" / "transient" / YELLOW_JANUARY.name / "_SUCCESS").unlink()
+    assert landing.landed_names(warehouse) == []
+    with pytest.raises(FileNotFoundError, match="has not been landed"):
+        landing.read_landed(warehouse, [YELLOW_JANUARY])
+
+
 def test_a_reload_goes_by_lineage_and_leaves_other_batches_untouched(warehouse, inbox, table):
     february = rows_of(table.read([YELLOW_FEBRUARY.name]))
     loaded_at = table.read([YELLOW_JANUARY.name]).first()[LOADED_AT]
@@ -94,7 +102,7 @@ def test_a_faulty_correction_does_not_replace_the_landed_file(warehouse, inbox):
     landing.land(warehouse, inbox.deliver(YELLOW_JANUARY, [trip(), trip()]))
     bad = inbox.deliver(YELLOW_JANUARY, [trip()], correction=True, types={"extra": None})
     with pytest.raises(MissingColumnsError):
-        changes.reload_bronze(warehouse, YELLOW_JANUARY, bad[YELLOW_JANUARY])
+        changes.reload_bronze(warehouse, bad)
     assert landing.open_table(warehouse, YELLOW_JANUARY.name).count() == 2
 
 

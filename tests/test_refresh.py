@@ -9,6 +9,7 @@ from farehouse import YELLOW, Batch, Period, refresh
 from farehouse.operators.conform import MissingColumnsError
 from farehouse.operators.rollup import hourly_rollup
 from farehouse.plans import bronze, changes, gold, silver
+from farehouse.plans.arrivals import load_arrivals
 from farehouse.plans.refresh import register_layers
 from farehouse.quality.reconciliation import stale_dates
 from farehouse.schemas import TRIP_COLUMNS
@@ -51,9 +52,17 @@ def assert_equals_a_rebuild(warehouse, trips):
     assert_same_rows(gold.read(warehouse), hourly_rollup(stored))
 
 
+def stop(*_arguments):
+    raise InterruptedError
+
+
+def update(warehouse, source):
+    return [delivery.name for delivery in load_arrivals(warehouse, source, "2023-01", "2023-12")]
+
+
 def correct_january(warehouse, inbox, trips):
-    rows = inbox.deliver(YELLOW_JANUARY, trips, correction=True)[YELLOW_JANUARY]
-    return changes.apply_delivery(warehouse, YELLOW_JANUARY, rows).where("merge_action != 'keep'")
+    files = inbox.deliver(YELLOW_JANUARY, trips, correction=True)
+    return changes.apply_deliveries(warehouse, files).where("merge_action != 'keep'")
 
 
 def test_a_second_refresh_of_fewer_months_keeps_the_others_once(refreshed, source):
@@ -83,9 +92,6 @@ def test_a_missing_column_stops_the_refresh_before_any_write(warehouse, inbox, s
 
 
 def test_a_restarted_run_does_only_the_steps_that_had_not_finished(warehouse, source, monkeypatch):
-    def stop(_warehouse):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(gold, "rebuild", stop)
         refresh(warehouse, source, "2023-01", "2023-02", run_id="nightly")
@@ -124,15 +130,15 @@ def test_a_correction_can_take_a_nan_back_out_of_gold(refreshed, inbox):
 
 def test_a_new_month_is_appended_and_its_late_trips_update_earlier_hours(refreshed, inbox):
     march = Batch(YELLOW, date(2023, 3, 1))
-    rows = inbox.deliver(march, [trip("2023-03-05"), trip("2023-02-10")])[march]
+    files = inbox.deliver(march, [trip("2023-03-05"), trip("2023-02-10")])
     silver_files = data_files(refreshed.silver())
     january_gold = {path for path in data_files(refreshed.gold()) if "2023-01-01" in path}
 
-    changes.apply_delivery(refreshed, march, rows)
+    changes.apply_deliveries(refreshed, files)
     assert silver_files < data_files(refreshed.silver())
     assert january_gold and january_gold < data_files(refreshed.gold())
 
-    changes.apply_delivery(refreshed, march, rows)
+    changes.apply_deliveries(refreshed, files)
     assert_equals_a_rebuild(refreshed, trips=10)
 
 
@@ -143,7 +149,7 @@ def test_a_withdrawn_batch_leaves_every_layer_after_landing(refreshed):
 
 def test_a_silver_date_lost_in_a_stop_is_restored_by_the_rerun(refreshed):
     refreshed.silver().delete(["2023-01-15"])
-    silver.sync_batch(refreshed, GREEN_JANUARY)
+    silver.sync_batches(refreshed, [GREEN_JANUARY])
     assert_equals_a_rebuild(refreshed, trips=8)
 
 
@@ -165,3 +171,25 @@ def test_a_date_range_query_reads_only_its_partitions(refreshed):
     assert [day.day for (day,) in rows_of(trips, "pickup_date")] == [16, 1, 1]
     (pruning,) = [line for line in physical_plan(trips).splitlines() if "PartitionFilters" in line]
     assert ">= 2023-01-16" in pruning and "<= 2023-02-01" in pruning
+
+
+def test_an_update_loads_only_what_is_new_changed_or_corrected(warehouse, inbox, source):
+    assert len(update(warehouse, source)) == 4
+    written = data_files(warehouse.silver())
+    assert update(open_warehouse(warehouse.spark, warehouse.location), source) == []
+    assert data_files(warehouse.silver()) == written
+
+    changes.withdraw_batch(warehouse, GREEN_FEBRUARY)
+    inbox.write(GREEN_JANUARY, [trip("2023-01-17"), trip("2023-01-18")])
+    inbox.write(YELLOW_JANUARY, [trip("2023-01-19")], correction=True)
+    assert update(warehouse, source) == ["green_tripdata_2023_01", "yellow_resent_2023_01"]
+    assert_equals_a_rebuild(warehouse, trips=5)
+
+
+def test_a_stopped_update_finds_the_same_files_due_again(warehouse, source, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(gold, "settle", stop)
+        update(warehouse, source)
+    restarted = open_warehouse(warehouse.spark, warehouse.location)
+    assert len(update(restarted, source)) == 4
+    assert_equals_a_rebuild(restarted, trips=8)

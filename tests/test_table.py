@@ -78,6 +78,11 @@ def test_a_new_catalog_finds_what_is_stored_and_nothing_that_was_replaced(wareho
     assert rows_of(found.read()) == [("a", SECOND, 8), ("c", None, 9)]
 
 
+def test_a_table_that_was_never_written_has_no_files(warehouse):
+    assert warehouse.bronze(YELLOW).files().isEmpty()
+    assert compact(warehouse.bronze(YELLOW)) == 0
+
+
 def test_a_name_cannot_stand_for_two_locations(warehouse, tmp_path):
     warehouse.silver()
     namesake = Warehouse(warehouse.spark, str(tmp_path / "other"), name=warehouse.name)
