@@ -103,9 +103,9 @@ def _withdraw(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, _: Namespace) -> None:
-    """Merge the small files of the bronze tables."""
-    for feed in warehouse.feeds:
-        print(f"{feed.name}: compacted {compact(warehouse.bronze(feed))} partitions")
+    """Merge the small files of bronze and silver."""
+    for table in (*map(warehouse.bronze, warehouse.feeds), warehouse.silver()):
+        print(f"{table.name}: compacted {compact(table)} partitions")
 
 
 def _publish(warehouse: Warehouse, args: Namespace) -> None:

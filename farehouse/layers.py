@@ -47,7 +47,7 @@ class Layers(ABC):
 class FileLayers(Layers):
     """Layers computed from the first deliveries of some batches. Nothing is written.
 
-    Without ``lineage`` the rows don't name their batch, which lets files of one schema share a scan.
+    Without ``lineage`` the rows don't name their batch, so files of one schema can share a scan.
     """
 
     def __init__(

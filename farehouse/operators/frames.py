@@ -53,7 +53,7 @@ def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def is_small(stored: DataFrame) -> bool:
-    """Count the rows of a narrow, stored frame, and say whether they are few enough to broadcast."""
+    """Count a narrow, stored frame, and say whether its rows are few enough to broadcast."""
     return stored.count() <= MAX_BROADCAST_ROWS
 
 

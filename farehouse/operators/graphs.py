@@ -1,4 +1,4 @@
-"""Iterative algorithms on a graph given as rows of ``source``, ``target`` and ``weight``, none null.
+"""Algorithms on a graph whose edges have a non-null ``source``, ``target`` and ``weight``.
 
 Each step joins the node values to the edges and aggregates by target. Several steps run as one
 Spark query, after which a checkpoint cuts the lineage and the last step's change is measured.

@@ -21,7 +21,7 @@ _FILE_STATE = {BATCH: "string", "file_name": "string", "bytes": "bigint", "modif
 
 
 def ledger(warehouse: Warehouse) -> Table:
-    """One row per batch: the file that it was loaded from, and the number of the run that did so."""
+    """One row per batch: the file that it was loaded from, and the number of that run."""
     return warehouse.table("ledger", "loaded_files", {**_FILE_STATE, "run": "int"}, [BATCH])
 
 

@@ -25,7 +25,7 @@ def unknown_codes(trips: DataFrame, known: Mapping[str, str] = KNOWN_CODES) -> D
     Reports that group by such a column would show these values as groups of their own.
     """
     tests = {name: f"NOT ({name} {codes})" for name, codes in known.items()}
-    unknown = [f"IF({test}, CAST({name} AS string), NULL) AS {name}" for name, test in tests.items()]
+    unknown = [f"IF({test}, string({name}), NULL) AS {name}" for name, test in tests.items()]
     return (
         trips.where(" OR ".join(tests.values()))
         .selectExpr(BATCH, *unknown)

@@ -56,7 +56,7 @@ def stale_dates(warehouse: Warehouse) -> DataFrame:
         )
 
     stale = F.when(~agree("bronze", "silver"), "silver").when(~agree("silver", "gold"), "gold")
-    trips = [F.coalesce(total(name, "quantity"), F.lit(0)).alias(f"{name}_trips") for name in layers]
+    trips = [F.zeroifnull(total(name, "quantity")).alias(f"{name}_trips") for name in layers]
     return (
         _stacked(layers)
         .groupBy("color", "pickup_date")

@@ -4,7 +4,8 @@ FROM (
     UNION ALL SELECT 'keep_nulls', * FROM delivered WHERE NOT has_negative
     UNION ALL SELECT 'standard', * FROM accepted
     UNION ALL
-    SELECT 'strict', * FROM accepted WHERE least(congestion_surcharge, airport_fee, ehail_fee, 0) = 0
+    SELECT 'strict', * FROM accepted
+    WHERE least(congestion_surcharge, airport_fee, ehail_fee, 0) = 0
 )
 WHERE in_period
 GROUP BY ALL

@@ -4,7 +4,8 @@ FROM (
     UNION ALL
     SELECT file, 'rate_code', rate_code FROM accepted WHERE rate_code NOT IN (1, 2, 3, 4, 5, 99)
     UNION ALL
-    SELECT file, 'payment_type', payment_type FROM accepted WHERE payment_type NOT IN (0, 1, 2, 3, 4)
+    SELECT file, 'payment_type', payment_type
+    FROM accepted WHERE payment_type NOT IN (0, 1, 2, 3, 4)
     UNION ALL
     SELECT file, 'trip_type', trip_type FROM accepted WHERE trip_type NOT IN (1, 2)
     UNION ALL

@@ -18,6 +18,8 @@ _SETTINGS = {
     # Writes rely on adaptive execution to split a hot date, and shuffle joins a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Months with the same schema then share their generated code, which is compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,8 +39,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
-            # Even a small write makes a file per date, which is work enough for all cores.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
         }

@@ -62,7 +62,8 @@ guarded_names AS (
 ),
 colors AS (SELECT unnest(['green', 'yellow']) AS color),
 batches AS (
-    SELECT color || '_tripdata_2023_0' || unnest([1, 2, 3, 4, 5]) AS transient_table_name FROM colors
+    SELECT color || '_tripdata_2023_0' || unnest([1, 2, 3, 4, 5]) AS transient_table_name
+    FROM colors
 ),
 delivered AS (SELECT * FROM all_rows WHERE file <> 'yellow_resent_2023_03'),
 accepted AS (SELECT * FROM delivered WHERE NOT has_negative AND NOT has_null),

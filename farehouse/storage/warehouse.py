@@ -69,13 +69,10 @@ class Warehouse:
         lets one be replaced or withdrawn without rewriting the others.
         """
         partition_by = [BATCH, feed.pickup_date]
-        arrange = partial(arrange_by_date, date_column=feed.pickup_date)
-        with self._opening:
-            newly_opened = ("bronze", feed.name) not in self._tables
-            table = self.table("bronze", feed.name, feed.bronze_columns, partition_by, arrange)
-            if newly_opened and not self._read_only:
-                compaction.recover(table)
-        return table
+        arrange = partial(
+            arrange_by_date, date_column=feed.pickup_date, time_column=feed.pickup_time
+        )
+        return self.table("bronze", feed.name, feed.bronze_columns, partition_by, arrange)
 
     def silver(self) -> Table:
         """All feeds' trips under common names, by pickup date."""
@@ -102,14 +99,11 @@ class Warehouse:
         """Any table of a layer, created only if absent."""
         with self._opening:
             if (layer, name) not in self._tables:
-                self._tables[layer, name] = Table(
-                    self.spark,
-                    self.sql_name(layer, name),
-                    self.path(layer, name),
-                    columns,
-                    partition_by,
-                    arrange,
-                )
+                sql_name, location = self.sql_name(layer, name), self.path(layer, name)
+                table = Table(self.spark, sql_name, location, columns, partition_by, arrange)
+                if not self._read_only:
+                    compaction.recover(table)
+                self._tables[layer, name] = table
             table = self._tables[layer, name]
             table.declare(columns)
         return table

@@ -72,7 +72,8 @@ def test_amounts_are_predicted_far_better_than_by_the_median(spark, sample, samp
 def test_passengers_are_estimated_better_than_by_the_mean(spark, sample, sample_database):
     imputed = queries.passenger_count_imputation(spark, sample)
     real, estimated = columns_of(imputed, "passenger_count", "estimated_passengers")
-    [(mean,)] = ask(sample_database, f"SELECT avg(passenger_count) FROM accepted WHERE {BEFORE_MAY}")
+    training_mean = f"SELECT avg(passenger_count) FROM accepted WHERE {BEFORE_MAY}"
+    [(mean,)] = ask(sample_database, training_mean)
     assert np.isnan(real).any()
     assert np.nanmean((real - estimated) ** 2) < 0.98 * np.nanmean((real - mean) ** 2)
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.operators import frames, layout, sieve
+from farehouse.operators.conform import accepted_trips
 from farehouse.operators.graphs import page_rank, shortest_paths
 from farehouse.operators.ordered import exact_percentiles, running_totals
 from farehouse.operators.timeline import daily_peaks, time_gaps
@@ -70,7 +71,7 @@ def test_the_sieve_matches_null_nan_and_signed_zero(spark):
 
 
 def test_a_large_load_shuffles_only_its_stray_trips(warehouse, inbox, monkeypatch):
-    monkeypatch.setattr(layout, "MIN_UNSHUFFLED_TASK_BYTES", 0)
+    monkeypatch.setattr(layout, "MIN_UNSHUFFLED_TASK_BYTES", 1)
     days = ["2023-01-01", "2023-01-31 23:59", "2022-12-31 23:59", "2023-02-01", None]
     for part in range(3):
         inbox.write(YELLOW_JANUARY, [trip(day, vendor_id=part) for day in days], part=part)
@@ -96,6 +97,17 @@ def test_a_small_load_makes_one_file_per_date(warehouse, inbox):
     assert len(data_files(warehouse.bronze(YELLOW_JANUARY.feed))) == 2
 
 
+def test_copies_of_one_trip_are_spread_over_several_writing_tasks(inbox, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_STRETCH_BYTES", 1)
+    for part in range(8):
+        others = [trip(f"2023-01-{day:02} 0{part}:00") for day in range(1, 21)]
+        inbox.write(YELLOW_JANUARY, [trip()] * 20 + others, part=part)
+    arranged = layout.arrange_by_date(accepted_trips(inbox.read_all([YELLOW_JANUARY])))
+    tasks = Counter(arranged.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 320
+    assert max(tasks.values()) <= 60
+
+
 def test_running_totals_cross_blocks_and_zero(spark, chance):
     values = sorted({0.0, *(round(chance.gauss(0, 50), 1) for _ in range(300))})
     weights = [chance.randint(-3, 9) for _ in values]

@@ -11,7 +11,9 @@ from farehouse.operators.rollup import hourly_rollup
 from farehouse.plans import bronze, changes, gold, silver
 from farehouse.plans.arrivals import load_arrivals
 from farehouse.plans.refresh import register_layers
+from farehouse.presets import JANUARY_TO_MAY
 from farehouse.quality.reconciliation import stale_dates
+from farehouse.reports.fares import monthly_average_amount
 from farehouse.schemas import TRIP_COLUMNS
 from tests.building import (
     GREEN_FEBRUARY,
@@ -84,6 +86,16 @@ def test_a_new_session_can_query_every_layer_by_name(spark, refreshed):
         assert spark.sql(f"SELECT count(*) FROM {reopened.name}_{name}").first()[0] == rows
 
 
+def test_plain_sql_on_stored_gold_gives_the_monthly_report(spark, refreshed):
+    by_hand = spark.sql(
+        f"""SELECT year(pickup_month), month(pickup_month), sum(total_amount) / sum(quantity)
+        FROM {refreshed.name}_gold.trips_by_hour
+        WHERE color = 'yellow' AND pickup_month IS NOT NULL GROUP BY pickup_month"""
+    )
+    report = monthly_average_amount(gold.read(refreshed), JANUARY_TO_MAY, "yellow")
+    assert rows_of(report) == rows_of(by_hand) == [(2023, 1, 10.0), (2023, 2, 10.0)]
+
+
 def test_a_missing_column_stops_the_refresh_before_any_write(warehouse, inbox, source, tmp_path):
     inbox.write(YELLOW_FEBRUARY, [trip()], types={"tip_amount": None})
     with pytest.raises(MissingColumnsError):

@@ -18,8 +18,8 @@ def test_drift_is_reported_with_the_values_that_a_cast_would_change(inbox):
         trip(ehail_fee=-2.0),
         trip(ehail_fee=None),
     ]
-    types = {"ehail_fee": "double", "passenger_count": "bigint", "VendorID": "int", "Note": "string"}
-    inbox.write(GREEN_JANUARY, trips, types=types)
+    types = {"ehail_fee": "double", "passenger_count": "bigint", "VendorID": "int"}
+    inbox.write(GREEN_JANUARY, trips, types={**types, "Note": "string"})
     findings = check_schemas(inbox, [inbox.original(GREEN_JANUARY)])
     assert findings.count() == 21
     assert rows_of(findings.where("status != 'ok'").drop("table_name")) == [

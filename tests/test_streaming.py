@@ -64,9 +64,10 @@ def stop_after_the_write(job, warehouse, inbox, monkeypatch):
 
         streams.consume(warehouse, name, deliveries, transform, write_and_stop)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch:
         patch.setattr(jobs, "consume", consume)
-        job(open_warehouse(warehouse.spark, warehouse.location), inbox.arrived(BATCHES))
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            job(open_warehouse(warehouse.spark, warehouse.location), inbox.arrived(BATCHES))
 
 
 @pytest.mark.parametrize("job", JOBS)
