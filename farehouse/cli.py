@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.analyses import ANALYSES
 from farehouse.layers import FileLayers, StoredLayers
-from farehouse.periods import month_start
-from farehouse.plans import arrivals, bronze, changes, gold, landing, silver
+from farehouse.periods import Period, month_start
+from farehouse.plans import arrivals, bronze, changes, gold, landing, latest_trips, silver
 from farehouse.plans.refresh import refresh, register_layers
 from farehouse.plans.releases import Releases
 from farehouse.quality import reconciliation, schema, time_order
+from farehouse.quality.deliveries import correction_diff
+from farehouse.reports import routes
 from farehouse.session import build_session, checkpointed
 from farehouse.sources.batches import Batch, monthly_batches
 from farehouse.sources.feeds import BUILT_IN, FLEETS, parse_feeds
@@ -89,6 +91,23 @@ def _gold(warehouse: Warehouse, _: Namespace) -> None:
     gold.rebuild(warehouse)
 
 
+def _trip_details(warehouse: Warehouse, _: Namespace) -> None:
+    """Rebuild the wide twin of silver, which keeps zones, distances and itemised charges."""
+    silver.overwrite_details(warehouse, bronze.read_trips(warehouse))
+
+
+def _latest_trips(warehouse: Warehouse, args: Namespace) -> None:
+    """Upsert bronze batches into the table that has only the latest version of each trip."""
+    for batch in _batches(warehouse, args):
+        latest_trips.upsert(warehouse, batch, bronze.read_batches(warehouse, [batch]))
+
+
+def _route_summaries(warehouse: Warehouse, args: Namespace) -> None:
+    """Store a summary of each fleet's routes for every day of a month range."""
+    period = Period.of_months(args.first, args.last)
+    routes.store_daily_route_sketches(warehouse, bronze.read_trips(warehouse), period)
+
+
 def _apply(warehouse: Warehouse, args: Namespace) -> None:
     """Carry one batch's latest file through all layers, without a rebuild."""
     batch = Batch(warehouse.feed(args.color), args.month)
@@ -149,6 +168,19 @@ def _check_layers(warehouse: Warehouse, args: Namespace) -> int:
     return _findings(reconciliation.stale_dates(warehouse), args)
 
 
+def _diff(warehouse: Warehouse, args: Namespace) -> None:
+    """List the rows that a batch's corrected file removes from its first one or adds to it."""
+    batch = Batch(warehouse.feed(args.color), args.month)
+    source = SourceFolder(warehouse.spark, args.source)
+    old, new = source.read(source.original(batch)), source.read(source.correction(batch))
+    _emit(correction_diff(batch, old, new), args)
+
+
+def _distinct_routes(warehouse: Warehouse, args: Namespace) -> None:
+    """Estimate each fleet's distinct routes from the stored route summaries."""
+    _emit(routes.distinct_routes(warehouse, Period.of_months(args.first, args.last)), args)
+
+
 def _report(warehouse: Warehouse, args: Namespace) -> None:
     """Run a report, a quality check or a model."""
     batches = _batches(warehouse, args)
@@ -160,8 +192,9 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
-    """Query the stored layers by name."""
+    """Query the stored tables by name."""
     register_layers(warehouse)
+    jobs.register_tables(warehouse)
     _emit(warehouse.spark.sql(args.statement), args)
 
 
@@ -172,6 +205,9 @@ _WRITERS: dict[str, tuple[Command, list[str]]] = {
     "bronze": (_bronze, ["first", "last"]),
     "silver": (_silver, []),
     "gold": (_gold, []),
+    "trip-details": (_trip_details, []),
+    "latest-trips": (_latest_trips, ["first", "last"]),
+    "route-summaries": (_route_summaries, ["first", "last"]),
     "apply": (_apply, ["source", "color", "month"]),
     "withdraw": (_withdraw, ["color", "month"]),
     "compact": (_compact, []),
@@ -182,6 +218,8 @@ _READERS: dict[str, tuple[Command, list[str]]] = {
     "alert": (_alert, ["--allowed"]),
     "check-files": (_check_files, ["source", "first", "last", "--output", "--rows"]),
     "check-layers": (_check_layers, ["--output", "--rows"]),
+    "diff": (_diff, ["source", "color", "month", "--output", "--rows"]),
+    "distinct-routes": (_distinct_routes, ["first", "last", "--output", "--rows"]),
     "report": (_report, ["report", "first", "last", "--source", "--output", "--rows"]),
     "sql": (_sql, ["statement", "--output", "--rows"]),
 }

@@ -12,6 +12,9 @@ from farehouse.session import checkpointed
 
 _RECENT_DAYS = 28
 
+# A day is unusual if it is this far from its weekday's median, beyond what chance explains.
+_UNUSUAL_SHARE = 0.25
+
 
 def forecast_hourly_trips(
     gold: DataFrame, colors: Sequence[str], history: Period, horizon: Period
@@ -19,12 +22,24 @@ def forecast_hourly_trips(
     """A ``forecast`` for every fleet and hour of the horizon, beside the actual ``quantity``.
 
     It is the history's mean for the weekday and hour, with empty hours as 0, times how busy the
-    history's last four weeks were. That level is a median over days, so one storm or festival isn't
-    carried forward. Everything here has at most one row per fleet and hour of the two periods.
+    history's last four weeks were. Unusual days are left out of the mean, and the level is a median
+    over days, so one storm or festival isn't carried forward. Everything here has at most one row
+    per fleet and hour of the two periods.
     """
     slot = ["color", "weekday", "pickup_hour"]
-    past = _every_hour(gold, colors, history)
-    past = checkpointed(past.withColumn("usual", F.avg("quantity").over(Window.partitionBy(slot))))
+    day, normal = F.col("day_trips"), F.col("normal_trips")
+    ordinary = F.abs(day - normal) <= _UNUSUAL_SHARE * normal + 3 * F.sqrt(normal + 1)
+    usual = F.avg(F.when(ordinary, F.col("quantity")))
+    past = checkpointed(
+        _every_hour(gold, colors, history)
+        .withColumn("day_trips", F.sum("quantity").over(Window.partitionBy("color", "pickup_date")))
+        # The lower median is a real day's count, so every weekday keeps at least that day.
+        .withColumn(
+            "normal_trips",
+            F.percentile_approx(day, 0.5).over(Window.partitionBy("color", "weekday")),
+        )
+        .withColumn("usual", usual.over(Window.partitionBy(slot)))
+    )
     typical_week = past.select(*slot, "usual").distinct()
     level = (
         past.where(F.col("pickup_date") > history.last - timedelta(days=_RECENT_DAYS))

@@ -15,6 +15,12 @@ from farehouse.storage.warehouse import Warehouse
 _COLUMNS = detail_columns(*TRIP_IDENTITY, "passenger_count", "total_amount", BATCH)
 
 
+def open_table(warehouse: Warehouse) -> Table:
+    """The table, by color and month. Both follow from a trip's identity, so no row ever moves."""
+    columns = {**_COLUMNS, "pickup_month": "date"}
+    return warehouse.table("silver", "latest_trips", columns, ["color", "pickup_month"])
+
+
 def upsert(warehouse: Warehouse, batch: Batch, trips: DataFrame) -> None:
     """Insert a batch's new trips and update the known ones.
 
@@ -25,7 +31,7 @@ def upsert(warehouse: Warehouse, batch: Batch, trips: DataFrame) -> None:
     different fleets can be upserted at once. Outside its own month a batch has few trips, and the
     stored rows that can't be among them are copied without a shuffle.
     """
-    table = _table(warehouse)
+    table = open_table(warehouse)
     own_month = F.col("pickup_month").eqNullSafe(batch.month)
     arriving = trips.select(*_COLUMNS, pickup_month())
     stored = table.read([batch.feed.color])
@@ -45,7 +51,7 @@ def upsert(warehouse: Warehouse, batch: Batch, trips: DataFrame) -> None:
 
 def read(warehouse: Warehouse) -> DataFrame:
     """The latest version of every trip."""
-    return _table(warehouse).read().select(*_COLUMNS)
+    return open_table(warehouse).read().select(*_COLUMNS)
 
 
 def _winners(candidates: DataFrame) -> DataFrame:
@@ -54,9 +60,3 @@ def _winners(candidates: DataFrame) -> DataFrame:
     # Within a feed, batch names sort by month.
     winner = F.max(F.struct(BATCH, "total_amount", "passenger_count")).alias("winner")
     return candidates.groupBy(*keys).agg(winner).select(*keys, "winner.*")
-
-
-def _table(warehouse: Warehouse) -> Table:
-    # Color and month follow from a trip's identity, so an update never moves a row.
-    columns = {**_COLUMNS, "pickup_month": "date"}
-    return warehouse.table("silver", "latest_trips", columns, ["color", "pickup_month"])

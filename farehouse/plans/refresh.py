@@ -6,7 +6,7 @@ from collections.abc import Callable
 from farehouse import filesystem
 from farehouse.operators.conform import require_columns
 from farehouse.periods import Month, month_start
-from farehouse.plans import bronze, gold, landing, releases, silver
+from farehouse.plans import bronze, gold, landing, latest_trips, quarantine, releases, silver
 from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch, monthly_batches
 from farehouse.sources.folder import SourceFolder
@@ -60,7 +60,11 @@ def register_layers(warehouse: Warehouse) -> None:
     in_parallel(warehouse.spark, lambda name: landing.open_table(warehouse, name), landed)
     for feed in warehouse.feeds:
         warehouse.bronze(feed)
+        if feed.quarantine:
+            quarantine.table(warehouse, feed)
     warehouse.silver()
+    silver.details(warehouse)
+    latest_trips.open_table(warehouse)
     warehouse.gold()
     if filesystem.exists(warehouse.spark, warehouse.path(releases.LAYER)):
         releases.Releases(warehouse)

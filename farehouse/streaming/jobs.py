@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse import filesystem
 from farehouse.functions.wallclock import pickup_month
 from farehouse.operators.conform import to_common, with_load_time
 from farehouse.operators.frames import distinct_except, union_all
@@ -27,6 +28,7 @@ from farehouse.schemas import BATCH, LOADED_AT, PART, TRIP_IDENTITY, detail_colu
 from farehouse.session import checkpointed
 from farehouse.sources.feeds import Feed
 from farehouse.sources.folder import Delivery
+from farehouse.storage.table import Table
 from farehouse.storage.warehouse import Warehouse
 from farehouse.streaming.sinks import SharedWriter, store_once, store_parts
 from farehouse.streaming.streams import MicroBatch, consume
@@ -82,7 +84,7 @@ def maintain_bronze_and_gold(warehouse: Warehouse, deliveries: Sequence[Delivery
 
 def raise_time_order_alerts(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
     """Append an alert for each accepted trip that ends before it starts. Returns all alerts."""
-    table = warehouse.table("alerts", "reversed_trips", _ALERT_COLUMNS, [BATCH], arrange_compactly)
+    table = _alert_table(warehouse)
 
     def alerts(rows: DataFrame, feed: Feed) -> DataFrame:
         return with_load_time(time_order.violations(to_common(rows, feed))).select(*_ALERT_COLUMNS)
@@ -97,8 +99,7 @@ def append_distinct_trips(warehouse: Warehouse, deliveries: Sequence[Delivery])
     Arriving trips are compared with the stored ones of just their own colors and months. Of a month
     that only late trips arrive for, only the stored rows that may be among those are shuffled.
     """
-    columns = {**_DISTINCT_TRIP_COLUMNS, "pickup_month": "date"}
-    table = warehouse.table("silver", "distinct_trips", columns, ["color", "pickup_month"])
+    table = _distinct_trip_table(warehouse)
 
     def append_new(micro_batches: Sequence[MicroBatch]) -> None:
         trips = union_all(each.rows for each in micro_batches)
@@ -126,15 +127,7 @@ def track_zone_demand(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> D
     Trips are summed by half hour, so each is counted and stored once. Returns the view that adds
     the half hours up to the overlapping windows.
     """
-    table = warehouse.table("gold", "zone_half_hours", _HALF_HOUR_COLUMNS, [BATCH, PART])
-    view = warehouse.view(
-        "gold",
-        "zone_demand",
-        f"""SELECT pickup_zone, window.start AS window_start, window.end AS window_end,
-                sum(trips) AS trips, sum(total_amount) AS total_amount
-            FROM {table.name}
-            GROUP BY pickup_zone, window(half_hour, '60 minutes', '30 minutes')""",
-    )
+    table = _half_hour_table(warehouse)
 
     def sink(micro_batch: MicroBatch) -> None:
         half_hours = (
@@ -146,7 +139,39 @@ def track_zone_demand(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> D
         store_parts(table, [replace(micro_batch, rows=half_hours)])
 
     consume(warehouse, "zone_demand", deliveries, _keeping(_ZONE_DEMAND_INPUTS), sink)
-    return warehouse.spark.table(view)
+    return warehouse.spark.table(_zone_demand_view(warehouse))
+
+
+def register_tables(warehouse: Warehouse) -> None:
+    """Make the tables that only these jobs write queryable by name in a new session."""
+    _distinct_trip_table(warehouse)
+    _zone_demand_view(warehouse)
+    if filesystem.exists(warehouse.spark, warehouse.path("alerts")):
+        _alert_table(warehouse)
+
+
+def _alert_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("alerts", "reversed_trips", _ALERT_COLUMNS, [BATCH], arrange_compactly)
+
+
+def _distinct_trip_table(warehouse: Warehouse) -> Table:
+    columns = {**_DISTINCT_TRIP_COLUMNS, "pickup_month": "date"}
+    return warehouse.table("silver", "distinct_trips", columns, ["color", "pickup_month"])
+
+
+def _half_hour_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("gold", "zone_half_hours", _HALF_HOUR_COLUMNS, [BATCH, PART])
+
+
+def _zone_demand_view(warehouse: Warehouse) -> str:
+    return warehouse.view(
+        "gold",
+        "zone_demand",
+        f"""SELECT pickup_zone, window.start AS window_start, window.end AS window_end,
+                sum(trips) AS trips, sum(total_amount) AS total_amount
+            FROM {_half_hour_table(warehouse).name}
+            GROUP BY pickup_zone, window(half_hour, '60 minutes', '30 minutes')""",
+    )
 
 
 def _keeping(columns: Mapping[str, str]) -> Callable[[DataFrame, Feed], DataFrame]:

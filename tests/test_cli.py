@@ -87,6 +87,36 @@ def test_batches_are_corrected_withdrawn_and_published(run, result, inbox):
         assert result("sql", query) == [("yellow", 12.0)]
 
 
+def test_the_further_tables_are_built_from_bronze(run, result, inbox):
+    run("stream", "bronze", inbox.path, *JANUARY)
+    run("trip-details")
+    run("latest-trips", *JANUARY)
+    run("route-summaries", *JANUARY)
+    for table in ("trip_details", "latest_trips"):
+        query = f"SELECT count(*), sum(dropoff_zone) FROM {{name}}_silver.{table}"
+        assert result("sql", query) == [(3, 6)]
+    assert {row[-1] for row in result("distinct-routes", *JANUARY)} == {1}
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [
+        ("alerts", "alerts.reversed_trips", 1),
+        ("distinct-trips", "silver.distinct_trips", 3),
+        ("zone-demand", "gold.zone_demand", 2),
+    ],
+)
+def test_what_a_stream_stored_can_be_queried_later(run, result, inbox, job, table, rows):
+    run("stream", job, inbox.path, *JANUARY)
+    assert result("sql", f"SELECT count(*) FROM {{name}}_{table}") == [(rows,)]
+
+
+def test_the_diff_shows_what_a_correction_removes(result, inbox):
+    inbox.write(GREEN_JANUARY, [trip(total_amount=7.0)], correction=True)
+    (removed,) = result("diff", inbox.path, "green", "2023-01")
+    assert -7.0 in removed and removed[-2:] == (1, 0)
+
+
 def test_the_file_check_fails_on_a_missing_month(run, inbox):
     assert run("check-files", inbox.path, *JANUARY) == 0
     assert run("check-files", inbox.path, "2023-01", "2023-02") == FINDINGS

@@ -93,6 +93,17 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample, sample_databa
     assert np.mean((real - forecast) ** 2) < np.mean((real - naive) ** 2)
 
 
+def test_a_festival_and_a_storm_are_not_carried_into_the_forecast(spark):
+    days = [JANUARY_TO_APRIL.first + timedelta(days=day) for day in range(JANUARY_TO_APRIL.days)]
+    trips = dict.fromkeys(days, 1000) | {days[-3]: 2500, days[-9]: 200}
+    gold = spark.createDataFrame(
+        [("green", day, 8, quantity) for day, quantity in trips.items()],
+        "color string, pickup_date date, pickup_hour int, quantity long",
+    )
+    forecast = forecast_hourly_trips(gold, ["green"], JANUARY_TO_APRIL, ALL_OF_MAY)
+    assert rows_of(forecast.where("forecast > 0"), "pickup_hour", "forecast") == [(8, 1000.0)] * 31
+
+
 def test_no_model_learns_from_the_month_that_it_scores(spark, awkward):
     layers = from_files(spark, awkward)
     periods = (JANUARY_TO_APRIL, ALL_OF_MAY)
