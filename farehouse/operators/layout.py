@@ -10,34 +10,28 @@ from farehouse.sources.batches import batch_month
 # them costs more than shuffling the rows.
 MIN_UNSHUFFLED_TASK_BYTES = 32 * 1024 * 1024
 
-# Even a small write makes a file per date, which is work enough for up to a task per date.
-MIN_STRETCH_BYTES = 64 * 1024
+# Even a single task writes this much in seconds, so looking for busy dates wouldn't pay.
+TINY_BYTES = 8 * 1024 * 1024
+
 _DATES_PER_MONTH = 31
 
 
 def arrange_by_date(
     trips: DataFrame, date_column: str = "pickup_date", time_column: str = "pickup_datetime"
 ) -> DataFrame:
-    """Prepare trips for a table that is partitioned by date, shuffling as few of them as possible.
-
-    Nearly all trips lie in their batch's month, so the task that reads them can write them to a
-    few large files. The rest are late or misdated and would give every task a tiny file for each of
-    many dates. Only those are brought together by date, and adaptive execution splits a date that
-    has too many of them for one task.
+    """Prepare trips for a table that is partitioned by date, in the way that suits their size.
 
-    A small input is instead cut into even stretches of time, which also splits a busy date.
+    The result has the same rows. Written as it is, it gives few files per date, and no date is too
+    much for the task or tasks that write it.
     """
-    day, month = F.col(date_column), batch_month(F.col(BATCH))
-    in_month = day.isNotNull() & day.between(month, F.last_day(month))
-    strays = trips.where(~in_month).hint("rebalance", date_column)
-    mostly_in_place = trips.where(in_month).unionByName(strays)
-    size = _estimated_bytes(mostly_in_place)
+    size = _estimated_bytes(trips)
     cores = trips.sparkSession.sparkContext.defaultParallelism
     full_tasks = size // MIN_UNSHUFFLED_TASK_BYTES
     if full_tasks >= cores:
-        return mostly_in_place
-    useful_tasks = min(size // MIN_STRETCH_BYTES, cores, _DATES_PER_MONTH)
-    return _in_stretches(trips, time_column, max(1, full_tasks, useful_tasks))
+        return _mostly_in_place(trips, date_column)
+    if size > TINY_BYTES:
+        return _in_stretches(trips, time_column, max(full_tasks, min(cores, _DATES_PER_MONTH)))
+    return trips.hint("rebalance", date_column)
 
 
 def arrange_compactly(rows: DataFrame) -> DataFrame:
@@ -45,8 +39,20 @@ def arrange_compactly(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def _mostly_in_place(trips: DataFrame, date_column: str) -> DataFrame:
+    """Shuffle only the trips that lie outside their batch's month.
+
+    Nearly all lie inside it, so the task that reads them can write them to a few large files. The
+    rest are late or misdated, and would give every task a tiny file for each of many dates. They
+    are brought together by date, and adaptive execution splits a date that has too many of them.
+    """
+    day, month = F.col(date_column), batch_month(F.col(BATCH))
+    in_month = day.isNotNull() & day.between(month, F.last_day(month))
+    return trips.where(in_month).unionByName(trips.where(~in_month).hint("rebalance", date_column))
+
+
 def _in_stretches(trips: DataFrame, time_column: str, tasks: int) -> DataFrame:
-    """Give each task an even share of consecutive trips.
+    """Give each task an even share of consecutive trips, which splits a busy date.
 
     Copies of one row are told apart by the task that read them, which is the same in a retry. They
     compress to almost nothing, so unless the number of tasks is fixed Spark merges them again.
@@ -55,6 +61,8 @@ def _in_stretches(trips: DataFrame, time_column: str, tasks: int) -> DataFrame:
     return numbered.repartitionByRange(tasks, time_column, "_task", BATCH).drop("_task")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate from the sizes of the files behind the rows. No row is read."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _estimated_bytes(trips: DataFrame) -> int:
+    """Spark's estimate from the sizes of the files behind the trips. No row is read."""
+    # Spark measures a partitioned table only when it prunes it, hence a filter that keeps all rows.
+    plan = trips.where(F.col(BATCH).isNotNull())._jdf.queryExecution().optimizedPlan()
+    return int(plan.stats().sizeInBytes())

@@ -18,7 +18,7 @@ from farehouse.operators.timeline import daily_peaks, time_gaps
 from farehouse.plans import bronze, silver
 from farehouse.schemas import TRIP_COLUMNS
 from tests import brute_force
-from tests.building import YELLOW_JANUARY, data_files, trip
+from tests.building import GREEN_JANUARY, YELLOW_JANUARY, data_files, trip
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 
 # The clocks of the session's time zone skip the hour that starts 130 minutes later.
@@ -96,9 +96,13 @@ def test_a_small_load_makes_one_file_per_date(warehouse, inbox):
     bronze.load(warehouse, inbox.read_all([YELLOW_JANUARY]))
     assert len(data_files(warehouse.bronze(YELLOW_JANUARY.feed))) == 2
 
+    bronze.load(warehouse, inbox.deliver(GREEN_JANUARY, [trip("2023-01-01")]))
+    silver.rebuild(warehouse)
+    assert len(data_files(warehouse.silver())) == 2
+
 
 def test_copies_of_one_trip_are_spread_over_several_writing_tasks(inbox, monkeypatch):
-    monkeypatch.setattr(layout, "MIN_STRETCH_BYTES", 1)
+    monkeypatch.setattr(layout, "TINY_BYTES", 0)
     for part in range(8):
         others = [trip(f"2023-01-{day:02} 0{part}:00") for day in range(1, 21)]
         inbox.write(YELLOW_JANUARY, [trip()] * 20 + others, part=part)
