@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, for any file system that Spark can reach."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,20 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.createNewFile(path)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file, and its folders. An existing file is an error."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that lasts until the application ends."""
     location = f"{parent.rstrip('/')}/farehouse_{uuid4().hex}"
