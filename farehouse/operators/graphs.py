@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.frames import is_small
+from farehouse.operators.frames import lookup_table
 from farehouse.session import checkpointed
 
 _STEPS_PER_CHECKPOINT = 8
@@ -79,18 +79,13 @@ def _iterate(
 ) -> DataFrame:
     """Pass values along the edges while ``unsettled``, an aggregate over all nodes, is true.
 
-    A graph whose edges are few enough to broadcast has even fewer nodes. Their values then stay in
-    one partition, and its steps need no shuffle. A larger graph is shuffled by node in every step.
+    The values are shuffled by node in every step. The edges are broadcast if they are few enough.
     """
-    edges = checkpointed(edges)
-    small = is_small(edges)
-    edges = edges.hint("broadcast" if small else "merge")
+    edges = lookup_table(edges)
     target = F.col("target").alias("node")
     combined = combine(F.col("value"), F.col("weight")).alias("value")
     previous = F.expr("max(value) FILTER (WHERE source <=> target)").alias("previous")
     while True:
-        if small:
-            values = values.coalesce(1)
         for _ in range(_STEPS_PER_CHECKPOINT):
             moving = values.join(edges, F.expr("node <=> source"))
             values = moving.groupBy(target).agg(combined, previous)

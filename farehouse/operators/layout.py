@@ -1,68 +1,32 @@
 """Spreading rows over tasks before a partitioned write, which decides how large its files get."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.schemas import BATCH
 from farehouse.sources.batches import batch_month
 
-# A task may meet every date of its month. With less than this to write, making a file for each of
-# them costs more than shuffling the rows.
-MIN_UNSHUFFLED_TASK_BYTES = 32 * 1024 * 1024
 
-# Even a single task writes this much in seconds, so looking for busy dates wouldn't pay.
-TINY_BYTES = 8 * 1024 * 1024
+def arrange_by_date(trips: DataFrame, date_column: str = "pickup_date") -> DataFrame:
+    """Prepare trips for a table by date, shuffling only those outside their batch's month.
 
-_DATES_PER_MONTH = 31
+    A trip without a date, or whose tag names no month, counts as outside.
+    """
+    day, month = F.col(date_column), batch_month(F.col(BATCH))
+    return gather_strays(trips, day.between(month, F.last_day(month)), date_column)
 
 
-def arrange_by_date(
-    trips: DataFrame, date_column: str = "pickup_date", time_column: str = "pickup_datetime"
-) -> DataFrame:
-    """Prepare trips for a table that is partitioned by date, in the way that suits their size.
+def gather_strays(rows: DataFrame, is_usual: Column, date_column: str) -> DataFrame:
+    """The same rows, with all but the usual ones brought together by date.
 
-    The result has the same rows. Written as it is, it gives few files per date, and no date is too
-    much for the task or tasks that write it.
+    The usual rows lie on a few dates, so the task that reads them can write them to large files, and
+    a busy date stays spread over as many tasks as read it. The strays would give every task a tiny
+    file for each of many dates. Adaptive execution splits a date that has too many of them.
     """
-    size = _estimated_bytes(trips)
-    cores = trips.sparkSession.sparkContext.defaultParallelism
-    full_tasks = size // MIN_UNSHUFFLED_TASK_BYTES
-    if full_tasks >= cores:
-        return _mostly_in_place(trips, date_column)
-    if size > TINY_BYTES:
-        return _in_stretches(trips, time_column, max(full_tasks, min(cores, _DATES_PER_MONTH)))
-    return trips.hint("rebalance", date_column)
+    stays = F.coalesce(is_usual, F.lit(False))
+    return rows.where(stays).unionByName(rows.where(~stays).hint("rebalance", date_column))
 
 
 def arrange_compactly(rows: DataFrame) -> DataFrame:
     """Pack the few rows that a filter leaves in each of many tasks into files of a good size."""
     return rows.hint("rebalance")
-
-
-def _mostly_in_place(trips: DataFrame, date_column: str) -> DataFrame:
-    """Shuffle only the trips that lie outside their batch's month.
-
-    Nearly all lie inside it, so the task that reads them can write them to a few large files. The
-    rest are late or misdated, and would give every task a tiny file for each of many dates. They
-    are brought together by date, and adaptive execution splits a date that has too many of them.
-    """
-    day, month = F.col(date_column), batch_month(F.col(BATCH))
-    in_month = day.isNotNull() & day.between(month, F.last_day(month))
-    return trips.where(in_month).unionByName(trips.where(~in_month).hint("rebalance", date_column))
-
-
-def _in_stretches(trips: DataFrame, time_column: str, tasks: int) -> DataFrame:
-    """Give each task an even share of consecutive trips, which splits a busy date.
-
-    Copies of one row are told apart by the task that read them, which is the same in a retry. They
-    compress to almost nothing, so unless the number of tasks is fixed Spark merges them again.
-    """
-    numbered = trips.withColumn("_task", F.spark_partition_id())
-    return numbered.repartitionByRange(tasks, time_column, "_task", BATCH).drop("_task")
-
-
-def _estimated_bytes(trips: DataFrame) -> int:
-    """Spark's estimate from the sizes of the files behind the trips. No row is read."""
-    # Spark measures a partitioned table only when it prunes it, hence a filter that keeps all rows.
-    plan = trips.where(F.col(BATCH).isNotNull())._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes())

@@ -36,8 +36,8 @@ def monthly_batches(feeds: Iterable[Feed], first: Month, last: Month) -> list[Ba
 
 
 def batch_month(name: Column) -> Column:
-    """The first date of the month with which a batch name ends."""
-    return F.make_date(F.substring(name, -7, 4), F.substring(name, -2, 2), F.lit(1))
+    """The first date of the month with which a batch name ends; null if it ends otherwise."""
+    return F.concat_ws("-", F.substring(name, -7, 4), F.substring(name, -2, 2)).try_cast("date")
 
 
 def batch_place(names: Sequence[str]) -> Column:

@@ -16,9 +16,9 @@ from farehouse.operators.graphs import page_rank, shortest_paths
 from farehouse.operators.ordered import exact_percentiles, running_totals
 from farehouse.operators.timeline import daily_peaks, time_gaps
 from farehouse.plans import bronze, silver
-from farehouse.schemas import TRIP_COLUMNS
+from farehouse.schemas import BATCH, TRIP_COLUMNS
 from tests import brute_force
-from tests.building import GREEN_JANUARY, YELLOW_JANUARY, data_files, trip
+from tests.building import YELLOW_JANUARY, trip
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 
 # The clocks of the session's time zone skip the hour that starts 130 minutes later.
@@ -70,8 +70,7 @@ def test_the_sieve_matches_null_nan_and_signed_zero(spark):
     assert rows_of(flagged.where("NOT maybe"), "x") == [(1.0,)]
 
 
-def test_a_large_load_shuffles_only_its_stray_trips(warehouse, inbox, monkeypatch):
-    monkeypatch.setattr(layout, "MIN_UNSHUFFLED_TASK_BYTES", 1)
+def test_a_load_shuffles_only_its_stray_trips(warehouse, inbox):
     days = ["2023-01-01", "2023-01-31 23:59", "2022-12-31 23:59", "2023-02-01", None]
     for part in range(3):
         inbox.write(YELLOW_JANUARY, [trip(day, vendor_id=part) for day in days], part=part)
@@ -90,19 +89,16 @@ def test_a_large_load_shuffles_only_its_stray_trips(warehouse, inbox, monkeypatc
     assert_same_rows(silver.read(warehouse), bronze.read_trips(warehouse, TRIP_COLUMNS))
 
 
-def test_a_small_load_makes_one_file_per_date(warehouse, inbox):
-    for part in range(3):
-        inbox.write(YELLOW_JANUARY, [trip("2023-01-01"), trip("2023-02-01")], part=part)
-    bronze.load(warehouse, inbox.read_all([YELLOW_JANUARY]))
-    assert len(data_files(warehouse.bronze(YELLOW_JANUARY.feed))) == 2
-
-    bronze.load(warehouse, inbox.deliver(GREEN_JANUARY, [trip("2023-01-01")]))
-    silver.rebuild(warehouse)
-    assert len(data_files(warehouse.silver())) == 2
+def test_silver_stores_trips_with_any_tag_and_any_date(warehouse, inbox):
+    days = [None, "2022-12-31", *["2023-01-15"] * 30]
+    trips = inbox.accepted([trip(day, vendor_id=vendor) for day in days for vendor in range(4)])
+    tags = F.lit([None, "", "own_feed_2023_13", YELLOW_JANUARY.name])
+    tagged = trips.withColumn(BATCH, tags[F.col("vendor_id").cast("int")])
+    silver.overwrite(warehouse, tagged)
+    assert_same_rows(silver.read(warehouse), tagged.select(*TRIP_COLUMNS))
 
 
-def test_copies_of_one_trip_are_spread_over_several_writing_tasks(inbox, monkeypatch):
-    monkeypatch.setattr(layout, "TINY_BYTES", 0)
+def test_copies_of_one_trip_are_spread_over_several_writing_tasks(inbox):
     for part in range(8):
         others = [trip(f"2023-01-{day:02} 0{part}:00") for day in range(1, 21)]
         inbox.write(YELLOW_JANUARY, [trip()] * 20 + others, part=part)
