@@ -5,32 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many rows of 64 bits whatever it is built from, so it can always be
-# broadcast. Up to some ten million keys it passes few rows in error.
+# A filter has at most this many rows of 64 bits whatever it is built from, which bounds its
+# broadcast. It passes few rows in error as long as it holds no more than ten keys for each.
 FILTER_WORDS = 2**20
+MAX_FILTER_WORDS = 2**26
+WORDS_SETTING = "spark.farehouse.filterWords"
 
 # A shift uses only the low six bits of its distance, so each term takes another part of the hash.
 _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {part})))" for part in (40, 48, 56))
 
 
 def flag_possible_matches(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str, words: int | None = None
 ) -> DataFrame:
     """Add a flag that is true for every row whose keys occur in ``wanted``, and for a few others.
 
     The keys must have the same types on both sides; null matches null. This is a Bloom filter kept
     as a table. Too many wanted keys make it flag more rows but never make it miss one, so an exact
     comparison of the flagged rows gives the exact result at any size.
+
+    ``words`` is the filter's size, by default the session's ``spark.farehouse.filterWords``. With 0
+    there is no filter: ``wanted`` isn't read, and every row is flagged. That is the cheaper plan
+    once the keys would overfill the largest filter that the executors can hold.
     """
-    word, bits = F.pmod("_hash", F.lit(FILTER_WORDS)), F.expr(_BITS)
-    words = (
+    if words is None:
+        words = int(rows.sparkSession.conf.get(WORDS_SETTING, str(FILTER_WORDS)))
+    if not 0 <= words <= MAX_FILTER_WORDS:
+        raise ValueError(f"A filter has between 0 and {MAX_FILTER_WORDS} words.")
+    if not words:
+        return rows.withColumn(flag, F.lit(True))
+    word, bits = F.pmod("_hash", F.lit(words)), F.expr(_BITS)
+    filled = (
         wanted.select(F.xxhash64(*keys).alias("_hash"))
         .groupBy(word.alias("_word"))
         .agg(F.bit_or(bits).alias("_bits"))
     )
     return (
         rows.withColumn("_hash", F.xxhash64(*keys))
-        .join(F.broadcast(words), word == F.col("_word"), "left")
+        .join(F.broadcast(filled), word == F.col("_word"), "left")
         .withColumn(flag, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
         .drop("_hash", "_word", "_bits")
     )

@@ -158,14 +158,16 @@ def fare_total_mismatch(delivered: DataFrame) -> DataFrame:
     )
 
 
-def offset_reversals(delivered: DataFrame) -> DataFrame:
+def offset_reversals(delivered: DataFrame, filter_words: int | None = None) -> DataFrame:
     """For each trip and amount: its reversals, its accepted originals, and how many they cancel.
 
     A reversal repeats a trip's identity with the total negated, and cancels at most one trip. The
     two kinds are counted in one grouping instead of being joined, so copies never multiply.
 
     Reversals are rare. The trips that are sure to have none aren't ``contested``, and are counted
-    by color, pickup month and amount alone, which keeps them out of the shuffle.
+    by color, pickup month and amount alone, which keeps them out of the shuffle. ``filter_words``
+    sizes the filter that tells them apart; see ``flag_possible_matches``. With 0 the plan is one
+    scan and one grouping of all trips.
     """
     reversal = F.col("total_amount") < 0
     rows = delivered.withColumn("amount", F.abs("total_amount"))
@@ -174,6 +176,7 @@ def offset_reversals(delivered: DataFrame) -> DataFrame:
         rows.where(reversal),
         [*TRIP_IDENTITY, "amount"],
         "contested",
+        filter_words,
     )
     identity = [
         name if name == "color" else F.when(F.col("contested"), F.col(name)).alias(name)
@@ -186,9 +189,9 @@ def offset_reversals(delivered: DataFrame) -> DataFrame:
     )
 
 
-def reversal_matching(delivered: DataFrame) -> DataFrame:
+def reversal_matching(delivered: DataFrame, filter_words: int | None = None) -> DataFrame:
     """Match the reversals, which the quality rule drops, to the accepted trips that they cancel."""
-    reversed_trips = offset_reversals(delivered).where("contested AND reversals > 0")
+    reversed_trips = offset_reversals(delivered, filter_words).where("contested AND reversals > 0")
     return reversed_trips.drop("contested", "pickup_month")
 
 

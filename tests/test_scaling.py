@@ -8,8 +8,9 @@ import pytest
 from farehouse import session
 from farehouse.analyses import ANALYSES
 from farehouse.presets import from_files
+from farehouse.quality.deliveries import reversal_matching
 from farehouse.reports import queries
-from tests.comparing import physical_plan
+from tests.comparing import assert_same_rows, physical_plan
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
@@ -28,6 +29,14 @@ def test_a_report_on_one_fleet_reads_only_its_files_columns_and_dates(spark, sam
     assert pushed and all("GreaterThanOrEqual(tpep_pickup_datetime" in line for line in pushed)
 
 
+def test_reversal_matching_without_its_filter_scans_once_and_gives_the_same(spark, awkward):
+    delivered = from_files(spark, awkward).delivered()
+    unfiltered = reversal_matching(delivered, filter_words=0)
+    assert physical_plan(unfiltered).count("Scan") == physical_plan(delivered).count("Scan")
+    assert "Broadcast" not in physical_plan(unfiltered)
+    assert_same_rows(unfiltered, reversal_matching(delivered))
+
+
 def test_intermediate_data_goes_to_the_clusters_shared_folder(spark):
     folder = session.shared_folder(spark)
     assert folder == spark.conf.get("spark.checkpoint.dir", folder)
