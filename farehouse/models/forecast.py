@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.functions.numbers import clamp
 from farehouse.operators.frames import label_grid
 from farehouse.periods import Period
 from farehouse.session import checkpointed
@@ -21,39 +22,63 @@ def forecast_hourly_trips(
 ) -> DataFrame:
     """A ``forecast`` for every fleet and hour of the horizon, beside the actual ``quantity``.
 
-    It is the history's mean for the weekday and hour, with empty hours as 0, times how busy the
-    history's last four weeks were. Unusual days are left out of the mean, and the level is a median
-    over days, so one storm or festival isn't carried forward. Everything here has at most one row
-    per fleet and hour of the two periods.
+    It blends two predictions. The typical week, scaled along the recent trend, averages away
+    counting noise. The last week follows a change in the pattern, which matters more the larger the
+    counts are. Each fleet's blend is the one that best predicts the history's own last four weeks
+    from the weeks before. Everything here has at most one row per fleet and hour of the periods.
+    """
+    in_either = history.contains("pickup_date") | horizon.contains("pickup_date")
+    hours = checkpointed(gold.where(in_either))
+    rehearsed = timedelta(days=min(_RECENT_DAYS, history.days // 2))
+    before = Period(history.first, history.last - rehearsed)
+    rehearsal = _predictions(hours, colors, before, Period(before.end, history.last))
+    miss, lead = F.col("quantity") - F.col("typical"), F.col("last_week") - F.col("typical")
+    trust = clamp(F.zeroifnull(F.try_divide(F.sum(miss * lead), F.sum(lead * lead))), 0, 1)
+    forecast = F.col("typical") + F.col("trust") * lead
+    return (
+        _predictions(hours, colors, history, horizon)
+        .join(rehearsal.groupBy("color").agg(trust.alias("trust")), "color")
+        .select("color", "pickup_date", "pickup_hour", "quantity", forecast.alias("forecast"))
+    )
+
+
+def _predictions(
+    gold: DataFrame, colors: Sequence[str], history: Period, horizon: Period
+) -> DataFrame:
+    """The horizon's hours, each with what the ``typical`` week and the ``last_week`` predict.
+
+    Unusual days count in neither, so one storm or festival isn't carried forward.
     """
     slot = ["color", "weekday", "pickup_hour"]
     day, normal = F.col("day_trips"), F.col("normal_trips")
     ordinary = F.abs(day - normal) <= _UNUSUAL_SHARE * normal + 3 * F.sqrt(normal + 1)
-    usual = F.avg(F.when(ordinary, F.col("quantity")))
+    ahead = F.date_diff("pickup_date", F.lit(history.last))
+    nearby_weeks = Window.partitionBy(slot).orderBy("pickup_date").rowsBetween(-3, 3)
     past = checkpointed(
         _every_hour(gold, colors, history)
         .withColumn("day_trips", F.sum("quantity").over(Window.partitionBy("color", "pickup_date")))
-        # The lower median is a real day's count, so every weekday keeps at least that day.
-        .withColumn(
-            "normal_trips",
-            F.percentile_approx(day, 0.5).over(Window.partitionBy("color", "weekday")),
-        )
-        .withColumn("usual", usual.over(Window.partitionBy(slot)))
+        .withColumn("normal_trips", F.percentile_approx(day, 0.5).over(nearby_weeks))
+        .where(ordinary)
+        .withColumn("usual", F.avg("quantity").over(Window.partitionBy(slot)))
     )
-    typical_week = past.select(*slot, "usual").distinct()
-    level = (
-        past.where(F.col("pickup_date") > history.last - timedelta(days=_RECENT_DAYS))
-        .groupBy("color", "pickup_date")
+    weeks = past.groupBy(*slot).agg(
+        F.max("usual").alias("usual"), F.max(F.when(ahead > -7, F.col("quantity"))).alias("last")
+    )
+    slope = F.zeroifnull(F.regr_slope("ratio", ahead).over(Window.partitionBy("color")))
+    trend = (
+        past.groupBy("color", "pickup_date")
         .agg(F.try_divide(F.sum("quantity"), F.sum("usual")).alias("ratio"))
-        .groupBy("color")
-        .agg(F.median("ratio").alias("level"))
+        .withColumn("slope", slope)
+        .where(ahead > -_RECENT_DAYS)
+        .groupBy("color", "slope")
+        .agg(F.median(F.col("ratio") - F.col("slope") * ahead).alias("level"))
     )
-    forecast = F.coalesce(F.col("usual") * F.col("level"), F.lit(0.0))
+    typical = F.greatest(F.col("usual") * (F.col("level") + F.col("slope") * ahead), F.lit(0.0))
     return (
         _every_hour(gold, colors, horizon)
-        .join(typical_week, slot, "left")
-        .join(level, "color", "left")
-        .select("color", "pickup_date", "pickup_hour", "quantity", forecast.alias("forecast"))
+        .join(weeks, slot, "left")
+        .join(trend, "color", "left")
+        .withColumns({"typical": typical, "last_week": F.coalesce("last", typical)})
     )
 
 

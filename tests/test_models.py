@@ -104,6 +104,31 @@ def test_a_festival_and_a_storm_are_not_carried_into_the_forecast(spark):
     assert rows_of(forecast.where("forecast > 0"), "pickup_hour", "forecast") == [(8, 1000.0)] * 31
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_the_forecast_holds_its_bound_when_counting_noise_no_longer_matters(spark, seed):
+    chance, days = np.random.default_rng(seed), np.arange(JANUARY_TO_APRIL.days + ALL_OF_MAY.days)
+    counts = {}
+    for color, (level, growth) in {"green": (250, -0.002), "yellow": (2000, 0.003)}.items():
+        week = chance.uniform(0.3, 1.7, (7, 24))[days % 7]
+        drift = np.exp(np.cumsum(chance.normal(0, 0.01, week.shape), axis=0))
+        unusual = chance.choice([1, 0.4, 1.6], len(days), p=[0.94, 0.03, 0.03])
+        counts[color] = chance.poisson(level * week * drift * (unusual * (1 + growth * days))[:, None])
+    gold = spark.createDataFrame(
+        [
+            (color, JANUARY_TO_APRIL.first + timedelta(days=day), hour, int(quantity))
+            for color, hours in counts.items()
+            for (day, hour), quantity in np.ndenumerate(hours)
+        ],
+        "color string, pickup_date date, pickup_hour int, quantity long",
+    )
+    rows = rows_of(forecast_hourly_trips(gold, COLORS, JANUARY_TO_APRIL, ALL_OF_MAY))
+    for color, hours in counts.items():
+        past, may = np.split(hours, [JANUARY_TO_APRIL.days])
+        forecast = np.reshape([row[-1] for row in rows if row[0] == color], may.shape)
+        naive = np.resize(past[-7:], may.shape)
+        assert np.linalg.norm(may - forecast) <= 1.1 * np.linalg.norm(may - naive)
+
+
 def test_no_model_learns_from_the_month_that_it_scores(spark, awkward):
     layers = from_files(spark, awkward)
     periods = (JANUARY_TO_APRIL, ALL_OF_MAY)
