@@ -35,6 +35,7 @@ def _training_and_scored(data: Layers) -> tuple[Period, Period]:
 ANALYSES: dict[str, Callable[[Layers], DataFrame]] = {
     # Fares and revenue
     "monthly_average_amount": _monthly_average_amounts,
+    "average_amount_price_and_mix": lambda data: fares.price_and_mix(data.trips(), data.period),
     "averages_at_all_grains": lambda data: fares.averages_at_all_grains(data.gold()),
     "monthly_revenue_growth": lambda data: fares.monthly_revenue_growth(data.gold(), data.period),
     "rolling_weekly_average": lambda data: fares.rolling_weekly_average(data.gold()),

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import is_finite, rounded_mean
-from farehouse.functions.wallclock import year_and_month
+from farehouse.functions.wallclock import pickup_month, year_and_month
 from farehouse.operators.rollup import mean_per_trip, sum_rollup
 from farehouse.periods import Period
-from farehouse.schemas import GOLD_MEASURES
+from farehouse.schemas import GOLD_MEASURES, ROUTE
 
 
 def monthly_average_amount(gold: DataFrame, period: Period, color: str) -> DataFrame:
@@ -23,6 +23,44 @@ def monthly_average_amount(gold: DataFrame, period: Period, color: str) -> DataF
     )
 
 
+def price_and_mix(trips: DataFrame, period: Period) -> DataFrame:
+    """Why each fleet's mean amount moved from the month before: by its prices, or by its routes.
+
+    ``average_ratio`` is ``price_index`` times ``mix_index``. The price index is what the earlier
+    month's trips would cost now, over what they did cost, on the ``shared_routes`` that both months
+    have. A null zone is a zone like any other, and a divisor of zero gives null.
+
+    Each route's sums stand for their own month and as the earlier month of the next, so the trips
+    are read once and nothing is joined.
+    """
+    roles = """stack(2,
+        pickup_month, trips, amount, NULL, NULL,
+        add_months(pickup_month, 1), NULL, NULL, trips, amount
+    ) AS (pickup_month, trips, amount, old_trips, old_amount)"""
+    sums = trips_now, amount, old_trips, old_amount = "trips", "amount", "old_trips", "old_amount"
+    shared = F.col(trips_now).isNotNull() & F.col(old_trips).isNotNull()
+    average = F.try_divide(F.sum(amount) / F.sum(trips_now), F.sum(old_amount) / F.sum(old_trips))
+    repriced = F.sum(F.col(old_trips) * F.col(amount) / F.col(trips_now))
+    return (
+        trips.where(period.contains("pickup_date"))
+        .groupBy("color", pickup_month(), *ROUTE)
+        .agg(F.count("*").alias(trips_now), F.sum("total_amount").alias(amount))
+        .selectExpr("color", *ROUTE, roles)
+        .groupBy("color", "pickup_month", *ROUTE)
+        .agg(*[F.sum(name).alias(name) for name in sums])
+        .groupBy("color", *year_and_month("pickup_month"))
+        .agg(
+            average.alias("average_ratio"),
+            F.count_if(shared).alias("shared_routes"),
+            F.try_divide(repriced, F.sum(F.when(shared, F.col(old_amount)))).alias("price_index"),
+            (F.least(F.count(trips_now), F.count(old_trips)) > 0).alias("comparable"),
+        )
+        .where("comparable")
+        .drop("comparable")
+        .withColumn("mix_index", F.try_divide("average_ratio", "price_index"))
+    )
+
+
 def averages_at_all_grains(gold: DataFrame) -> DataFrame:
     """Means per trip by day, month, year and in total, for each color and for ``all``."""
     periods = """stack(4,

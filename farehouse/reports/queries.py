@@ -15,6 +15,12 @@ def monthly_average_amount(spark: SparkSession, source_folder: str) -> DataFrame
     return fares.monthly_average_amount(gold, JANUARY_TO_MAY, YELLOW.color)
 
 
+def average_amount_price_and_mix(spark: SparkSession, source_folder: str) -> DataFrame:
+    """How much of each month's change in the average amount is prices, and how much is routes."""
+    trips = from_files(spark, source_folder).trips()
+    return fares.price_and_mix(trips, JANUARY_TO_MAY).drop("year")
+
+
 def passengers_by_day_hour(spark: SparkSession, source_folder: str) -> DataFrame:
     """The average passengers per trip for each day and hour of May, latest first."""
     gold = from_files(spark, source_folder).gold()
