@@ -4,16 +4,18 @@ import logging
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.analyses import ANALYSES
-from farehouse.layers import FileLayers, StoredLayers
+from farehouse.layers import FileLayers, PublishedLayers, StoredLayers
 from farehouse.periods import Period, month_start
 from farehouse.plans import arrivals, bronze, changes, gold, landing, latest_trips, silver
 from farehouse.plans.refresh import refresh, register_layers
 from farehouse.plans.releases import Releases
+from farehouse.plans.retention import archive_before
 from farehouse.quality import reconciliation, schema, time_order
 from farehouse.quality.deliveries import correction_diff
 from farehouse.reports import routes
@@ -21,6 +23,7 @@ from farehouse.session import build_session, checkpointed
 from farehouse.sources.batches import Batch, monthly_batches
 from farehouse.sources.feeds import BUILT_IN, FLEETS, parse_feeds
 from farehouse.sources.folder import SourceFolder
+from farehouse.storage import ledger
 from farehouse.storage.compaction import compact
 from farehouse.storage.warehouse import Warehouse
 from farehouse.streaming import jobs
@@ -42,6 +45,7 @@ _ARGUMENTS = {
     "first": {"type": month_start, "help": "first month, such as 2023-01"},
     "last": {"type": month_start, "help": "last month, included"},
     "month": {"type": month_start, "help": "the batch's month, such as 2023-03"},
+    "cutoff": {"type": date.fromisoformat, "help": "first date to keep, such as 2023-03-15"},
     "color": {"help": "the batch's feed"},
     "job": {"choices": _STREAM_JOBS},
     "report": {"choices": ANALYSES, "metavar": "report", "help": "one of %(choices)s"},
@@ -52,6 +56,7 @@ _ARGUMENTS = {
     "--poll": {"type": float, "metavar": "SECONDS", "help": "keep looking for new files"},
     "--allowed": {"type": int, "default": 0, "help": "violations per fleet to tolerate"},
     "--source": {"help": "compute from the files in this folder instead of the stored layers"},
+    "--published": {"action": "store_true", "help": "read the latest release, as one version"},
     "--output": {"help": "write the whole result to this new folder as Parquet"},
     "--rows": {"type": int, "default": 100, "help": "how many rows to print otherwise"},
 }
@@ -123,14 +128,19 @@ def _withdraw(warehouse: Warehouse, args: Namespace) -> None:
 
 def _compact(warehouse: Warehouse, _: Namespace) -> None:
     """Merge the small files of bronze and silver."""
-    for table in (*map(warehouse.bronze, warehouse.feeds), warehouse.silver()):
+    for table in (*map(warehouse.bronze, warehouse.stored_feeds()), warehouse.silver()):
         print(f"{table.name}: compacted {compact(table)} partitions")
 
 
+def _archive(warehouse: Warehouse, args: Namespace) -> None:
+    """Move the trips before a date out of bronze and silver. Gold goes on counting them."""
+    archive_before(warehouse, args.cutoff)
+
+
 def _publish(warehouse: Warehouse, args: Namespace) -> None:
-    """Publish bronze's trips as the next release of silver and gold."""
+    """Publish all accepted trips, archived or not, as the next release of silver and gold."""
     releases = Releases(warehouse)
-    print(f"Published release {releases.publish(bronze.read_trips(warehouse))}")
+    print(f"Published release {releases.publish(bronze.read_history(warehouse))}")
     if args.keep is not None:
         releases.expire(args.keep)
 
@@ -168,6 +178,11 @@ def _check_layers(warehouse: Warehouse, args: Namespace) -> int:
     return _findings(reconciliation.stale_dates(warehouse), args)
 
 
+def _ledger(warehouse: Warehouse, args: Namespace) -> None:
+    """List each batch's file, and whether it is loaded, withdrawn or unfinished."""
+    _emit(ledger.read(warehouse), args)
+
+
 def _diff(warehouse: Warehouse, args: Namespace) -> None:
     """List the rows that a batch's corrected file removes from its first one or adds to it."""
     batch = Batch(warehouse.feed(args.color), args.month)
@@ -186,6 +201,8 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
     batches = _batches(warehouse, args)
     if args.source:
         layers = FileLayers(SourceFolder(warehouse.spark, args.source), batches)
+    elif args.published:
+        layers = PublishedLayers(Releases(warehouse).current(), batches)
     else:
         layers = StoredLayers(warehouse, batches)
     _emit(ANALYSES[args.report](layers), args)
@@ -211,6 +228,7 @@ _WRITERS: dict[str, tuple[Command, list[str]]] = {
     "apply": (_apply, ["source", "color", "month"]),
     "withdraw": (_withdraw, ["color", "month"]),
     "compact": (_compact, []),
+    "archive": (_archive, ["cutoff"]),
     "publish": (_publish, ["--keep"]),
     "stream": (_stream, ["job", "source", "first", "last", "--poll"]),
 }
@@ -218,9 +236,13 @@ _READERS: dict[str, tuple[Command, list[str]]] = {
     "alert": (_alert, ["--allowed"]),
     "check-files": (_check_files, ["source", "first", "last", "--output", "--rows"]),
     "check-layers": (_check_layers, ["--output", "--rows"]),
+    "ledger": (_ledger, ["--output", "--rows"]),
     "diff": (_diff, ["source", "color", "month", "--output", "--rows"]),
     "distinct-routes": (_distinct_routes, ["first", "last", "--output", "--rows"]),
-    "report": (_report, ["report", "first", "last", "--source", "--output", "--rows"]),
+    "report": (
+        _report,
+        ["report", "first", "last", "--source", "--published", "--output", "--rows"],
+    ),
     "sql": (_sql, ["statement", "--output", "--rows"]),
 }
 
@@ -251,7 +273,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument(
         "--colors",
         type=lambda text: text.split(","),
-        help="the warehouse's feeds; by default those in --feeds, or else green,yellow",
+        help="the feeds to load; by default those in --feeds, or else green,yellow",
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, arguments) in (_WRITERS | _READERS).items():

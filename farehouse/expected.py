@@ -11,7 +11,7 @@ from importlib.resources.abc import Traversable
 
 def has_expected_sql(query: Callable) -> bool:
     """Whether SQL can state the query's result. It can't for estimates and models."""
-    return _sql_file(query).is_file()
+    return "." in query.__module__ and _sql_file(query).is_file()
 
 
 def expected_sql(query: Callable) -> str:

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, for any file system that Spark can reach."""
 
+from collections.abc import Iterable
 from contextlib import closing
 from uuid import uuid4
 
@@ -25,6 +26,24 @@ def subfolders(spark: SparkSession, location: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def entry_count(spark: SparkSession, location: str) -> int:
+    """The number of files and folders directly inside a folder; 0 if it doesn't exist."""
+    filesystem, path = _resolve(spark, location)
+    return len(filesystem.listStatus(path)) if filesystem.exists(path) else 0
+
+
+def file_states(spark: SparkSession, locations: Iterable[str]) -> dict[str, str]:
+    """The size and modification time, by path, of these data files or of those in these folders."""
+    states = {}
+    for location in locations:
+        filesystem, path = _resolve(spark, location)
+        for entry in filesystem.listStatus(path):
+            name = entry.getPath().toString()
+            if not name.rpartition("/")[2].startswith(("_", ".")):
+                states[name] = f"{entry.getLen()} bytes at {entry.getModificationTime()}"
+    return states
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, and its folders, unless the file exists."""
     filesystem, path = _resolve(spark, location)

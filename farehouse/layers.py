@@ -9,6 +9,7 @@ from farehouse.operators.conform import accepted_trips, delivered_rows
 from farehouse.operators.rollup import hourly_rollup
 from farehouse.periods import Period
 from farehouse.plans import bronze, gold, landing
+from farehouse.plans.releases import Release
 from farehouse.schemas import BATCH
 from farehouse.sources.batches import Batch
 from farehouse.sources.folder import SourceFolder
@@ -43,6 +44,9 @@ class Layers(ABC):
     def contributions(self) -> DataFrame:
         """The hourly rollup of each batch on its own."""
 
+    def _own_colors(self, rows: DataFrame) -> DataFrame:
+        return rows.where(has_key("color", self.colors))
+
 
 class FileLayers(Layers):
     """Layers computed from the first deliveries of some batches. Nothing is written.
@@ -94,5 +98,26 @@ class StoredLayers(Layers):
     def contributions(self) -> DataFrame:
         return self._own_colors(self._warehouse.contributions().read())
 
-    def _own_colors(self, rows: DataFrame) -> DataFrame:
-        return rows.where(has_key("color", self.colors))
+
+class PublishedLayers(Layers):
+    """One release, which stays the same for every report on it while the warehouse is refreshed.
+
+    A release holds silver and gold. Its trips have only the silver columns, and it can't serve the
+    reports that need zones, itemised charges or rejected rows.
+    """
+
+    def __init__(self, release: Release, batches: Sequence[Batch]) -> None:
+        super().__init__(batches)
+        self._release = release
+
+    def delivered(self) -> DataFrame:
+        raise LookupError("A release doesn't hold the rows as they were delivered.")
+
+    def trips(self) -> DataFrame:
+        return self._own_colors(self._release.silver)
+
+    def gold(self) -> DataFrame:
+        return self._own_colors(self._release.gold)
+
+    def contributions(self) -> DataFrame:
+        return hourly_rollup(self.trips(), BATCH)

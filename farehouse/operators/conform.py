@@ -4,6 +4,7 @@ Everything here is a projection or a filter, so it serves batch and streaming fr
 """
 
 from collections.abc import Mapping
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,40 +14,50 @@ from farehouse.operators.frames import union_all
 from farehouse.schemas import BATCH, DETAIL_COLUMNS, LOADED_AT
 from farehouse.sources.batches import Batch
 from farehouse.sources.feeds import Feed
-from farehouse.sqltext import quoted
+from farehouse.sources.origins import MissingColumnsError, UncastableValueError, file_name, reading
+from farehouse.sqltext import quoted, sql_text
 
 # Bronze cuts the booking fee to whole dollars. Checks of the delivered rows need its cents.
 _AS_DELIVERED = {"ehail_fee": "double"}
 _QUALITY_FLAGS = {"has_negative": "boolean", "has_null": "boolean"}
 
+# Any value of one of these types can be cast to all the later ones.
+_WIDENING = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
-class MissingColumnsError(ValueError):
-    """A delivered file lacks columns that its feed requires."""
 
+def require_loadable(files: Mapping[Batch, DataFrame]) -> None:
+    """Refuse files that lack a required column, or have an uncastable guarded value or trip time.
 
-def require_columns(rows: DataFrame, batch: Batch) -> None:
-    """Refuse a file that lacks a required column.
-
-    Reading the column as null instead would let the quality rule drop the whole batch unnoticed.
+    Reading either as null instead would let the quality rule drop a whole batch unnoticed. Rows are
+    only looked at for columns that came in a type whose values may not fit, such as text.
     """
-    if missing := batch.feed.missing_columns(rows.columns):
-        raise MissingColumnsError(f"{batch.name} lacks the columns {', '.join(missing)}.")
+    for batch, rows in files.items():
+        _require_columns(rows, batch)
+        if faults := _cast_faults(rows, batch.feed):
+            name, fault = file_name(rows, batch.name), F.coalesce(*map(F.expr, faults.values()))
+            with reading(name):
+                found = rows.select(fault).where(fault.isNotNull()).first()
+            if found:
+                raise UncastableValueError(f"{name} has {found[0]}.")
 
 
 def conform(rows: DataFrame, batch: Batch, types: Mapping[str, str] | None = None) -> DataFrame:
     """Give a batch's rows the declared columns, then their pickup date and lineage tag.
 
     Columns match by name, ignoring case and order, and surplus ones are dropped. A fraction in a
-    whole-number column is cut toward zero; a value that its type can't hold at all becomes null.
-    ``types`` overrides the declared type of the columns that it names.
+    whole-number column is cut toward zero. A value that its type can't hold at all fails the job if
+    it is a guarded value or a trip time, and becomes null otherwise. ``types`` overrides the
+    declared type of the columns that it names.
     """
-    require_columns(rows, batch)
+    _require_columns(rows, batch)
     feed, types = batch.feed, types or {}
     present = {name.lower(): quoted(name) for name in rows.columns}
     values = {
         name: f"try_cast({present.get(name.lower(), 'NULL')} AS {types.get(name, declared)})"
         for name, declared in feed.columns.items()
     }
+    for name, fault in _cast_faults(rows, feed).items():
+        values[name] = f"nvl2({fault}, raise_error('{batch.name} has ' || {fault}), {values[name]})"
     values[feed.pickup_date] = f"CAST({values[feed.pickup_time]} AS DATE)"
     values[BATCH] = f"'{batch.name}'"
     return rows.selectExpr(*[f"{value} AS {quoted(name)}" for name, value in values.items()])
@@ -117,6 +128,26 @@ def delivered_rows(files: Mapping[Batch, DataFrame]) -> DataFrame:
     )
 
 
+def _require_columns(rows: DataFrame, batch: Batch) -> None:
+    if missing := batch.feed.missing_columns(rows.columns):
+        name = file_name(rows, batch.name)
+        raise MissingColumnsError(f"{name} lacks the columns {', '.join(missing)}.")
+
+
+def _cast_faults(rows: DataFrame, feed: Feed) -> dict[str, str]:
+    """For each column that must be cast and may fail: SQL for what is wrong with a row, or null."""
+    delivered = {name.lower(): (quoted(name), kind) for name, kind in rows.dtypes}
+    faults = {}
+    for name in (feed.pickup_time, feed.dropoff_time, *feed.guarded):
+        declared = feed.columns[name]
+        value, kind = delivered.get(name.lower(), ("NULL", declared))
+        if kind != declared and (kind, declared) not in combinations(_WIDENING, 2):
+            lost = f"{value} IS NOT NULL AND try_cast({value} AS {declared}) IS NULL"
+            opening = sql_text(f"a {name} that is no {declared}: ")
+            faults[name] = f"IF({lost}, {opening} || string({value}), NULL)"
+    return faults
+
+
 def _conformed_by_feed(
     files: Mapping[Batch, DataFrame], types: Mapping[str, str] | None = None
 ) -> dict[Feed, DataFrame]:

@@ -1,60 +1,29 @@
-"""The incremental refresh: loading just the files that are new or have changed.
+"""The incremental refresh: loading just the files that are new or have changed."""
 
-A ledger holds the name, size and modification time of the file that each batch was last loaded
-from. It is written last, so a run that stops finds the same files due when it is started again.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from farehouse.operators.frames import union_all
 from farehouse.periods import Month
 from farehouse.plans import changes
-from farehouse.schemas import BATCH
-from farehouse.session import checkpointed
 from farehouse.sources.batches import monthly_batches
 from farehouse.sources.folder import Delivery, SourceFolder
-from farehouse.storage.table import Table
+from farehouse.storage import ledger
 from farehouse.storage.warehouse import Warehouse
 
-_FILE_STATE = {BATCH: "string", "file_name": "string", "bytes": "bigint", "modified": "timestamp"}
-
-
-def ledger(warehouse: Warehouse) -> Table:
-    """One row per batch: the file that it was loaded from, and the number of that run."""
-    return warehouse.table("ledger", "loaded_files", {**_FILE_STATE, "run": "int"}, [BATCH])
-
 
 def load_arrivals(
     warehouse: Warehouse, source_folder: str, first: Month, last: Month
 ) -> list[Delivery]:
     """Carry the due files of a month range through all layers, and return them.
 
-    A batch's file is its correction if there is one. Months that haven't arrived are passed over,
-    and a withdrawn batch stays out until its file changes.
+    A batch's file is its correction if there is one. It is due unless the ledger says that some job
+    has loaded it as it is now. Months that haven't arrived are passed over, and a withdrawn batch
+    stays out until its file changes.
     """
     source = SourceFolder(warehouse.spark, source_folder)
     arrived = source.arrived(monthly_batches(warehouse.feeds, first, last), corrections=True)
-    if not arrived:
-        return []
-
-    loaded = ledger(warehouse)
-    states = union_all(_file_state(warehouse.spark, delivery) for delivery in arrived)
-    last_run = loaded.read().agg(F.coalesce(F.max("run"), F.lit(0))).scalar()
-    entries = checkpointed(
-        states.join(loaded.read(), list(_FILE_STATE), "anti").withColumn("run", last_run + 1)
-    )
-    names = {name for (name,) in loaded.partitions_for(entries)}
-    due = [delivery for delivery in arrived if delivery.batch.name in names]
+    due = [
+        delivery
+        for delivery in arrived
+        if not ledger.entry(warehouse, delivery.batch.name).settles(source.origin(delivery))
+    ]
     if due:
         changes.apply_deliveries(warehouse, {each.batch: source.read(each) for each in due})
-        loaded.overwrite_partitions(entries)
     return due
-
-
-def _file_state(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    """One row that changes whenever one of the delivery's parts does. No file is opened."""
-    parts = spark.read.format("binaryFile").load(delivery.path)
-    return parts.select(
-        F.lit(delivery.batch.name), F.lit(delivery.name), F.sum("length"), F.max("modificationTime")
-    ).toDF(*_FILE_STATE)

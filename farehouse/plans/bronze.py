@@ -5,13 +5,22 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.conform import accepted_rows, conform, to_common, with_load_time
+from farehouse.operators.conform import (
+    accepted_rows,
+    conform,
+    require_loadable,
+    to_common,
+    with_load_time,
+)
 from farehouse.operators.frames import union_all
 from farehouse.periods import Month
 from farehouse.plans import landing, quarantine
-from farehouse.schemas import BATCH, DETAIL_COLUMNS
+from farehouse.schemas import BATCH, DETAIL_COLUMNS, LOAD, LOADED_AT
 from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch, monthly_batches
+from farehouse.sources.feeds import Feed
+from farehouse.storage import ledger
+from farehouse.storage.table import has_key
 from farehouse.storage.warehouse import Warehouse
 
 
@@ -23,15 +32,17 @@ def load_months(warehouse: Warehouse, first: Month, last: Month) -> None:
 def load(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
     """Replace each batch's bronze rows, on whatever date, with the accepted rows of its file.
 
-    Other batches are not touched. A missing declared column in any file is an error, raised before
-    anything is written. The feed's options ``keep_nulls`` and ``quarantine`` say whether rows with
-    unknown values are accepted, and whether the rejected rows are stored too.
+    Other batches are not touched. A missing declared column or an uncastable value in any file is
+    an error, raised before anything is written. The feed's options ``keep_nulls`` and ``quarantine``
+    say whether rows with unknown values are accepted, and whether the rejected rows are stored too.
     """
-    conformed = {batch: conform(rows, batch) for batch, rows in files.items()}
+    require_loadable(files)
 
     def write(batch: Batch) -> None:
-        rows = with_load_time(accepted_rows(conformed[batch], batch.feed))
+        rows = with_load_time(accepted_rows(conform(files[batch], batch), batch.feed))
+        ledger.begin(warehouse, batch)
         warehouse.bronze(batch.feed).replace([batch.name], rows)
+        delete_archived(warehouse, batch)
         if batch.feed.quarantine:
             quarantine.load(warehouse, {batch: files[batch]})
 
@@ -39,19 +50,44 @@ def load(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
 
 
 def delete_batch(warehouse: Warehouse, batch: Batch) -> None:
-    """Remove every bronze and quarantined row that came from a batch. Its landing table stays."""
+    """Remove a batch's bronze, archived and quarantined rows. Its landing table stays."""
+    ledger.begin(warehouse, batch)
     warehouse.bronze(batch.feed).delete([batch.name])
-    if batch.feed.quarantine:
+    delete_archived(warehouse, batch)
+    if warehouse.holds("quarantine", batch.feed.name):
         quarantine.table(warehouse, batch.feed).delete([batch.name])
 
 
+def delete_archived(warehouse: Warehouse, batch: Batch) -> None:
+    """Remove what the archive has of a batch that has been replaced or withdrawn."""
+    if warehouse.holds("archive", batch.feed.name):
+        warehouse.archive(batch.feed).delete([batch.name])
+
+
 def read_trips(warehouse: Warehouse, columns: Mapping[str, str] = DETAIL_COLUMNS) -> DataFrame:
-    """All feeds' stored bronze rows under common names."""
+    """The bronze rows of all stored feeds, whichever job loaded them, under common names."""
     return union_all(
-        to_common(warehouse.bronze(feed).read(), feed, columns) for feed in warehouse.feeds
+        to_common(warehouse.bronze(feed).read(), feed, columns) for feed in warehouse.stored_feeds()
     )
 
 
+def read_history(warehouse: Warehouse) -> DataFrame:
+    """All accepted trips, in bronze or in the archive, under common names."""
+    return with_archived(warehouse, read_trips(warehouse))
+
+
+def with_archived(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
+    """Some trips under common names, and the same columns of those that have left bronze."""
+    feeds = [feed for feed in warehouse.stored_feeds() if warehouse.holds("archive", feed.name)]
+    archived = [to_common(_moved_rows(warehouse, feed), feed, dict(trips.dtypes)) for feed in feeds]
+    return union_all([trips, *archived])
+
+
+def with_load(rows: DataFrame) -> DataFrame:
+    """Bronze rows with the number that the archive has for their load."""
+    return rows.withColumn(LOAD, F.unix_micros(LOADED_AT))
+
+
 def read_batches(warehouse: Warehouse, batches: Collection[Batch]) -> DataFrame:
     """Some batches' stored bronze rows under common names. No other batch is read."""
     names = [batch.name for batch in batches]
@@ -66,3 +102,13 @@ def totals_by_batch_and_date(warehouse: Warehouse) -> DataFrame:
         .groupBy(BATCH, "pickup_date")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("total_amount"))
     )
+
+
+def _moved_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """A feed's archived rows, but for those that a stopped move has left in bronze as well."""
+    table, archive = warehouse.bronze(feed), warehouse.archive(feed)
+    if not (in_both := table.partitions() & {partition[:2] for partition in archive.partitions()}):
+        return archive.read()
+    left = with_load(table.read().where(has_key(feed.pickup_date, {day for _, day in in_both})))
+    unit = list(archive.partition_by)
+    return archive.read().join(left.select(*unit).distinct(), unit, "anti")

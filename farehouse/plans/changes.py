@@ -3,23 +3,24 @@
 Every step can be repeated, so after a stop the same call is simply made again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
-from farehouse.operators.conform import require_columns
-from farehouse.plans import bronze, gold, landing, silver
+from farehouse.operators.conform import require_loadable
+from farehouse.plans import bronze, gold, landing, latest_trips, silver
 from farehouse.sources.batches import Batch
+from farehouse.storage import ledger
 from farehouse.storage.warehouse import Warehouse
 
 
 def reload_bronze(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
     """Make each delivered file its batch's landing table, and load bronze from that.
 
-    A file that lacks a declared column is refused before any landed one is replaced.
+    If any file is damaged, lacks a declared column or has an uncastable value, a
+    ``BadDeliveryError`` says so and no layer changes.
     """
-    for batch, rows in files.items():
-        require_columns(rows, batch)
+    require_loadable(files)
     landing.land(warehouse, files)
     bronze.load(warehouse, landing.read_landed(warehouse, list(files)))
 
@@ -27,12 +28,24 @@ def reload_bronze(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> Non
 def apply_deliveries(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> DataFrame:
     """Apply new or corrected files to all four layers, and return what happened to gold."""
     reload_bronze(warehouse, files)
-    silver.sync_batches(warehouse, files)
-    return gold.merge_batches(warehouse, files)
+    return _carry_onward(warehouse, files, ledger.LOADED)
 
 
 def withdraw_batch(warehouse: Warehouse, batch: Batch) -> DataFrame:
     """Take a batch out of bronze, silver and gold, and return what happened to gold."""
     bronze.delete_batch(warehouse, batch)
-    silver.sync_batches(warehouse, [batch])
-    return gold.merge_batches(warehouse, [batch])
+    return _carry_onward(warehouse, [batch], ledger.WITHDRAWN)
+
+
+def sync_side_tables(warehouse: Warehouse, batches: Collection[Batch]) -> None:
+    """Carry changed batches into the trip details and the latest trips, where those are kept."""
+    silver.sync_details(warehouse, batches)
+    latest_trips.sync_batches(warehouse, batches)
+
+
+def _carry_onward(warehouse: Warehouse, batches: Collection[Batch], state: str) -> DataFrame:
+    silver.sync_batches(warehouse, batches)
+    sync_side_tables(warehouse, batches)
+    merged = gold.merge_batches(warehouse, batches)
+    ledger.close(warehouse, batches, state)
+    return merged

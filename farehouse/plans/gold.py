@@ -19,6 +19,10 @@ from farehouse.sources.batches import Batch
 from farehouse.storage.table import has_key
 from farehouse.storage.warehouse import Warehouse
 
+# Where the streaming jobs record their batches, and the job that stores nothing but their sums.
+STREAM_RECORDS = "streams"
+STREAM_JOB = "gold"
+
 
 def read(warehouse: Warehouse) -> DataFrame:
     """The stored rollup."""
@@ -26,15 +30,25 @@ def read(warehouse: Warehouse) -> DataFrame:
 
 
 def rebuild(warehouse: Warehouse) -> None:
-    """Replace gold, and the batches' contributions to it, in one pass over stored silver."""
-    contributions = _contributions_of(warehouse.silver().read())
-    warehouse.contributions().overwrite(contributions)
+    """Replace gold, and the batches' contributions to it, in one pass over silver and the archive.
+
+    A batch that was streamed straight into gold has no stored trips, and keeps its contribution.
+    """
+    table = warehouse.contributions()
+    contributions = _contributions_of(bronze.with_archived(warehouse, warehouse.silver().read()))
+    if streamed := set(warehouse.record_names(STREAM_RECORDS, STREAM_JOB)):
+        rebuilt = {name for name, _ in table.partitions_for(contributions)}
+        table.replace((table.keys() - streamed) | rebuilt, contributions)
+        contributions = table.read()
+    else:
+        table.overwrite(contributions)
     warehouse.gold().overwrite(_with_month(sum_rollup(contributions, *GOLD_KEY)))
 
 
 def merge_batches(warehouse: Warehouse, batches: Collection[Batch]) -> DataFrame:
     """Carry batches that bronze has gained, reloaded or lost into gold; see ``settle``."""
-    return merge_trips(warehouse, batches, bronze.read_batches(warehouse, batches))
+    trips = bronze.with_archived(warehouse, bronze.read_batches(warehouse, batches))
+    return merge_trips(warehouse, batches, trips)
 
 
 def merge_trips(warehouse: Warehouse, batches: Collection[Batch], trips: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from farehouse.periods import Month
 from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch, monthly_batches
 from farehouse.sources.folder import SourceFolder
-from farehouse.sqltext import quoted, sql_text
+from farehouse.sources.origins import Origin, reading
+from farehouse.sqltext import column_definitions, quoted, sql_text
+from farehouse.storage import ledger
 from farehouse.storage.warehouse import Warehouse
 
 LAYER = "transient"
@@ -19,6 +21,8 @@ LAYER = "transient"
 # The marker file that this option leaves tells a whole copy from one that a stop cut short.
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_SECOND_FOLDER = "__second"
+
 
 def land_months(warehouse: Warehouse, source_folder: str, first: Month, last: Month) -> list[Batch]:
     """Land every feed's files for an inclusive month range, and return their batches.
@@ -31,17 +35,34 @@ def land_months(warehouse: Warehouse, source_folder: str, first: Month, last: Mo
 
 
 def land(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
-    """Create or replace each batch's landing table, with the file's own schema and all its rows."""
+    """Create or replace each batch's landing table, with the file's own schema and all its rows.
 
-    def copy(batch: Batch) -> None:
-        files[batch].write.option(_MARK_SUCCESS, True).saveAsTable(
-            warehouse.sql_name(LAYER, batch.name),
-            format="parquet",
-            mode="overwrite",
-            path=warehouse.path(LAYER, batch.name),
-        )
+    A table takes turns between two folders. All files are copied to the idle ones before any table
+    changes over, so a damaged file leaves every table as it was.
+    """
+    spark = warehouse.spark
 
-    in_parallel(warehouse.spark, copy, files)
+    def copy(batch: Batch) -> tuple[Batch, Origin, str]:
+        rows, origin = files[batch], Origin.of_rows(files[batch])
+        first_is_taken = _current_folder(warehouse, batch.name) == batch.name
+        folder = batch.name + _SECOND_FOLDER if first_is_taken else batch.name
+        with reading(origin.file_name or batch.name):
+            writer = rows.write.option(_MARK_SUCCESS, True)
+            writer.parquet(warehouse.path(LAYER, folder), mode="overwrite")
+        return batch, origin, folder
+
+    def change_over(copied: tuple[Batch, Origin, str]) -> None:
+        batch, origin, folder = copied
+        former = _current_folder(warehouse, batch.name)
+        ledger.begin(warehouse, batch, origin)
+        columns = column_definitions(dict(files[batch].dtypes))
+        warehouse.record(LAYER, batch.name).write({"folder": folder, "columns": columns})
+        open_table(warehouse, batch.name)
+        if former:
+            no_rows = spark.range(0).write.option(_MARK_SUCCESS, False)
+            no_rows.parquet(warehouse.path(LAYER, former), mode="overwrite")
+
+    in_parallel(spark, change_over, in_parallel(spark, copy, files))
 
 
 def read_landed(warehouse: Warehouse, batches: Sequence[Batch]) -> dict[Batch, DataFrame]:
@@ -53,17 +74,19 @@ def read_landed(warehouse: Warehouse, batches: Sequence[Batch]) -> dict[Batch, D
 def landed_names(warehouse: Warehouse) -> list[str]:
     """The names of all batches that have been landed in full."""
     folders = filesystem.subfolders(warehouse.spark, warehouse.path(LAYER))
-    return [name for name in folders if _is_whole(warehouse, name)]
+    names = {folder.removesuffix(_SECOND_FOLDER) for folder in folders}
+    return sorted(name for name in names if _current_folder(warehouse, name))
 
 
 def open_table(warehouse: Warehouse, batch_name: str) -> DataFrame:
-    """A landing table, registered again if the catalog has forgotten it."""
-    spark = warehouse.spark
-    name, path = warehouse.sql_name(LAYER, batch_name), warehouse.path(LAYER, batch_name)
-    if not _is_whole(warehouse, batch_name):
+    """A landing table. It is registered anew, since another session may have landed it again."""
+    if not (folder := _current_folder(warehouse, batch_name)):
         raise FileNotFoundError(f"{batch_name} has not been landed.")
-    if not spark.catalog.tableExists(name):
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {sql_text(path)}")
+    spark, name = warehouse.spark, warehouse.sql_name(LAYER, batch_name)
+    columns = warehouse.record(LAYER, batch_name).read()["columns"]
+    location = sql_text(warehouse.path(LAYER, folder))
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
     return spark.table(name)
 
 
@@ -101,5 +124,9 @@ def describe_landed(warehouse: Warehouse, batches: Sequence[Batch]) -> DataFrame
     )
 
 
-def _is_whole(warehouse: Warehouse, batch_name: str) -> bool:
-    return filesystem.exists(warehouse.spark, warehouse.path(LAYER, batch_name, "_SUCCESS"))
+def _current_folder(warehouse: Warehouse, batch_name: str) -> str | None:
+    """The folder that holds a batch's landing table; None unless there is a whole one."""
+    folder = warehouse.record(LAYER, batch_name).read().get("folder")
+    if folder and filesystem.exists(warehouse.spark, warehouse.path(LAYER, folder, "_SUCCESS")):
+        return folder
+    return None

@@ -1,24 +1,34 @@
 """A silver table with one row per trip, in which a later delivery replaces an earlier one."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.wallclock import pickup_month
-from farehouse.operators.frames import union_all
+from farehouse.operators.frames import join_null_safe, lookup_table
+from farehouse.operators.layout import arrange_by_date
 from farehouse.operators.sieve import flag_possible_matches
+from farehouse.plans import bronze
 from farehouse.schemas import BATCH, TRIP_IDENTITY, detail_columns
 from farehouse.session import checkpointed
 from farehouse.sources.batches import Batch
-from farehouse.storage.table import Table
+from farehouse.storage.rewriting import rewrite
+from farehouse.storage.table import Table, has_key
 from farehouse.storage.warehouse import Warehouse
 
-_COLUMNS = detail_columns(*TRIP_IDENTITY, "passenger_count", "total_amount", BATCH)
+_NAME = "latest_trips"
+_COLUMNS = detail_columns(*TRIP_IDENTITY, "passenger_count", "total_amount", BATCH, "pickup_date")
+
+# Spark sorts by these keys, which is several times faster if the first one tells rows apart.
+_KEYS = sorted([*TRIP_IDENTITY, "pickup_date"], key=lambda name: name != "pickup_datetime")
+# What decides between the rows of one trip. Within a feed, batch names sort by month.
+_VERSION = (BATCH, "total_amount", "passenger_count")
 
 
 def open_table(warehouse: Warehouse) -> Table:
-    """The table, by color and month. Both follow from a trip's identity, so no row ever moves."""
-    columns = {**_COLUMNS, "pickup_month": "date"}
-    return warehouse.table("silver", "latest_trips", columns, ["color", "pickup_month"])
+    """The table, by color and date. Both follow from a trip's identity, so no row ever moves."""
+    return warehouse.table("silver", _NAME, _COLUMNS, ["color", "pickup_date"], arrange_by_date)
 
 
 def upsert(warehouse: Warehouse, batch: Batch, trips: DataFrame) -> None:
@@ -27,36 +37,65 @@ def upsert(warehouse: Warehouse, batch: Batch, trips: DataFrame) -> None:
     The row from the latest batch wins, then the one with the highest amount, then with the most
     passengers. That is a maximum, so batches may come in any order and any number of times.
 
-    Only the months that the batch has trips for are rewritten, and only for its own color, so
-    different fleets can be upserted at once. Outside its own month a batch has few trips, and the
-    stored rows that can't be among them are copied without a shuffle.
+    New trips are appended, and only the dates that hold a superseded row are rewritten. Outside its
+    own month a batch has few trips, and the stored rows that can't be among them aren't shuffled.
     """
     table = open_table(warehouse)
-    own_month = F.col("pickup_month").eqNullSafe(batch.month)
-    arriving = trips.select(*_COLUMNS, pickup_month())
-    stored = table.read([batch.feed.color])
-
-    late = checkpointed(arriving.where(~own_month))
-    beside_late = flag_possible_matches(table.read_beside(late), late, TRIP_IDENTITY, "contested")
-    table.overwrite_partitions(
-        union_all(
-            [
-                _winners(stored.unionByName(arriving).where(own_month)),
-                _winners(beside_late.where("contested").drop("contested").unionByName(late)),
-                beside_late.where("NOT contested").drop("contested"),
-            ]
-        )
+    _follow(warehouse, batch)
+    arriving, own_month = trips.select(*_COLUMNS), pickup_month().eqNullSafe(batch.month)
+    stored = table.read_beside(arriving)
+    late = arriving.where(~own_month)
+    beside_late = flag_possible_matches(stored.where(~own_month), late, TRIP_IDENTITY, "stored")
+    version = F.struct(*_VERSION)
+    changed = checkpointed(
+        arriving.withColumn("stored", F.lit(False))
+        .unionByName(stored.where(own_month).withColumn("stored", F.lit(True)))
+        .unionByName(beside_late.where("stored"))
+        .groupBy(*_KEYS)
+        .agg(F.max(version).alias("new"), F.max(F.when(F.col("stored"), version)).alias("old"))
+        .where("NOT new <=> old")
+        .selectExpr(*_KEYS, "new.*", "old IS NOT NULL AS supersedes")
     )
 
+    updates = changed.where("supersedes")
+    outdated = table.partitions_for(updates)
+    is_outdated = has_key("pickup_date", {day for _, day in outdated}).eqNullSafe(True)
+    if outdated:
+        superseded = lookup_table(updates.select(*TRIP_IDENTITY))
+        others = join_null_safe(stored.where(is_outdated), superseded, TRIP_IDENTITY, "anti")
+        rewrite(table, outdated, others.unionByName(changed.where(is_outdated).select(*_COLUMNS)))
+    table.append(changed.where(~is_outdated))
+
+
+def sync_batches(warehouse: Warehouse, batches: Collection[Batch]) -> None:
+    """If the table is in use, redo the dates of batches that bronze has gained, reloaded or lost.
+
+    A trip that such a batch no longer has falls back to the row of an earlier upserted batch.
+    """
+    if not warehouse.record_names(_NAME):
+        return
+    table = open_table(warehouse)
+    for batch in batches:
+        _follow(warehouse, batch)
+    is_changed = has_key(BATCH, [batch.name for batch in batches])
+    history = bronze.read_history(warehouse).select(*_COLUMNS)
+    followed = history.where(has_key(BATCH, warehouse.record_names(_NAME)))
+    touched = table.partitions_for(table.read().unionByName(followed).where(is_changed))
+    for color in sorted({color for color, _ in touched}):
+        dates = {day for other, day in touched if other == color}
+        candidates = table.read().where(~is_changed).unionByName(followed)
+        winners = (
+            candidates.where(has_key("color", [color]) & has_key("pickup_date", dates))
+            .groupBy(*_KEYS)
+            .agg(F.max(F.struct(*_VERSION)).alias("new"))
+        )
+        rewrite(table, {(color, day) for day in dates}, winners.select(*_KEYS, "new.*"))
+
 
 def read(warehouse: Warehouse) -> DataFrame:
     """The latest version of every trip."""
-    return open_table(warehouse).read().select(*_COLUMNS)
+    return open_table(warehouse).read().drop("pickup_date")
 
 
-def _winners(candidates: DataFrame) -> DataFrame:
-    # Spark sorts by these keys, which is several times faster if the first one tells rows apart.
-    keys = sorted([*TRIP_IDENTITY, "pickup_month"], key=lambda name: name != "pickup_datetime")
-    # Within a feed, batch names sort by month.
-    winner = F.max(F.struct(BATCH, "total_amount", "passenger_count")).alias("winner")
-    return candidates.groupBy(*keys).agg(winner).select(*keys, "winner.*")
+def _follow(warehouse: Warehouse, batch: Batch) -> None:
+    warehouse.record(_NAME, batch.name).write({"upserted": True})

@@ -1,18 +1,22 @@
 """Ready-made runs of the batch jobs. Each returns what it reads back from the stored tables."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse import presets
 from farehouse.operators.conform import accepted_trips, to_common, with_quality_flags
 from farehouse.operators.frames import join_null_safe, union_all
+from farehouse.operators.rollup import hourly_rollup
 from farehouse.periods import Period
 from farehouse.plans import bronze, changes, gold, landing, latest_trips, quarantine, silver
-from farehouse.plans.arrivals import ledger, load_arrivals
+from farehouse.plans.arrivals import load_arrivals
 from farehouse.plans.refresh import refresh
+from farehouse.plans.retention import archive_before
 from farehouse.presets import APRIL, FEBRUARY, JANUARY, MARCH, MAY, YELLOW_MARCH
 from farehouse.quality.reconciliation import reconcile
 from farehouse.schemas import BATCH, GOLD_KEY, LOADED_AT, detail_columns
@@ -20,6 +24,8 @@ from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch, monthly_batches
 from farehouse.sources.feeds import APP_RIDES, FLEETS, GREEN, YELLOW, Feed
 from farehouse.sources.folder import SourceFolder
+from farehouse.storage import ledger
+from farehouse.storage.compaction import compact
 from farehouse.storage.warehouse import Warehouse
 
 _TRIP_ORIGIN = ("color", BATCH, "vendor_id", "pickup_datetime", "dropoff_datetime")
@@ -99,15 +105,7 @@ def bronze_add_column(spark: SparkSession, source_folder: str) -> DataFrame:
     extended = warehouse.bronze(with_notes)
     resent = presets.resent_march(spark, source_folder)[YELLOW_MARCH]
     bronze.load(warehouse, {Batch(with_notes, MARCH): resent})
-    return (
-        extended.read()
-        .groupBy(BATCH)
-        .agg(
-            F.count("*").alias("trips"),
-            F.count("revision_note").alias("noted_trips"),
-            F.coalesce(F.sum(F.length("revision_note")), F.lit(0)).alias("note_characters"),
-        )
-    )
+    return extended.read().groupBy(BATCH).agg(F.count("*").alias("trips"), *_note_counts())
 
 
 def silver_unify_fleets(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -207,25 +205,89 @@ def incremental_refresh(spark: SparkSession, source_folder: str) -> DataFrame:
         .groupBy(BATCH)
         .agg(F.sum("quantity").alias("trips"), F.sum("total_amount").alias("total_amount"))
     )
-    return ledger(warehouse).read().select(BATCH, "file_name", "run").join(in_gold, BATCH)
+    return ledger.read(warehouse).select(BATCH, "file_name", "run").join(in_gold, BATCH)
 
 
 def correct_batch_in_all_layers(spark: SparkSession, source_folder: str) -> DataFrame:
-    """Carry the corrected March file through yellow's four layers, and reconcile them."""
-    warehouse = Warehouse.temporary(spark, [YELLOW])
+    """Carry the corrected March file through both fleets' four layers, and reconcile them."""
+    warehouse = Warehouse.temporary(spark)
     batches = refresh(warehouse, source_folder, JANUARY, MAY)
     changes.apply_deliveries(warehouse, presets.resent_march(spark, source_folder))
     return reconcile(warehouse, batches)
 
 
 def withdraw_batch_from_all_layers(spark: SparkSession, source_folder: str) -> DataFrame:
-    """Take the February file out of green's bronze, silver and gold, and reconcile the layers."""
-    warehouse = Warehouse.temporary(spark, [GREEN])
+    """Take yellow February out of both fleets' bronze, silver and gold, and reconcile them."""
+    warehouse = Warehouse.temporary(spark)
     batches = refresh(warehouse, source_folder, JANUARY, MAY)
-    changes.withdraw_batch(warehouse, Batch(GREEN, FEBRUARY))
+    changes.withdraw_batch(warehouse, Batch(YELLOW, FEBRUARY))
     return reconcile(warehouse, batches)
 
 
+def maintain_reopened_warehouse(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Let a job that knows only yellow's first columns load May and compact; count what is stored.
+
+    An earlier job has stored green, the app-booked rides and the corrected March file's notes. The
+    result has each color's and date's trips in silver and gold, and its notes in bronze.
+    """
+    source, first = SourceFolder(spark, source_folder), Warehouse.temporary(spark)
+    yellow_may, with_notes = Batch(YELLOW, MAY), YELLOW.with_column("revision_note", "string")
+    earlier = [batch for batch in presets.BATCHES if batch != yellow_may]
+    changes.apply_deliveries(first, source.read_all(earlier))
+    changes.apply_deliveries(first, source.read_all([Batch(with_notes, MARCH)], corrections=True))
+    rides = accepted_trips(source.read_all([presets.APP_RIDES_MAY]))
+    silver.append(first, rides)
+    gold.merge_trips(first, [presets.APP_RIDES_MAY], rides)
+
+    second = Warehouse(spark, first.location, [YELLOW], name=f"{first.name}_reopened")
+    changes.apply_deliveries(second, source.read_all([yellow_may]))
+    compact(second.bronze(YELLOW))
+
+    day = ["color", "pickup_date"]
+    noted = {**detail_columns(*day), "revision_note": "string"}
+    return _side_by_side(
+        day,
+        silver.read(second).groupBy(*day).agg(F.count("*").alias("silver_trips")),
+        gold.read(second).groupBy(*day).agg(F.sum("quantity").alias("gold_trips")),
+        to_common(second.bronze(YELLOW).read(), YELLOW, noted).groupBy(*day).agg(*_note_counts()),
+    ).fillna(0)
+
+
+def archive_old_trips(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Archive the trips before 15 March, load May, archive again, and count each hour's trips."""
+    warehouse, cutoff = Warehouse.temporary(spark), date(2023, 3, 15)
+    refresh(warehouse, source_folder, JANUARY, APRIL)
+    archive_before(warehouse, cutoff)
+    may = SourceFolder(spark, source_folder).read_all(monthly_batches(FLEETS, MAY, MAY))
+    changes.apply_deliveries(warehouse, may)
+    archive_before(warehouse, cutoff)
+
+    places = {
+        "archived_trips": union_all(to_common(warehouse.archive(f).read(), f) for f in FLEETS),
+        "bronze_trips": bronze.read_trips(warehouse),
+        "silver_trips": silver.read(warehouse),
+    }
+    counts = [
+        hourly_rollup(trips).select(*GOLD_KEY, F.col("quantity").alias(name))
+        for name, trips in places.items()
+    ]
+    return _side_by_side(GOLD_KEY, *counts, gold.read(warehouse)).fillna(0, list(places))
+
+
+def _note_counts() -> list[Column]:
+    return [
+        F.count("revision_note").alias("noted_trips"),
+        F.coalesce(F.sum(F.length("revision_note")), F.lit(0)).alias("note_characters"),
+    ]
+
+
+def _side_by_side(keys: Sequence[str], *totals: DataFrame) -> DataFrame:
+    """The columns of several aggregates, for every key that any of them has, null included."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), totals)
+    measures = [F.max(name).alias(name) for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*measures)
+
+
 def _land_and_load(spark: SparkSession, source_folder: str, feed: Feed, first: date) -> DataFrame:
     warehouse = Warehouse.temporary(spark, [feed])
     landing.land_months(warehouse, source_folder, first, MAY)

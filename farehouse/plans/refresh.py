@@ -1,15 +1,21 @@
 """The full refresh, from monthly files to gold."""
 
+import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame
 
 from farehouse import filesystem
-from farehouse.operators.conform import require_columns
-from farehouse.periods import Month, month_start
+from farehouse.operators.conform import require_loadable
+from farehouse.periods import Month
 from farehouse.plans import bronze, gold, landing, latest_trips, quarantine, releases, silver
+from farehouse.plans.changes import sync_side_tables
 from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch, monthly_batches
 from farehouse.sources.folder import SourceFolder
+from farehouse.sources.origins import Origin
+from farehouse.storage import ledger
 from farehouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -26,31 +32,33 @@ def refresh(
 ) -> list[Batch]:
     """Land and load an inclusive month range, rebuild silver and gold, and return the batches.
 
-    Each layer reads the stored layer before it. A missing file or declared column stops the run
-    before anything is written. Batches outside the range stay in bronze, and so in silver and gold.
-    With ``corrections``, a corrected file in the folder stands in for its original.
+    Each layer reads the stored layer before it. A missing or bad file stops the run before any
+    layer changes. Batches outside the range stay in bronze, and so in silver and gold. With
+    ``corrections``, a corrected file in the folder stands in for its original.
 
     Every step replaces its own output, so a stopped refresh can always be run again. Under the
-    same ``run_id`` it also skips the steps that had finished.
+    same ``run_id`` and with the same files it also skips the steps that had finished. A run that
+    has ended is closed: its id starts afresh.
     """
     batches = monthly_batches(warehouse.feeds, first, last)
     source = SourceFolder(warehouse.spark, source_folder)
     files = source.read_all(batches, corrections=corrections)
-    for batch, rows in files.items():
-        require_columns(rows, batch)
+    require_loadable(files)
+    for batch in batches:
         if not corrections and source.latest(batch).is_correction:
             logger.warning("Loading the first file of %s, although it has a correction", batch.name)
-    run = run_id and f"{run_id}/{month_start(first):%Y-%m}_{month_start(last):%Y-%m}"
-    journal = _Journal(warehouse, run)
+    journal = _Journal(warehouse, run_id, files.values())
 
-    def ingest(batch: Batch) -> None:
-        journal.once(f"land_{batch.name}", lambda: landing.land(warehouse, {batch: files[batch]}))
+    def load(batch: Batch) -> None:
         landed = landing.read_landed(warehouse, [batch])
         journal.once(f"bronze_{batch.name}", lambda: bronze.load(warehouse, landed))
 
-    in_parallel(warehouse.spark, ingest, batches)
+    journal.once("landing", lambda: landing.land(warehouse, files))
+    in_parallel(warehouse.spark, load, batches)
     journal.once("silver", lambda: silver.rebuild(warehouse))
+    journal.once("side_tables", lambda: sync_side_tables(warehouse, batches))
     journal.once("gold", lambda: gold.rebuild(warehouse))
+    ledger.close(warehouse, batches, ledger.LOADED)
     return batches
 
 
@@ -58,8 +66,10 @@ def register_layers(warehouse: Warehouse) -> None:
     """Make the layers that earlier sessions stored queryable by name in this one."""
     landed = landing.landed_names(warehouse)
     in_parallel(warehouse.spark, lambda name: landing.open_table(warehouse, name), landed)
-    for feed in warehouse.feeds:
+    for feed in warehouse.stored_feeds():
         warehouse.bronze(feed)
+        if warehouse.holds("archive", feed.name):
+            warehouse.archive(feed)
         if feed.quarantine:
             quarantine.table(warehouse, feed)
     warehouse.silver()
@@ -71,11 +81,17 @@ def register_layers(warehouse: Warehouse) -> None:
 
 
 class _Journal:
-    """Remembers the finished steps of a named run, as empty files in the warehouse."""
+    """Remembers the finished steps of a named run, as empty files in the warehouse.
+
+    They count only for the same files, and only until the ledger sees any run through to its end.
+    """
 
-    def __init__(self, warehouse: Warehouse, run: str | None) -> None:
+    def __init__(self, warehouse: Warehouse, run_id: str | None, files: Iterable[DataFrame]) -> None:
         self._spark = warehouse.spark
-        self._folder = warehouse.path("_runs", run) if run else None
+        self._folder = None
+        if run_id:
+            inputs = repr([ledger.last_run(warehouse), *map(Origin.of_rows, files)]).encode()
+            self._folder = warehouse.path("_runs", run_id, hashlib.sha256(inputs).hexdigest())
 
     def once(self, step: str, work: Callable[[], None]) -> None:
         """Do a step unless this run has finished it before."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.layout import arrange_by_date
@@ -10,6 +10,7 @@ from farehouse.periods import Period
 from farehouse.plans import bronze
 from farehouse.schemas import BATCH, DETAIL_COLUMNS, REFRESHED_AT, TRIP_COLUMNS
 from farehouse.sources.batches import Batch
+from farehouse.storage.rewriting import rewrite
 from farehouse.storage.table import Key, Table, has_key
 from farehouse.storage.warehouse import Warehouse
 
@@ -29,8 +30,17 @@ def trips_between(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def rebuild(warehouse: Warehouse) -> None:
-    """Replace silver with all bronze trips. One write takes every feed, so none can be left out."""
-    overwrite(warehouse, bronze.read_trips(warehouse))
+    """Replace silver with all bronze trips. One write takes every feed, so none can be left out.
+
+    Trips of a color that has no bronze table were appended by another job, and stay.
+    """
+    table, trips = warehouse.silver(), with_refresh_time(bronze.read_trips(warehouse))
+    colors = [feed.color for feed in warehouse.stored_feeds()]
+    appended = table.read().where(_is_none_of("color", colors))
+    if table.partitions() and not appended.isEmpty():
+        rewrite(table, table.partitions(), appended.unionByName(trips.select(*appended.columns)))
+    else:
+        table.overwrite(trips)
 
 
 def overwrite(warehouse: Warehouse, trips: DataFrame) -> None:
@@ -47,31 +57,20 @@ def sync_batches(warehouse: Warehouse, batches: Collection[Batch]) -> None:
     """Bring silver in line with batches that bronze has gained, reloaded or lost.
 
     If silver has none of them yet, they are appended. Otherwise the dates that their old or new
-    trips lie on are rewritten. The old dates are read from silver's own lineage column, so it is
-    safe to run this again, also after a stop.
+    trips lie on are rewritten, with all other trips on them. The old dates are read from silver's
+    own lineage column, so it is safe to run this again, also after a stop.
     """
-    silver = warehouse.silver()
-    names = {batch.name for batch in batches}
-    stored = silver.read().where(has_key(BATCH, names))
-    old_dates = {date for (date,) in silver.partitions_for(stored)}
-    new_dates: set[Key] = set()
-    other_dates: set[Key] = set()
-    for feed in warehouse.feeds:
-        for name, date in warehouse.bronze(feed).partitions():
-            (new_dates if name in names else other_dates).add(date)
-
-    # A date is missing altogether if an earlier run stopped just as Spark was swapping its files.
-    lost_dates = other_dates - silver.keys()
-    if old_dates or lost_dates:
-        rewrite_dates(warehouse, old_dates | new_dates | lost_dates)
-    else:
-        append(warehouse, bronze.read_batches(warehouse, batches))
+    _sync(warehouse, warehouse.silver(), batches)
 
 
-def rewrite_dates(warehouse: Warehouse, dates: set[Key]) -> None:
-    """Rewrite some pickup dates from bronze, and remove those left without trips."""
-    trips = with_refresh_time(bronze.read_trips(warehouse).where(has_key("pickup_date", dates)))
-    warehouse.silver().replace(dates, trips)
+def remove_dates(warehouse: Warehouse, dates: set[Key]) -> None:
+    """Remove the trips of some pickup dates, but for those that exist nowhere else."""
+    table = warehouse.silver()
+    unbacked = table.read(dates).where(_is_none_of(BATCH, _backed_batches(warehouse)))
+    if unbacked.isEmpty():
+        table.delete(dates)
+    else:
+        rewrite(table, {(day,) for day in dates}, unbacked)
 
 
 def details(warehouse: Warehouse) -> Table:
@@ -86,6 +85,46 @@ def overwrite_details(warehouse: Warehouse, trips: DataFrame) -> None:
     details(warehouse).overwrite(trips)
 
 
+def sync_details(warehouse: Warehouse, batches: Collection[Batch]) -> None:
+    """Like ``sync_batches``, for the wide table if it is in use."""
+    if warehouse.holds("silver", "trip_details"):
+        _sync(warehouse, details(warehouse), batches)
+
+
 def with_refresh_time(trips: DataFrame) -> DataFrame:
     """Stamp trips with the time of the write."""
     return trips.withColumn(REFRESHED_AT, F.current_timestamp())
+
+
+def _sync(warehouse: Warehouse, table: Table, batches: Collection[Batch]) -> None:
+    if not (names := {batch.name for batch in batches}):
+        return
+    held = table.read().select(BATCH, F.col("pickup_date").cast("string")).distinct().collect()
+    in_bronze = set().union(*[warehouse.bronze(f).partitions() for f in warehouse.stored_feeds()])
+    old_dates = {day for name, day in held if name in names}
+    # A date is missing altogether if an earlier run stopped just as Spark was swapping its files.
+    lost_dates = {day for name, day in in_bronze if name not in names} - table.keys()
+    if not old_dates and not lost_dates:
+        table.append(with_refresh_time(bronze.read_batches(warehouse, batches)))
+        return
+
+    dates = old_dates | lost_dates | {day for name, day in in_bronze if name in names}
+    trips = with_refresh_time(bronze.read_trips(warehouse).where(has_key("pickup_date", dates)))
+    replaced = names | _backed_batches(warehouse)
+    if any(day in dates and name not in replaced for name, day in held):
+        unbacked = table.read(dates).where(_is_none_of(BATCH, replaced))
+        rows = unbacked.unionByName(trips.select(*unbacked.columns))
+        rewrite(table, {(day,) for day in dates}, rows)
+    else:
+        table.replace(dates, trips)
+
+
+def _backed_batches(warehouse: Warehouse) -> set[Key]:
+    """The batches that bronze or the archive has. Of any other, silver holds the only copy."""
+    feeds = warehouse.stored_feeds()
+    archives = [warehouse.archive(feed) for feed in feeds if warehouse.holds("archive", feed.name)]
+    return set().union(*[table.keys() for table in (*map(warehouse.bronze, feeds), *archives)])
+
+
+def _is_none_of(column: str, values: Collection[Key]) -> Column:
+    return F.col(column).isNull() | ~has_key(column, values)

@@ -1,4 +1,4 @@
-WITH remaining AS (SELECT * FROM accepted WHERE file <> 'green_tripdata_2023_02'),
+WITH remaining AS (SELECT * FROM accepted WHERE file <> 'yellow_tripdata_2023_02'),
 stored AS (
     SELECT 'transient' AS layer, color, 1 AS quantity, total_amount, passenger_count FROM delivered
     UNION ALL
@@ -9,6 +9,6 @@ stored AS (
 )
 SELECT layer, color, count(quantity) AS row_count, coalesce(sum(quantity), 0)::BIGINT AS trips,
     sum(total_amount) AS total_amount, sum(passenger_count) AS passenger_count
-FROM (SELECT unnest(['transient', 'bronze', 'silver', 'gold']) AS layer, 'green' AS color)
+FROM (SELECT unnest(['transient', 'bronze', 'silver', 'gold']) AS layer, color FROM colors)
 LEFT JOIN stored USING (layer, color)
 GROUP BY ALL

@@ -105,8 +105,8 @@ def daily_volume_alerts(spark: SparkSession, source_folder: str) -> DataFrame:
 
 
 def stale_layer_dates(spark: SparkSession, source_folder: str) -> DataFrame:
-    """Reload yellow March in bronze only, and find the dates on which the later layers now lag."""
-    warehouse = presets.with_bronze(spark, source_folder, [YELLOW])
+    """Reload yellow March in bronze only, and find the fleets and dates on which silver lags."""
+    warehouse = presets.with_bronze(spark, source_folder)
     silver.rebuild(warehouse)
     gold.rebuild(warehouse)
     bronze.load(warehouse, presets.resent_march(spark, source_folder))

@@ -1,4 +1,7 @@
-"""Checks that the stored layers agree with each other."""
+"""Checks that the stored layers agree with each other.
+
+Archived trips count as part of bronze and silver, since gold goes on counting them.
+"""
 
 from collections.abc import Sequence
 
@@ -67,8 +70,8 @@ def stale_dates(warehouse: Warehouse) -> DataFrame:
 
 def _accepted_layers(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {
-        "bronze": _one_trip_per_row(bronze.read_trips(warehouse)),
-        "silver": _one_trip_per_row(silver.read(warehouse)),
+        "bronze": _one_trip_per_row(bronze.read_history(warehouse)),
+        "silver": _one_trip_per_row(bronze.with_archived(warehouse, silver.read(warehouse))),
         "gold": gold.read(warehouse),
     }
 

@@ -6,7 +6,6 @@ FROM (
     SELECT *, true AS corrected FROM accepted_after_correction
     UNION ALL SELECT *, false FROM accepted
 )
-WHERE color = 'yellow'
 GROUP BY color, pickup_date
 HAVING bronze_trips <> silver_trips
     OR round(sum(total_amount) FILTER (corrected), 2)

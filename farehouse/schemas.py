@@ -10,6 +10,9 @@ PART = "part"
 LOADED_AT = "ingestion_datetime"
 REFRESHED_AT = "__timestamp"
 
+# A row's load time as a number, by which the archive keeps the loads of one batch and date apart.
+LOAD = "load"
+
 # The fields that silver guarantees to its consumers.
 TRIP_COLUMNS = {
     "vendor_id": "bigint",

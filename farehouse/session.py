@@ -24,8 +24,6 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master ``spark-submit`` chose."""
@@ -39,6 +37,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
+            # One machine lists a table's folders faster by itself than with a task for each.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
         }
@@ -50,15 +50,6 @@ def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def list_local_folders_directly(spark: SparkSession) -> None:
-    """Spare one machine the task per folder with which a cluster lists a partitioned table.
-
-    A value that the session already has for this setting is left alone.
-    """
-    if on_one_machine(spark) and spark.conf.get(_LISTING_THRESHOLD, None) is None:
-        spark.conf.set(_LISTING_THRESHOLD, "10000")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 

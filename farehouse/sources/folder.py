@@ -10,6 +10,7 @@ from farehouse import filesystem
 from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch
 from farehouse.sources.feeds import Feed
+from farehouse.sources.origins import Origin, reading
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,12 @@ class SourceFolder:
         """A delivery's rows, with the file's own column names and types."""
         if not self.holds(delivery):
             raise FileNotFoundError(f"{delivery.path} has not been delivered.")
-        return self.spark.read.parquet(delivery.path)
+        with reading(delivery.name):
+            return self.spark.read.parquet(delivery.path)
+
+    def origin(self, delivery: Delivery) -> Origin:
+        """What tells this state of a delivery from any other. No file is opened."""
+        return Origin.of_parts(filesystem.file_states(self.spark, [delivery.path]))
 
     def read_all(
         self, batches: Sequence[Batch], *, corrections: bool = False

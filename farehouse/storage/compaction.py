@@ -45,7 +45,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     merged = join_null_safe(rows, fragmented, table.partition_by, "inner").repartition(
         tasks, *table.partition_by, F.col("_place") % F.col("_pieces")
     )
-    spare = _spare(table)
+    spare = table.spare(_SPARE_SUFFIX)
     spare.overwrite(merged)
     try:
         table.overwrite_partitions(spare.read())
@@ -65,7 +65,7 @@ def recover(table: Table) -> None:
     """
     if not filesystem.exists(table.spark, table.location + _SPARE_SUFFIX):
         return
-    spare = _spare(table)
+    spare = table.spare(_SPARE_SUFFIX)
     if not (keys := spare.keys()):
         return
     by = table.partition_by
@@ -74,8 +74,3 @@ def recover(table: Table) -> None:
     short = join_null_safe(saved, present, by, "left").where("saved > coalesce(present, 0)")
     table.overwrite_partitions(join_null_safe(spare.read(), lookup_table(short), by, "semi"))
     spare.clear()
-
-
-def _spare(table: Table) -> Table:
-    name, location = table.name + _SPARE_SUFFIX, table.location + _SPARE_SUFFIX
-    return Table(table.spark, name, location, table.columns, table.partition_by)

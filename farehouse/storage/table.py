@@ -2,7 +2,7 @@
 
 import random
 from collections.abc import Callable, Collection, Mapping, Sequence
-from threading import Lock
+from threading import Lock, RLock
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +51,8 @@ class Table:
         self.location = location
         self.partition_by = tuple(partition_by)
         self.columns: dict[str, str] = {}
+        self.rewriting = RLock()
+        self._optional: set[str] = set()
         self._arrange = arrange
         # Appends and static overwrites share one working folder, so they must take turns.
         self._working_folder = Lock()
@@ -65,13 +67,25 @@ class Table:
         self.declare(columns)
 
     def declare(self, columns: Mapping[str, str]) -> None:
-        """Add the columns that the stored table lacks. Its existing files read them as null."""
-        if columns == self.columns:
-            return
-        stored = {name.lower() for name in self.spark.table(self.name).columns}
-        if new := {name: kind for name, kind in columns.items() if name.lower() not in stored}:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({column_definitions(new)})")
-        self.columns = dict(columns)
+        """Add the columns that the table lacks. It never loses one, or changes a type.
+
+        Existing files read a new column as null. Rows that are written may lack any column that
+        some declaration lacks, and get null there.
+        """
+        declared, known = {name.lower() for name in columns}, {name.lower() for name in self.columns}
+        new = {name: kind for name, kind in columns.items() if name.lower() not in known}
+        if new:
+            listed = {name.lower() for name in self.spark.table(self.name).columns}
+            if added := {name: kind for name, kind in new.items() if name.lower() not in listed}:
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({column_definitions(added)})")
+        if known:
+            self._optional |= declared ^ known
+        self.columns = self.columns | new
+
+    def spare(self, suffix: str) -> "Table":
+        """A table of the same shape beside this one, for rows that are on their way back into it."""
+        name, location = self.name + suffix, self.location + suffix
+        return Table(self.spark, name, location, self.columns, self.partition_by)
 
     def discover_partitions(self) -> None:
         """Bring the catalog in line with the folders that other sessions have left."""
@@ -92,11 +106,8 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The stored partitions, from the catalog alone."""
-        partitions = set()
-        for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            values = [unquote(part.partition("=")[2]) for part in row.partition.split("/")]
-            partitions.add(tuple(None if value == _NULL_PARTITION else value for value in values))
-        return partitions
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {_partition_of(row.partition.split("/")) for row in listed}
 
     def keys(self) -> set[Key]:
         """The stored keys, from the catalog alone."""
@@ -124,18 +135,30 @@ class Table:
         # default of 0 that would include the tasks of an application that was killed midway.
         attempt = f"'mapreduce.job.application.attempt.id' = '{random.randrange(1, 2**31)}'"
         with self._working_folder:
-            self._insert(f"INTO {self.name} WITH ({attempt})", self._arranged(rows))
+            self._insert(f"INTO {self.name} WITH ({attempt})", self.arranged(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. If the job fails, the old rows stay."""
-        self._supersede(self.partitions(), rows)
+        self.supersede(self.partitions(), self.arranged(rows))
 
     def replace(self, keys: Collection[Key], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of some keys. If the job fails, the old rows stay."""
         old = {partition for partition in self.partitions() if partition[0] in keys}
         # A lone key is named in the statement, which spares shuffling it and sorting by it.
         lone_key = tuple(keys) if len(keys) == 1 and len(self.partition_by) > 1 else ()
-        self._supersede(old, rows, within=lone_key)
+        self.supersede(old, self.arranged(rows), within=lone_key)
+
+    def supersede(self, old: set[Partition], rows: DataFrame, within: Partition = ()) -> None:
+        """Overwrite the rows' partitions as they come, then drop the old ones that got no rows.
+
+        Without the second step, a date that a corrected file lacks would keep its former trips.
+        Such dates are told by their having no new file, so the rows are read only by the write.
+        """
+        old_files = self._paths(old)
+        self._insert(self._overwriting("dynamic"), rows, within=within)
+        depth = len(self.partition_by)
+        folders = {tuple(path.split("/")[-depth - 1 : -1]) for path in self._paths(old) - old_files}
+        self.drop(old - set(map(_partition_of, folders)))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace just the partitions that the rows belong in. The rows aren't arranged first."""
@@ -143,46 +166,57 @@ class Table:
 
     def delete(self, keys: Collection[Key]) -> None:
         """Remove all rows of some keys. A key that isn't stored is ignored."""
-        for key in self.keys().intersection(keys):
-            self._empty((key,))
+        self._empty({(key,) for key in self.keys().intersection(keys)})
+
+    def drop(self, partitions: set[Partition]) -> None:
+        """Remove all rows of some partitions. No row is read."""
+        if partitions:
+            kept_keys = {partition[0] for partition in self.partitions() - partitions}
+            self._empty({gone if gone[0] in kept_keys else gone[:1] for gone in partitions})
 
     def clear(self) -> None:
         """Remove all rows."""
-        self._empty(())
+        self._empty({()})
 
-    def _supersede(self, old: set[Partition], rows: DataFrame, within: Partition = ()) -> None:
-        """Overwrite the rows' partitions, then empty the old ones that the rows don't have.
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows, spread over tasks as suits this table."""
+        return self._arrange(self._as_stored(rows)) if self._arrange else rows
 
-        Without the second step, a date that a corrected file lacks would keep its former trips.
-        """
-        new = self.partitions_for(rows) if old else set()
-        self._insert(self._overwriting("dynamic"), self._arranged(rows), within=within)
-        filled_keys = {partition[0] for partition in new}
-        for prefix in {left if left[0] in filled_keys else left[:1] for left in old - new}:
-            self._empty(prefix)
-
-    def _empty(self, prefix: Partition) -> None:
-        """Overwrite the partitions that start with some values with no rows."""
+    def _empty(self, prefixes: set[Partition]) -> None:
+        """Overwrite the partitions that start with any of these values with no rows."""
+        if not prefixes:
+            return
         nulls = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.columns.items()]
-        no_rows = self.spark.range(0).selectExpr(*nulls)
-        with self._working_folder:
-            self._insert(self._overwriting("static"), no_rows, within=prefix)
-        if len(prefix) == len(self.partition_by):
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._partition_spec(prefix)}")
+        no_rows = self.spark.range(0).selectExpr(*nulls).limit(0)
+        for prefix in prefixes:
+            with self._working_folder:
+                self._insert(self._overwriting("static"), no_rows, within=prefix)
+        if whole := [prefix for prefix in prefixes if len(prefix) == len(self.partition_by)]:
+            specs = ", ".join(map(self._partition_spec, whole))
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+
+    def _paths(self, partitions: set[Partition]) -> set[str]:
+        """The files under the keys of these partitions."""
+        keys = {partition[0] for partition in partitions}
+        return set(map(unquote, self.read(keys).inputFiles())) if keys else set()
 
     def _overwriting(self, mode: str) -> str:
         # The mode is set per statement, because the session's own setting belongs to the caller.
         return f"OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}')"
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        if self._arrange is None:
-            return rows
-        return self._arrange(rows.selectExpr(*map(quoted, self.columns)))
+    def _as_stored(self, rows: DataFrame, without: Collection[str] = ()) -> DataFrame:
+        lacking = self._optional and self._optional - {name.lower() for name in rows.columns}
+        return rows.selectExpr(
+            *[
+                f"CAST(NULL AS {kind}) {quoted(name)}" if name.lower() in lacking else quoted(name)
+                for name, kind in self.columns.items()
+                if name not in without
+            ]
+        )
 
     def _insert(self, target: str, rows: DataFrame, within: Partition = ()) -> None:
         """Run one INSERT, confined to the partitions that start with the values ``within``."""
-        named = self.partition_by[: len(within)]
-        rows = rows.selectExpr(*[quoted(name) for name in self.columns if name not in named])
+        rows = self._as_stored(rows, without=self.partition_by[: len(within)])
         spec = self._partition_spec(within) if within else ""
         try:
             # A micro-batch lives in a copy of the session, which has a table cache of its own.
@@ -195,3 +229,9 @@ class Table:
         for place, value in enumerate(prefix):
             parts[place] += f" = {sql_text(value)}"
         return f"PARTITION ({', '.join(parts)})"
+
+
+def _partition_of(folders: Sequence[str]) -> Partition:
+    """The values that folder names such as ``pickup_date=2023-03-12`` stand for."""
+    values = [unquote(folder.partition("=")[2]) for folder in folders]
+    return tuple(None if value == _NULL_PARTITION else value for value in values)

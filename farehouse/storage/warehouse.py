@@ -1,6 +1,7 @@
 """The warehouse: one folder, one database per layer, and the tables that several jobs share."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 from threading import RLock
 from urllib.parse import unquote
@@ -9,11 +10,12 @@ from pyspark.sql import SparkSession
 
 from farehouse import filesystem
 from farehouse.operators.layout import arrange_by_date
-from farehouse.schemas import BATCH, GOLD_COLUMNS, PART, SILVER_COLUMNS
-from farehouse.session import list_local_folders_directly, shared_folder
+from farehouse.schemas import BATCH, GOLD_COLUMNS, LOAD, PART, SILVER_COLUMNS
+from farehouse.session import shared_folder
 from farehouse.sources.feeds import FLEETS, Feed
 from farehouse.sqltext import require_plain_name, sql_text
-from farehouse.storage import compaction
+from farehouse.storage import compaction, rewriting
+from farehouse.storage.records import Record
 from farehouse.storage.table import Arrangement, Table
 
 
@@ -24,6 +26,9 @@ class Warehouse:
     ``<name>_silver.trips``. The files are the whole truth: a table is created, or found again in a
     session with a new catalog, when it is first asked for.
 
+    ``feeds`` are those that this job loads. The warehouse remembers every feed and column that any
+    job has given it, so a job that knows fewer of them can't make it lose the others.
+
     One application at a time may write. Any other must pass ``read_only``, which keeps it from
     taking the writer's unfinished compaction for an interrupted one.
     """
@@ -45,9 +50,8 @@ class Warehouse:
         self._read_only = read_only
         self._layers: set[str] = set()
         self._tables: dict[tuple[str, str], Table] = {}
+        self._remembered: dict[str, dict] = {}
         self._opening = RLock()
-        if self.location.startswith("file:"):
-            list_local_folders_directly(spark)
 
     @classmethod
     def temporary(cls, spark: SparkSession, feeds: Sequence[Feed] = FLEETS) -> "Warehouse":
@@ -62,6 +66,13 @@ class Warehouse:
                 return feed
         raise LookupError(f"The warehouse has no feed with the color {color}.")
 
+    def stored_feeds(self) -> list[Feed]:
+        """This job's feeds, and those that only other jobs have given a bronze table."""
+        own = {feed.name for feed in self.feeds}
+        others = [name for name in self.record_names("feeds") if name not in own]
+        definitions = filter(None, (self.record("feeds", name).read() for name in others))
+        return [*self.feeds, *[Feed(**definition) for definition in definitions]]
+
     def bronze(self, feed: Feed) -> Table:
         """A feed's accepted trips, extended by any columns that the feed has newly declared.
 
@@ -69,11 +80,16 @@ class Warehouse:
         lets one be replaced or withdrawn without rewriting the others.
         """
         partition_by = [BATCH, feed.pickup_date]
-        arrange = partial(
-            arrange_by_date, date_column=feed.pickup_date, time_column=feed.pickup_time
-        )
+        arrange = partial(arrange_by_date, date_column=feed.pickup_date)
+        with self._opening:
+            self._remember(self.record("feeds", feed.name), asdict(feed))
         return self.table("bronze", feed.name, feed.bronze_columns, partition_by, arrange)
 
+    def archive(self, feed: Feed) -> Table:
+        """The trips that have been moved out of a feed's bronze table, with all its columns."""
+        columns = {**self.bronze(feed).columns, LOAD: "bigint"}
+        return self.table("archive", feed.name, columns, [BATCH, feed.pickup_date, LOAD])
+
     def silver(self) -> Table:
         """All feeds' trips under common names, by pickup date."""
         return self.table("silver", "trips", SILVER_COLUMNS, ["pickup_date"], arrange_by_date)
@@ -96,18 +112,36 @@ class Warehouse:
         partition_by: Sequence[str],
         arrange: Arrangement | None = None,
     ) -> Table:
-        """Any table of a layer, created only if absent."""
+        """Any table of a layer, created only if absent. It keeps the columns that it has."""
+        record = self.record("columns", layer, name)
         with self._opening:
+            stored = record.read() or columns
             if (layer, name) not in self._tables:
                 sql_name, location = self.sql_name(layer, name), self.path(layer, name)
-                table = Table(self.spark, sql_name, location, columns, partition_by, arrange)
+                table = Table(self.spark, sql_name, location, stored, partition_by, arrange)
                 if not self._read_only:
                     compaction.recover(table)
                 self._tables[layer, name] = table
             table = self._tables[layer, name]
+            table.declare(stored)
             table.declare(columns)
+            self._remember(record, table.columns)
+        if not self._read_only:
+            rewriting.finish(table)
         return table
 
+    def holds(self, layer: str, name: str) -> bool:
+        """Whether anything has been written to a table."""
+        return filesystem.exists(self.spark, self.path(layer, name))
+
+    def record(self, *names: str) -> Record:
+        """One of the small facts that the warehouse keeps about itself."""
+        return Record(self.spark, self.path("_records", *names))
+
+    def record_names(self, *names: str) -> list[str]:
+        """The names that follow the given ones among the warehouse's records."""
+        return filesystem.subfolders(self.spark, self.path("_records", *names))
+
     def view(self, layer: str, name: str, query: str) -> str:
         """Create a view if it is absent, and return its qualified name."""
         view = self.sql_name(layer, name)
@@ -127,6 +161,11 @@ class Warehouse:
                 self._layers.add(layer)
         return f"{database}.{name}"
 
+    def _remember(self, record: Record, value: dict) -> None:
+        if not self._read_only and self._remembered.get(record.folder) != value:
+            record.write(value)
+            self._remembered[record.folder] = value
+
     def _create_database(self, database: str, location: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(location)}")
         found = unquote(self.spark.catalog.getDatabase(database).locationUri)

@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse import filesystem
-from farehouse.functions.wallclock import pickup_month
 from farehouse.operators.conform import to_common, with_load_time
 from farehouse.operators.frames import distinct_except, union_all
-from farehouse.operators.layout import arrange_compactly
+from farehouse.operators.layout import arrange_compactly, gather_strays
 from farehouse.operators.rollup import hourly_rollup
 from farehouse.operators.sieve import flag_possible_matches
 from farehouse.plans import bronze, gold
@@ -28,10 +27,16 @@ from farehouse.schemas import BATCH, LOADED_AT, PART, TRIP_IDENTITY, detail_colu
 from farehouse.session import checkpointed
 from farehouse.sources.feeds import Feed
 from farehouse.sources.folder import Delivery
-from farehouse.storage.table import Table
+from farehouse.storage.table import Table, has_key
 from farehouse.storage.warehouse import Warehouse
 from farehouse.streaming.sinks import SharedWriter, store_once, store_parts
-from farehouse.streaming.streams import MicroBatch, consume
+from farehouse.streaming.streams import (
+    BRONZE_AND_GOLD_JOB,
+    BRONZE_JOB,
+    GOLD_JOB,
+    MicroBatch,
+    consume,
+)
 
 _ROLLUP_INPUTS = detail_columns(
     "color", BATCH, "pickup_date", "pickup_datetime", "passenger_count", "total_amount"
@@ -52,20 +57,20 @@ _HALF_HOUR_COLUMNS = {
     PART: "int",
 }
 
+# A date with less than this share of a micro-batch's trips has only late or misdated ones.
+_STRAY_SHARE = 0.005
+
 
 def ingest_bronze(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
     """Load the accepted rows into bronze, each exactly once. Returns the stored trips."""
-
-    def sink(micro_batch: MicroBatch) -> None:
-        store_once(warehouse.bronze(micro_batch.batch.feed), micro_batch)
-
-    consume(warehouse, "bronze", deliveries, lambda rows, _: with_load_time(rows), sink)
+    sink = partial(_store_in_bronze, warehouse)
+    consume(warehouse, BRONZE_JOB, deliveries, lambda rows, _: with_load_time(rows), sink)
     return bronze.read_trips(warehouse)
 
 
 def maintain_gold(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
     """Keep gold current without storing any trips. Returns stored gold."""
-    consume(warehouse, "gold", deliveries, _keeping(_ROLLUP_INPUTS), _gold_sink(warehouse))
+    consume(warehouse, GOLD_JOB, deliveries, _keeping(_ROLLUP_INPUTS), _gold_sink(warehouse))
     return gold.read(warehouse)
 
 
@@ -74,11 +79,11 @@ def maintain_bronze_and_gold(warehouse: Warehouse, deliveries: Sequence[Delivery
     merge_into_gold = _gold_sink(warehouse)
 
     def sink(micro_batch: MicroBatch) -> None:
-        feed = micro_batch.batch.feed
-        store_once(warehouse.bronze(feed), micro_batch)
-        merge_into_gold(replace(micro_batch, rows=to_common(micro_batch.rows, feed)))
+        _store_in_bronze(warehouse, micro_batch)
+        trips = to_common(micro_batch.rows, micro_batch.batch.feed)
+        merge_into_gold(replace(micro_batch, rows=trips))
 
-    consume(warehouse, "bronze_gold", deliveries, lambda rows, _: with_load_time(rows), sink)
+    consume(warehouse, BRONZE_AND_GOLD_JOB, deliveries, lambda rows, _: with_load_time(rows), sink)
     return gold.read(warehouse)
 
 
@@ -96,21 +101,26 @@ def raise_time_order_alerts(warehouse: Warehouse, deliveries: Sequence[Delivery]
 def append_distinct_trips(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
     """Append each trip only the first time that it arrives. Returns all distinct trips.
 
-    Arriving trips are compared with the stored ones of just their own colors and months. Of a month
-    that only late trips arrive for, only the stored rows that may be among those are shuffled.
+    Files are roughly in time order, so a micro-batch fills only a few dates, and is compared in full
+    with the stored trips of just those. Of a date that only strays arrive for, only the stored rows
+    that may be among them are shuffled. Other dates aren't read.
     """
     table = _distinct_trip_table(warehouse)
 
     def append_new(micro_batches: Sequence[MicroBatch]) -> None:
         trips = union_all(each.rows for each in micro_batches)
-        trips = trips.select("*", pickup_month("pickup_datetime"))
-        month = F.col("pickup_month")
-        on_time = month.isNotNull() & month.isin([each.batch.month for each in micro_batches])
-        stored = flag_possible_matches(
-            table.read_beside(trips), trips.where(~on_time), trips.columns, "contested"
+        trips = checkpointed(trips.withColumn("pickup_date", F.col("pickup_datetime").cast("date")))
+        counts = dict(trips.groupBy(F.col("pickup_date").cast("string")).count().collect())
+        few = _STRAY_SHARE * sum(counts.values())
+        filled = has_key("pickup_date", [day for day in counts if counts[day] > few])
+        strays = has_key("pickup_date", [day for day in counts if counts[day] <= few])
+
+        stored = table.read([micro_batches[0].batch.feed.color])
+        beside_strays = flag_possible_matches(
+            stored.where(strays), trips.where(strays), trips.columns, "contested"
         )
-        known = stored.where(on_time | F.col("contested")).drop("contested")
-        table.append(distinct_except(trips, known))
+        known = stored.where(filled).unionByName(beside_strays.where("contested").drop("contested"))
+        table.append(gather_strays(distinct_except(trips, known), filled, "pickup_date"))
 
     writers = {delivery.batch.feed: SharedWriter(append_new) for delivery in deliveries}
 
@@ -150,13 +160,19 @@ def register_tables(warehouse: Warehouse) -> None:
         _alert_table(warehouse)
 
 
+def _store_in_bronze(warehouse: Warehouse, micro_batch: MicroBatch) -> None:
+    store_once(warehouse.bronze(micro_batch.batch.feed), micro_batch)
+    if micro_batch.starts_delivery:
+        bronze.delete_archived(warehouse, micro_batch.batch)
+
+
 def _alert_table(warehouse: Warehouse) -> Table:
     return warehouse.table("alerts", "reversed_trips", _ALERT_COLUMNS, [BATCH], arrange_compactly)
 
 
 def _distinct_trip_table(warehouse: Warehouse) -> Table:
-    columns = {**_DISTINCT_TRIP_COLUMNS, "pickup_month": "date"}
-    return warehouse.table("silver", "distinct_trips", columns, ["color", "pickup_month"])
+    columns = {**_DISTINCT_TRIP_COLUMNS, "pickup_date": "date"}
+    return warehouse.table("silver", "distinct_trips", columns, ["color", "pickup_date"])
 
 
 def _half_hour_table(warehouse: Warehouse) -> Table:

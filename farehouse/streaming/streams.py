@@ -11,16 +11,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from farehouse import filesystem
-from farehouse.operators.conform import accepted_rows, conform
+from farehouse.operators.conform import accepted_rows, conform, require_loadable
+from farehouse.plans.gold import STREAM_JOB, STREAM_RECORDS
 from farehouse.session import in_parallel
 from farehouse.sources.batches import Batch
 from farehouse.sources.feeds import Feed
-from farehouse.sources.folder import Delivery
+from farehouse.sources.folder import Delivery, SourceFolder
+from farehouse.sources.origins import Origin
+from farehouse.storage import ledger
 from farehouse.storage.warehouse import Warehouse
 
 # Bounds the work that a stop can undo. A single larger file still makes one micro-batch.
 MICRO_BATCH_BYTES = 256 * 1024**3
 
+# The jobs that write to the same tables as the batch jobs, and so appear in the ledger.
+BRONZE_JOB, GOLD_JOB, BRONZE_AND_GOLD_JOB = _LAYER_JOBS = ("bronze", STREAM_JOB, "bronze_gold")
+
 
 @dataclass(frozen=True, eq=False)
 class MicroBatch:
@@ -51,18 +57,16 @@ def consume(
     ``transform`` gets a stream of a feed's accepted rows in its declared schema, and only the
     columns that it keeps are read. Sinks of different deliveries are called concurrently. Call this
     again to resume after a stop, or to take up what has arrived since. Once the job has begun on a
-    batch's correction, it passes over whatever else comes of the original.
+    batch's correction, it passes over whatever else comes of the original. A delivery starts over,
+    and replaces what it had given, if one of its parts is replaced or a batch job has loaded it.
     """
     if len({delivery.batch.name for delivery in deliveries}) < len(deliveries):
         raise ValueError("Only the latest delivery of a batch can be streamed.")
 
     def run(delivery: Delivery) -> None:
         batch, written = delivery.batch, False
-        checkpoint = warehouse.path("_streams", job, batch.name, "correction")
-        if not delivery.is_correction:
-            if filesystem.exists(warehouse.spark, checkpoint):
-                return
-            checkpoint = warehouse.path("_streams", job, batch.name, "original")
+        if not (checkpoint := _checkpoint_for(warehouse, job, delivery)):
+            return
 
         def write(rows: DataFrame, number: int) -> None:
             nonlocal written
@@ -86,6 +90,28 @@ def consume(
     in_parallel(warehouse.spark, run, deliveries)
 
 
+def _checkpoint_for(warehouse: Warehouse, job: str, delivery: Delivery) -> str | None:
+    """The checkpoint that a delivery continues or starts; None if the job must pass it over."""
+    batch, record = delivery.batch, warehouse.record(STREAM_RECORDS, job, delivery.batch.name)
+    known, entry = record.read(), ledger.entry(warehouse, batch.name)
+    if known.get("correction") and not delivery.is_correction:
+        return None
+    parts = filesystem.file_states(warehouse.spark, [delivery.path])
+    origin = Origin.of_parts(parts)
+    if entry.state == ledger.WITHDRAWN and entry.settles(origin):
+        return None
+
+    start = known.get("start", 0)
+    if not known or known["run"] != entry.run or not known["parts"].items() <= parts.items():
+        require_loadable({batch: SourceFolder(warehouse.spark, delivery.folder).read(delivery)})
+        start += 1
+    now = {"start": start, "run": entry.run, "correction": delivery.is_correction, "parts": parts}
+    if now != known and job in _LAYER_JOBS:
+        ledger.begin(warehouse, batch, origin)
+    record.write(now)
+    return warehouse.path("_streams", job, batch.name, str(start))
+
+
 def _read_stream(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     spark = warehouse.spark
     return (

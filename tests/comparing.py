@@ -10,6 +10,10 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from farehouse.expected import expected_sql, over_layers
+from farehouse.operators.rollup import hourly_rollup
+from farehouse.plans import bronze, gold, silver
+from farehouse.schemas import TRIP_COLUMNS
+from farehouse.storage.warehouse import Warehouse
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -53,6 +57,14 @@ def assert_matches_sql(
     assert_same_rows(actual, expected.fetchall())
 
 
+def assert_equals_a_rebuild(warehouse: Warehouse, trips: int) -> None:
+    """Bronze has this many trips, and silver and gold are what a rebuild from it would give."""
+    stored = bronze.read_trips(warehouse)
+    assert stored.count() == trips
+    assert_same_rows(silver.read(warehouse), stored.select(*TRIP_COLUMNS))
+    assert_same_rows(gold.read(warehouse), hourly_rollup(stored))
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark prints for a frame, with every operator's details."""
     with redirect_stdout(StringIO()) as printed:

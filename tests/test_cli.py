@@ -85,6 +85,14 @@ def test_batches_are_corrected_withdrawn_and_published(run, result, inbox):
     for layer in ("gold", "published"):
         query = f"SELECT color, total_amount FROM {{name}}_{layer}.trips_by_hour"
         assert result("sql", query) == [("yellow", 12.0)]
+    assert [state for _, state, *_ in result("ledger")] == ["withdrawn", "loaded"]
+
+    run("archive", "2023-02-01")
+    assert result("sql", "SELECT total_amount FROM {name}_archive.yellow_tripdata") == [(12.0,)]
+    run("withdraw", "yellow", "2023-01")
+    report = ("report", "monthly_average_amount", *JANUARY)
+    assert result(*report) == []
+    assert result(*report, "--published") == [("yellow", 2023, 1, 12.0)]
 
 
 def test_the_further_tables_are_built_from_bronze(run, result, inbox):

@@ -7,8 +7,9 @@ from datetime import date, datetime
 import pytest
 
 from farehouse import YELLOW
-from farehouse.operators.conform import MissingColumnsError, accepted_rows, conform, rejected_rows
+from farehouse.operators.conform import accepted_rows, conform, rejected_rows
 from farehouse.schemas import BATCH
+from farehouse.sources.origins import MissingColumnsError
 from tests.building import GREEN_JANUARY, YELLOW_JANUARY, trip
 from tests.comparing import rows_of
 
@@ -39,6 +40,14 @@ def test_a_fraction_is_cut_toward_zero_and_an_impossible_value_becomes_null(inbo
     assert rows_of(result, "VendorID", "ehail_fee") == [(0, 1), (1, -1), (2, None), (3, None)]
 
 
+def test_a_guarded_value_is_cast_from_text_or_fails_the_job(inbox):
+    as_text = {"total_amount": "string"}
+    readable = conformed(inbox, [trip(total_amount="10.5"), trip(total_amount=None)], types=as_text)
+    assert rows_of(readable, "total_amount") == [(None,), (10.5,)]
+    with pytest.raises(Exception, match="total_amount that is no double: 10,50"):
+        conformed(inbox, [trip(total_amount="10,50")], types=as_text).collect()
+
+
 def test_a_time_that_daylight_saving_skips_stays_as_it_is(inbox):
     result = conformed(inbox, [trip("2023-03-12 02:30")])
     assert rows_of(result, "tpep_pickup_datetime") == [(datetime(2023, 3, 12, 2, 30),)]

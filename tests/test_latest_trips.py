@@ -4,10 +4,10 @@ import math
 
 import pytest
 
-from farehouse.plans import latest_trips
+from farehouse.plans import bronze, changes, latest_trips, silver
 from farehouse.schemas import BATCH
-from tests.building import GREEN_JANUARY, YELLOW_FEBRUARY, YELLOW_JANUARY, trip
-from tests.comparing import assert_same_rows
+from tests.building import GREEN_JANUARY, YELLOW_FEBRUARY, YELLOW_JANUARY, data_files, trip
+from tests.comparing import assert_same_rows, rows_of
 
 # The vendor tells the trips apart.
 FILES = {
@@ -51,3 +51,35 @@ def test_the_latest_batch_wins_in_any_order(warehouse, inbox, order):
             (YELLOW_FEBRUARY.name, None, 6.0, 1.0),
         ],
     )
+
+
+def test_only_the_dates_with_a_superseded_row_are_rewritten(warehouse, inbox):
+    january = [trip(f"2023-01-{day}", vendor_id=vendor) for day in (14, 15, 16) for vendor in (1, 2)]
+    latest_trips.upsert(warehouse, YELLOW_JANUARY, inbox.accepted(january))
+    before = data_files(latest_trips.open_table(warehouse))
+
+    late = [trip("2023-01-15", total_amount=5.0), trip("2023-01-16", vendor_id=6)]
+    latest_trips.upsert(warehouse, YELLOW_FEBRUARY, inbox.accepted(late, YELLOW_FEBRUARY))
+    gone = before - data_files(latest_trips.open_table(warehouse))
+    assert gone == {path for path in before if "2023-01-15" in path}
+    assert rows_of(latest_trips.read(warehouse), "total_amount") == [(5.0,)] + [(10.0,)] * 6
+
+
+def test_corrections_and_withdrawals_reach_the_side_tables(warehouse, inbox):
+    def amounts():
+        assert_same_rows(silver.details(warehouse).read(), bronze.read_trips(warehouse))
+        return rows_of(latest_trips.read(warehouse), "vendor_id", "total_amount")
+
+    january = [trip(vendor_id=vendor, total_amount=50.0) for vendor in (1, 2, 3)]
+    files = inbox.deliver(YELLOW_JANUARY, january)
+    files |= inbox.deliver(YELLOW_FEBRUARY, [trip(vendor_id=1, total_amount=7.0)])
+    changes.apply_deliveries(warehouse, files)
+    silver.overwrite_details(warehouse, bronze.read_trips(warehouse))
+    for batch in files:
+        latest_trips.upsert(warehouse, batch, bronze.read_batches(warehouse, [batch]))
+
+    cheaper = [trip(vendor_id=vendor, total_amount=20.0) for vendor in (1, 2)]
+    changes.apply_deliveries(warehouse, inbox.deliver(YELLOW_JANUARY, cheaper, correction=True))
+    assert amounts() == [(1, 7.0), (2, 20.0)]
+    changes.withdraw_batch(warehouse, YELLOW_FEBRUARY)
+    assert amounts() == [(1, 20.0), (2, 20.0)]

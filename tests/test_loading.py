@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from farehouse import YELLOW, Batch, presets
-from farehouse.operators.conform import MissingColumnsError
 from farehouse.plans import bronze, changes, landing, quarantine, queries
 from farehouse.schemas import BATCH, LOADED_AT
+from farehouse.sources.origins import MissingColumnsError
 from tests.building import (
     GREEN_JANUARY,
     YELLOW_FEBRUARY,

@@ -6,15 +6,13 @@ from datetime import date
 import pytest
 
 from farehouse import YELLOW, Batch, Period, refresh
-from farehouse.operators.conform import MissingColumnsError
-from farehouse.operators.rollup import hourly_rollup
 from farehouse.plans import bronze, changes, gold, silver
 from farehouse.plans.arrivals import load_arrivals
 from farehouse.plans.refresh import register_layers
 from farehouse.presets import JANUARY_TO_MAY
 from farehouse.quality.reconciliation import stale_dates
 from farehouse.reports.fares import monthly_average_amount
-from farehouse.schemas import TRIP_COLUMNS
+from farehouse.sources.origins import MissingColumnsError
 from tests.building import (
     GREEN_FEBRUARY,
     GREEN_JANUARY,
@@ -24,7 +22,7 @@ from tests.building import (
     open_warehouse,
     trip,
 )
-from tests.comparing import assert_same_rows, physical_plan, rows_of
+from tests.comparing import assert_equals_a_rebuild, physical_plan, rows_of
 
 FILES = {
     YELLOW_JANUARY: [trip("2023-01-15"), trip("2023-01-16"), trip("2023-02-01"), trip(None)],
@@ -47,13 +45,6 @@ def refreshed(warehouse, source):
     return warehouse
 
 
-def assert_equals_a_rebuild(warehouse, trips):
-    stored = bronze.read_trips(warehouse)
-    assert stored.count() == trips
-    assert_same_rows(silver.read(warehouse), stored.select(*TRIP_COLUMNS))
-    assert_same_rows(gold.read(warehouse), hourly_rollup(stored))
-
-
 def stop(*_arguments):
     raise InterruptedError
 
@@ -205,3 +196,34 @@ def test_a_stopped_update_finds_the_same_files_due_again(warehouse, source, monk
     restarted = open_warehouse(warehouse.spark, warehouse.location)
     assert len(update(restarted, source)) == 4
     assert_equals_a_rebuild(restarted, trips=8)
+
+
+def test_an_update_knows_what_a_refresh_and_a_withdrawal_have_done(refreshed, source):
+    assert update(refreshed, source) == []
+    changes.withdraw_batch(refreshed, YELLOW_JANUARY)
+    assert update(open_warehouse(refreshed.spark, refreshed.location), source) == []
+    assert_equals_a_rebuild(refreshed, trips=4)
+
+
+def test_an_update_brings_back_the_correction_that_a_refresh_undid(warehouse, inbox, source):
+    inbox.write(YELLOW_JANUARY, [trip()], correction=True)
+    update(warehouse, source)
+    refresh(warehouse, source, "2023-01", "2023-01")
+    assert update(warehouse, source) == ["yellow_resent_2023_01"]
+    assert_equals_a_rebuild(warehouse, trips=5)
+
+
+def test_the_id_of_a_finished_run_starts_afresh(warehouse, source):
+    refresh(warehouse, source, "2023-01", "2023-01", run_id="nightly")
+    warehouse.silver().clear()
+    refresh(warehouse, source, "2023-01", "2023-01", run_id="nightly")
+    assert_equals_a_rebuild(warehouse, trips=5)
+
+
+def test_a_stopped_run_skips_nothing_once_a_file_has_changed(warehouse, inbox, source, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(gold, "rebuild", stop)
+        refresh(warehouse, source, "2023-01", "2023-01", run_id="nightly")
+    inbox.write(YELLOW_JANUARY, [trip()], correction=True)
+    refresh(warehouse, source, "2023-01", "2023-01", run_id="nightly", corrections=True)
+    assert_equals_a_rebuild(warehouse, trips=2)

@@ -1,11 +1,15 @@
 """Publishing silver and gold while reports read them."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from farehouse.analyses import ANALYSES
+from farehouse.layers import PublishedLayers
 from farehouse.plans import releases as releases_module
 from farehouse.plans.refresh import register_layers
 from farehouse.plans.releases import Releases
-from tests.building import YELLOW_FEBRUARY, open_warehouse, trip
+from tests.building import YELLOW_FEBRUARY, YELLOW_JANUARY, open_warehouse, trip
 from tests.comparing import rows_of
 
 
@@ -42,6 +46,19 @@ def test_a_report_keeps_its_release_while_the_views_move_on(warehouse, releases,
     assert amounts(*views(warehouse)) == [2.0, 2.0]
 
 
+def test_a_report_during_a_publish_gives_the_old_answer_or_the_new(releases, newer):
+    def report():
+        layers = PublishedLayers(releases.current(), [YELLOW_JANUARY, YELLOW_FEBRUARY])
+        return tuple(rows_of(ANALYSES["monthly_average_amount"](layers)))
+
+    answers = [report()]
+    with ThreadPoolExecutor(1) as pool:
+        publishing = pool.submit(releases.publish, newer)
+        while not publishing.done():
+            answers.append(report())
+    assert {*answers, report()} == {(("yellow", 2023, 1, 1.0),), (("yellow", 2023, 2, 2.0),)}
+
+
 def test_a_half_written_release_is_never_seen(warehouse, releases, inbox, newer, monkeypatch):
     def stop(*_arguments):
         raise InterruptedError

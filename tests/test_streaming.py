@@ -6,14 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from farehouse import YELLOW
+from farehouse import YELLOW, refresh
 from farehouse.operators.conform import accepted_trips
+from farehouse.operators.frames import distinct_except
 from farehouse.operators.rollup import hourly_rollup
-from farehouse.plans import bronze
+from farehouse.plans import bronze, changes, gold
 from farehouse.quality.time_order import violations
 from farehouse.schemas import LOADED_AT, TRIP_IDENTITY
 from farehouse.streaming import jobs, streams
-from tests.building import YELLOW_FEBRUARY, YELLOW_JANUARY, open_warehouse, trip
+from tests.building import GREEN_JANUARY, YELLOW_FEBRUARY, YELLOW_JANUARY, open_warehouse, trip
 from tests.comparing import assert_same_rows, rows_of
 
 BATCHES = [YELLOW_JANUARY, YELLOW_FEBRUARY]
@@ -108,6 +109,49 @@ def test_a_correction_in_several_parts_replaces_its_whole_batch(job, warehouse,
     catch_up_and_compare(job, warehouse, inbox)
 
 
+def test_a_second_correction_replaces_the_first(warehouse, inbox):
+    for trips in ([trip(total_amount=2.0)], [trip(total_amount=3.0), trip("2023-01-20")]):
+        inbox.write(YELLOW_JANUARY, trips, correction=True)
+        catch_up_and_compare(jobs.maintain_bronze_and_gold, warehouse, inbox)
+
+
+def test_a_refresh_keeps_the_gold_that_only_a_stream_has_summed(warehouse, inbox):
+    inbox.write(YELLOW_FEBRUARY, [trip("2023-02-10", total_amount=2.0)])
+    jobs.maintain_gold(warehouse, inbox.arrived(BATCHES))
+    inbox.write(YELLOW_JANUARY, [trip(total_amount=1.0)])
+    inbox.write(GREEN_JANUARY, [])
+    refresh(warehouse, inbox.path, "2023-01", "2023-01")
+    assert rows_of(gold.read(warehouse), "total_amount") == [(1.0,), (2.0,)]
+
+    changes.withdraw_batch(warehouse, YELLOW_FEBRUARY)
+    streamed = jobs.maintain_gold(warehouse, inbox.arrived(BATCHES))
+    assert rows_of(streamed, "total_amount") == [(1.0,)]
+
+
+def test_a_stream_does_not_double_the_parts_that_a_batch_job_has_loaded(warehouse, inbox):
+    inbox.write(YELLOW_JANUARY, [trip()], part=0)
+    jobs.maintain_bronze_and_gold(warehouse, inbox.arrived(BATCHES))
+    inbox.write(YELLOW_JANUARY, [trip("2023-01-20")], part=1)
+    changes.apply_deliveries(warehouse, inbox.read_all([YELLOW_JANUARY]))
+    catch_up_and_compare(jobs.maintain_bronze_and_gold, warehouse, inbox)
+
+
+def test_a_micro_batch_is_not_compared_with_the_whole_stored_month(warehouse, inbox, monkeypatch):
+    compared = []
+
+    def counting(rows, known):
+        compared.append(known.count())
+        return distinct_except(rows, known)
+
+    monkeypatch.setattr(streams, "MICRO_BATCH_BYTES", 1)
+    monkeypatch.setattr(jobs, "distinct_except", counting)
+    for day in range(1, 7):
+        own_day = [trip(f"2023-01-0{day}", minutes=length) for length in range(300)]
+        inbox.write(YELLOW_JANUARY, [*own_day, trip("2023-01-01")], part=day)
+    assert jobs.append_distinct_trips(warehouse, inbox.arrived(BATCHES)).count() == 1800
+    assert len(compared) == 6 and max(compared) == 1
+
+
 def test_an_original_that_comes_after_its_correction_is_passed_over(warehouse, inbox):
     inbox.write(YELLOW_JANUARY, [trip(total_amount=2.0)], correction=True)
     inbox.write(YELLOW_JANUARY, [trip(total_amount=1.0)])

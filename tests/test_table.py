@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farehouse import YELLOW, Warehouse
 from farehouse.plans import bronze
 from farehouse.storage.compaction import compact
+from farehouse.storage.rewriting import rewrite
 from tests.building import YELLOW_FEBRUARY, YELLOW_JANUARY, data_files, open_warehouse, trip
 from tests.comparing import rows_of
 
@@ -45,6 +46,20 @@ def test_replacing_a_key_also_removes_the_partitions_that_it_no_longer_has(table
     assert rows_of(table.read()) == [("b", FIRST, 3)]
 
 
+def test_a_replacement_reads_its_rows_only_to_write_them(spark, table):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("date")
+    def counted_day():
+        reads.add(1)
+        return FIRST
+
+    rows = spark.range(1).withColumns({"batch": F.lit("a"), "day": counted_day(), "value": F.lit(9)})
+    table.replace(["a"], rows)
+    assert reads.value == 1
+    assert rows_of(table.read(["a"])) == [("a", FIRST, 9)]
+
+
 def test_an_append_matches_columns_by_name(table, frame):
     table.append(frame([("b", FIRST, 4)]).select("value", "day", "batch"))
     assert rows_of(table.read()) == [*ROWS, ("b", FIRST, 4)]
@@ -94,6 +109,29 @@ class Killed(BaseException):
     """Stands for the end of the process, which no handler gets to see."""
 
 
+def test_a_rewrite_that_is_killed_is_finished_on_reopening(warehouse, table):
+    def die(*_arguments):
+        table.delete(["a"])
+        raise Killed
+
+    table.supersede = die
+    old = {partition for partition in table.partitions() if partition[0] == "a"}
+    with pytest.raises(Killed):
+        rewrite(table, old, table.read(["a"]).where("value < 2"))
+    reopened = open_warehouse(warehouse.spark, warehouse.location)
+    found = reopened.table("test", "rows", COLUMNS, ["batch", "day"])
+    assert rows_of(found.read()) == [row for row in ROWS if row[2] != 2]
+
+
+def test_a_record_that_a_stop_cut_short_keeps_its_earlier_value(warehouse, tmp_path):
+    record = warehouse.record("fact")
+    record.write({"value": 1})
+    (tmp_path / "warehouse" / "_records" / "fact" / "000001.json").write_text('{"val')
+    assert record.read() == {"value": 1}
+    record.write({"value": 3})
+    assert record.read() == {"value": 3}
+
+
 @pytest.fixture
 def fragmented(warehouse, inbox):
     """Yellow bronze, with January's two partitions in several files each and February's in one."""
