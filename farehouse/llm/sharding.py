@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from farehouse.llm.arrays import scramble
 from farehouse.llm.columns import unused_name
 from farehouse.llm.tasks import ship_package
-from farehouse.sqltext import quoted
 
 # Rows are numbered within ranges of their hashes. Only the ranges' sizes are collected.
 _RANGE_BITS = 16
@@ -25,6 +24,10 @@ _RANGE_BITS = 16
 _CROWD = 1_000
 
 _ROUNDS = 8
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True)
@@ -111,10 +114,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str], name: str) -> tuple[DataFr
 
     Each range of hashes is sorted on its own, and starts where the counts of the earlier ones end.
     """
-    values = [F.col(f"row.{quoted(key)}") for key in keys]
+    plain = {column: f"value_{place}" for place, column in enumerate(rows.columns)}
+    values = [F.col(plain[key]) for key in keys]
     order = [F.xxhash64(*values), *values]
-    hash_range = F.shiftright(order[0], 64 - _RANGE_BITS).alias("range")
-    ranged = rows.select(F.struct("*").alias("row")).select("row", hash_range)
+    ranged = rows.toDF(*plain.values())
+    ranged = ranged.withColumn("range", F.shiftright(order[0], 64 - _RANGE_BITS))
 
     ranges = ranged.groupBy("range").count().toArrow().sort_by("range")
     counts = ranges["count"].to_numpy()
@@ -123,27 +127,29 @@ def number_rows(rows: DataFrame, keys: Sequence[str], name: str) -> tuple[DataFr
 
     def numbered(chosen: np.ndarray, number: Callable[..., DataFrame]) -> DataFrame:
         starts = rows.sparkSession.createDataFrame(ranges.filter(chosen))
-        return number(ranged.join(F.broadcast(starts), "range"), order)
+        placed = number(ranged.join(F.broadcast(starts), "range"), order)
+        return placed.select(*plain.values(), "number").toDF(*plain, name)
 
     result = numbered(~crowded, _number_each)
     if crowded.any():
         result = result.union(numbered(crowded, _number_repeats))
-    return result.select("row.*", F.col("number").alias(name)), int(counts.sum())
+    return result, int(counts.sum())
 
 
 def _number_each(ranged: DataFrame, order: list[Column]) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
-    return ranged.select("row", (F.col("start") + place).alias("number"))
+    return ranged.withColumn("number", F.col("start") + place)
 
 
 def _number_repeats(ranged: DataFrame, order: list[Column]) -> DataFrame:
     """The same numbers, but a row's copies travel as a count and are spread out again in blocks."""
     window = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Spark can't group by every type, so rows are told apart by how they are spelled out.
     return (
-        ranged.groupBy("range", "start", "row")
-        .count()
+        ranged.groupBy(F.to_json(F.struct("*"), _EXACT_TIMES))
+        .agg(F.count("*").alias("count"), *[F.first(name).alias(name) for name in ranged.columns])
         .withColumn("stop", F.col("start") + F.sum("count").over(window))
-        .selectExpr("row", "stop", f"explode(sequence(stop - count, stop - 1, {_CROWD})) AS block")
+        .selectExpr("*", f"explode(sequence(stop - count, stop - 1, {_CROWD})) AS block")
         .repartition("block")
-        .selectExpr("row", f"explode(sequence(block, least(block + {_CROWD}, stop) - 1)) AS number")
+        .selectExpr("*", f"explode(sequence(block, least(block + {_CROWD}, stop) - 1)) AS number")
     )
