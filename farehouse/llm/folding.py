@@ -1,4 +1,4 @@
-"""Folding texts so that disguised spellings of a word, such as "ÌD10T", all read the same."""
+"""Folding texts so that disguised spellings of a word, such as "ＩD10T", all read the same."""
 
 import re
 import unicodedata
@@ -8,7 +8,7 @@ import numpy as np
 
 from farehouse.llm.arrays import code_points, map_characters
 
-# Cyrillic, Greek and other letters that look like a Latin one, beyond what Unicode decomposes.
+# Cyrillic, Greek and other letters that look like a Latin one, beyond what Unicode normalises.
 # Small L counts as i: it can't be told from capital I, and the same digit stands for both.
 _HOMOGLYPHS = {
     "a": "АаΑαɑ",
@@ -45,13 +45,15 @@ _INVISIBLE = 0
 
 
 def fold(texts: Sequence[str]) -> list[str]:
-    """Each text as lower-case words without accents, with one space before and after each word.
+    """Each text as lower-case words, with one space before and after each word.
 
     Look-alike letters become Latin ones, and invisible characters go. Digits, ``@`` and ``$`` are
-    read as letters where they touch a letter; a number stays a number.
+    read as letters where they touch a letter; a number stays a number. Accents stay too, as in many
+    languages they tell a harmless word from an insult.
     """
     if not texts:
         return []
+    texts = [unicodedata.normalize("NFKC", text) for text in texts]
     codes = map_characters(code_points("".join(f" {text}  " for text in texts)), _folded_character)
     codes[np.cumsum([len(text) + 3 for text in texts]) - 1] = ord("\n")
     codes = codes[codes != _INVISIBLE]
@@ -63,11 +65,7 @@ def fold(texts: Sequence[str]) -> list[str]:
 def _folded_character(character: str) -> int:
     if unicodedata.category(character) in ("Cf", "Me", "Mn"):
         return _INVISIBLE
-    base = character if character in _LATIN else unicodedata.normalize("NFKD", character)[0]
-    # A syllable that decomposes into several letters, as in Korean, is no accented letter.
-    if unicodedata.category(base) == "Lo":
-        base = character
-    base = _LATIN.get(base) or _LATIN.get(base.lower()) or base.lower()[0]
+    base = _LATIN.get(character) or character.lower()[0]
     return ord(base if unicodedata.category(base)[0] in "LMN" or base in "@$" else " ")
 
 

@@ -19,7 +19,9 @@ _STEM_LENGTHS = range(4, 11)
 # Before any evidence, about one term in a thousand is taken to be toxic.
 _PRIOR_LOG_ODDS = -7.0
 # What each clean document that has a term counts against it.
-_CLEAN_LOG_ODDS = -8.0
+_CLEAN_LOG_ODDS = -4.0
+# Flagging a clean text is this many times worse than missing one hit in a toxic one.
+_FALSE_HIT_COST = 4
 # What remains of a document's evidence each time a chosen term explains it.
 _UNEXPLAINED = 0.7
 _MIN_WEIGHT = 0.2
@@ -32,7 +34,8 @@ def learn_lexicon(
 
     Up to ``max_examples`` documents of each label are used, and equal texts count once. Spark
     counts all their words and stems. Only the ``max_candidates`` most telling are collected, each
-    with the examples that it occurs in. A term's weight is the probability that it is toxic.
+    with the examples that it occurs in. A term's weight is the probability that it is toxic, lowered
+    by its harmless uses.
 
     Null and contradictory labels are ignored. Without both labels the lexicon is empty.
     """
@@ -95,7 +98,7 @@ def _candidates(examples: DataFrame, surprise: float, limit: int) -> DataFrame:
         .where(F.col("term").isNotNull())
         .groupBy("term")
         .agg(*sums)
-        .where((F.col("toxic") > 1) & (log_odds > 0))
+        .where(F.col("toxic") > 1 + _FALSE_HIT_COST * F.col("clean"))
         .orderBy(log_odds.desc(), "term")
         .limit(limit)
         .select("term", "clean")
@@ -114,15 +117,17 @@ def _choose_terms(occurrences: pa.Table) -> dict[str, float]:
     terms = pc.index_in(occurrences["term"], pa.array(names, pa.string())).to_numpy()
     documents = occurrences["doc_id"].to_numpy()
     evidence = occurrences["evidence"].to_numpy() * occurrences["count"].to_numpy()
-    prior = np.full(len(names), _PRIOR_LOG_ODDS)
-    prior[terms] += occurrences["clean"].to_numpy() * _CLEAN_LOG_ODDS
+    toxic, clean = np.bincount(terms, occurrences["count"].to_numpy()), np.zeros(len(names))
+    clean[terms] = occurrences["clean"].to_numpy()
+    purity = toxic / (toxic + _FALSE_HIT_COST * clean)
+    prior = _PRIOR_LOG_ODDS + clean * _CLEAN_LOG_ODDS
     openings = [name[:-1] if name.endswith("*") else f"{name} " for name in names]
 
     weights = {}
     for _ in names:
         log_odds = prior + np.bincount(terms, evidence)
         best = log_odds.argmax()
-        weight = float(np.exp(-np.logaddexp(0, -log_odds[best])))
+        weight = float(purity[best] * np.exp(-np.logaddexp(0, -log_odds[best])))
         if weight < _MIN_WEIGHT:
             break
         weights[names[best]], taken = weight, openings[best]
