@@ -38,6 +38,9 @@ _WORD_KINDS = {
 }
 _FEATURES = 2 * (len(_WORD_KINDS) + 4) + 3
 
+# Shares count every text as this much longer, so that a few words don't make them extreme.
+_ADDED_WORDS = 8
+
 # Strengths lie on a grid, which makes their exact distribution a table of bounded size.
 _MAX_STRENGTH = 64
 _GRID = 1024
@@ -140,7 +143,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     count = np.maximum(words.counts, 1)
 
     def share(chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(words.rows[chosen], minlength=len(texts)) / count
+        return np.bincount(words.rows[chosen], minlength=len(texts)) / (count + _ADDED_WORDS)
 
     kinds = [pc.match_substring_regex(words.vocabulary, kind) for kind in _WORD_KINDS.values()]
     shares = np.column_stack(
