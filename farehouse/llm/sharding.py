@@ -146,7 +146,7 @@ def _number_repeats(ranged: DataFrame, order: list[Column]) -> DataFrame:
     window = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # Spark can't group by every type, so rows are told apart by how they are spelled out.
     return (
-        ranged.groupBy(F.to_json(F.struct("*"), _EXACT_TIMES))
+        ranged.groupBy(F.to_json(F.struct(*ranged.columns), _EXACT_TIMES))
         .agg(F.count("*").alias("count"), *[F.first(name).alias(name) for name in ranged.columns])
         .withColumn("stop", F.col("start") + F.sum("count").over(window))
         .selectExpr("*", f"explode(sequence(stop - count, stop - 1, {_CROWD})) AS block")
