@@ -32,11 +32,16 @@ _WORD_KINDS = {
     "capitalised": r"^[A-Z]",
     "with a digit": r"[0-9]",
     "with a symbol": r"[#$%&*<=>@\[\\\]^_{|}~]",
+    "only punctuation": r"^[[:punct:]]+$",
     "heaped punctuation": r"[[:punct:]]{2}",
     "ending a sentence": r"[.?…。]$",
     "short": r"^.{1,3}$",
+    "overlong": r"^.{25}",
 }
-_FEATURES = 2 * (len(_WORD_KINDS) + 4) + 3
+_FEATURES = 2 * (len(_WORD_KINDS) + 4) + 1
+
+# Each share is a feature twice: as it is, and held to the range in which junk starts to show.
+_TELLING_SHARES = (0.05, 0.3)
 
 # Shares count every text as this much longer, so that a few words don't make them extreme.
 _ADDED_WORDS = 8
@@ -59,7 +64,7 @@ class Ranker:
         """The strength of each text. One without words gets the lowest there is."""
         features = text_features(texts)
         linear = (features * self.weights).sum(axis=1) + self.offset
-        strength = np.where(features.any(axis=1), linear, -np.inf)
+        strength = np.where(features[:, -1], linear, -np.inf)
         return pa.array(np.round(strength.clip(-_MAX_STRENGTH, _MAX_STRENGTH) * _GRID) / _GRID)
 
 
@@ -138,12 +143,11 @@ def rank_quality(
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """A row of statistics per text that need no word list. A text without words gets zeros."""
+    """A row of statistics per text that need no word list. The last says if it has any word."""
     words, lines = split_words(texts), split_lines(texts)
-    count = np.maximum(words.counts, 1)
 
     def share(chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(words.rows[chosen], minlength=len(texts)) / (count + _ADDED_WORDS)
+        return np.bincount(words.rows[chosen], minlength=len(texts)) / (words.counts + _ADDED_WORDS)
 
     kinds = [pc.match_substring_regex(words.vocabulary, kind) for kind in _WORD_KINDS.values()]
     shares = np.column_stack(
@@ -155,9 +159,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
             _repeated_share(lines, 1),
         ]
     )
-    characters = pc.utf8_length(texts).to_numpy()
-    sizes = np.column_stack([count, characters / count, count / np.maximum(lines.counts, 1)])
-    return np.hstack([shares, shares**2, np.log1p(sizes)]) * (words.counts > 0)[:, None]
+    return np.column_stack([shares, shares.clip(*_TELLING_SHARES), words.counts > 0])
 
 
 def _repeated_share(parts: Parts, width: int) -> np.ndarray:
