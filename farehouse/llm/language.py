@@ -3,6 +3,7 @@
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,6 @@ UNDETERMINED = "und"
 MAX_MODEL_CELLS = 2**24
 
 _SLICE_BYTES = 2**17
-_LETTER = r"\pL"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -41,7 +41,7 @@ class LanguageModel:
         for place, (prior, row) in enumerate(zip(self.log_priors, self.log_probabilities)):
             joint[place] = prior + np.bincount(rows, counts * row.take(buckets), len(texts))
         posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-        lettered = pa.array([any(map(str.isalpha, text)) for text in texts.to_pylist()], pa.bool_())
+        lettered = _has_letter(texts)
         likeliest = pa.array(self.languages).take(joint.argmax(axis=0))
         fields = {
             "lang_pred": pc.if_else(lettered, likeliest, UNDETERMINED),
@@ -60,34 +60,30 @@ def fit_languages(
     all buckets alike, so that an unseen n-gram costs a rare language as much as a common one.
     """
     buckets = 2**bucket_bits
-    taught = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    most = MAX_MODEL_CELLS // buckets
-    documents = dict(taught.groupBy("lang").count().orderBy("lang").limit(most + 1).collect())
-    if len(documents) > most:
+    taught, most = docs.where(F.col("lang").isNotNull()), MAX_MODEL_CELLS // buckets
+    names = taught.select("lang").distinct().orderBy("lang").limit(most + 1).toArrow()["lang"]
+    if len(names) > most:
         raise ValueError(f"{bucket_bits} bucket bits leave room for {most} languages only.")
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = pc.index_in(batch["lang"], pa.array(list(documents), batch["lang"].type))
-            for place in places.unique():
-                texts = batch["text"].filter(pc.equal(places, place))
-                counts = np.zeros(buckets, np.int64)
-                for part in text_slices(texts, _SLICE_BYTES):
-                    for _, hashed in _ngrams(texts[part], max_order, bucket_bits):
-                        counts += np.bincount(hashed, minlength=buckets)
-                seen = np.flatnonzero(counts)
-                yield pa.record_batch({"cell": place.as_py() * buckets + seen, "n": counts[seen]})
+            places = pc.index_in(batch["lang"], names)
+            for place in places.unique().to_pylist():
+                sums = _tally(batch["text"].filter(pc.equal(places, place)), max_order, bucket_bits)
+                seen = np.flatnonzero(sums)
+                yield pa.record_batch({"cell": place * len(sums) + seen, "n": sums[seen]})
 
     ship_package(docs.sparkSession)
     partial = taught.select("lang", readable_text()).mapInArrow(count_batches, "cell long, n long")
-    cells, sums = partial.groupBy("cell").sum("n").toArrow().columns
-    counts = np.zeros((len(documents), buckets), np.float32)
-    counts.flat[cells.to_numpy()] = sums.to_numpy()
-    shares = counts / counts.sum(axis=1, keepdims=True)
+    cells, totals = partial.groupBy("cell").sum("n").toArrow().columns
+    tallies = np.zeros((len(names), 1 + buckets), np.float32)
+    tallies.flat[cells.to_numpy()] = totals.to_numpy()
+    learned = tallies[:, 0] > 0
+    documents, counts = tallies[learned, 0], tallies[learned, 1:]
     return LanguageModel(
-        tuple(documents),
-        np.log([count / sum(documents.values()) for count in documents.values()]),
-        np.log((1 - smoothing) * shares + smoothing / buckets),
+        tuple(compress(names.to_pylist(), learned)),
+        np.log(documents / documents.sum()),
+        np.log((1 - smoothing) * counts / counts.sum(axis=1, keepdims=True) + smoothing / buckets),
         max_order,
         bucket_bits,
     )
@@ -109,6 +105,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, prediction)
 
 
+def _tally(texts: pa.Array, max_order: int, bits: int) -> np.ndarray:
+    """The number of texts that have a letter, followed by their count for each bucket."""
+    sums = np.zeros(1 + 2**bits, np.int64)
+    for part in text_slices(texts, _SLICE_BYTES):
+        lettered = texts[part].filter(_has_letter(texts[part]))
+        sums[0] += len(lettered)
+        for _, buckets in _ngrams(lettered, max_order, bits):
+            sums[1:] += np.bincount(buckets, minlength=2**bits)
+    return sums
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pa.array([any(map(str.isalpha, text)) for text in texts.to_pylist()], pa.bool_())
+
+
 def _sparse_counts(texts: pa.Array, max_order: int, bits: int) -> tuple[np.ndarray, ...]:
     """The non-zero entries of the texts-by-buckets count matrix: rows, buckets and counts."""
     cells = [rows << bits | buckets for rows, buckets in _ngrams(texts, max_order, bits)]
