@@ -1,20 +1,26 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, all documents that the stage before it kept, and the corpus folder.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. As a program, it writes the sequences:
+
+    python corpus_pipeline.py CORPUS OUTPUT
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.llm import queries
 from farehouse.llm.mixing import repeat_copies
 from farehouse.llm.near_duplicates import drop_near_duplicates
-from farehouse.llm.packing import pack_pieces
+from farehouse.llm.packing import assemble_sequences, pack_pieces
 from farehouse.llm.secret_scan import redact_secrets
 from farehouse.llm.secret_training import fit_tagger, weak_examples
 from farehouse.llm.similarity import Similarity
 from farehouse.llm.tables import read_table, written
+from farehouse.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -85,3 +91,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    assemble_sequences(run(spark, args.corpus)).write.parquet(args.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
