@@ -34,8 +34,8 @@ def learn_lexicon(
 
     Up to ``max_examples`` documents of each label are used, and equal texts count once. Spark
     counts all their words and stems. Only the ``max_candidates`` most telling are collected, each
-    with the examples that it occurs in. A term's weight is the probability that it is toxic, lowered
-    by its harmless uses.
+    with the examples that it occurs in. A term's weight is the probability that it is toxic,
+    lowered by its harmless uses.
 
     Null and contradictory labels are ignored. Without both labels the lexicon is empty.
     """

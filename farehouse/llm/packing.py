@@ -79,7 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Each ``sequence_id`` with its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     joined = F.reduce("pieces.token_ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     return (

@@ -32,7 +32,8 @@ def prose(seed: int, words: int = 120) -> str:
     syllables = ["ta", "re", "mo", "ki", "su", "den", "por", "an", "es", "vu", "gor", "ne"]
     ends = {9: ". ", 19: ". ", 29: ". ", 39: ".\n"}
     spelled = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
-    return "".join(word + ends.get(at % 40, " ") for at, word in enumerate(spelled)).strip(" .\n") + "."
+    text = "".join(word + ends.get(at % 40, " ") for at, word in enumerate(spelled))
+    return text.rstrip(" .\n") + "."
 
 
 LONG_TEXT = prose(-1, 200_000)

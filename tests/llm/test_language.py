@@ -66,6 +66,7 @@ def test_a_model_too_large_to_broadcast_is_refused(odd_docs, monkeypatch):
 def test_held_out_documents_are_identified_well(spark, sample, corpus):
     corpus.register("found", queries.document_languages(spark, sample).toArrow())
     (accuracy,) = corpus.sql(
-        "SELECT avg((lang_pred = lang)::INT) FROM found JOIN documents USING (doc_id) WHERE held_out"
+        """SELECT avg((lang_pred = lang)::INT)
+        FROM found JOIN documents USING (doc_id) WHERE held_out"""
     ).fetchall()[0]
     assert accuracy >= 0.99

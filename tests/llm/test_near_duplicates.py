@@ -46,7 +46,7 @@ def test_groups_equal_those_of_all_pairs(spark, percent, tile_rows):
     crowd = [edited(chance, prose(1), chance.randint(0, 4), 2) for _ in range(200)]
     around_a_passage = [f"{prose(2)} {prose(seed, chance.randint(5, 30))}" for seed in range(3, 90)]
     counted = [" ".join(map(str, range(size + 4))) for size in (16, 17, 20, 84, 100)]
-    short = ["One two", "one  TWO\n", "one two three", "É", "é", "", " ", "a a a a a", "a a a a a a"]
+    short = ["One two", "one  TWO\n", "one two three", "É", "é", "", " ", "a " * 5, "a " * 6]
     texts = [*chain, *crowd, *around_a_passage, *counted, *short]
     chance.shuffle(texts)
     docs = documents(spark, enumerate(texts))

@@ -77,7 +77,7 @@ def test_crossover_injects_a_full_bin_and_frees_the_items_that_it_displaces():
 
 
 def test_an_islands_best_packing_migrates_to_the_next():
-    start = {"pool": [0], "island": [2], "length": [[6, 4, 3]], "bin": pa.nulls(1, pa.list_(pa.int16()))}
+    start = {"pool": [0], "island": [2], "length": [[6, 4, 3]], "bin": [[0, 1, 2]]}
     *survivors, migrant = packing._epoch(10, Evolution(islands=3), 0)(pa.table(start)).to_pylist()
     assert (migrant["island"], migrant["bin"]) == (0, survivors[0]["bin"])
 

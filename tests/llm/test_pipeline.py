@@ -63,7 +63,8 @@ def test_each_stage_takes_odd_rows(spark, sample, odd_docs, stage, rows_without_
 def test_an_empty_corpus_passes_through_all_stages(spark, sample, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(Path(sample, name)).empty_table(), tmp_path / name)
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences.parquet")])
+    assert read_table(spark, str(tmp_path), "sequences").isEmpty()
 
 
 @pytest.mark.parametrize(

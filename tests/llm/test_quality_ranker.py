@@ -62,7 +62,8 @@ def test_null_and_contradictory_labels_teach_nothing(spark, odd_docs):
     preferences = preferences_from_labels(spark.createDataFrame(labels, "doc_id long, label int"))
     assert preferences.isEmpty()
     ranked = rank_quality(odd_docs, fit_ranker(odd_docs, preferences))
-    assert all(kept == bool(text and text.strip()) for text, kept in rows_of(ranked, "text", "kept"))
+    for text, kept in rows_of(ranked, "text", "kept"):
+        assert kept == bool(text and text.strip())
 
 
 def test_held_out_documents_are_classified_well(spark, sample, corpus):

@@ -22,7 +22,9 @@ def labels(spark, rows):
 
 
 def test_disguised_spellings_fold_alike():
-    disguises = ["L0S3R", "1oser", "lo$er!", "lоsеr", "ｌｏｓｅｒ", "lo​se̶r", "𝐥𝐨𝐬𝐞𝐫", "loser$$$"]
+    invisible = "lo\N{ZERO WIDTH SPACE}se\N{COMBINING LONG STROKE OVERLAY}r"
+    cyrillic = "l\N{CYRILLIC SMALL LETTER O}s\N{CYRILLIC SMALL LETTER IE}r"
+    disguises = ["L0S3R", "1oser", "lo$er!", "loser$$$", "ｌｏｓｅｒ", "𝐥𝐨𝐬𝐞𝐫", invisible, cyrillic]
     assert set(fold(disguises)) == set(fold(["loser"]))
     assert fold(["", "a\n\nb", "455 año"]) == [" ", " a b ", " 455 año "]
 
