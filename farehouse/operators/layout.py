@@ -19,9 +19,9 @@ def arrange_by_date(trips: DataFrame, date_column: str = "pickup_date") -> DataF
 def gather_strays(rows: DataFrame, is_usual: Column, date_column: str) -> DataFrame:
     """The same rows, with all but the usual ones brought together by date.
 
-    The usual rows lie on a few dates, so the task that reads them can write them to large files, and
-    a busy date stays spread over as many tasks as read it. The strays would give every task a tiny
-    file for each of many dates. Adaptive execution splits a date that has too many of them.
+    The usual rows lie on a few dates, so the task that reads them can write them to large files,
+    and a busy date stays spread over the tasks that read it. The strays would give every task a
+    tiny file for each of many dates. Adaptive execution splits a date that has too many of them.
     """
     stays = F.coalesce(is_usual, F.lit(False))
     return rows.where(stays).unionByName(rows.where(~stays).hint("rebalance", date_column))

@@ -33,8 +33,8 @@ def load(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
     """Replace each batch's bronze rows, on whatever date, with the accepted rows of its file.
 
     Other batches are not touched. A missing declared column or an uncastable value in any file is
-    an error, raised before anything is written. The feed's options ``keep_nulls`` and ``quarantine``
-    say whether rows with unknown values are accepted, and whether the rejected rows are stored too.
+    an error, raised before anything is written. The feed's ``keep_nulls`` and ``quarantine`` say
+    whether rows with unknown values are accepted, and whether the rejected rows are stored too.
     """
     require_loadable(files)
 

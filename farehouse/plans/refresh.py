@@ -86,7 +86,9 @@ class _Journal:
     They count only for the same files, and only until the ledger sees any run through to its end.
     """
 
-    def __init__(self, warehouse: Warehouse, run_id: str | None, files: Iterable[DataFrame]) -> None:
+    def __init__(
+        self, warehouse: Warehouse, run_id: str | None, files: Iterable[DataFrame]
+    ) -> None:
         self._spark = warehouse.spark
         self._folder = None
         if run_id:

@@ -25,7 +25,7 @@ def archive_before(warehouse: Warehouse, cutoff: date) -> None:
         return day is not None and day < cutoff.isoformat()
 
     def copy(feed: Feed) -> set[Partition]:
-        old = {partition for partition in warehouse.bronze(feed).partitions() if is_old(partition[1])}
+        old = {(batch, day) for batch, day in warehouse.bronze(feed).partitions() if is_old(day)}
         if old:
             _copy_to_archive(warehouse, feed, cutoff)
         return old

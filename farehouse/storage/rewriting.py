@@ -13,7 +13,7 @@ _SPARE_SUFFIX = "__rewriting"
 
 
 def rewrite(table: Table, old: set[Partition], rows: DataFrame) -> None:
-    """Make ``rows`` the content of the ``old`` partitions, and of any others that they belong in."""
+    """Make ``rows`` the content of the ``old`` partitions, and of any others they belong in."""
     with table.rewriting:
         finish(table)
         table.spare(_SPARE_SUFFIX).overwrite(table.arranged(rows))

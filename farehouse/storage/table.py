@@ -72,7 +72,8 @@ class Table:
         Existing files read a new column as null. Rows that are written may lack any column that
         some declaration lacks, and get null there.
         """
-        declared, known = {name.lower() for name in columns}, {name.lower() for name in self.columns}
+        declared = {name.lower() for name in columns}
+        known = {name.lower() for name in self.columns}
         new = {name: kind for name, kind in columns.items() if name.lower() not in known}
         if new:
             listed = {name.lower() for name in self.spark.table(self.name).columns}
@@ -83,7 +84,7 @@ class Table:
         self.columns = self.columns | new
 
     def spare(self, suffix: str) -> "Table":
-        """A table of the same shape beside this one, for rows that are on their way back into it."""
+        """A table of the same shape beside this one, for rows on their way back into it."""
         name, location = self.name + suffix, self.location + suffix
         return Table(self.spark, name, location, self.columns, self.partition_by)
 

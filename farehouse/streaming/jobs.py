@@ -101,9 +101,9 @@ def raise_time_order_alerts(warehouse: Warehouse, deliveries: Sequence[Delivery]
 def append_distinct_trips(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
     """Append each trip only the first time that it arrives. Returns all distinct trips.
 
-    Files are roughly in time order, so a micro-batch fills only a few dates, and is compared in full
-    with the stored trips of just those. Of a date that only strays arrive for, only the stored rows
-    that may be among them are shuffled. Other dates aren't read.
+    Files are roughly in time order, so a micro-batch fills only a few dates, and is compared in
+    full with the stored trips of just those. Of a date that only strays arrive for, only the stored
+    rows that may be among them are shuffled. Other dates aren't read.
     """
     table = _distinct_trip_table(warehouse)
 

@@ -54,7 +54,7 @@ def test_the_latest_batch_wins_in_any_order(warehouse, inbox, order):
 
 
 def test_only_the_dates_with_a_superseded_row_are_rewritten(warehouse, inbox):
-    january = [trip(f"2023-01-{day}", vendor_id=vendor) for day in (14, 15, 16) for vendor in (1, 2)]
+    january = [trip(f"2023-01-{day}", vendor_id=who) for day in (14, 15, 16) for who in (1, 2)]
     latest_trips.upsert(warehouse, YELLOW_JANUARY, inbox.accepted(january))
     before = data_files(latest_trips.open_table(warehouse))
 

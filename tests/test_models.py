@@ -112,7 +112,8 @@ def test_the_forecast_holds_its_bound_when_counting_noise_no_longer_matters(spar
         week = chance.uniform(0.3, 1.7, (7, 24))[days % 7]
         drift = np.exp(np.cumsum(chance.normal(0, 0.01, week.shape), axis=0))
         unusual = chance.choice([1, 0.4, 1.6], len(days), p=[0.94, 0.03, 0.03])
-        counts[color] = chance.poisson(level * week * drift * (unusual * (1 + growth * days))[:, None])
+        daily = level * unusual * (1 + growth * days)
+        counts[color] = chance.poisson(daily[:, None] * week * drift)
     gold = spark.createDataFrame(
         [
             (color, JANUARY_TO_APRIL.first + timedelta(days=day), hour, int(quantity))

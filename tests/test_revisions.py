@@ -15,7 +15,8 @@ from tests.comparing import assert_same_rows, rows_of
 
 def test_a_late_trip_restates_the_month_before(inbox):
     files = inbox.deliver(YELLOW_JANUARY, [trip(total_amount=10.0), trip(total_amount=20.0)])
-    files |= inbox.deliver(YELLOW_FEBRUARY, [trip(total_amount=60.0), trip("2023-02-01"), trip(None)])
+    february = [trip(total_amount=60.0), trip("2023-02-01"), trip(None)]
+    files |= inbox.deliver(YELLOW_FEBRUARY, february)
     contributions = hourly_rollup(accepted_trips(files), BATCH)
     assert rows_of(monthly_restatements(contributions, JANUARY_TO_MAY)) == [
         ("yellow", JANUARY, JANUARY, 2, 2, 15.0),

@@ -54,8 +54,8 @@ def test_a_replacement_reads_its_rows_only_to_write_them(spark, table):
         reads.add(1)
         return FIRST
 
-    rows = spark.range(1).withColumns({"batch": F.lit("a"), "day": counted_day(), "value": F.lit(9)})
-    table.replace(["a"], rows)
+    values = {"batch": F.lit("a"), "day": counted_day(), "value": F.lit(9)}
+    table.replace(["a"], spark.range(1).withColumns(values))
     assert reads.value == 1
     assert rows_of(table.read(["a"])) == [("a", FIRST, 9)]
 
