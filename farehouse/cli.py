@@ -71,7 +71,7 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _update(warehouse: Warehouse, args: Namespace) -> None:
-    """Carry the files that are new or have changed since the last update through all layers."""
+    """Carry the files that are new, or have changed since they were loaded, through all layers."""
     loaded = arrivals.load_arrivals(warehouse, args.source, args.first, args.last)
     print(f"Loaded {', '.join(delivery.name for delivery in loaded) or 'nothing'}")
 
