@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from io import BytesIO
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 import numpy as np
@@ -20,21 +21,18 @@ SLICE_BYTES = 2**20
 
 _ROW_BYTES = 256
 _ARCHIVE = "farehouse_tasks.zip"
+_SHIPPING = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, whether or not it is installed on them."""
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     came_as_archive = not package.is_dir()
-    if came_as_archive or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = BytesIO()
-    with ZipFile(content, "w", strict_timestamps=False) as archive:
-        for file in [*package.rglob("*.py"), *package.rglob("*.toml")]:
-            archive.write(file, file.relative_to(package.parent))
-    location = f"{filesystem.temporary_folder(spark, shared_folder(spark))}/{_ARCHIVE}"
-    filesystem.write_bytes(spark, location, content.getvalue())
-    context.addPyFile(filesystem.qualified(spark, location))
+    with _SHIPPING:
+        if not came_as_archive and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            location = f"{filesystem.temporary_folder(spark, shared_folder(spark))}/{_ARCHIVE}"
+            filesystem.write_bytes(spark, location, _zipped(package))
+            context.addPyFile(filesystem.qualified(spark, location))
 
 
 def readable_text() -> Column:
@@ -62,3 +60,11 @@ def over_texts(
         return pa.concat_arrays([kernel(texts[part]) for part in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(by_slices, result_type)(readable_text())
+
+
+def _zipped(package: Path) -> bytes:
+    content = BytesIO()
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for file in [*package.rglob("*.py"), *package.rglob("*.toml")]:
+            archive.write(file, file.relative_to(package.parent))
+    return content.getvalue()
