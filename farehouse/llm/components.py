@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.llm.tables import written
 from farehouse.session import checkpointed
 
 
@@ -16,7 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, parent, least = F.col("node"), F.col("parent"), F.col("least")
     edges = checkpointed(_downward(links, node, F.col("other"), F.lit(True)))
     while edges.where("moved").count():
-        lowest = edges.groupBy("node").agg(F.min("parent").alias("least"))
+        # Storing this lets adaptive execution split the join on a parent with very many nodes. A
+        # checkpoint would keep Spark's size estimate, whose digits then triple in every pass.
+        lowest = written(edges.groupBy("node").agg(F.min("parent").alias("least")))
         known = edges.join(lowest, "node").join(lowest.toDF("parent", "beyond"), "parent", "left")
         upper = F.when(parent == least, node).otherwise(least)
         moved = (parent != least) | F.col("beyond").isNotNull()

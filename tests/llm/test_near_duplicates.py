@@ -102,8 +102,8 @@ def test_the_corrected_estimate_is_unbiased(size, common):
 
 
 def test_components_of_a_long_path_and_a_star(spark):
-    path = random.Random(3).sample(range(300), 300)
-    links = [*pairwise(path), *[(2000, leaf) for leaf in range(1000, 2001)], (5000, 5000)]
+    path, star = random.Random(3).sample(range(20_000), 20_000), range(30_000, 40_000)
+    links = [*pairwise(path), *[(star[-1], leaf) for leaf in star], (-1, -1)]
     found = connected_components(spark.createDataFrame(links * 2, "node long, other long"))
-    expected = [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in range(1001, 2001)]
+    expected = [(node, 0) for node in sorted(path)[1:]] + [(node, star[0]) for node in star[1:]]
     assert rows_of(found) == expected
