@@ -38,7 +38,8 @@ def land(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
     """Create or replace each batch's landing table, with the file's own schema and all its rows.
 
     A table takes turns between two folders. All files are copied to the idle ones before any table
-    changes over, so a damaged file leaves every table as it was.
+    changes over, so a damaged file leaves every table as it was. The former copy stays, for the
+    reports that are still reading it, until the next landing takes its folder.
     """
     spark = warehouse.spark
 
@@ -53,14 +54,10 @@ def land(warehouse: Warehouse, files: Mapping[Batch, DataFrame]) -> None:
 
     def change_over(copied: tuple[Batch, Origin, str]) -> None:
         batch, origin, folder = copied
-        former = _current_folder(warehouse, batch.name)
         ledger.begin(warehouse, batch, origin)
         columns = column_definitions(dict(files[batch].dtypes))
         warehouse.record(LAYER, batch.name).write({"folder": folder, "columns": columns})
         open_table(warehouse, batch.name)
-        if former:
-            no_rows = spark.range(0).write.option(_MARK_SUCCESS, False)
-            no_rows.parquet(warehouse.path(LAYER, former), mode="overwrite")
 
     in_parallel(spark, change_over, in_parallel(spark, copy, files))
 
@@ -86,7 +83,7 @@ def open_table(warehouse: Warehouse, batch_name: str) -> DataFrame:
     columns = warehouse.record(LAYER, batch_name).read()["columns"]
     location = sql_text(warehouse.path(LAYER, folder))
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
     return spark.table(name)
 
 

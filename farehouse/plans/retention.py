@@ -8,7 +8,7 @@ from farehouse.operators.frames import lookup_table
 from farehouse.plans import bronze, silver
 from farehouse.session import in_parallel
 from farehouse.sources.feeds import Feed
-from farehouse.storage.table import Key, Partition
+from farehouse.storage.table import Partition
 from farehouse.storage.warehouse import Warehouse
 
 
@@ -21,18 +21,16 @@ def archive_before(warehouse: Warehouse, cutoff: date) -> None:
     Trips are copied before any is removed, so after a stop the same call is simply made again.
     """
 
-    def is_old(day: Key) -> bool:
-        return day is not None and day < cutoff.isoformat()
-
     def copy(feed: Feed) -> set[Partition]:
-        old = {(batch, day) for batch, day in warehouse.bronze(feed).partitions() if is_old(day)}
+        stored = warehouse.bronze(feed).partitions()
+        old = {(batch, day) for batch, day in stored if day and day < cutoff.isoformat()}
         if old:
             _copy_to_archive(warehouse, feed, cutoff)
         return old
 
     spark, feeds = warehouse.spark, warehouse.stored_feeds()
     copied = dict(zip(feeds, in_parallel(spark, copy, feeds)))
-    silver.remove_dates(warehouse, set(filter(is_old, warehouse.silver().keys())))
+    silver.remove_before(warehouse, cutoff)
     in_parallel(spark, lambda feed: warehouse.bronze(feed).drop(copied[feed]), feeds)
 
 

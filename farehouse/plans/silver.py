@@ -1,6 +1,7 @@
 """The silver layer: the trips of all feeds in one table, under common names."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,14 +64,17 @@ def sync_batches(warehouse: Warehouse, batches: Collection[Batch]) -> None:
     _sync(warehouse, warehouse.silver(), batches)
 
 
-def remove_dates(warehouse: Warehouse, dates: set[Key]) -> None:
-    """Remove the trips of some pickup dates, but for those that exist nowhere else."""
-    table = warehouse.silver()
-    unbacked = table.read(dates).where(_is_none_of(BATCH, _backed_batches(warehouse)))
-    if unbacked.isEmpty():
-        table.delete(dates)
-    else:
-        rewrite(table, {(day,) for day in dates}, unbacked)
+def remove_before(warehouse: Warehouse, cutoff: date) -> None:
+    """Remove earlier pickups from silver and its wide twin, but for those that are nowhere else."""
+    tables = [warehouse.silver(), *([details(warehouse)] if _keeps_details(warehouse) else [])]
+    is_unbacked = _is_none_of(BATCH, _backed_batches(warehouse))
+    for table in tables:
+        dates = {day for day in table.keys() if day and day < cutoff.isoformat()}
+        unbacked = table.read(dates).where(is_unbacked)
+        if unbacked.isEmpty():
+            table.delete(dates)
+        else:
+            rewrite(table, {(day,) for day in dates}, unbacked)
 
 
 def details(warehouse: Warehouse) -> Table:
@@ -87,7 +91,7 @@ def overwrite_details(warehouse: Warehouse, trips: DataFrame) -> None:
 
 def sync_details(warehouse: Warehouse, batches: Collection[Batch]) -> None:
     """Like ``sync_batches``, for the wide table if it is in use."""
-    if warehouse.holds("silver", "trip_details"):
+    if _keeps_details(warehouse):
         _sync(warehouse, details(warehouse), batches)
 
 
@@ -96,6 +100,10 @@ def with_refresh_time(trips: DataFrame) -> DataFrame:
     return trips.withColumn(REFRESHED_AT, F.current_timestamp())
 
 
+def _keeps_details(warehouse: Warehouse) -> bool:
+    return warehouse.holds("silver", "trip_details")
+
+
 def _sync(warehouse: Warehouse, table: Table, batches: Collection[Batch]) -> None:
     if not (names := {batch.name for batch in batches}):
         return

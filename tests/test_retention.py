@@ -31,8 +31,10 @@ def counts(warehouse):
 
 def test_trips_move_once_with_all_their_columns_and_come_back_with_a_reload(loaded, inbox):
     before = rows_of(loaded.bronze(YELLOW).read())
+    silver.overwrite_details(loaded, bronze.read_trips(loaded))
     for _ in range(2):
         archive_before(loaded, CUTOFF)
+    assert silver.details(loaded).read().count() == 2
     assert counts(loaded) == [2, 2, 2, 4]
     together = loaded.bronze(YELLOW).read().unionByName(loaded.archive(YELLOW).read().drop(LOAD))
     assert rows_of(together) == before
