@@ -17,7 +17,8 @@ from farehouse.llm.tasks import readable_text, ship_package, text_slices
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 
-# Words repeat more in larger slices, and each distinct word of a slice is encoded once.
+# The ids of this many words are remembered, and looked up once for each large slice.
+_REMEMBERED_WORDS = 1_000_000
 _SLICE_BYTES = 8 * 2**20
 _WORDS_PER_CALL = 256
 
@@ -56,7 +57,7 @@ class Encoder:
     """Gives a tokenizer's own ids, several times faster if it is a plain byte-level BPE.
 
     Such a tokenizer never joins a space to a visible character before it. Texts can so be cut there
-    into words, of which only the distinct ones need encoding.
+    into words, of which only those that it hasn't met before need encoding.
     """
 
     def __init__(self, definition: str) -> None:
@@ -64,6 +65,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._words = pa.array([], pa.string())
+        self._spellings = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the place where each text's ids end."""
@@ -75,10 +78,19 @@ class Encoder:
         is_cut = _word_starts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = _stretches(data, cuts, pa.string()).dictionary_encode()
-        spelled = self._encode_words(words.dictionary).take(words.indices)
+        spelled = self._look_up(_stretches(data, cuts, pa.string()))
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[cuts.searchsorted(bounds[1:])]
 
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """Each word's ids. Dictionary encoding numbers the known words first, then the new ones."""
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = self._encode_words(numbered.dictionary[known:])
+        spellings = pa.concat_arrays([self._spellings, new])
+        self._words = numbered.dictionary[:_REMEMBERED_WORDS]
+        self._spellings = spellings[:_REMEMBERED_WORDS]
+        return spellings.take(numbered.indices[known:])
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words per call, and tell their ids apart by the bytes that they stand for."""
         data, bounds = _bytes_and_bounds(words)
