@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.folding import fold
-from farehouse.llm.samples import sample_labels, with_texts
+from farehouse.llm.samples import sample_labels, with_texts, without_near_copies
 from farehouse.llm.tasks import over_texts
 from farehouse.llm.toxicity import Lexicon
 from farehouse.session import checkpointed
@@ -32,7 +32,7 @@ def learn_lexicon(
 ) -> Lexicon:
     """Find the words and stems that mark the documents whose ``label`` is 1 rather than 0.
 
-    Up to ``max_examples`` documents of each label are used, and equal texts count once. Spark
+    Up to ``max_examples`` documents of each label are used, and near copies count once. Spark
     counts all their words and stems. Only the ``max_candidates`` most telling are collected, each
     with the examples that it occurs in. A term's weight is the probability that it is toxic,
     lowered by its harmless uses.
@@ -69,12 +69,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         return pa.array(sets, pa.list_(pa.string()))
 
     words = over_texts(docs.sparkSession, distinct_words, "array<string>")
-    return (
-        with_texts(sample_labels(labels, limit), docs)
-        .groupBy("label", "text")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .select("doc_id", "label", words.alias("words"))
-    )
+    sample = without_near_copies(with_texts(sample_labels(labels, limit), docs))
+    return sample.select("doc_id", "label", words.alias("words"))
 
 
 def _terms(word: Column) -> Column:
@@ -108,7 +104,7 @@ def _candidates(examples: DataFrame, surprise: float, limit: int) -> DataFrame:
 def _choose_terms(occurrences: pa.Table) -> dict[str, float]:
     """Take the likeliest term, discount the documents that it explains, and repeat.
 
-    The discount keeps out the harmless words of a toxic text that was often copied with changes.
+    The discount keeps out the harmless words that merely stand in the same texts as a toxic one.
     Among equally likely terms a whole word goes before a stem, and a long stem before a short one.
     """
     occurrences = occurrences.sort_by("doc_id")

@@ -1,11 +1,17 @@
 """Reproducible training samples of a bounded size."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.llm import hyperminhash
 from farehouse.llm.columns import uniform_draw
+from farehouse.llm.tasks import over_texts
 from farehouse.session import checkpointed
 
+_SHINGLE_WORDS = 5
+_BANDS = 16
+
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` distinct rows, chosen by a hash of their values.
@@ -38,3 +44,22 @@ def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
     """
     found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     return found.groupBy(*sample.columns).agg(F.min("text").alias("text"))
+
+
+def without_near_copies(sample: DataFrame) -> DataFrame:
+    """Thin each group of similar texts with one ``label`` in a bounded sample to one or a few.
+
+    A text goes if four of its sketch's registers in a row are those of a text with a smaller id.
+    That isn't confirmed, because losing the odd example costs a model nothing.
+    """
+
+    def bands(texts: pa.Array) -> pa.Array:
+        registers = hyperminhash.sketch(hyperminhash.shingle_sets(texts, _SHINGLE_WORDS))
+        return pa.array(list(registers.view("<i8")[:, :_BANDS]))
+
+    stored = checkpointed(sample)
+    banded = F.posexplode(over_texts(sample.sparkSession, bands, "array<bigint>"))
+    first = F.min("doc_id").over(Window.partitionBy("label", "pos", "col"))
+    copies = stored.select("doc_id", "label", banded).withColumn("first", first)
+    copies = copies.where("doc_id > first").select("doc_id").distinct()
+    return stored.join(F.broadcast(copies), "doc_id", "anti")

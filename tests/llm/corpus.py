@@ -28,7 +28,7 @@ CLASHING = (
 
 def prose(seed: int, words: int = 120) -> str:
     """Sentences of invented words, four to a line. Different seeds share no passage."""
-    chance = random.Random(seed)
+    chance = random.Random(str(seed))
     syllables = ["ta", "re", "mo", "ki", "su", "den", "por", "an", "es", "vu", "gor", "ne"]
     ends = {9: ". ", 19: ". ", 29: ". ", 39: ".\n"}
     spelled = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))

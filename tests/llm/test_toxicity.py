@@ -53,11 +53,11 @@ def test_weights_add_up_and_length_dilutes_them(spark):
 def test_a_learned_stem_catches_new_forms_but_no_copied_text_is_learned(spark):
     endings = ["ist", "ery", "ing", "ful", "ous", "ard"]
     toxic = [f"{prose(seed)} Blorg{endings[seed % 6]} zwack" for seed in range(12)]
-    copies = [f"{toxic[0]} {seed}" for seed in range(4)]
+    copies = [f"{toxic[0]} {seed}" for seed in range(70)]
     texts = [*toxic, *copies, *map(prose, range(100, 220))]
-    marks = [(number, int(number < 16)) for number in range(len(texts))]
+    marks = [(number, int(number < len(toxic) + len(copies))) for number in range(len(texts))]
     lexicon = learn_lexicon(documents(spark, enumerate(texts)), labels(spark, marks))
-    unseen = [f"{prose(-2)} bl0rgish", f"ZWACK {prose(-3)}", *map(prose, range(300, 330))]
+    unseen = [f"{prose(-2)} bl0rgish", f"ZWACK {prose(-3)}", *map(prose, [0, *range(301, 330)])]
     flagged = [score >= 0.5 for score in scored(spark, unseen, "score", lexicon)]
     assert flagged == [True] * 2 + [False] * 30
 
