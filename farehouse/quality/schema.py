@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, LongType, NumericType, StructType
 from farehouse.operators.frames import union_all
 from farehouse.session import in_parallel
 from farehouse.sources.folder import Delivery, SourceFolder
+from farehouse.sources.origins import UnreadableFileError
 from farehouse.sqltext import column_definitions, quoted, sql_text
 
 logger = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ def _check(source: SourceFolder, delivery: Delivery) -> DataFrame:
         rows = source.read(delivery)
         present = _types_by_name(rows.schema)
         lossy = _count_lossy(rows, present, declared)
-    except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+    except (FileNotFoundError, UnreadableFileError, PySparkException, Py4JJavaError) as error:
         logger.warning("Can't read %s: %s", delivery.path, str(error).partition("\n\tat ")[0])
         present, lossy = {}, {}
     loadable = not feed.missing_columns(list(present))
