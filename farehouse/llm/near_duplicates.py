@@ -13,6 +13,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -22,8 +23,9 @@ from farehouse.llm.arrays import as_bytes
 from farehouse.llm.columns import unused_name
 from farehouse.llm.components import connected_components
 from farehouse.llm.similarity import Similarity
+from farehouse.llm.tables import join_summary
 from farehouse.llm.tasks import over_texts
-from farehouse.operators.frames import lookup_table
+from farehouse.operators.frames import lookup_table, union_all
 from farehouse.session import checkpointed
 
 _TILE_SHINGLES = 1_000_000
@@ -82,12 +84,12 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_rows: int) -> DataFram
 
     within = checkpointed(_link_families(candidates, similarity))
     across = _link_open_buckets(members, candidates, within, similarity, tile_rows)
-    links = within.unionByName(across).select("node", F.col("label").alias("other"))
+    links = union_all(tiles.selectExpr("node", "label AS other") for tiles in (within, across))
 
     rooted = nodes.join(connected_components(links), "node", "left")
-    rooted = rooted.select("fingerprint", "key", F.coalesce("root", "node").alias("root"))
+    rooted = checkpointed(rooted.selectExpr("fingerprint", "key", "coalesce(root, node) AS root"))
     firsts = rooted.groupBy("root").agg(F.min("key").alias("first"))
-    by_set = rooted.join(firsts, "root").select("fingerprint", "first")
+    by_set = join_summary(rooted, firsts, ["root"], "inner").select("fingerprint", "first")
     return rows.join(by_set, "fingerprint", "left").select(
         "key", "n_shingles", F.coalesce("first", "key").alias("first")
     )
@@ -114,7 +116,8 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     band = F.substring("registers", F.col("band") * size + 1, size)
     members = banded.select("node", F.xxhash64("band", band).alias("bucket"))
-    return members.join(members.groupBy("bucket").count().where("count > 1"), "bucket")
+    shared = members.groupBy("bucket").count().where("count > 1")
+    return join_summary(members, shared, ["bucket"], "inner")
 
 
 def _families(members: DataFrame) -> DataFrame:
@@ -122,7 +125,7 @@ def _families(members: DataFrame) -> DataFrame:
     company = F.sum("count").over(Window.partitionBy("node"))
     ranked = members.withColumn("rank", F.struct(company.alias("company"), "node"))
     leaders = ranked.groupBy("bucket").agg(F.max("rank").alias("leader"))
-    led = members.join(leaders, "bucket")
+    led = join_summary(members, leaders, ["bucket"], "inner")
     return led.groupBy("node").agg(F.max("leader")["node"].alias("family"))
 
 
@@ -131,7 +134,7 @@ def _in_tiles(nodes: DataFrame, group: list[str], tile_rows: int) -> DataFrame:
     need = F.greatest(F.count("*") / tile_rows, F.sum("n_shingles") / _TILE_SHINGLES)
     counts = nodes.groupBy(*group).agg(F.ceil(need).alias("tiles"))
     tile = F.xxhash64(*group, F.pmod(F.xxhash64("node"), F.col("tiles")))
-    return nodes.join(counts, group).withColumn("tile", tile).drop("tiles")
+    return join_summary(nodes, counts, group, "inner").withColumn("tile", tile).drop("tiles")
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -150,53 +153,46 @@ def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
 
 def _link_families(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare within each tile, which the head of its family visits to label what it reaches."""
-    homes = candidates.select("node", F.col("tile").alias("home"))
     visits = candidates.select("tile", "family", F.col("family").alias("node")).distinct()
-    visits = visits.join(homes, "node").where("tile != home")
-    heads = visits.join(candidates.select("node", "registers", "shingles"), "node")
-    seats = ["tile", "node", "node AS label", "node = family AS leads", "registers", "shingles"]
-    return _link_tiles(candidates.selectExpr(*seats).union(heads.selectExpr(*seats)), similarity)
+    heads = visits.join(candidates.drop("family").withColumnRenamed("tile", "home"), "node")
+    guests = heads.where("tile != home").withColumn("guest", F.lit(True)).drop("home")
+    seats = candidates.withColumn("guest", F.lit(False)).unionByName(guests)
+    return _link_tiles(seats.withColumn("label", F.col("node")), similarity).where("NOT guest")
 
 
 def _link_open_buckets(
     members: DataFrame,
     candidates: DataFrame,
-    labels: DataFrame,
+    labelled: DataFrame,
     similarity: Similarity,
     tile_rows: int,
 ) -> DataFrame:
     """Compare all members of a bucket that the families' tiles have left undecided."""
-    labelled = candidates.select("tile", "node", "family", "n_shingles")
-    labelled = checkpointed(labelled.join(labels, ["tile", "node"]))
-    undecided = checkpointed(_in_open_buckets(members.join(labelled, "node")))
-    sets = candidates.join(undecided, "node", "semi").select("node", "registers", "shingles")
+    members = checkpointed(members.join(labelled, "node").select("bucket", "node", "tile", "label"))
+    mixed = (F.min("label") != F.max("label")) & (F.min("tile") != F.max("tile"))
+    buckets = members.groupBy("bucket").agg(mixed.alias("mixed")).where("mixed")
+    undecided = checkpointed(join_summary(members.drop("tile"), buckets, ["bucket"], "semi"))
+    sets = candidates.drop("tile").join(undecided.select("node", "label").distinct(), "node")
     sets = checkpointed(_without_loners(sets, similarity))
 
     # Nodes that are linked to their family's head get tiles of their own, which needn't meet.
-    waiting = labelled.join(sets, "node", "semi").withColumn("linked", F.expr("label = family"))
+    waiting = sets.withColumn("linked", F.col("label") == F.col("family"))
     tiles = _in_tiles(waiting, ["family", "linked"], tile_rows).select("node", "tile")
-    undecided = _in_open_buckets(undecided.join(sets, "node", "semi"))
-    seats = checkpointed(undecided.select("bucket", "node", "label").join(tiles, "node"))
+    seats = checkpointed(undecided.join(tiles, "node"))
 
     present = seats.groupBy("bucket", F.col("tile").alias("other")).agg(
         F.min("label").alias("least"), F.max("label").alias("greatest")
     )
     both = F.xxhash64(F.least("tile", "other"), F.greatest("tile", "other"))
     meetings = (
-        seats.join(present, "bucket")
+        join_summary(seats, present, ["bucket"], "inner")
         .where("label != least OR label != greatest")
-        .select(both.alias("tile"), "node", "label", F.lit(False).alias("leads"))
+        .select(both.alias("tile"), "node")
         .distinct()
     )
     return _link_tiles(meetings.join(sets, "node"), similarity)
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    mixed = (F.min("label") != F.max("label")) & (F.min("tile") != F.max("tile"))
-    buckets = members.groupBy("bucket").agg(mixed.alias("mixed")).where("mixed")
-    return members.join(buckets, "bucket", "semi")
-
-
 def _without_loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out the nodes that share too few shingles with all others together to match any one.
 
@@ -216,11 +212,12 @@ def _without_loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _link_tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """Label each node of each tile with a node that it reaches, the same for all that are linked."""
+    """Label each node of each tile with a node that it reaches, the same for linked ones."""
+    carried = seats.drop("registers", "shingles", "label").columns
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("leads", "descending"), ("node", "ascending")])
-        labels = similarity.merged_labels(tile)
-        return tile.select(["tile", "node"]).append_column("label", [labels])
+        heads_first = tile.take(pc.sort_indices(pc.not_equal(tile["node"], tile["family"])))
+        labels = similarity.merged_labels(heads_first)
+        return heads_first.select(carried).append_column("label", [labels])
 
-    return seats.groupBy("tile").applyInArrow(link, "tile bigint, node bigint, label bigint")
+    return seats.groupBy("tile").applyInArrow(link, seats.select(*carried, "label").schema)

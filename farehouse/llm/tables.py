@@ -1,9 +1,9 @@
-"""Reading a corpus's tables, and keeping large intermediate ones."""
+"""Reading a corpus's tables, and keeping intermediate ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import filesystem
-from farehouse.session import shared_folder
+from farehouse.session import checkpointed, shared_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +20,12 @@ def written(rows: DataFrame) -> DataFrame:
     location = f"{filesystem.temporary_folder(spark, shared_folder(spark))}/rows"
     rows.write.parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join rows to an aggregate by the same keys, of which one may have a third of the rows.
+
+    Joined directly, the aggregate's partitions would be reused, with a hot key all in one task.
+    Once it is stored both sides are shuffled alike, and adaptive execution splits that key.
+    """
+    return rows.join(checkpointed(summary), keys, how)
