@@ -17,9 +17,11 @@ from farehouse.llm.tasks import readable_text, ship_package, text_slices
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 
-# The ids of this many words are remembered, and looked up once for each large slice.
-_REMEMBERED_WORDS = 1_000_000
-_SLICE_BYTES = 8 * 2**20
+# The ids of this many words, none longer than this, are remembered. They take some 70 MB.
+_REMEMBERED_WORDS = 500_000
+_REMEMBERED_LENGTH = 16
+
+_SLICE_BYTES = 2 * 2**20
 _WORDS_PER_CALL = 256
 
 
@@ -65,8 +67,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._words = pa.array([], pa.string())
-        self._spellings = pa.array([], pa.list_(pa.uint32()))
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the place where each text's ids end."""
@@ -78,20 +79,24 @@ class Encoder:
         is_cut = _word_starts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        spelled = self._look_up(_stretches(data, cuts, pa.string()))
-        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[cuts.searchsorted(bounds[1:])]
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """Each word's ids. Dictionary encoding numbers the known words first, then the new ones."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = self._encode_words(numbered.dictionary[known:])
-        spellings = pa.concat_arrays([self._spellings, new])
-        self._words = numbered.dictionary[:_REMEMBERED_WORDS]
-        self._spellings = spellings[:_REMEMBERED_WORDS]
-        return spellings.take(numbered.indices[known:])
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        words = _stretches(data, cuts, pa.binary()).dictionary_encode()
+        spelled, offsets = _bytes_and_bounds(self._look_up(words.dictionary).take(words.indices))
+        ids = spelled.view("<u4")
+        return ids, offsets[cuts.searchsorted(bounds[1:])] // ids.itemsize
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """Each word's ids, as bytes."""
+        words = distinct.to_numpy(zero_copy_only=False)
+        spellings = pa.array(list(map(self._known.get, words)), pa.binary())
+        is_new = spellings.is_null()
+        new = distinct.filter(is_new)
+        encoded = self._encode_words(new)
+        if len(self._known) < _REMEMBERED_WORDS:
+            pairs = zip(new.to_numpy(zero_copy_only=False), encoded.to_numpy(zero_copy_only=False))
+            self._known.update(pair for pair in pairs if len(pair[0]) <= _REMEMBERED_LENGTH)
+        return pc.replace_with_mask(spellings, is_new, encoded)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and tell their ids apart by the bytes that they stand for."""
         data, bounds = _bytes_and_bounds(words)
         breaks = ~_word_starts(data)[bounds]
@@ -99,7 +104,7 @@ class Encoder:
         calls = _stretches(data, bounds[breaks], pa.string()).to_pylist()
         ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), "<u4")
         offsets = np.cumsum(self._token_bytes.take(ids)).searchsorted(bounds, "right")
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        return _stretches(ids, offsets * ids.itemsize, pa.binary())
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
