@@ -22,6 +22,9 @@ from farehouse.session import checkpointed
 # Pieces are sorted by length only within random lots of about this many pools.
 _POOLS_PER_LOT = 16
 
+# An island is much work and few bytes, so Spark would put far more of them into one task.
+_ISLANDS_PER_TASK = 256
+
 _INDIVIDUALS = "pool bigint, island bigint, length array<bigint>, bin array<smallint>"
 _MAX_POOL_SIZE = 2**15
 
@@ -117,8 +120,10 @@ def _best_packings(pools: DataFrame, capacity: int, evolution: Evolution) -> Dat
         "length",
         F.lit(None).cast("array<smallint>").alias("bin"),
     )
+    cores = pools.sparkSession.sparkContext.defaultParallelism
+    tasks = max(pools.count() * evolution.islands // _ISLANDS_PER_TASK, cores)
     for epoch in range(evolution.epochs):
-        islands = individuals.groupBy("pool", "island")
+        islands = individuals.repartition(tasks, "pool", "island").groupBy("pool", "island")
         individuals = islands.applyInArrow(_epoch(capacity, evolution, epoch), _INDIVIDUALS)
     best = F.min(F.struct(F.array_max("bin"), "bin"))
     return individuals.groupBy("pool").agg(best["bin"].alias("bin"))
