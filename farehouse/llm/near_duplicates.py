@@ -89,7 +89,7 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_rows: int) -> DataFram
     rooted = nodes.join(connected_components(links), "node", "left")
     rooted = checkpointed(rooted.selectExpr("fingerprint", "key", "coalesce(root, node) AS root"))
     firsts = rooted.groupBy("root").agg(F.min("key").alias("first"))
-    by_set = join_summary(rooted, firsts, ["root"], "inner").select("fingerprint", "first")
+    by_set = join_summary(rooted, firsts, ["root"]).select("fingerprint", "first")
     return rows.join(by_set, "fingerprint", "left").select(
         "key", "n_shingles", F.coalesce("first", "key").alias("first")
     )
@@ -117,7 +117,7 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     band = F.substring("registers", F.col("band") * size + 1, size)
     members = banded.select("node", F.xxhash64("band", band).alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
-    return join_summary(members, shared, ["bucket"], "inner")
+    return join_summary(members, shared, ["bucket"])
 
 
 def _families(members: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def _families(members: DataFrame) -> DataFrame:
     company = F.sum("count").over(Window.partitionBy("node"))
     ranked = members.withColumn("rank", F.struct(company.alias("company"), "node"))
     leaders = ranked.groupBy("bucket").agg(F.max("rank").alias("leader"))
-    led = join_summary(members, leaders, ["bucket"], "inner")
+    led = join_summary(members, leaders, ["bucket"])
     return led.groupBy("node").agg(F.max("leader")["node"].alias("family"))
 
 
@@ -134,7 +134,7 @@ def _in_tiles(nodes: DataFrame, group: list[str], tile_rows: int) -> DataFrame:
     need = F.greatest(F.count("*") / tile_rows, F.sum("n_shingles") / _TILE_SHINGLES)
     counts = nodes.groupBy(*group).agg(F.ceil(need).alias("tiles"))
     tile = F.xxhash64(*group, F.pmod(F.xxhash64("node"), F.col("tiles")))
-    return join_summary(nodes, counts, group, "inner").withColumn("tile", tile).drop("tiles")
+    return join_summary(nodes, counts, group).withColumn("tile", tile).drop("tiles")
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -168,24 +168,25 @@ def _link_open_buckets(
     tile_rows: int,
 ) -> DataFrame:
     """Compare all members of a bucket that the families' tiles have left undecided."""
-    members = checkpointed(members.join(labelled, "node").select("bucket", "node", "tile", "label"))
+    members = checkpointed(members.join(labelled.drop("family", "guest"), "node"))
     mixed = (F.min("label") != F.max("label")) & (F.min("tile") != F.max("tile"))
-    buckets = members.groupBy("bucket").agg(mixed.alias("mixed")).where("mixed")
-    undecided = checkpointed(join_summary(members.drop("tile"), buckets, ["bucket"], "semi"))
-    sets = candidates.drop("tile").join(undecided.select("node", "label").distinct(), "node")
-    sets = checkpointed(_without_loners(sets, similarity))
+    smallest = F.min("n_shingles").alias("smallest")
+    buckets = members.groupBy("bucket").agg(mixed.alias("mixed"), smallest).where("mixed")
+    undecided = checkpointed(join_summary(members.drop("tile"), buckets, ["bucket"]))
+    nodes = undecided.groupBy("node", "label").agg(F.min("smallest").alias("smallest"))
+    sets = checkpointed(_without_loners(candidates.drop("tile").join(nodes, "node"), similarity))
 
     # Nodes that are linked to their family's head get tiles of their own, which needn't meet.
     waiting = sets.withColumn("linked", F.col("label") == F.col("family"))
     tiles = _in_tiles(waiting, ["family", "linked"], tile_rows).select("node", "tile")
-    seats = checkpointed(undecided.join(tiles, "node"))
+    seats = checkpointed(undecided.select("bucket", "node", "label").join(tiles, "node"))
 
     present = seats.groupBy("bucket", F.col("tile").alias("other")).agg(
         F.min("label").alias("least"), F.max("label").alias("greatest")
     )
     both = F.xxhash64(F.least("tile", "other"), F.greatest("tile", "other"))
     meetings = (
-        join_summary(seats, present, ["bucket"], "inner")
+        join_summary(seats, present, ["bucket"])
         .where("label != least OR label != greatest")
         .select(both.alias("tile"), "node")
         .distinct()
@@ -197,6 +198,7 @@ def _without_loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out the nodes that share too few shingles with all others together to match any one.
 
     They are what crowds a bucket without being linked: texts of their own around a common passage.
+    At best a partner has all the shared ones, and is as small as the ``smallest`` bucket mate.
     """
     unshared = (
         sets.select("node", F.explode("shingles").alias("shingle"))
@@ -207,8 +209,9 @@ def _without_loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.count("*").alias("unshared"))
     )
     size = F.size("shingles").cast("long")
-    possible = similarity.reached(size - F.coalesce("unshared", F.lit(0)), size)
-    return sets.join(unshared, "node", "left").where(possible).drop("unshared")
+    shared = size - F.coalesce("unshared", F.lit(0))
+    possible = similarity.reached(shared, size + F.greatest("smallest", shared) - shared)
+    return sets.join(unshared, "node", "left").where(possible).drop("unshared", "smallest")
 
 
 def _link_tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:

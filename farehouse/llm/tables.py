@@ -22,10 +22,10 @@ def written(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
     """Join rows to an aggregate by the same keys, of which one may have a third of the rows.
 
     Joined directly, the aggregate's partitions would be reused, with a hot key all in one task.
     Once it is stored both sides are shuffled alike, and adaptive execution splits that key.
     """
-    return rows.join(checkpointed(summary), keys, how)
+    return rows.join(checkpointed(summary), keys)
