@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse import filesystem
+from farehouse.session import in_parallel
 from farehouse.sqltext import column_definitions, quoted, sql_text
 
 # A partition value as the catalog spells it, such as "2023-03-12", or None for null.
@@ -19,6 +20,12 @@ Arrangement = Callable[[DataFrame], DataFrame]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Writes of no rows can share the working folder, as long as none of them tidies up after itself.
+_SIDE_BY_SIDE = (
+    "'mapreduce.fileoutputcommitter.cleanup.skipped' = 'true'",
+    "'mapreduce.fileoutputcommitter.marksuccessfuljobs' = 'false'",
+)
+
 
 def has_key(column: str, keys: Collection[Key]) -> Column:
     """A test for any of some partition values, null included, that prunes the other partitions."""
@@ -184,14 +191,19 @@ class Table:
         return self._arrange(self._as_stored(rows)) if self._arrange else rows
 
     def _empty(self, prefixes: set[Partition]) -> None:
-        """Overwrite the partitions that start with any of these values with no rows."""
+        """Overwrite the partitions that start with any of these values with no rows.
+
+        Each takes a statement of its own. They run side by side, but for the last, which tidies up.
+        """
         if not prefixes:
             return
         nulls = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.columns.items()]
         no_rows = self.spark.range(0).selectExpr(*nulls).limit(0)
-        for prefix in prefixes:
-            with self._working_folder:
-                self._insert(self._overwriting("static"), no_rows, within=prefix)
+        *others, last = prefixes
+        sharing = self._overwriting("static", *_SIDE_BY_SIDE)
+        with self._working_folder:
+            in_parallel(self.spark, lambda prefix: self._insert(sharing, no_rows, prefix), others)
+            self._insert(self._overwriting("static"), no_rows, within=last)
         if whole := [prefix for prefix in prefixes if len(prefix) == len(self.partition_by)]:
             specs = ", ".join(map(self._partition_spec, whole))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
@@ -201,9 +213,10 @@ class Table:
         keys = {partition[0] for partition in partitions}
         return set(map(unquote, self.read(keys).inputFiles())) if keys else set()
 
-    def _overwriting(self, mode: str) -> str:
+    def _overwriting(self, mode: str, *options: str) -> str:
         # The mode is set per statement, because the session's own setting belongs to the caller.
-        return f"OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}')"
+        listed = ", ".join([f"'partitionOverwriteMode' = '{mode}'", *options])
+        return f"OVERWRITE {self.name} WITH ({listed})"
 
     def _as_stored(self, rows: DataFrame, without: Collection[str] = ()) -> DataFrame:
         lacking = self._optional and self._optional - {name.lower() for name in rows.columns}

@@ -1,12 +1,14 @@
 """Replacing, appending and deleting in a partitioned table, and compacting it."""
 
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from farehouse import YELLOW, Warehouse
 from farehouse.plans import bronze
+from farehouse.session import in_parallel
 from farehouse.storage.compaction import compact
 from farehouse.storage.rewriting import rewrite
 from tests.building import YELLOW_FEBRUARY, YELLOW_JANUARY, data_files, open_warehouse, trip
@@ -71,6 +73,21 @@ def test_deleting_again_or_deleting_an_unknown_key_changes_nothing(table):
         assert rows_of(table.read()) == [("b", FIRST, 3)]
 
 
+def test_many_partitions_are_dropped_for_good_beside_an_append(warehouse, table, frame):
+    days = [SECOND + timedelta(days=later) for later in range(1, 25)]
+    table.append(frame([("a", day, 5) for day in days]))
+    writes = [
+        lambda: table.drop({("a", day.isoformat()) for day in days}),
+        lambda: table.append(frame([("c", day, 6) for day in days])),
+    ]
+    in_parallel(warehouse.spark, lambda write: write(), writes)
+    reopened = open_warehouse(warehouse.spark, warehouse.location)
+    found = reopened.table("test", "rows", COLUMNS, ["batch", "day"])
+    assert rows_of(found.read()) == [*ROWS, *[("c", day, 6) for day in days]]
+    assert found.partitions() == table.partitions()
+    assert not Path(table.location.removeprefix("file:"), "_temporary").exists()
+
+
 def test_a_key_may_hold_characters_that_paths_and_sql_must_escape(table, frame):
     key = "it's 50%/a=b"
     table.replace([key], frame([(key, FIRST, 5)]))
