@@ -6,9 +6,10 @@ of bounded size, so that neither side is ever collected or broadcast whole.
 
 1. Each block reports the heads of its lists. The k-th best of all those candidates is a *cutoff*
    that the query's true k-th score can't be below.
-2. The cutoff goes to every block. A candidate that reaches it has an even share of it in one list
-   at least, so the lists give up only their entries above one uniform threshold. These bound each
-   candidate's score from above.
+2. The cutoffs are broadcast, or joined if they are too many for that, and go with their queries to
+   every block. A candidate that reaches one has an even share of it in one list at least, so the
+   lists give up only their entries above one uniform threshold. These bound each candidate's score
+   from above.
 3. The few candidates whose bound reaches the cutoff are scored exactly, and the best are merged.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.tasks import ship_package
+from farehouse.operators.frames import lookup_table
 from farehouse.session import checkpointed
 
 Selection = Callable[[np.ndarray, int], np.ndarray]
@@ -70,7 +72,7 @@ def top_k(
 
     heads = best(queries.withColumn("cutoff", F.lit(_NO_CUTOFF)), partial(_list_heads, k))
     cutoffs = heads.where(F.col("rank") == k).select("query", F.col("score").alias("cutoff"))
-    informed = queries.join(checkpointed(cutoffs), "query", "left")
+    informed = queries.join(lookup_table(cutoffs), "query", "left")
     informed = informed.withColumn("cutoff", F.coalesce("cutoff", F.lit(_NO_CUTOFF)))
     return best(informed, _above_threshold).select("query_id", "rank", "vec_id", "score")
 
