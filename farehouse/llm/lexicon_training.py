@@ -1,6 +1,7 @@
 """Learning a toxicity lexicon, in whatever languages a corpus has, from labelled documents."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,11 @@ _MIN_WEIGHT = 0.2
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_candidates: int = 2_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 10_000,
+    max_candidates: int = 2_000,
+    known: Lexicon = Lexicon({}),
 ) -> Lexicon:
     """Find the words and stems that mark the documents whose ``label`` is 1 rather than 0.
 
@@ -37,16 +42,23 @@ def learn_lexicon(
     with the examples that it occurs in. A term's weight is the probability that it is toxic,
     lowered by its harmless uses.
 
-    Null and contradictory labels are ignored. Without both labels the lexicon is empty.
+    The ``known`` lexicon covers what a few labels can't teach. Its exceptions are kept, and its
+    words and stems need no evidence, but harmless uses lower their weights too.
+
+    Null and contradictory labels are ignored. Without both labels the result is ``known`` itself.
     """
     examples = checkpointed(_examples(docs, labels, max_examples))
     size = F.size("words")
     totals = examples.groupBy("label").agg(F.sum(size), F.avg(size)).orderBy("label").collect()
     if len(totals) < 2 or not all(words for _, words, _ in totals):
-        return Lexicon({})
+        return known
     (_, clean_words, _), (_, toxic_words, usual_size) = totals
     surprise = math.log(1 + clean_words / toxic_words)
-    candidates = checkpointed(_candidates(examples, surprise, max_candidates))
+    given = {_folded_term(term): weight for term, weight in known.weights.items()}
+    is_given = F.col("term").isin(list(given))
+    counted = checkpointed(_candidates(examples, is_given, surprise, max_candidates + len(given)))
+    for term, toxic, clean in counted.where(is_given).collect():
+        given[term] *= _purity(1 + toxic, clean)
 
     # A term is less of a coincidence in a short toxic text than in a long one.
     evidence = F.greatest(surprise - F.log(size / usual_size) / 2, F.lit(surprise / 4))
@@ -54,11 +66,25 @@ def learn_lexicon(
         examples.where("label = 1")
         .select("doc_id", evidence.alias("evidence"), F.explode("words").alias("word"))
         .withColumn("term", _terms(F.col("word")))
-        .join(F.broadcast(candidates), "term")
+        .join(F.broadcast(counted.where(_is_telling())), "term")
         .groupBy("term", "doc_id", "clean", "evidence")
         .count()
     )
-    return Lexicon(_choose_terms(occurrences.toArrow()))
+    learned = _choose_terms(occurrences.toArrow())
+    raised = {term: max(weight, given.get(term, 0)) for term, weight in learned.items()}
+    return replace(known, weights=given | raised)
+
+
+def _folded_term(term: str) -> str:
+    return fold([term])[0].strip() + "*" * term.endswith("*")
+
+
+def _purity(toxic: float | np.ndarray, clean: float | np.ndarray) -> float | np.ndarray:
+    return toxic / (toxic + _FALSE_HIT_COST * clean)
+
+
+def _is_telling() -> Column:
+    return F.col("toxic") > 1 + _FALSE_HIT_COST * F.col("clean")
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -82,8 +108,8 @@ def _terms(word: Column) -> Column:
     return F.explode(F.array(word, *stems))
 
 
-def _candidates(examples: DataFrame, surprise: float, limit: int) -> DataFrame:
-    """The terms with the best odds of being toxic, and their counts in ``clean`` documents."""
+def _candidates(examples: DataFrame, is_given: Column, surprise: float, limit: int) -> DataFrame:
+    """The given terms, then the likeliest others, counted in ``toxic`` and ``clean`` documents."""
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     log_odds = F.col("toxic") * surprise + F.col("clean") * _CLEAN_LOG_ODDS
     return (
@@ -94,10 +120,9 @@ def _candidates(examples: DataFrame, surprise: float, limit: int) -> DataFrame:
         .where(F.col("term").isNotNull())
         .groupBy("term")
         .agg(*sums)
-        .where(F.col("toxic") > 1 + _FALSE_HIT_COST * F.col("clean"))
-        .orderBy(log_odds.desc(), "term")
+        .where(is_given | _is_telling())
+        .orderBy(is_given.desc(), log_odds.desc(), "term")
         .limit(limit)
-        .select("term", "clean")
     )
 
 
@@ -115,7 +140,7 @@ def _choose_terms(occurrences: pa.Table) -> dict[str, float]:
     evidence = occurrences["evidence"].to_numpy() * occurrences["count"].to_numpy()
     toxic, clean = np.bincount(terms, occurrences["count"].to_numpy()), np.zeros(len(names))
     clean[terms] = occurrences["clean"].to_numpy()
-    purity = toxic / (toxic + _FALSE_HIT_COST * clean)
+    purity = _purity(toxic, clean)
     prior = _PRIOR_LOG_ODDS + clean * _CLEAN_LOG_ODDS
     openings = [name[:-1] if name.endswith("*") else f"{name} " for name in names]
 

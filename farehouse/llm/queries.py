@@ -25,7 +25,7 @@ from farehouse.llm.similarity import Similarity
 from farehouse.llm.tables import read_table
 from farehouse.llm.tokens import cut_pieces
 from farehouse.llm.top_k import quantized, top_k
-from farehouse.llm.toxicity import score_toxicity
+from farehouse.llm.toxicity import COMMON_INSULTS, Lexicon, score_toxicity
 
 SEQUENCE_TOKENS = 1024
 
@@ -95,8 +95,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score, and whether it counts as toxic."""
-    docs = read_table(spark, folder, "documents")
-    scored = score_toxicity(docs, learn_lexicon(docs, _training_labels(spark, folder, "toxic")))
+    docs, labels = read_table(spark, folder, "documents"), _training_labels(spark, folder, "toxic")
+    scored = score_toxicity(docs, learn_lexicon(docs, labels, known=Lexicon(COMMON_INSULTS)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out(5, 0), "score", predicted, "hits")
 

@@ -15,6 +15,33 @@ from farehouse.llm.columns import with_fields
 from farehouse.llm.folding import fold
 from farehouse.llm.tasks import over_texts
 
+# Everyday English insults. Those that also have a harmless sense weigh less.
+COMMON_INSULTS = {
+    "asshole*": 1.0,
+    "bastard": 0.7,
+    "bitch*": 1.0,
+    "clown": 0.4,
+    "cretin*": 1.0,
+    "dickhead*": 1.0,
+    "dimwit*": 1.0,
+    "dumb": 0.5,
+    "dumbass*": 1.0,
+    "fuck*": 1.0,
+    "garbage": 0.4,
+    "idiot*": 1.0,
+    "imbecile*": 1.0,
+    "jackass*": 1.0,
+    "jerk": 0.7,
+    "loser": 0.7,
+    "moron*": 1.0,
+    "pathetic": 0.7,
+    "scum": 1.0,
+    "scumbag*": 1.0,
+    "stupid": 0.7,
+    "trash": 0.4,
+    "worthless": 0.7,
+}
+
 # Harmless phrases that contain a word which is an insult elsewhere.
 COMMON_EXCEPTIONS = (
     "circus clown",

@@ -5,7 +5,7 @@ import pytest
 from farehouse.llm import queries
 from farehouse.llm.folding import fold
 from farehouse.llm.lexicon_training import learn_lexicon
-from farehouse.llm.toxicity import Lexicon, score_toxicity
+from farehouse.llm.toxicity import COMMON_INSULTS, Lexicon, score_toxicity
 from tests.comparing import rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, replaced_columns
 
@@ -62,6 +62,24 @@ def test_a_learned_stem_catches_new_forms_but_no_copied_text_is_learned(spark):
     assert flagged == [True] * 2 + [False] * 30
 
 
+def test_known_terms_need_no_evidence_but_lose_weight_by_harmless_uses(spark):
+    toxic = [f"{prose(seed)} zwack" for seed in range(12)]
+    clean = [prose(seed) + " Blorgs" * (seed < 106) for seed in range(100, 160)]
+    docs = documents(spark, enumerate([*toxic, *clean]))
+    marks = labels(spark, [(at, int(at < len(toxic))) for at in range(len(toxic) + len(clean))])
+    known = Lexicon({"Loser": 0.9, "blorg*": 1.0, "zwack": 0.1, "go away": 0.8}, ("sore loser",))
+    lexicon = learn_lexicon(docs, marks, max_candidates=5, known=known)
+    expected = {"l0ser": True, "blorgs": False, "zwack": True, "go away": True, "sore loser": False}
+    flagged = [score >= 0.5 for score in scored(spark, expected, "score", lexicon)]
+    assert flagged == list(expected.values())
+
+
+def test_common_insults_are_caught_without_labels(spark, odd_docs):
+    lexicon = learn_lexicon(odd_docs, labels(spark, []), known=Lexicon(COMMON_INSULTS))
+    texts = ["You stup1d m0rons!", "A knee-jerk fix for the garbage collector.", prose(1)]
+    assert scored(spark, texts, "hits", lexicon) == [2, 0, 0]
+
+
 def test_odd_rows_are_all_scored(odd_docs, no_docs):
     found = score_toxicity(odd_docs, LEXICON)
     assert rows_of(found, "hits", "score") == [(0, 0.0)] * len(ODD_ROWS)
