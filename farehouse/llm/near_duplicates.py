@@ -54,12 +54,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group that ``find_near_duplicates`` finds, with all its columns.
 
-    It has the group's least id. Of rows with the same id and text, only one stays.
+    It has the group's least id. Of rows with the same id and text, only one stays. The keys of the
+    rows that go are counted, and unless they are too many to broadcast, the others stay in place.
     """
     name = unused_name(docs, "key")
-    firsts = _groups(docs, similarity, tile_rows).select(F.col("first").alias(name)).distinct()
-    distinct = docs.withColumn(name, _row_key()).dropDuplicates([name])
-    return distinct.join(firsts, name, "semi").drop(name)
+    stays = F.bool_or(F.col("key") == F.col("first")).alias("stays")
+    surplus = checkpointed(
+        _groups(docs, similarity, tile_rows)
+        .groupBy(F.col("key").alias(name))
+        .agg(F.count("*").alias("copies"), stays)
+        .where("copies > 1 OR NOT stays")
+    )
+    keyed = docs.withColumn(name, _row_key())
+    single = keyed.join(lookup_table(surplus.select(name)), name, "anti")
+    repeated = keyed.join(lookup_table(surplus.where("stays").select(name)), name, "semi")
+    return single.union(repeated.dropDuplicates([name])).drop(name)
 
 
 def _row_key() -> Column:

@@ -11,6 +11,7 @@ from farehouse.llm import hyperminhash, queries
 from farehouse.llm.components import connected_components
 from farehouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from farehouse.llm.similarity import Similarity
+from farehouse.operators import frames
 from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.corpus import LONG_TEXT, documents, prose, replaced_columns, words_in
 
@@ -70,7 +71,9 @@ def test_odd_rows_each_get_a_verdict(odd_docs):
     ]
 
 
-def test_exactly_one_row_of_each_group_stays(odd_docs):
+@pytest.mark.parametrize("broadcast_rows", [frames.MAX_BROADCAST_ROWS, 0])
+def test_exactly_one_row_of_each_group_stays(odd_docs, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
     kept = drop_near_duplicates(odd_docs)
     ids = [doc_id for (doc_id,) in rows_of(kept, "doc_id")]
     assert ids == [None, None, -9, 1, 2, 5, 6, 7, 8, 2**63 - 1]
