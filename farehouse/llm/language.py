@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import code_points, map_characters, starts_run
 from farehouse.llm.columns import with_fields
-from farehouse.llm.tasks import over_texts, readable_text, ship_package, text_slices
+from farehouse.llm.tasks import over_texts, prepare_text_tasks, readable_text, text_slices
 
 UNDETERMINED = "und"
 
@@ -73,7 +73,7 @@ def fit_languages(
                 seen = np.flatnonzero(sums)
                 yield pa.record_batch({"cell": place * len(sums) + seen, "n": sums[seen]})
 
-    ship_package(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
     partial = taught.select("lang", readable_text()).mapInArrow(count_batches, "cell long, n long")
     cells, totals = partial.groupBy("cell").sum("n").toArrow().columns
     tallies = np.zeros((len(names), 1 + buckets), np.float32)

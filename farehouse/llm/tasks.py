@@ -19,6 +19,9 @@ from farehouse.session import shared_folder
 # Kernels need some fifty bytes of working memory for each byte of text that they are handed.
 SLICE_BYTES = 2**20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * SLICE_BYTES
+
 _ROW_BYTES = 256
 _ARCHIVE = "farehouse_tasks.zip"
 _SHIPPING = Lock()
@@ -35,6 +38,18 @@ def ship_package(spark: SparkSession) -> None:
             context.addPyFile(filesystem.qualified(spark, location))
 
 
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the package, and keep Arrow batches small unless the session has a limit of its own.
+
+    Every running task holds several copies of its batch outside the heap, in the JVM and in Python.
+    At Spark's default size they take up an executor's whole overhead. The limit stays set, as Spark
+    reads it only when a plan runs. It changes no result.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def readable_text() -> Column:
     """The ``text`` column as kernels expect it: never null, and valid UTF-8."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
@@ -54,7 +69,7 @@ def over_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column that ``kernel`` computes from slices of ``text``. No other column leaves the JVM."""
-    ship_package(spark)
+    prepare_text_tasks(spark)
 
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[part]) for part in text_slices(texts, slice_bytes)])

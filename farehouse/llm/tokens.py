@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farehouse.llm.tasks import readable_text, ship_package, text_slices
+from farehouse.llm.tasks import prepare_text_tasks, readable_text, text_slices
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 
@@ -42,7 +42,7 @@ def cut_pieces(
         raise ValueError("max_length must be positive.")
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    ship_package(spark)
+    prepare_text_tasks(spark)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
