@@ -60,8 +60,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     key, place = unused_name(pieces, "key"), unused_name(pieces, "place")
     stored = written(pieces.withColumn(key, F.monotonically_increasing_id()))
     length = F.col("length").cast("long")
-    short = stored.where(length.between(1, capacity - 1)).select(key, length).toDF("key", "length")
-    pools = checkpointed(_pools(short, evolution.pool_size))
+    is_short = F.coalesce(length.between(1, capacity - 1), F.lit(False))
+    short, others = stored.where(is_short), stored.where(~is_short)
+    lengths = short.select(key, length).toDF("key", "length")
+    pools = checkpointed(_pools(lengths, evolution.pool_size))
 
     sequence = Window.partitionBy("pool", "bin").orderBy("key")
     fields = {"sequence_id": F.min("key"), "stop": F.sum("length")}
@@ -71,10 +73,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
         .select("pool", F.inline(F.arrays_zip("key", "length", "bin")))
         .select(F.col("key").alias(key), where.alias(place))
     )
-    # A piece of full length is a sequence by itself.
+    # A piece of full length is a sequence by itself, so its tokens needn't be shuffled.
     fits, found = length.between(1, capacity), F.col(place)
     return (
-        stored.join(places, key, "left")
+        short.join(places, key)
+        .unionByName(others, allowMissingColumns=True)
         .withColumn("sequence_id", F.when(fits, F.coalesce(found["sequence_id"], F.col(key))))
         .withColumn("offset", F.when(fits, F.coalesce(found["stop"], length) - length))
         .drop(key, place)
