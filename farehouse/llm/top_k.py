@@ -1,15 +1,15 @@
 """Exact inner-product search by the three-phase uniform threshold method (Cao and Wang, 2004).
 
 The dimensions are cut into a few stretches. Each gives every query a *list* of partial scores, and
-a candidate's score is the sum of its entries in those lists. Queries and candidates meet in blocks
-of bounded size, so that neither side is ever collected or broadcast whole.
-
-1. Each block reports the heads of its lists. The k-th best of all those candidates is a *cutoff*
-   that the query's true k-th score can't be below.
-2. The cutoffs are broadcast, or joined if they are too many for that, and go with their queries to
-   every block. A candidate that reaches one has an even share of it in one list at least, so the
-   lists give up only their entries above one uniform threshold. These bound each candidate's score
-   from above.
+a candidate's score is the sum of its entries in those lists. Candidates lie in *blocks* of bounded
+size, which the queries visit in *turns* of bounded size, so neither side is ever gathered whole.
+
+1. Each block reports the best candidates at the heads of its lists, and a *ceiling* that none of
+   its others can exceed. The k-th best of all reports is a *cutoff* that the query's true k-th
+   score can't be below.
+2. The cutoffs are broadcast, or joined if they are too many for that. A block whose ceiling is
+   below the cutoff is settled, the likelier the larger the table is. The others give up their
+   entries above one uniform threshold, which bound each candidate's score from above.
 3. The few candidates whose bound reaches the cutoff are scored exactly, and the best are merged.
 """
 
@@ -20,16 +20,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from farehouse.llm.tables import written
 from farehouse.llm.tasks import ship_package
 from farehouse.operators.frames import lookup_table
 from farehouse.session import checkpointed
 
-Selection = Callable[[np.ndarray, int], np.ndarray]
+# Takes entries by query, list and candidate, and each query's cutoff. Returns which candidates to
+# score exactly, and for each query the most that any other can score.
+Selection = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _NO_CUTOFF = -(2**62)
 _SCORES_AT_ONCE = 2**20
-_HITS = ("query", "query_id", "vec_id", "score")
+
+# The head of a list is this share of a block. Deeper heads cost more, and give lower ceilings.
+_HEAD_SHARE = 1 / 128
+
+_HITS = pa.list_(pa.struct({"vec_id": pa.int64(), "score": pa.int64()}))
+_REPORT = pa.schema(
+    dict.fromkeys(["query", "query_id", "block", "ceiling"], pa.int64()) | {"hits": _HITS}
+)
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -55,77 +66,122 @@ def top_k(
     """
     if min(k, lists, block_rows) < 1:
         raise ValueError("k, lists and block_rows must be positive.")
-    queries, query_blocks = _in_blocks(_usable(queries).distinct(), "query", block_rows)
-    candidates, candidate_blocks = _in_blocks(_usable(candidates), "candidate", block_rows)
-    ship_package(queries.sparkSession)
-    cell = ["query_block", "candidate_block"]
-    offered = candidates.withColumn("query_block", query_blocks).groupBy(*cell)
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    queries, turns = _numbered(_usable(queries).distinct(), "query", block_rows)
+    candidates, blocks = _numbered(_usable(candidates), "candidate", block_rows)
+    candidates = candidates.withColumn("block", _one_of(blocks, "candidate"))
+    no_cutoff = F.lit(_NO_CUTOFF)
+
+    everywhere = queries.withColumn("block", _each_of(blocks)).withColumn("cutoff", no_cutoff)
+    sides = (side.withColumn("turns", turns) for side in (everywhere, candidates))
+    heads = partial(_list_heads, max(k, int(block_rows * _HEAD_SHARE)))
+    reports = written(_visit_blocks(*sides, k, lists, heads))
+
+    cutoffs = _best(reports, k).where(F.col("rank") == k).selectExpr("query", "score AS cutoff")
+    reports = reports.join(lookup_table(cutoffs), "query", "left")
+    reports = reports.withColumn("cutoff", F.coalesce("cutoff", no_cutoff))
+    settled = reports.where("ceiling < cutoff").drop("cutoff")
+    visits = checkpointed(reports.where("ceiling >= cutoff").select("query", "block", "cutoff"))
+
+    needed = visits.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("turns"))
+    needed = lookup_table(needed)
+    sides = (side.join(needed, "block") for side in (visits.join(queries, "query"), candidates))
+    resolved = _visit_blocks(*sides, k, lists, _above_threshold)
+    return _best(settled.unionByName(resolved), k).select("query_id", "rank", "vec_id", "score")
+
+
+def _visit_blocks(
+    visitors: DataFrame, candidates: DataFrame, k: int, lists: int, select: Selection
+) -> DataFrame:
+    """One report per visiting query and ``block``. A block is copied for each of its ``turns``."""
+    ship_package(visitors.sparkSession)
 
-    def best(asking: DataFrame, select: Selection) -> DataFrame:
-        def search(left: pa.Table, right: pa.Table) -> pa.Table:
-            return _search_block(left, right, k, lists, select)
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        reports = _search_block(left, right, k, lists, select) if len(left) and len(right) else []
+        return pa.Table.from_batches(reports, _REPORT)
+
+    turns = F.col("turns")
+    asking, offered = (
+        side.withColumn("turn", turn).drop("turns").groupBy("block", "turn")
+        for side, turn in [(visitors, _one_of(turns, "query")), (candidates, _each_of(turns))]
+    )
+    return asking.cogroup(offered).applyInArrow(search, from_arrow_schema(_REPORT))
 
-        cells = asking.withColumn("candidate_block", candidate_blocks).groupBy(*cell)
-        hits = cells.cogroup(offered).applyInArrow(search, ", ".join(f"{n} long" for n in _HITS))
-        return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
-    heads = best(queries.withColumn("cutoff", F.lit(_NO_CUTOFF)), partial(_list_heads, k))
-    cutoffs = heads.where(F.col("rank") == k).select("query", F.col("score").alias("cutoff"))
-    informed = queries.join(lookup_table(cutoffs), "query", "left")
-    informed = informed.withColumn("cutoff", F.coalesce("cutoff", F.lit(_NO_CUTOFF)))
-    return best(informed, _above_threshold).select("query_id", "rank", "vec_id", "score")
+def _best(reports: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best reported hits. Spark cuts them to that in every task first."""
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    hits = reports.select("query", "query_id", F.inline("hits"))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _list_heads(k: int, partial_scores: np.ndarray, _cutoff: int) -> np.ndarray:
-    """Phase one: the candidates that are among the first ``k`` of some list."""
-    k = min(k, partial_scores.shape[1])
-    return np.unique(np.argpartition(partial_scores, -k)[:, -k:])
+def _list_heads(
+    depth: int, entries: np.ndarray, _cutoffs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Phase one: the candidates that are among the first ``depth`` of some list."""
+    queries, _, candidates = entries.shape
+    depth = min(depth, candidates)
+    heads = np.argpartition(entries, -depth)[..., -depth:]
+    chosen = np.zeros((queries, candidates), bool)
+    np.put_along_axis(chosen, heads.reshape(queries, -1), True, axis=1)
+    return chosen, np.take_along_axis(entries, heads, axis=2).min(axis=2).sum(axis=1)
 
 
-def _above_threshold(partial_scores: np.ndarray, cutoff: int) -> np.ndarray:
+def _above_threshold(entries: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Phase two: the candidates that the entries above the threshold can't rule out.
 
-    An entry that wasn't given up counts as the most it could be. The threshold is half the even
-    share, as the method's authors advise, which makes those bounds far tighter.
+    An entry that wasn't given up counts as the most it could be. The threshold is half a list's
+    even share of the cutoff, as the method's authors advise, which makes those bounds far tighter.
     """
-    share = cutoff // len(partial_scores)
-    threshold = min(share, share // 2)
-    return np.flatnonzero(np.maximum(partial_scores, threshold - 1).sum(axis=0) >= cutoff)
+    shares = cutoffs // entries.shape[1]
+    thresholds = np.minimum(shares, shares // 2)
+    bounds = np.maximum(entries, thresholds[:, None, None] - 1).sum(axis=1)
+    return bounds >= cutoffs[:, None], cutoffs - 1
 
 
 def _search_block(
     queries: pa.Table, candidates: pa.Table, k: int, lists: int, select: Selection
-) -> pa.Table:
-    """Score the selected candidates exactly, and keep each query's best that reach its cutoff."""
-    asked, offered = _matrix(queries["vector"]), _matrix(candidates["vector"])
-    width = min(asked.shape[1], offered.shape[1])
-    asked, offered = asked[:, :width], offered[:, :width]
+) -> Iterator[pa.RecordBatch]:
+    """Score the selected candidates exactly, and report each query's best that reach its cutoff."""
     ids = candidates["vec_id"].to_numpy()
-    described = zip(*(queries[name].to_pylist() for name in ("query", "vec_id", "cutoff")), asked)
-    hits = []
-    for (query, own, cutoff, vector), scores in zip(described, _lists(asked, offered, lists)):
-        others = np.flatnonzero(ids != own)
-        rows = others[select(scores.take(others, axis=1), cutoff)] if len(others) else others
-        exact = offered[rows] @ vector
-        places = np.lexsort((ids[rows], -exact))[:k]
-        hits += [(query, own, ids[rows[at]], exact[at]) for at in places if exact[at] >= cutoff]
-    return pa.table(dict(zip(_HITS, np.array(hits, np.int64).reshape(-1, len(_HITS)).T)))
-
-
-def _lists(asked: np.ndarray, offered: np.ndarray, lists: int) -> Iterator[np.ndarray]:
-    """For each query in turn, its partial scores by list and candidate."""
-    largest = [np.abs(side.astype(np.float64)).max(initial=0) for side in (asked, offered)]
-    bound = largest[0] * largest[1] * asked.shape[1]
+    columns = [queries[name].to_numpy() for name in ("query", "vec_id", "block", "cutoff")]
+    for part, entries in _lists(_matrix(queries["vector"]), _matrix(candidates["vector"]), lists):
+        query, own, block, cutoffs = (column[part] for column in columns)
+        chosen, ceilings = select(entries, cutoffs)
+        askers, rows = np.nonzero(chosen & (ids != own[:, None]))
+        scores = entries[askers, :, rows].sum(axis=1)
+        reached = scores >= cutoffs[askers]
+        hits = _hit_lists(askers[reached], ids[rows[reached]], scores[reached], len(query), k)
+        yield pa.record_batch([query, own, block, ceilings, hits], _REPORT)
+
+
+def _hit_lists(
+    askers: np.ndarray, ids: np.ndarray, scores: np.ndarray, queries: int, k: int
+) -> pa.Array:
+    """For each query, its ``k`` best hits. ``askers`` ascends, and says whose each hit is."""
+    leading = np.arange(len(askers)) - askers.searchsorted(askers) < k
+    best = np.lexsort((ids, -scores, askers))[leading]
+    hits = pa.StructArray.from_arrays([ids[best], scores[best]], ["vec_id", "score"])
+    return pa.ListArray.from_arrays(askers[leading].searchsorted(np.arange(queries + 1)), hits)
+
+
+def _lists(
+    asked: np.ndarray, offered: np.ndarray, lists: int
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For a few queries at a time, their partial scores by query, list and candidate."""
+    width = min(asked.shape[1], offered.shape[1])
+    sides = asked[:, :width], offered[:, :width]
+    largest = [np.abs(side.astype(np.float64)).max(initial=0) for side in sides]
+    bound = largest[0] * largest[1] * width
     if bound >= -_NO_CUTOFF:
         raise OverflowError("The vectors are too large for exact scores. Use a smaller scale.")
     # Products of doubles are much faster than those of integers, and exact up to this bound.
     kind = np.float64 if bound < 2**53 else np.int64
-    stretches = [np.array_split(side.astype(kind), lists, axis=1) for side in (asked, offered)]
-    step = max(_SCORES_AT_ONCE // max(lists * len(offered), 1), 1)
+    stretches = [np.array_split(side.astype(kind), lists, axis=1) for side in sides]
+    step = max(_SCORES_AT_ONCE // (lists * len(offered)), 1)
     for start in range(0, len(asked), step):
-        products = [left[start : start + step] @ right.T for left, right in zip(*stretches)]
-        yield from np.stack(products, axis=1).astype(np.int64)
+        part = slice(start, start + step)
+        products = [left[part] @ right.T for left, right in zip(*stretches)]
+        yield part, np.stack(products, axis=1, dtype=np.int64, casting="unsafe")
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -141,9 +197,15 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
-def _in_blocks(rows: DataFrame, name: str, block_rows: int) -> tuple[DataFrame, Column]:
-    """Store the rows with a number and a block each. Also returns a generator of all blocks."""
+def _numbered(rows: DataFrame, name: str, block_rows: int) -> tuple[DataFrame, Column]:
+    """Store the rows with a number each. Also returns how many blocks or turns they fill."""
     stored = checkpointed(rows.withColumn(name, F.monotonically_increasing_id()))
-    blocks = max(-(-stored.count() // block_rows), 1)
-    placed = stored.withColumn(f"{name}_block", F.pmod(F.hash(name), F.lit(blocks)))
-    return placed, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    return stored, F.lit(max(-(-stored.count() // block_rows), 1)).cast("long")
+
+
+def _one_of(count: Column, key: str) -> Column:
+    return F.pmod(F.xxhash64(key), count)
+
+
+def _each_of(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))

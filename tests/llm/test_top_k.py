@@ -40,6 +40,20 @@ def test_a_query_whose_best_scores_are_all_negative(spark):
     assert rows_of(found) == brute_force(asking, offered, 4)
 
 
+def test_a_winner_that_heads_no_list_is_found(spark):
+    lopsided = [(at, [9, -1] if at % 2 else [-1, 9]) for at in range(1, 200)]
+    asking, offered = [(0, [1, 1])], [*lopsided, (200, [5, 5]), (-1, [4, 4])]
+    found = top_k(vectors(spark, asking), vectors(spark, offered), 2, block_rows=50)
+    assert rows_of(found) == [(0, 1, 200, 10), (0, 2, -1, 8)]
+
+
+def test_a_querys_own_copies_do_not_crowd_out_its_candidates(spark):
+    asking = [(0, [9, 9])]
+    offered = [*asking * 100, *[(at, [at, 1]) for at in range(1, 8)]]
+    found = top_k(vectors(spark, asking), vectors(spark, offered), 3, block_rows=50)
+    assert rows_of(found) == brute_force(asking, offered, 3)
+
+
 def test_odd_rows_take_part_or_not_as_documented(spark):
     usable = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (2, [0, 5, 7]), (3, [])]
     rows = with_clashing_columns(vectors(spark, [*usable, (None, [9]), (4, None), (5, [9, None])]))
