@@ -5,6 +5,7 @@ between the two would lose it. Compaction therefore first stores the merged file
 and empties that only when the table has them all.
 """
 
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse import filesystem
@@ -15,35 +16,35 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _SPARE_SUFFIX = "__compacting"
 
+# A task sorts its rows unpacked, at many times their stored size. So small partitions share one
+# only until they add up to this part of a full file, or to this many files.
+_TASK_FILL = 0.25
+_FILES_PER_TASK = 16
+
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     """Merge the files of each partition that could do with half as many; return how many did.
 
-    Other partitions are neither read nor written. No row or value changes.
+    Other partitions are neither read nor written. No row or value changes. However large the table
+    is, a task gets the rows of about ``target_file_bytes`` of stored data at most.
     """
     if not table.partitions():
         return 0
     label = F.to_json(F.struct(*table.partition_by))
-    fragmented = lookup_table(
-        table.files()
-        .groupBy(*table.partition_by)
-        .agg(
-            F.count("*").alias("_files"),
-            F.ceil(F.sum("length") / target_file_bytes).alias("_pieces"),
-        )
-        .where(F.col("_files") >= 2 * F.col("_pieces"))
-    )
-    pieces = dict(fragmented.select(label, "_pieces").collect())
-    if not pieces:
+    fragmented = lookup_table(_plan(table, target_file_bytes))
+    task_ends = dict(fragmented.select(label, F.col("_first_task") + F.col("_pieces")).collect())
+    if not task_ends:
         return 0
 
-    # Rows are dealt out by their place in their file. That splits a hot date evenly, even one of
-    # identical rows, and a retried task deals them the same way.
-    rows = table.read().where(label.isin(*pieces))
-    rows = rows.withColumn("_place", F.col("_metadata.row_index"))
-    tasks = max(sum(pieces.values()) // 16, table.spark.sparkContext.defaultParallelism)
-    merged = join_null_safe(rows, fragmented, table.partition_by, "inner").repartition(
-        tasks, *table.partition_by, F.col("_place") % F.col("_pieces")
+    # Rows are dealt out by their place in their file, from a start that differs by file. That
+    # splits a hot date evenly, even one of identical rows or of very short files, and a retried
+    # task deals them the same way.
+    rows = table.read().where(label.isin(*task_ends))
+    rows = rows.withColumn("_place", F.col("_metadata.row_index") + F.hash("_metadata.file_name"))
+    merged = (
+        join_null_safe(rows, fragmented, table.partition_by, "inner")
+        .withColumn("_task", (F.col("_first_task") + F.pmod("_place", "_pieces")).cast("int"))
+        .repartitionById(max(task_ends.values()), "_task")
     )
     spare = table.spare(_SPARE_SUFFIX)
     spare.overwrite(merged)
@@ -53,7 +54,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
         recover(table)
         raise
     spare.clear()
-    return len(pieces)
+    return len(task_ends)
 
 
 def recover(table: Table) -> None:
@@ -74,3 +75,26 @@ def recover(table: Table) -> None:
     short = join_null_safe(saved, present, by, "left").where("saved > coalesce(present, 0)")
     table.overwrite_partitions(join_null_safe(spare.read(), lookup_table(short), by, "semi"))
     spare.clear()
+
+
+def _plan(table: Table, target_file_bytes: int) -> DataFrame:
+    """The fragmented partitions, each to be written by ``_pieces`` tasks from ``_first_task`` on.
+
+    Tasks are numbered by a running total of sizes, since a hash would put several full files into
+    some of them. The windows see one row per folder, however many rows the table has.
+    """
+    cores = table.spark.sparkContext.defaultParallelism
+    per_core = F.sum("_bytes").over(Window.partitionBy()) / cores
+    fill = F.col("_bytes") / F.least(per_core, F.lit(_TASK_FILL * target_file_bytes))
+    largest_first = Window.orderBy(F.desc("_bytes"), *table.partition_by)
+    taken = F.sum("_tasks").over(largest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        table.files()
+        .groupBy(*table.partition_by)
+        .agg(F.count("*").alias("_files"), F.sum("length").alias("_bytes"))
+        .withColumn("_pieces", F.ceil(F.col("_bytes") / target_file_bytes))
+        .where(F.col("_files") >= 2 * F.col("_pieces"))
+        .withColumn("_tasks", F.least("_pieces", F.greatest(fill, F.lit(1 / _FILES_PER_TASK))))
+        .withColumn("_first_task", F.floor(F.coalesce(taken, F.lit(0))))
+        .select(*table.partition_by, "_pieces", "_first_task")
+    )

@@ -11,6 +11,7 @@ from farehouse.plans import bronze
 from farehouse.session import in_parallel
 from farehouse.storage.compaction import compact
 from farehouse.storage.rewriting import rewrite
+from farehouse.storage.table import Table
 from tests.building import YELLOW_FEBRUARY, YELLOW_JANUARY, data_files, open_warehouse, trip
 from tests.comparing import rows_of
 
@@ -177,6 +178,50 @@ def test_compaction_splits_a_partition_that_is_too_large_for_one_file(warehouse,
     assert table.read().count() == 200
 
 
+@pytest.fixture
+def task_rows(monkeypatch):
+    """Gathers how many rows each task gets whenever a whole table, such as a spare, is written."""
+    counts, overwrite = [], Table.overwrite
+
+    def counting(table, rows):
+        counts.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        overwrite(table, rows)
+
+    monkeypatch.setattr(Table, "overwrite", counting)
+    return counts
+
+
+@pytest.mark.parametrize("days", [12, 36])
+def test_compaction_gives_every_full_file_a_task_of_its_own(warehouse, frame, task_rows, days):
+    table = warehouse.table("test", "rows", COLUMNS, ["batch", "day"])
+    for value in (1, 2):
+        table.append(frame([("a", FIRST + timedelta(days=day), value) for day in range(days)]))
+    rows, size = rows_of(table.read()), table.files().agg(F.max("length")).first()[0]
+    assert compact(table, target_file_bytes=2 * size) == days
+    assert task_rows == [2] * days
+    assert rows_of(table.read()) == rows
+    assert len(data_files(table)) == days
+
+
+def test_compaction_shares_small_partitions_evenly_among_the_cores(warehouse, frame, task_rows):
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    table = warehouse.table("test", "rows", COLUMNS, ["batch", "day"])
+    for value in (1, 2):
+        table.append(frame([("a", FIRST + timedelta(days=day), value) for day in range(4 * cores)]))
+    assert compact(table) == 4 * cores
+    assert task_rows == [8] * cores
+    assert len(data_files(table)) == 4 * cores
+
+
+def test_compaction_splits_a_large_partition_of_one_row_files(warehouse, frame, task_rows):
+    table = warehouse.table("test", "rows", COLUMNS, ["batch", "day"])
+    table.append(frame([("a", None, value) for value in range(60)]).repartitionById(60, "value"))
+    rows, size = rows_of(table.read()), table.files().agg(F.max("length")).first()[0]
+    assert compact(table, target_file_bytes=20 * size) == 1
+    assert len(task_rows) == 3 and max(task_rows) < 45
+    assert rows_of(table.read()) == rows
+
+
 @pytest.mark.parametrize("old_files_are_gone", [False, True])
 def test_a_compaction_that_is_killed_loses_no_rows(warehouse, fragmented, old_files_are_gone):
     rows = rows_of(fragmented.read())
